@@ -18,10 +18,12 @@ _OPTIONS = {
         "escape": '"',
         "ignoreLeadingWhiteSpace": False,
         "ignoreTrailingWhiteSpace": False,
+        # A label may span lines, so a file cannot be split on reading and must stay task-sized.
+        "maxRecordsPerFile": 1_000_000,
     },
 }
 # Only a field with nothing in it is null on reading; a quoted empty string stays a string.
-_CSV_READING = {"nullValue": "\n", "mode": "FAILFAST"}
+_CSV_READING = {"nullValue": "\0", "multiLine": True, "mode": "FAILFAST"}
 
 
 def load(spark: SparkSession, data_dir: str, table: str) -> DataFrame:

@@ -59,7 +59,10 @@ def odd_dir(tmp_path_factory) -> str:
 
 @pytest.fixture(scope="session")
 def empty_dir(tmp_path_factory) -> str:
-    return odd_tables.write_tables(tmp_path_factory.mktemp("empty"))
+    """Saved models, but no flows, lines or logs."""
+    models, nodes = odd_tables.saved_forests()
+    folder = tmp_path_factory.mktemp("empty")
+    return odd_tables.write_tables(folder, saved_models=models, forest_nodes=nodes)
 
 
 @pytest.fixture
