@@ -9,15 +9,18 @@ The leaf adds to feature ``i``::
 
 With ``d`` features on the path the integrand is a polynomial of degree ``d - 1``, so
 Gauss-Legendre quadrature on ``ceil(d / 2)`` points is exact. In logarithms the product is linear
-in ``o``, which turns the work for many leaves and flows into matrix products.
+in ``o``, which turns the work for many leaves and flows into matrix products. And since ``o`` has
+only ``2 ** d`` possible values, a large batch works those out once and looks each flow up.
 """
 
+from functools import cache
+
 import numpy as np
 
 from flowlens.functions.trees import Trees
 
-_FLOWS_AT_ONCE = 1024
 _LEAVES_AT_ONCE = 2048
+_TABULATE_FROM = 5000
 # How many (leaf, feature, flow) cells are worked on together: few enough for the CPU cache.
 _CELLS_AT_ONCE = 1 << 15
 
@@ -27,33 +30,34 @@ def shapley_sums(trees: Trees, values: np.ndarray, class_ids: np.ndarray) -> np.
     sums = np.zeros(values.shape)
     path_width = np.bincount(trees.leaf_ranges.leaf, minlength=len(trees.cover))
     path_start = np.cumsum(path_width) - path_width
+    quadrature = cache(np.polynomial.legendre.leggauss)
     for class_id in np.intersect1d(class_ids, np.arange(trees.shares.shape[1])):
         rows = np.flatnonzero(class_ids == class_id)
-        blocks = np.array_split(rows, -(-len(rows) // _FLOWS_AT_ONCE))
-        columns = [np.ascontiguousarray(values[block].T) for block in blocks]
+        by_feature = np.ascontiguousarray(values[rows].T)
+        total = np.zeros(by_feature.shape)
         # Most leaves give nothing to a given class, and are skipped.
         output = trees.shares[:, int(class_id)]
         voting = np.flatnonzero((path_width > 0) & (output > 0))
-        for width in np.unique(path_width[voting]):
+        for width in np.unique(path_width[voting]).tolist():
             alike = voting[path_width[voting] == width]
             for leaves in np.array_split(alike, -(-len(alike) // _LEAVES_AT_ONCE)):
                 entries = path_start[leaves, None] + np.arange(width)
-                paths = _Paths(trees, entries, output[leaves], values.shape[1])
-                for block, by_feature in zip(blocks, columns):
-                    sums[block] += paths.explain(by_feature).T
+                paths = _Paths(trees, entries, output[leaves], *quadrature((width + 1) // 2))
+                paths.add_to(total, by_feature)
+        sums[rows] = total.T
     return sums
 
 
 class _Paths:
     """The flow-independent factors of leaves that have equally many features on their path."""
 
-    def __init__(self, trees: Trees, entries: np.ndarray, output: np.ndarray, n_features: int):
+    def __init__(
+        self, trees: Trees, entries: np.ndarray, output: np.ndarray, points: np.ndarray, weights: np.ndarray
+    ):
         ranges = trees.leaf_ranges
         self.feature = ranges.feature[entries]
         self.lower, self.upper = ranges.lower[entries, None], ranges.upper[entries, None]
-        self.one_hot = np.eye(n_features)[self.feature]
 
-        points, weights = np.polynomial.legendre.leggauss((entries.shape[1] + 1) // 2)
         t, z = (points + 1) / 2, ranges.passing_share[entries, None]
         failing = z * (1 - t)
         passing = failing + t
@@ -62,17 +66,37 @@ class _Paths:
         self.if_failing = -scale / (1 - t)
         self.more_if_passing = scale * (1 - z) / passing - self.if_failing
 
-    def explain(self, by_feature: np.ndarray) -> np.ndarray:
-        """What these leaves add to a features-by-flows matrix of Shapley values."""
-        total = np.zeros(by_feature.shape)
-        (leaves, width), (n_features, flows) = self.feature.shape, by_feature.shape
+    def add_to(self, total: np.ndarray, by_feature: np.ndarray) -> None:
+        """Add these leaves' part to the Shapley values; both matrices are features by flows."""
+        (leaves, width), flows = self.feature.shape, by_feature.shape[1]
+        if flows >= _TABULATE_FROM and 2**width <= min(flows, 2**16):
+            self._look_up(total, by_feature)
+            return
+        one_hot = np.eye(len(total))
         step = max(1, _CELLS_AT_ONCE // (width * flows))
         for first in range(0, leaves, step):
             some = slice(first, first + step)
             value = by_feature.take(self.feature[some], axis=0)
-            passes = ((value > self.lower[some]) & (value <= self.upper[some])).astype(float)
-            product = np.exp(self.log_gain[some] @ passes)
-            passes *= self.more_if_passing[some] @ product
-            passes += self.if_failing[some] @ product
-            total += self.one_hot[some].reshape(-1, n_features).T @ passes.reshape(-1, flows)
-        return total
+            parts = self._parts(some, (value > self.lower[some]) & (value <= self.upper[some]))
+            total += one_hot[:, self.feature[some].ravel()] @ parts.reshape(-1, flows)
+
+    def _look_up(self, total: np.ndarray, by_feature: np.ndarray) -> None:
+        width = self.feature.shape[1]
+        every_pattern = np.indices([2] * width).reshape(width, -1)
+        for leaf, features in enumerate(self.feature.tolist()):
+            pattern = np.zeros(total.shape[1], np.uint8 if width <= 8 else np.uint16)
+            for feature, lower, upper in zip(features, self.lower[leaf, :, 0], self.upper[leaf, :, 0]):
+                pattern += pattern
+                pattern += ((by_feature[feature] > lower) & (by_feature[feature] <= upper)).view(np.uint8)
+            pattern = pattern.astype(np.intp)
+            for feature, table in zip(features, self._parts(leaf, every_pattern)):
+                total[feature] += table[pattern]
+
+    def _parts(self, some: slice | int, passes: np.ndarray) -> np.ndarray:
+        """The formula above, per leaf, feature on its path, and column of ``o``."""
+        passes = passes.astype(float)
+        product = np.exp(self.log_gain[some] @ passes)
+        parts = self.more_if_passing[some] @ product
+        parts *= passes
+        parts += self.if_failing[some] @ product
+        return parts

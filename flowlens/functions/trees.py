@@ -10,7 +10,7 @@ import pyarrow as pa
 from flowlens.functions.batches import to_matrix
 
 # How many (tree, flow) walks advance together: few enough to stay in the CPU cache.
-_WALKS_AT_ONCE = 1 << 14
+_WALKS_AT_ONCE = 1 << 15
 _STEPS_BETWEEN_CHECKS = 5
 
 
@@ -52,7 +52,9 @@ class Trees:
         """Per flow and class, the sum over trees of the class's share in the leaf reached."""
         total = np.zeros((len(values), self.shares.shape[1]))
         for rows, start in self._blocks(len(values)):
-            total[rows] = self.shares.take(self._descend(values[rows], start), axis=0).sum(axis=0)
+            block = total[rows]
+            for leaves in self._descend(values[rows], start):
+                block += self.shares.take(leaves, axis=0)
         return total
 
     def cut_votes(
@@ -113,15 +115,15 @@ class Trees:
 
     def _descend(self, values: np.ndarray, start: np.ndarray, steps: float = np.inf) -> np.ndarray:
         """Move a trees-by-flows matrix of nodes down by at most ``steps`` levels."""
-        reached = start.flatten()
+        reached, cells, children = start.flatten(), values.ravel(), self.children.ravel()
         node, walking = reached, np.arange(reached.size)
         row_start = np.tile(np.arange(len(values)) * values.shape[1], len(start))
         while steps > 0 and walking.size:
             for _ in range(int(min(steps, _STEPS_BETWEEN_CHECKS))):
-                value = values.take(row_start + self.feature.take(node))
-                node = self.children.take(2 * node + (value > self.threshold.take(node)))
+                goes_right = cells[row_start + self.feature[node]] > self.threshold[node]
+                node = children[node + node + goes_right]
             steps -= _STEPS_BETWEEN_CHECKS
             reached[walking] = node
-            going = np.flatnonzero(~self.is_leaf.take(node))
-            node, walking, row_start = node.take(going), walking.take(going), row_start.take(going)
+            going = np.flatnonzero(~self.is_leaf[node])
+            node, walking, row_start = node[going], walking[going], row_start[going]
         return reached.reshape(start.shape)

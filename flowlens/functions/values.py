@@ -2,8 +2,7 @@
 
 import re
 from collections.abc import Iterable, Sequence
-from functools import reduce
-from operator import or_
+from string import ascii_lowercase, ascii_uppercase
 
 from pyspark.sql import Column, DataFrame
 from pyspark.sql import functions as F
@@ -19,6 +18,16 @@ def quoted(name: str) -> str:
     return "`" + name.replace("`", "``") + "`"
 
 
+def _sql_text(text: str) -> str:
+    """A string literal. Unusual text is spelled in hex, so that no parser setting can alter it."""
+    return f"'{text}'" if re.fullmatch(r"[\w ./-]*", text) else f"string(X'{text.encode().hex()}')"
+
+
+def text_array(texts: Iterable[str]) -> Column:
+    """A constant array of strings, built in one call rather than one per element."""
+    return F.expr(f"cast(array({', '.join(map(_sql_text, texts))}) AS array<string>)")
+
+
 def plain_name(name: str) -> str:
     """The spelling-free form of a header field: `` Flow Bytes/s`` gives ``flow_bytes_s``."""
     return re.sub(_NAME_SEPARATORS, "_", name.lower()).strip("_")
@@ -26,7 +35,10 @@ def plain_name(name: str) -> str:
 
 def plain_name_of(field: Column) -> Column:
     """:func:`plain_name` as a column expression."""
-    return F.btrim(F.regexp_replace(F.lower(field), _NAME_SEPARATORS, "_"), F.lit("_"))
+    # Spark's `lower` first builds Unicode tables, which takes seconds on every executor.
+    lowered = F.translate(field, ascii_uppercase + "\N{KELVIN SIGN}", ascii_lowercase + "k")
+    lowered = F.replace(lowered, F.lit("İ"), F.lit("İ".lower()))
+    return F.btrim(F.regexp_replace(lowered, _NAME_SEPARATORS, "_"), F.lit("_"))
 
 
 def all_finite(rows: DataFrame, columns: Sequence[str]) -> Column:
@@ -42,14 +54,14 @@ def all_finite(rows: DataFrame, columns: Sequence[str]) -> Column:
     return F.expr(" AND ".join(tests or ["true"]))
 
 
-def contains_any(text: Column, fragments: Iterable[str]) -> Column:
-    """True where the text holds one of the fragments, anywhere and case-sensitively."""
-    return reduce(or_, (text.contains(fragment) for fragment in fragments), F.lit(False))
+def label_contains(fragments: Iterable[str]) -> Column:
+    """True where the label holds one of the fragments, anywhere and case-sensitively."""
+    return F.expr(" OR ".join(f"contains(label, {_sql_text(text)})" for text in fragments) or "false")
 
 
-def is_attempt(label: Column) -> Column:
+def is_attempt() -> Column:
     """True for the labels of failed attack attempts."""
-    return contains_any(label, ATTEMPT_LABELS)
+    return label_contains(ATTEMPT_LABELS)
 
 
 def feature_array(features: Sequence[str]) -> Column:
@@ -59,7 +71,7 @@ def feature_array(features: Sequence[str]) -> Column:
 
 def feature_name(features: Sequence[str], position: str = "position") -> Column:
     """The name of the feature at a position of :func:`feature_array`."""
-    return F.lit(list(features))[F.col(position)].alias("feature")
+    return text_array(features)[F.col(position)].alias("feature")
 
 
 def to_nine_decimals(value: Column) -> Column:
@@ -67,11 +79,13 @@ def to_nine_decimals(value: Column) -> Column:
     return F.rint(value * 1e9) / 1e9 + 0.0
 
 
-def best_class(votes: Column, trees: Column) -> Column:
+def best_class(votes: str, trees: str) -> Column:
     """The smallest class whose probability, votes over trees, ties with the highest."""
-    bar = F.array_repeat(F.array_max(votes) - trees * TIE_TOLERANCE, F.size(votes))
-    reaches_bar = F.zip_with(votes, bar, lambda vote, least: vote >= least)
-    return (F.array_position(reaches_bar, True) - 1).cast("int")
+    top = f"array_max({votes})"
+    bars = f"array_repeat({top} - {trees} * {TIE_TOLERANCE}, size({votes}))"
+    first_tied = f"array_position(zip_with({votes}, {bars}, (vote, bar) -> vote >= bar), true)"
+    # A clear majority, which is the usual case, needs no search for ties.
+    return F.expr(f"int(if({top} > {trees} * 0.51D, array_position({votes}, {top}), {first_tied}) - 1)")
 
 
 def uniform_draw(key: Column, seed: int) -> Column:

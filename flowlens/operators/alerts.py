@@ -5,7 +5,7 @@ from datetime import timedelta
 from pyspark.sql import Column, DataFrame, Window
 from pyspark.sql import functions as F
 
-from flowlens.functions.values import is_attempt
+from flowlens.functions.values import is_attempt, text_array
 from flowlens.operators.forests import Forest
 from flowlens.operators.joins import join_lookup
 from flowlens.operators.scoring import score_flows
@@ -95,15 +95,15 @@ def alert_episodes(flows: DataFrame, forest: Forest, gap: timedelta = EPISODE_GA
             (-commonest["smallest"]).alias("main_class"),
         )
     )
-    main_label = F.lit(list(forest.card.class_labels))[F.col("main_class")]
+    main_label = text_array(forest.card.class_labels)[F.col("main_class")]
     return episodes.withColumn("main_label", main_label).drop("main_class")
 
 
 def attempted_attack_alerts(flows: DataFrame, forest: Forest) -> DataFrame:
     """Per kind of failed attempt, how often the forest raises an alert and names the attack."""
     counts = (
-        score_flows(flows.where(is_attempt(F.col("label"))), forest)
-        .withColumn("attack", F.explode(F.lit(list(ATTEMPTED_ATTACKS))))
+        score_flows(flows.where(is_attempt()), forest)
+        .withColumn("attack", F.explode(text_array(ATTEMPTED_ATTACKS)))
         .where(F.col("label").contains(F.concat("attack", F.lit(ATTEMPT_SUFFIX))))
         .groupBy("attack")
         .agg(

@@ -5,7 +5,7 @@ from collections.abc import Iterable, Sequence
 from pyspark.sql import Column, DataFrame
 from pyspark.sql import functions as F
 
-from flowlens.functions.values import all_finite, contains_any, content_hash, plain_name, quoted
+from flowlens.functions.values import all_finite, content_hash, label_contains, plain_name, quoted
 from flowlens.schema import ATTEMPT_LABELS, BOOKKEEPING, IDENTIFIERS, MODEL_COLUMNS, TARGETS
 
 _NOT_FEATURES = frozenset((*IDENTIFIERS, *BOOKKEEPING, *TARGETS, *MODEL_COLUMNS))
@@ -30,9 +30,9 @@ def drop_repeated_columns(flows: DataFrame) -> DataFrame:
     """Keep the first of the columns that share a name, however it is spelled."""
     first = {}
     for position, name in enumerate(flows.columns):
-        first.setdefault(plain_name(name), F.col(f"_{position}").alias(name))
+        first.setdefault(plain_name(name), f"_{position} AS {quoted(name)}")
     by_position = flows.toDF(*(f"_{position}" for position in range(len(flows.columns))))
-    return by_position.select(*first.values())
+    return by_position.selectExpr(*first.values())
 
 
 def drop_identifiers(flows: DataFrame) -> DataFrame:
@@ -63,8 +63,7 @@ def drop_incomplete_rows(flows: DataFrame) -> DataFrame:
 
 def exclude_labels(flows: DataFrame, excluded: Iterable[str] = ATTEMPT_LABELS) -> DataFrame:
     """Drop flows whose label contains an excluded text. Unlabelled flows stay."""
-    label = F.col("label")
-    return flows.where(label.isNull() | ~contains_any(label, excluded))
+    return flows.where(F.col("label").isNull() | ~label_contains(excluded))
 
 
 def usable_flows(flows: DataFrame, excluded: Iterable[str] = ATTEMPT_LABELS) -> DataFrame:

@@ -8,9 +8,11 @@ from pyspark.sql import functions as F
 from flowlens.operators.joins import join_lookup
 from flowlens.operators.metrics import logged_once, trapezoid
 from flowlens.operators.ordered import (
+    carry_over_slices,
     first_per_group,
     running_sums,
     slice_by_range,
+    sums_within_slices,
     with_count_below,
 )
 from flowlens.schema import BENIGN_CLASS
@@ -44,8 +46,9 @@ def area_under_pr(scored: DataFrame, score: Column, by: Sequence[str] = ()) -> D
 
 def attack_pr_curve(scored: DataFrame) -> DataFrame:
     """Each run's precision and recall when flagging flows up to every benign probability."""
-    points = pin(_benign_sweep(scored).withColumn("area", trapezoid("rows", "attacks")))
-    return running_sums(points, _RUN, "benign_probability", ["area"]).selectExpr(
+    points = _benign_sweep(scored).withColumn("area", trapezoid("rows", "attacks"))
+    points = pin(sums_within_slices(points, _RUN, "benign_probability", ["area"]))
+    return carry_over_slices(points, points, _RUN, ["area"]).selectExpr(
         "run_id",
         "points_so_far AS point_no",
         "benign_probability",

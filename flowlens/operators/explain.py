@@ -4,7 +4,7 @@ from pyspark.sql import Column, DataFrame, Window
 from pyspark.sql import functions as F
 
 from flowlens.functions.shapley import shapley_sums
-from flowlens.functions.values import feature_name, quoted, to_nine_decimals
+from flowlens.functions.values import feature_name, quoted, text_array, to_nine_decimals
 from flowlens.operators.forests import Forests
 from flowlens.operators.joins import join_lookup
 from flowlens.operators.ordered import exact_quantiles, first_per_group
@@ -148,7 +148,7 @@ def top_reasons(scored: DataFrame, forests: Forests, count: int = 3) -> DataFram
     explained = with_shapley_values(scored, forests, F.col("prediction"))
     reasons = F.arrays_zip(
         F.transform("phi", lambda phi: to_nine_decimals(-phi)).alias("against"),
-        F.lit(list(forests.features)).alias("feature"),
+        text_array(forests.features).alias("feature"),
         F.col("features").alias("feature_value"),
     )
     best = F.posexplode(F.slice(F.sort_array(reasons), 1, count)).alias("place", "reason")

@@ -20,7 +20,7 @@ from pyspark.sql.types import NumericType
 
 from flowlens.functions.batches import to_lists, to_matrix
 from flowlens.functions.trees import Trees
-from flowlens.functions.values import feature_array
+from flowlens.functions.values import feature_array, text_array
 from flowlens.operators.joins import join_lookup, measured_bytes, spread
 from flowlens.schema import FEATURES, RUN_ID_LENGTH, TABLE_SCHEMAS, TEST_SET_PREFIX
 from flowlens.session import FOREST_BYTES, LOOKUP_BYTES, ROWS_PER_TASK, local_table, size_limit
@@ -29,6 +29,9 @@ from flowlens.sources.storage import pin
 # Maps trees, a flows-by-features matrix and any per-flow arguments to one row of sums per flow.
 TreeSum = Callable[..., np.ndarray]
 
+# Models differ widely in cost. With only one split per core, their test sets are mixed to even it out.
+_MIX_SETS_BELOW = 128 << 20
+
 
 @dataclass(frozen=True)
 class ModelCard:
@@ -83,7 +86,8 @@ class Forests:
 
     def paired_inputs(self, test_rows: DataFrame) -> DataFrame:
         """Each model's saved test rows as its inputs; models of one run share a set."""
-        packed = spread(test_rows).withColumn("features", packed_features(test_rows, self.features))
+        mixed = spread(test_rows, bytes_per_core=_MIX_SETS_BELOW)
+        packed = mixed.withColumn("features", packed_features(test_rows, self.features))
         claims = self.models.select(claimed_test_dir(), "model_name")
         return self._join_catalogue(packed, claims, "test_dir")
 
@@ -95,7 +99,7 @@ class Forests:
     def aligned_nodes(self) -> DataFrame:
         """The nodes, with ``feature_no`` counting in :attr:`features`."""
         name = F.get("feature_names", "feature_no")
-        position = F.array_position(F.lit(list(self.features)), name).cast("int") - 1
+        position = F.array_position(text_array(self.features), name).cast("int") - 1
         aligned = (
             F.when(F.col("feature_no") < 0, -1)
             .when(position >= 0, position)
@@ -192,9 +196,9 @@ class Forest(Forests):
         return flows.withColumns({"model_name": F.lit(self.card.model_name), "features": features})
 
     def with_catalogue(self, rows: DataFrame, *columns: str) -> DataFrame:
-        types = dict(self.models.dtypes)
+        values = {name: getattr(self.card, name) for name in columns}
         return rows.withColumns(
-            {name: F.lit(getattr(self.card, name)).cast(types[name]) for name in columns}
+            {name: F.lit(v) if isinstance(v, (int, str)) else text_array(v) for name, v in values.items()}
         )
 
     @property

@@ -5,7 +5,7 @@ from math import ceil, log
 from pyspark.sql import Column, DataFrame, Window
 from pyspark.sql import functions as F
 
-from flowlens.functions.values import all_finite, feature_name, to_nine_decimals, uniform_draw
+from flowlens.functions.values import all_finite, feature_name, text_array, to_nine_decimals, uniform_draw
 from flowlens.operators.explain import for_every_class, per_feature, with_shapley_values
 from flowlens.operators.forests import Forest, Forests
 from flowlens.operators.joins import join_lookup
@@ -106,7 +106,7 @@ def permutation_importance(inputs: DataFrame, forests: Forests, seed: int = DEFA
         .groupBy("model_name", "position")
         .agg(F.sum(F.col("right") - right).alias("lost"))
     )
-    features = F.posexplode(F.lit(list(forests.features))).alias("position", "feature")
+    features = F.posexplode(text_array(forests.features)).alias("position", "feature")
     # A row never borrows from itself, though a uniform draw would one time in n, changing nothing.
     drop = F.expr("coalesce(lost, 0) / n * (n - 1) / n").alias("accuracy_drop")
     return (

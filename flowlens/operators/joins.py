@@ -12,14 +12,16 @@ from flowlens.sources.storage import Location, pin
 
 _WORD = 8
 _VARIABLE_WIDTH = (StringType, BinaryType, ArrayType, MapType, StructType)
-# Input of at least this size per core splits into enough tasks by itself.
-_BYTES_PER_CORE = 32 << 20
+# Spark cuts files no finer than this, so less input per core leaves cores idle.
+_SMALLEST_SPLIT = 4 << 20
 
 
 def measured_bytes(table: DataFrame) -> int:
     """The table's uncompressed size, added up from its rows rather than estimated."""
-    widths = [_width(quoted(field.name), field.dataType) for field in table.schema]
-    return table.selectExpr(f"sum({2 * _WORD}L + {' + '.join(widths)})").collect()[0][0] or 0
+    row_bytes = " + ".join([f"{2 * _WORD}L", *(_width(quoted(f.name), f.dataType) for f in table.schema)])
+    if table.isLocal():
+        return sum(size for (size,) in table.selectExpr(row_bytes).collect())
+    return table.selectExpr(f"sum({row_bytes})").collect()[0][0] or 0
 
 
 def _width(value: str, kind: DataType) -> str:
@@ -77,7 +79,7 @@ def salted_join(
     return joined.drop("_salt")
 
 
-def spread(rows: DataFrame, key: str = "row_id") -> DataFrame:
+def spread(rows: DataFrame, key: str = "row_id", bytes_per_core: int = _SMALLEST_SPLIT) -> DataFrame:
     """Give every core a share of a small input before costly per-row work.
 
     Large inputs already have enough splits and are not shuffled.
@@ -87,6 +89,6 @@ def spread(rows: DataFrame, key: str = "row_id") -> DataFrame:
     files = rows.inputFiles()
     if not 0 < len(files) < cores:
         return rows
-    if sum(Location.of_uri(spark, file).size() for file in files) >= cores * _BYTES_PER_CORE:
+    if sum(Location.of_uri(spark, file).size() for file in files) >= cores * bytes_per_core:
         return rows
     return rows.repartition(cores, key)

@@ -6,7 +6,7 @@ from itertools import groupby
 from pyspark.sql import DataFrame, Window
 from pyspark.sql import functions as F
 
-from flowlens.functions.values import quoted
+from flowlens.functions.values import quoted, text_array
 from flowlens.operators.joins import join_lookup
 from flowlens.operators.ordered import number_rows
 from flowlens.schema import BENIGN_CLASS, BENIGN_LABEL, WATCHED_ATTACKS
@@ -44,6 +44,12 @@ def encode_labels(flows: DataFrame, dictionary: DataFrame | None = None) -> Data
     if dictionary is None:
         dictionary = label_dictionary(flows)
     keys = [name for name in dictionary.columns if name != "gt"]
+    if keys == ["label"] and dictionary.isLocal():
+        entries = dictionary.take(MAX_CLASSES + 1)
+        if len(entries) <= MAX_CLASSES:
+            ids = F.expr(f"cast(array({', '.join(str(entry.gt) for entry in entries)}) AS array<int>)")
+            by_label = F.map_from_arrays(text_array(entry.label for entry in entries), ids)
+            return flows.withColumn("gt", by_label[F.col("label")])
     return join_lookup(flows, dictionary, keys, "left").selectExpr(*map(quoted, flows.columns), "gt")
 
 
@@ -73,7 +79,7 @@ def compare_dictionaries(flows: DataFrame) -> DataFrame:
     totals = counts.groupBy("dataset").agg(F.sum("flows").alias("dataset_flows"))
     encoded = encode_labels(counts, label_dictionary(counts, ["dataset"]))
     usual = {BENIGN_CLASS: BENIGN_LABEL, **WATCHED_ATTACKS}
-    intended = F.map_from_arrays(F.lit(list(usual)), F.lit(list(usual.values())))[F.col("gt")]
+    intended = F.map_from_arrays(F.lit(list(usual)), text_array(usual.values()))[F.col("gt")]
     agreeing = F.count("*").over(Window.partitionBy("label", "gt"))
     return join_lookup(encoded, totals, ["dataset"]).select(
         "dataset",

@@ -2,7 +2,7 @@
 
 from collections.abc import Sequence
 
-from pyspark.sql import Column, DataFrame, Window
+from pyspark.sql import Column, DataFrame, Window, WindowSpec
 from pyspark.sql import functions as F
 
 from flowlens.functions.values import feature_array, quoted
@@ -38,32 +38,54 @@ def slice_by_range(rows: DataFrame, groups: Sequence[str], order: str) -> DataFr
     return pin(ranged.withColumn(SLICE, F.spark_partition_id()))
 
 
-def running_sums(
-    sliced: DataFrame, groups: Sequence[str], order: str, amounts: Sequence[str]
-) -> DataFrame:
+def running_sums(sliced: DataFrame, groups: Sequence[str], order: str, amounts: Sequence[str]) -> DataFrame:
     """Add ``<amount>_so_far`` (this row included) and ``<amount>_total`` within each group.
 
-    Each slice is summed on its own and then shifted by the totals of the slices before it.
+    Each slice is summed by one task and then shifted by the totals of the slices before it.
     Group columns must not be null.
     """
-    keys = [*groups, SLICE]
-    group = Window.partitionBy(*(groups or [F.lit(0)]))
+    slices = sliced.rdd.getNumPartitions()
+    if slices <= 1:
+        totals = {f"{name}_total": F.sum(name).over(_per_group(groups)) for name in amounts}
+        return sums_within_slices(sliced.coalesce(1), groups, order, amounts).withColumns(totals)
+    summed = sums_within_slices(sliced.repartitionById(slices, SLICE), groups, order, amounts)
+    return carry_over_slices(summed, sliced, groups, amounts)
+
+
+def sums_within_slices(
+    sliced: DataFrame, groups: Sequence[str], order: str, amounts: Sequence[str]
+) -> DataFrame:
+    """Add running sums ``<amount>_so_far`` that start afresh in every slice."""
+    so_far = Window.partitionBy(*groups, SLICE).orderBy(order).rowsBetween(Window.unboundedPreceding, 0)
+    return sliced.withColumns({f"{name}_so_far": F.sum(name).over(so_far) for name in amounts})
+
+
+def carry_over_slices(
+    summed: DataFrame, pinned: DataFrame, groups: Sequence[str], amounts: Sequence[str]
+) -> DataFrame:
+    """Make :func:`sums_within_slices` run on across slices, whose totals come from ``pinned``."""
+    keys, group = [*groups, SLICE], _per_group(groups)
     earlier = group.orderBy(SLICE).rowsBetween(Window.unboundedPreceding, -1)
-    offsets = (
-        sliced.groupBy(*keys)
+    carried = (
+        pinned.groupBy(*keys)
         .agg(*(F.sum(name).alias(name) for name in amounts))
         .select(
             *keys,
-            *(F.zeroifnull(F.sum(name).over(earlier)).alias(f"{name}_so_far") for name in amounts),
+            *(F.zeroifnull(F.sum(name).over(earlier)).alias(f"{name}_before") for name in amounts),
             *(F.sum(name).over(group).alias(f"{name}_total") for name in amounts),
         )
     )
-    so_far = Window.partitionBy(*keys).orderBy(order).rowsBetween(Window.unboundedPreceding, 0)
-    return join_lookup(sliced, pin(offsets), keys).withColumns(
-        {f"{name}_so_far": F.col(f"{name}_so_far") + F.sum(name).over(so_far) for name in amounts}
+    return (
+        join_lookup(summed, pin(carried), keys)
+        .withColumns({f"{name}_so_far": F.expr(f"{name}_before + {name}_so_far") for name in amounts})
+        .drop(*(f"{name}_before" for name in amounts))
     )
 
 
+def _per_group(groups: Sequence[str]) -> WindowSpec:
+    return Window.partitionBy(*(groups or [F.lit(0)]))
+
+
 def number_rows(rows: DataFrame, groups: Sequence[str], order: str, number: str) -> DataFrame:
     """Number each group's rows from 0 by a column that is unique within the group."""
     sliced = slice_by_range(rows, groups, order).withColumn("_one", F.lit(1))

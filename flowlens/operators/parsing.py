@@ -9,7 +9,7 @@ from collections.abc import Sequence
 from pyspark.sql import DataFrame
 from pyspark.sql import functions as F
 
-from flowlens.functions.values import plain_name_of, quoted
+from flowlens.functions.values import plain_name_of, quoted, text_array
 from flowlens.operators.joins import join_lookup, spread
 from flowlens.schema import CAPTURE_IDENTIFIERS, FEATURES
 from flowlens.sources.storage import pin
@@ -19,6 +19,7 @@ FILE = ["dataset", "file_name"]
 # Possessive quantifiers keep matching linear on very long fields.
 _NUMBER = r"[+-]?+(?:(?:\d++\.?+\d*+|\.\d++)(?:[eE][+-]?+\d++)?+|(?i:infinity|inf|nan))"
 _READABLE_CELLS = rf"^(?: *+(?:{_NUMBER})?+ *+,)*+"
+_PLAIN_CELLS = r"^[-0-9.,]*+\z"
 _LAYOUT = ("header", "field_count", "positions", "usable")
 
 # From narrow to wide: a column takes the widest type among its values.
@@ -29,7 +30,7 @@ def header_layouts(headers: DataFrame, features: Sequence[str] = FEATURES) -> Da
     """Add to each ``header`` its field count and the positions of the features and the label."""
     named = headers.withColumn("names", F.transform(F.split("header", ","), plain_name_of))
     positions = F.transform(
-        F.lit([*features, "label"]), lambda name: F.array_position("names", name).cast("int") - 1
+        text_array([*features, "label"]), lambda name: F.array_position("names", name).cast("int") - 1
     )
     return (
         named.withColumns({"field_count": F.size("names"), "positions": positions})
@@ -56,40 +57,33 @@ def parse_lines(lines: DataFrame, features: Sequence[str] = FEATURES) -> DataFra
     """
     count = len(features)
     kept = [name for name in lines.columns if name not in _LAYOUT]
-    joined_cells = F.concat(F.array_join("cells", ","), F.lit(","))
-    unread = F.regexp_replace(joined_cells, _READABLE_CELLS, "")
-    reason = (
+    misshapen = (
         F.when(~F.col("usable"), "bad_header")
         .when(F.trim("line_text") == "", "blank")
         .when(F.col("line_text") == F.col("header"), "header_again")
         .when(F.size("fields") != F.col("field_count"), "field_count")
-        .when(F.col("unread") != "", "not_a_number")
     )
-    first_unread = F.get(F.lit(list(features)), count - F.regexp_count("unread", F.lit(",")))
-    # The only numbers that the cast refuses are signed NaNs.
+    # The cast refuses signed NaNs and accepts a few spellings that are no numbers, such as "1d".
+    # It settles lines of plain digits; only the others go through the much slower pattern.
     number = "if(trim(cell) = '', NULL, coalesce(try_cast(cell AS double), double('nan')))"
-    label = F.get("fields", F.col("positions")[count])
-    readable = F.col("reason").isNull()
-    parsed = F.struct(
-        "reason",
-        F.when(F.col("reason") == "not_a_number", first_unread).alias("bad_column"),
-        F.when(readable, F.expr(f"transform(cells, cell -> {number})")).alias("numbers"),
-        F.when(readable & (F.trim(label) != ""), label).alias("label"),
+    doubtful = F.isnan(F.array_max("numbers")) | ~F.array_join("cells", ",").rlike(_PLAIN_CELLS)
+    unread = F.regexp_replace(F.expr("array_join(cells, ',') || ','"), _READABLE_CELLS, "")
+    first_unread = F.get(text_array(features), count - F.regexp_count(unread, F.lit(",")))
+    label = f"get(fields, positions[{count}])"
+    values = "".join(f"get(numbers, {place}) AS {quoted(name)}, " for place, name in enumerate(features))
+    parsed = F.expr(
+        "struct(coalesce(misshapen, nvl2(bad_column, 'not_a_number', NULL)) AS reason, bad_column,"
+        f" {values} if(trim({label}) = '', NULL, {label}) AS label)"
     )
+    cells = f"transform(slice(positions, 1, {count}), position -> fields[position])"
     return (
         lines.withColumn("fields", F.split("line_text", ","))
-        .withColumn("cells", F.expr(f"transform(slice(positions, 1, {count}), p -> get(fields, p))"))
-        .withColumn("unread", unread)
-        .withColumn("reason", reason)
+        .withColumn("misshapen", misshapen)
+        .withColumn("cells", F.expr(f"if(misshapen IS NULL, {cells}, NULL)"))
+        .withColumn("numbers", F.expr(f"transform(cells, cell -> {number})"))
+        .withColumn("bad_column", F.when(doubtful, first_unread))
         # Filters cannot be pushed through a generator; each would split the line again.
         .select(*kept, F.inline(F.array(parsed)))
-        .selectExpr(
-            *kept,
-            "reason",
-            "bad_column",
-            *(f"numbers[{position}] AS {quoted(name)}" for position, name in enumerate(features)),
-            "label",
-        )
     )
 
 
@@ -112,8 +106,8 @@ def check_headers(lines: DataFrame, features: Sequence[str] = FEATURES) -> DataF
     )
     first_files = headers.groupBy("dataset").agg(F.min_by("names", "file_name").alias("first_names"))
     sizes = lines.groupBy(*FILE).agg((F.count("*") - 1).alias("data_lines"))
-    missing = F.size(F.array_except(F.lit([*features, "label"]), "names"))
-    identifiers = F.array_intersect(F.lit(list(CAPTURE_IDENTIFIERS)), "names")
+    missing = F.size(F.array_except(text_array([*features, "label"]), "names"))
+    identifiers = F.array_intersect(text_array(CAPTURE_IDENTIFIERS), "names")
     return (
         join_lookup(headers, first_files, ["dataset"])
         .join(sizes, FILE)
@@ -156,7 +150,7 @@ def infer_column_types(lines: DataFrame) -> DataFrame:
         .agg(
             F.count("*").alias("n_values"),
             F.count_if(F.col("type_no") == _TYPES.index("string")).alias("n_text"),
-            F.lit(_TYPES)[F.max("type_no")].alias("inferred_type"),
+            text_array(_TYPES)[F.max("type_no")].alias("inferred_type"),
         )
     )
     fields = _headers(lines).select(

@@ -5,10 +5,10 @@ from pyspark.sql import functions as F
 
 from flowlens.functions.values import (
     content_hash,
-    feature_array,
     is_attempt,
     quoted,
     sum_where,
+    text_array,
     to_nine_decimals,
 )
 from flowlens.operators.cleaning import clean_flows, feature_columns, is_complete, usable_flows
@@ -24,7 +24,7 @@ def cleaning_funnel(flows: DataFrame) -> DataFrame:
     seen = (
         flows.groupBy("label", complete.alias("complete"))
         .agg(F.count("*").alias("raw_rows"))
-        .withColumn("attempt", is_attempt(F.col("label")))
+        .withColumn("attempt", is_attempt())
     )
     kept = clean_flows(flows.drop("row_id")).groupBy("label").agg(F.count("*").alias("kept"))
     counts = pin(
@@ -53,21 +53,31 @@ def cleaning_funnel(flows: DataFrame) -> DataFrame:
 def bad_value_profile(flows: DataFrame) -> DataFrame:
     """Per feature, its null, NaN, infinite and negative values, and the rows it alone spoils."""
     features = feature_columns(flows)
-    spoilers = " + ".join(f"if(abs(double({quoted(name)})) < double('inf'), 0, 1)" for name in features)
-    value, infinity = F.col("value"), float("inf")
-    finite = F.coalesce(F.abs(value) < infinity, F.lit(False))
+    # A row becomes a short word with one letter per feature. Few words occur, and those are counted.
+    special = "WHEN isnan({0}) THEN 'n' WHEN {0} = double('inf') THEN 'p' WHEN {0} = double('-inf') THEN 'm'"
+    letters = (
+        f"CASE WHEN {quoted(name)} IS NULL THEN 'u'"
+        f" {special.format(quoted(name)) if kind in ('float', 'double') else ''}"
+        f" WHEN {quoted(name)} < 0 THEN '-' ELSE '+' END"
+        for name, kind in flows.dtypes
+        if name in features
+    )
+    letter = F.col("letter")
+    finite = letter.isin("-", "+")
     counts = (
-        flows.select(F.expr(spoilers).alias("spoilers"), feature_array(features).alias("values"))
-        .select("spoilers", F.posexplode_outer("values").alias("position", "value"))
+        flows.groupBy(F.expr(f"concat({', '.join(letters)})").alias("word"))
+        .agg(F.count("*").alias("n"))
+        .withColumn("spoilers", F.length(F.translate("word", "-+", "")))
+        .select("n", "spoilers", F.posexplode(F.split("word", "")).alias("position", "letter"))
         .groupBy("position")
         .agg(
-            F.count_if(value.isNull()).alias("nulls"),
-            F.count_if(F.isnan(value)).alias("nans"),
-            F.count_if(value == infinity).alias("plus_infinite"),
-            F.count_if(value == -infinity).alias("minus_infinite"),
-            F.count_if(finite).alias("finite"),
-            F.count_if(finite & (value < 0)).alias("negative"),
-            F.count_if(~finite & (F.col("spoilers") == 1)).alias("sole_cause"),
+            sum_where(letter == "u", "n").alias("nulls"),
+            sum_where(letter == "n", "n").alias("nans"),
+            sum_where(letter == "p", "n").alias("plus_infinite"),
+            sum_where(letter == "m", "n").alias("minus_infinite"),
+            sum_where(finite, "n").alias("finite"),
+            sum_where(letter == "-", "n").alias("negative"),
+            sum_where(~finite & (F.col("spoilers") == 1), "n").alias("sole_cause"),
         )
     )
     return for_every_feature(counts, features).fillna(0)
@@ -157,7 +167,7 @@ def label_leakage(flows: DataFrame) -> DataFrame:
     baseline_first = Window.partitionBy(F.lit(0)).orderBy(F.desc("position"))
     information = F.first("entropy_left").over(baseline_first) - F.col("entropy_left")
     return columns.select(
-        F.get(F.lit(list(suspects)), "position").alias("column_name"),
+        F.get(text_array(suspects), "position").alias("column_name"),
         "n_values",
         "pure_values",
         "lookup_accuracy",

@@ -8,7 +8,7 @@ from pyspark.sql import DataFrame, Window
 from pyspark.sql import functions as F
 
 from flowlens.functions.trees import Trees
-from flowlens.functions.values import all_finite, best_class
+from flowlens.functions.values import all_finite, best_class, text_array
 from flowlens.operators.forests import Forest, Forests, claimed_test_dir, packed_features
 from flowlens.operators.joins import join_lookup, spread
 from flowlens.operators.splits import gather_classes
@@ -26,13 +26,13 @@ def assemble_features(
     """
 
     def position(name):
-        found = F.array_position(F.lit(list(features)), name).cast("int")
+        found = F.array_position(text_array(features), name).cast("int")
         unknown = F.raise_error(F.concat(F.lit("a model needs the missing feature "), name))
         return F.when(found > 0, found - 1).otherwise(unknown)
 
     def value(index):
         found = F.col("table_order")[index]
-        message = F.concat(F.lit("null or NaN in feature "), F.lit(list(features))[index])
+        message = F.concat(F.lit("null or NaN in feature "), text_array(features)[index])
         return F.when(found <= float("inf"), found).otherwise(F.raise_error(message))
 
     orders = models.select(
@@ -55,7 +55,7 @@ def score(inputs: DataFrame, forests: Forests) -> DataFrame:
         .withColumns(
             {
                 "probability": F.transform(votes, lambda vote: vote / trees),
-                "prediction": best_class(votes, trees),
+                "prediction": best_class("raw_prediction", "num_trees"),
             }
         )
         .withColumns(
@@ -102,7 +102,7 @@ def cut_forest_predictions(
         voted.selectExpr("*", f"inline(array({limits}))")
         .withColumn("votes", F.slice("all_votes", F.col("cut_no") * classes + 1, classes))
         .withColumn("trees_used", F.least("tree_limit", "num_trees"))
-        .withColumn("prediction", best_class(F.col("votes"), F.col("trees_used")))
+        .withColumn("prediction", best_class("votes", "trees_used"))
         .drop("all_votes", "votes", "cut_no", "num_trees")
     )
 
@@ -136,7 +136,7 @@ def daily_scores(flows: DataFrame, forests: Forests) -> DataFrame:
     alert = F.col("prediction") > BENIGN_CLASS
 
     def one_pass(names: list[str]) -> DataFrame:
-        inputs = packed.withColumn("model_name", F.explode(F.lit(names).cast("array<string>")))
+        inputs = packed.withColumn("model_name", F.explode(text_array(names)))
         return (
             score(inputs, forests.where(F.col("model_name").isin(names)))
             .groupBy("model_name", "flow_day")

@@ -8,7 +8,7 @@ from math import ceil
 import numpy as np
 from pyspark.ml.classification import RandomForestClassifier
 from pyspark.ml.feature import Bucketizer, VectorAssembler
-from pyspark.sql import DataFrame
+from pyspark.sql import Column, DataFrame
 from pyspark.sql import functions as F
 
 from flowlens.functions.batches import to_matrix
@@ -37,6 +37,9 @@ _SAVED_NODES = (
     "split: struct<featureIndex: int, leftCategoriesOrThreshold: array<double>>>"
 )
 
+# Per feature, the values at which trees may split on it.
+Thresholds = list[list[float]]
+
 
 @dataclass(frozen=True)
 class ForestSettings:
@@ -74,14 +77,12 @@ def fit_forest(
         log.warning("%s has no training rows, so it has no trees", model_name)
         return Forest(card, local_table(spark, [], NODE_COLUMNS))
 
-    drawn = F.pmod(F.xxhash64("row_id", F.lit(settings.seed)), F.lit(rows)) < _BINNING_SAMPLE
-    sample = train.where(drawn).select(values).limit(2 * _BINNING_SAMPLE).toArrow()
-    thresholds = [candidate_thresholds(column) for column in to_matrix(sample[0]).T]
-
     partitions, groups = _layout(rows, settings, size_limit(spark, ROWS_PER_TASK))
+    # A single group finds its thresholds itself; several are given the same ones.
+    thresholds = _shared_thresholds(train, values, rows, settings.seed) if groups > 1 else None
+    vectors = _vectors(train, features, thresholds, len(labels), partitions)
     seeds = np.random.SeedSequence(settings.seed).generate_state(groups)
     folder = scratch_folder(spark, "fit")
-    binned = _binned(train, features, thresholds, len(labels), partitions)
 
     def grow(group: int) -> None:
         classifier = RandomForestClassifier(
@@ -93,9 +94,9 @@ def fit_forest(
             cacheNodeIds=settings.max_depth > _SHALLOW,
             seed=int(seeds[group]),
         )
-        classifier.fit(binned).save((folder / str(group)).path)
+        classifier.fit(vectors).save((folder / str(group)).path)
 
-    with cached(binned):
+    with cached(vectors):
         map_concurrently(spark, grow, range(groups), groups)
     return Forest(card, _read_nodes(folder, groups, thresholds, class_sizes))
 
@@ -138,38 +139,52 @@ def _layout(rows: int, settings: ForestSettings, rows_per_task: int) -> tuple[in
     return _MIN_TASKS // groups, groups
 
 
-def _binned(train, features, thresholds, classes: int, partitions: int) -> DataFrame:
-    """The rows in a fixed order, with bin numbers for values, so all groups share thresholds."""
-    raw = [f"value{position}" for position in range(len(features))]
-    bins = [f"bin{position}" for position in range(len(features))]
-    # A bucket excludes its upper end, while a value equal to a threshold goes left.
-    splits = [[-np.inf, *np.nextafter(cuts, np.inf).tolist(), np.inf] for cuts in thresholds]
-    ordered = (
-        train.selectExpr(
-            "row_id", "gt", *(f"double({quoted(name)}) AS {alias}" for name, alias in zip(features, raw))
-        )
+def _shared_thresholds(train: DataFrame, values: Column, rows: int, seed: int) -> Thresholds:
+    drawn = F.pmod(F.xxhash64("row_id", F.lit(seed)), F.lit(rows)) < _BINNING_SAMPLE
+    sample = train.where(drawn).select(values).limit(2 * _BINNING_SAMPLE).toArrow()
+    return [candidate_thresholds(column) for column in to_matrix(sample[0]).T]
+
+
+def _vectors(
+    train: DataFrame, features: Sequence[str], thresholds: Thresholds | None, classes: int, partitions: int
+) -> DataFrame:
+    """MLlib's input, in a fixed order. With thresholds, bin numbers stand in for the values."""
+    columns = [f"value{position}" for position in range(len(features))]
+    renamed = (f"double({quoted(name)}) AS {column}" for name, column in zip(features, columns))
+    rows = (
+        train.selectExpr("row_id", "gt", *renamed)
         .repartition(partitions, "row_id")
         .sortWithinPartitions("gt", "row_id")
     )
-    bucketed = Bucketizer(splitsArray=splits, inputCols=raw, outputCols=bins).transform(ordered)
-    assembled = VectorAssembler(inputCols=bins, outputCol="features").transform(bucketed)
+    if thresholds:
+        # A bucket excludes its upper end, while a value equal to a threshold goes left.
+        splits = [[-np.inf, *np.nextafter(cuts, np.inf).tolist(), np.inf] for cuts in thresholds]
+        values, columns = columns, [f"bin{position}" for position in range(len(features))]
+        rows = Bucketizer(splitsArray=splits, inputCols=values, outputCols=columns).transform(rows)
     # Bins are ordered numbers, not categories; classes absent from training keep their ids.
     numeric = {"ml_attr": {"num_attrs": len(features)}}
     nominal = {"ml_attr": {"type": "nominal", "num_vals": max(2, classes)}}
-    return assembled.select(
-        F.col("features").alias("features", metadata=numeric),
-        F.col("gt").cast("double").alias("gt", metadata=nominal),
+    return (
+        VectorAssembler(inputCols=columns, outputCol="vector")
+        .transform(rows)
+        .select(
+            F.col("vector").alias("features", metadata=numeric),
+            F.col("gt").cast("double").alias("gt", metadata=nominal),
+        )
     )
 
 
-def _read_nodes(folder: Location, groups: int, thresholds, class_sizes) -> DataFrame:
-    """The groups' trees as one node table, with bin numbers turned back into thresholds."""
+def _read_nodes(
+    folder: Location, groups: int, thresholds: Thresholds | None, class_sizes: list[int]
+) -> DataFrame:
+    """The groups' trees as one node table, with any bin numbers turned back into thresholds."""
 
-    def doubles(numbers) -> str:
+    def doubles(numbers: Sequence[float]) -> str:
         return f"array({', '.join(f'{number!r}D' for number in numbers)})"
 
-    by_feature = f"array({', '.join(map(doubles, thresholds))})"
-    last_left_bin = "int(split.leftCategoriesOrThreshold[0])"
+    threshold = "split.leftCategoriesOrThreshold[0]"
+    if thresholds:
+        threshold = f"array({', '.join(map(doubles, thresholds))})[split.featureIndex][int({threshold})]"
     group = "int(element_at(split(_metadata.file_path, '/'), -3))"
     saved = folder.spark.read.schema(_SAVED_NODES).parquet(
         *((folder / f"{number}/data").literal for number in range(groups))
@@ -180,7 +195,7 @@ def _read_nodes(folder: Location, groups: int, thresholds, class_sizes) -> DataF
         "leftChild AS left_no",
         "rightChild AS right_no",
         "split.featureIndex AS feature_no",
-        f"if(leftChild < 0, 0D, {by_feature}[split.featureIndex][{last_left_bin}]) AS threshold",
+        f"if(leftChild < 0, 0D, {threshold}) AS threshold",
         "gain",
         # The bootstrap sample of a few rows can be empty; such a tree votes with all the rows.
         f"if(array_max(impurityStats) > 0, slice(impurityStats, 1, {len(class_sizes)}),"

@@ -9,7 +9,7 @@ from flowlens.operators.cleaning import clean_flows, usable_flows
 from flowlens.operators.labels import class_ids, class_labels, encode_labels, label_dictionary
 from flowlens.plans.daily import FlowLedger, capture_day
 from flowlens.plans.prepare import prepare_table
-from flowlens.queries.inputs import DATASET, prepared_flows
+from flowlens.queries.inputs import DATASET
 from flowlens.schema import FEATURES, WATCHED_CLASSES
 from flowlens.sources.storage import pin, scratch_folder
 from flowlens.sources.tables import load
@@ -55,6 +55,11 @@ def identifier_label_leakage(spark: SparkSession, data_dir: str) -> DataFrame:
     return quality.label_leakage(load(spark, data_dir, "raw_flows"))
 
 
+def _labelled_ids(spark: SparkSession, data_dir: str) -> DataFrame:
+    """All that a split needs of the clean flows, so that the features are read only once."""
+    return pin(clean_flows(load(spark, data_dir, "raw_flows")).select("row_id", "label"))
+
+
 def random_split(
     spark: SparkSession,
     data_dir: str,
@@ -62,16 +67,14 @@ def random_split(
     seed: int = splits.DEFAULT_SEED,
 ) -> DataFrame:
     """Each prepared flow's side in a repeatable random split."""
-    flows = splits.random_split(prepared_flows(spark, data_dir), weights, seed)
-    return flows.select("row_id", "gt", "side")
+    return splits.random_split(encode_labels(_labelled_ids(spark, data_dir)), weights, seed).drop("label")
 
 
 def holdout_split(
     spark: SparkSession, data_dir: str, classes: Sequence[int | str] = WATCHED_CLASSES
 ) -> DataFrame:
     """Each prepared flow's side when whole classes are held out; their counts are reported."""
-    cleaned = clean_flows(load(spark, data_dir, "raw_flows"))
-    labelled = pin(cleaned.select("row_id", "label"))
+    labelled = _labelled_ids(spark, data_dir)
     dictionary = label_dictionary(labelled)
     held_out = class_ids(classes, class_labels(dictionary) if str in map(type, classes) else ())
     flows = splits.holdout_split(encode_labels(labelled, dictionary), held_out)
@@ -82,8 +85,9 @@ def holdout_split(
 
 def export_test_set(spark: SparkSession, data_dir: str) -> DataFrame:
     """Save the hold-out test set as CSV under a run id, and read it back."""
+    cleaned = clean_flows(load(spark, data_dir, "raw_flows"))
+    test = splits.gather_classes(encode_labels(cleaned), WATCHED_CLASSES)
     workspace = Workspace.scratch(spark)
-    test = splits.gather_classes(prepared_flows(spark, data_dir), WATCHED_CLASSES)
     return workspace.export_test_set(workspace.claim_run_id(), test)
 
 

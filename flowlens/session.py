@@ -13,12 +13,14 @@ from pyspark.sql.types import StructType
 LOOKUP_BYTES = "spark.flowlens.lookupBytes"
 FOREST_BYTES = "spark.flowlens.forestBytes"
 ROWS_PER_TASK = "spark.flowlens.rowsPerTask"
-_LIMITS = {LOOKUP_BYTES: 32 << 20, FOREST_BYTES: 128 << 20, ROWS_PER_TASK: 500_000}
+_LIMITS = {LOOKUP_BYTES: 32 << 20, FOREST_BYTES: 128 << 20, ROWS_PER_TASK: 250_000}
 
 _RECOMMENDED = {
     "spark.ui.enabled": "false",
     "spark.ui.showConsoleProgress": "false",
     "spark.cleaner.referenceTracking.cleanCheckpoints": "true",
+    "spark.serializer": "org.apache.spark.serializer.KryoSerializer",
+    "spark.kryoserializer.buffer.max": "1g",
     "spark.python.sql.dataFrameDebugging.enabled": "false",
 }
 

@@ -6,7 +6,7 @@ import threading
 import uuid
 from collections.abc import Iterator
 from contextlib import contextmanager
-from functools import cache
+from functools import cache, cached_property
 from urllib.parse import quote, unquote
 
 from pyspark.sql import DataFrame, SparkSession
@@ -43,33 +43,33 @@ class Location:
         return re.sub(r"([\\{}\[\]*?])", r"\\\1", self.path)
 
     def exists(self) -> bool:
-        system, path = self._resolve()
+        system, path = self._on_hadoop
         return system.exists(path)
 
     def size(self) -> int:
-        system, path = self._resolve()
+        system, path = self._on_hadoop
         return system.getFileStatus(path).getLen()
 
     def children(self, only_folders: bool = False) -> list[str]:
         """The sorted names in this folder; none if it doesn't exist."""
-        system, path = self._resolve()
+        system, path = self._on_hadoop
         entries = system.listStatus(path) if system.exists(path) else []
         return sorted(
             entry.getPath().getName() for entry in entries if not only_folders or entry.isDirectory()
         )
 
     def make_folder(self) -> None:
-        system, path = self._resolve()
+        system, path = self._on_hadoop
         system.mkdirs(path)
 
     def move_to(self, target: "Location") -> None:
-        system, path = self._resolve()
-        if target.exists() or not system.rename(path, target._resolve()[1]):
+        system, path = self._on_hadoop
+        if target.exists() or not system.rename(path, target._on_hadoop[1]):
             raise OSError(f"cannot move {self} to {target}")
 
     def create(self, text: str = "") -> None:
         """Write a small new file. An existing file is never replaced."""
-        system, path = self._resolve()
+        system, path = self._on_hadoop
         if system.exists(path):
             raise FileExistsError(self.path)
         stream = system.create(path, False)
@@ -79,14 +79,15 @@ class Location:
             stream.close()
 
     def read_text(self) -> str:
-        system, path = self._resolve()
+        system, path = self._on_hadoop
         stream = system.open(path)
         try:
             return bytes(stream.readAllBytes()).decode()
         finally:
             stream.close()
 
-    def _resolve(self):
+    @cached_property
+    def _on_hadoop(self) -> tuple:
         path = getattr(self.spark._jvm, "org.apache.hadoop.fs.Path")(self.path)
         return path.getFileSystem(self.spark._jsc.hadoopConfiguration()), path
 

@@ -7,7 +7,6 @@ writer at a time.
 
 import uuid
 from collections.abc import Callable, Mapping, Sequence
-from contextlib import ExitStack
 from typing import NamedTuple
 from urllib.parse import quote, unquote
 
@@ -15,22 +14,17 @@ from pyspark.sql import Column, DataFrame
 from pyspark.sql import functions as F
 from pyspark.sql.types import LongType, StructField, StructType
 
-from flowlens.functions.values import content_hash, quoted
-from flowlens.operators.joins import join_lookup
+from flowlens.functions.values import quoted
 from flowlens.session import local_table
-from flowlens.sources.storage import Location, cached
+from flowlens.sources.storage import Location
 from flowlens.sources.tables import read_table, write_table
 
-_MARKERS = "_commits"
-
-Merge = Mapping[str, Callable[[str], Column]]
-
 
 class Commit(NamedTuple):
-    """One finished write. A whole one holds the entire table and supersedes all before it."""
+    """One finished write. It stands in for all writes from version ``since`` up to itself."""
 
     version: int
-    whole: bool
+    since: int
     batch: str
     folder: Location
 
@@ -38,32 +32,36 @@ class Commit(NamedTuple):
 class _Store:
     def __init__(self, folder: Location):
         self.folder = folder
+        self._markers = folder / "_commits"
 
     def commits(self) -> list[Commit]:
         """All finished writes, oldest first."""
         found = []
-        for name in (self.folder / _MARKERS).children():
-            version, kind, _, batch = name.split("-", 3)
-            found.append(Commit(int(version), kind == "whole", unquote(batch), self.folder / name))
+        for name in self._markers.children():
+            version, since, _, batch = name.split("-", 3)
+            found.append(Commit(int(version), int(since), unquote(batch), self.folder / name))
         return found
 
     def current(self) -> list[Commit]:
         """The writes that make up the table now."""
-        commits = self.commits()
-        return commits[max((i for i, c in enumerate(commits) if c.whole), default=0) :]
+        current = []
+        for commit in self.commits():
+            while current and current[-1].version >= commit.since:
+                current.pop()
+            current.append(commit)
+        return current
 
     def superseded(self) -> list[str]:
         """Paths of finished writes that no new reader needs, for the storage's own clean-up."""
-        commits = self.commits()
-        newest_whole = max((c.version for c in commits if c.whole), default=0)
-        return [c.folder.path for c in commits if c.version < newest_whole]
+        finished = self.commits()
+        needed = {commit.version for commit in self.current()}
+        return [commit.folder.path for commit in finished if commit.version not in needed]
 
-    def _commit(self, batch: str, whole: bool, write: Callable[[Location, int], None]) -> None:
-        version = len(self.commits())
-        kind = "whole" if whole else "delta"
-        name = f"{version:010d}-{kind}-{uuid.uuid4().hex[:12]}-{quote(batch, safe='')}"
-        write(self.folder / name, version)
-        (self.folder / _MARKERS / name).create()
+    def _commit(self, version: int, since: int, batch: str, write: Callable[[Location], None]) -> Location:
+        name = f"{version:010d}-{since}-{uuid.uuid4().hex[:12]}-{quote(batch, safe='')}"
+        write(self.folder / name)
+        (self._markers / name).create()
+        return self.folder / name
 
 
 class SnapshotTable(_Store):
@@ -71,8 +69,7 @@ class SnapshotTable(_Store):
 
     def publish(self, write: Callable[[Location], None]) -> Location:
         """Replace the content by what ``write`` puts in the folder that it is given."""
-        self._commit("snapshot", True, lambda folder, _: write(folder))
-        return self.latest()
+        return self._commit(len(self.commits()), 0, "snapshot", write)
 
     def latest(self) -> Location:
         """The folder that holds the current content."""
@@ -115,8 +112,8 @@ class AppendTable(_BatchStore):
         """Add a batch, unless it was added before. Returns whether it was new."""
         if self.has(batch):
             return False
-        writer = rows.to(self.schema).write
-        self._commit(str(batch), False, lambda folder, _: writer.parquet(folder.path))
+        version, writer = len(self.commits()), rows.to(self.schema).write
+        self._commit(version, version, str(batch), lambda folder: writer.parquet(folder.path))
         return True
 
     def read(self) -> DataFrame:
@@ -126,9 +123,12 @@ class AppendTable(_BatchStore):
 class UpsertTable(_BatchStore):
     """A table with one row per key, into which each named batch is merged exactly once.
 
-    A merge writes only the rows that it changes, and readers take each key's newest row. After
-    ``compact_after`` writes the next one folds them into one. Rows are stored in the order of
-    ``clustered_by``, a key column without nulls, so that a merge skips those outside its range.
+    ``merge`` names the aggregate (a sum, minimum or maximum) that combines a column's stored and
+    new values. Any other column takes the value of the newest batch.
+
+    Rewriting the table for every batch would cost more with each one. Instead a batch is merged
+    into the most recent stored parts, like a carry in binary addition. After ``n`` batches a row
+    has been rewritten at most ``log2(n)`` times, and readers combine at most as many parts.
     """
 
     def __init__(
@@ -136,66 +136,35 @@ class UpsertTable(_BatchStore):
         folder: Location,
         schema: str | StructType,
         keys: Sequence[str],
-        clustered_by: str | None = None,
-        compact_after: int = 16,
+        merge: Mapping[str, Callable[[str], Column]] | None = None,
     ):
         super().__init__(folder, schema)
         self.keys = list(keys)
-        self.clustered_by = clustered_by
-        self.compact_after = compact_after
-        hidden = [StructField("_key_hash", LongType()), StructField("_version", LongType())]
-        self._stored_schema = StructType([*self.schema.fields, *hidden])
-
-    def upsert(self, batch: str | int, rows: DataFrame, merge: Merge | None = None) -> bool:
-        """Merge a batch with one row per key, unless it was merged before.
+        self.merge = merge or {}
+        self._stored_schema = StructType([*self.schema.fields, StructField("_version", LongType())])
 
-        ``merge`` gives, for every column but the keys, the aggregate that combines the stored and
-        the new value; without it new rows replace stored ones. Returns whether the batch was new.
-        """
+    def upsert(self, batch: str | int, rows: DataFrame) -> bool:
+        """Merge a batch, unless it was merged before. Returns whether it was new."""
         if self.has(batch):
             return False
-        current = self.current()
-        whole = not current or len(current) >= self.compact_after
-        changed = rows.to(self.schema)
-        with ExitStack() as held:
-            if current:
-                stored = self._scan(current, self._stored_schema)
-                if merge:
-                    changed = self._merged(held.enter_context(cached(changed)), stored, merge)
-                if whole:
-                    newer = self._stamped(changed, current[-1].version + 1)
-                    changed = self._newest(stored.unionByName(newer))
-            if self.clustered_by:
-                changed = changed.sortWithinPartitions(self.clustered_by)
-            self._commit(
-                str(batch),
-                whole,
-                lambda folder, version: self._stamped(changed, version).write.parquet(folder.path),
-            )
+        version = len(self.commits())
+        since = version & (version + 1)
+        absorbed = [commit for commit in self.current() if commit.version >= since]
+        new = rows.withColumn("_version", F.lit(version)).to(self._stored_schema)
+        writer = self._by_key(new.unionByName(self._scan(absorbed, self._stored_schema))).write
+        self._commit(version, since, str(batch), lambda folder: writer.parquet(folder.path))
         return True
 
     def read(self) -> DataFrame:
         current = self.current()
-        if len(current) <= 1:
-            return self._scan(current, self.schema)
-        return self._newest(self._scan(current, self._stored_schema))
-
-    def _merged(self, rows: DataFrame, stored: DataFrame, merge: Merge) -> DataFrame:
-        if self.clustered_by:
-            column = F.col(self.clustered_by)
-            stored = stored.where(column.between(*rows.agg(F.min(column), F.max(column)).first()))
-        # A hash shared by chance only rewrites an unchanged row.
-        touched = rows.select(content_hash(self.keys).alias("_key_hash"))
-        matching = self._newest(join_lookup(stored, touched, ["_key_hash"], "left_semi"))
-        combined = [combine(name).alias(name) for name, combine in merge.items()]
-        grouped = matching.unionByName(rows).groupBy(*map(quoted, self.keys))
-        return grouped.agg(*combined).to(self.schema)
-
-    def _stamped(self, rows: DataFrame, version: int) -> DataFrame:
-        stamps = {"_key_hash": content_hash(self.keys), "_version": F.lit(version).cast("bigint")}
-        return rows.withColumns(stamps)
-
-    def _newest(self, stored: DataFrame) -> DataFrame:
-        values = [name for name in self.schema.names if name not in self.keys]
-        newest = [F.max_by(quoted(name), "_version").alias(name) for name in values]
-        return stored.groupBy(*map(quoted, self.keys)).agg(*newest).to(self.schema)
+        stored = self._scan(current, self._stored_schema)
+        return (self._by_key(stored) if len(current) > 1 else stored).drop("_version")
+
+    def _by_key(self, rows: DataFrame) -> DataFrame:
+        merge = {**self.merge, "_version": F.max}
+        values = [
+            merge.get(name, lambda column: F.max_by(column, "_version"))(quoted(name)).alias(name)
+            for name in self._stored_schema.names
+            if name not in self.keys
+        ]
+        return rows.groupBy(*map(quoted, self.keys)).agg(*values).to(self._stored_schema)

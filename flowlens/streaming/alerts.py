@@ -43,7 +43,7 @@ class AlertWindows(StreamingJob):
     """Keeps counts of flows and alerts per source address and time window.
 
     A flow may correct a window however late it comes, so no watermark could ever release Spark
-    state. The counts are kept in the table instead, and a batch reads only the days it touches.
+    state. The counts are kept in the table instead, into which each batch's counts are merged.
     """
 
     def __init__(self, folder: Location, forest: Forest, length: timedelta = ALERT_WINDOW):
@@ -52,23 +52,17 @@ class AlertWindows(StreamingJob):
         self.length = length
         self.windows = UpsertTable(
             folder / "windows",
-            "day date, window_start timestamp_ntz, src_ip string, flows bigint, alerts bigint, "
-            "max_confidence double",
-            keys=["day", "window_start", "src_ip"],
-            clustered_by="day",
+            "window_start timestamp_ntz, src_ip string, flows bigint, alerts bigint, max_confidence double",
+            keys=["window_start", "src_ip"],
+            merge={"flows": F.sum, "alerts": F.sum, "max_confidence": F.max},
         )
 
     def stream(self, inbox: Location) -> DataFrame:
         return table_stream(inbox, "raw_flows")
 
     def process(self, batch: DataFrame, batch_no: int) -> None:
-        counts = alert_windows(batch, self.forest, self.length)
-        self.windows.upsert(
-            batch_no,
-            counts.withColumn("day", F.col("window_start").cast("date")),
-            {"flows": F.sum, "alerts": F.sum, "max_confidence": F.max},
-        )
+        self.windows.upsert(batch_no, alert_windows(batch, self.forest, self.length))
 
     def alerting_windows(self) -> DataFrame:
         """The windows that hold at least one alert so far."""
-        return self.windows.read().where("alerts > 0").drop("day")
+        return self.windows.read().where("alerts > 0")

@@ -42,7 +42,7 @@ class FileIngest(StreamingJob):
         fate = (
             F.when(F.col("reason").isNotNull(), "quarantined")
             .when(F.col("label").isNull() | ~all_finite(parsed, self.features), "incomplete")
-            .when(is_attempt(F.col("label")), "attempted")
+            .when(is_attempt(), "attempted")
             .otherwise("stored")
         )
         bad_text = F.when(F.col("reason").isNotNull(), F.col("line_text"))

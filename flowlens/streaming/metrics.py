@@ -20,6 +20,7 @@ class RunMetrics(StreamingJob):
             folder / "confusion",
             "run_id bigint, gt int, prediction int, n_rows bigint, last_batch bigint",
             keys=["run_id", "gt", "prediction"],
+            merge={"n_rows": F.sum},
         )
         self.metrics = UpsertTable(
             folder / "metrics",
@@ -34,7 +35,7 @@ class RunMetrics(StreamingJob):
 
     def process(self, batch: DataFrame, batch_no: int) -> None:
         cells = confusion_counts(batch, ["run_id"]).withColumn("last_batch", F.lit(batch_no))
-        if not self.confusion.upsert(batch_no, cells, {"n_rows": F.sum, "last_batch": F.max}):
+        if not self.confusion.upsert(batch_no, cells):
             drain(batch)
         confusion = self.confusion.read()
         changed = confusion.where(F.col("last_batch") == batch_no).select("run_id")
