@@ -7,7 +7,7 @@ are shuffled to blocks of flows, and Spark adds up the shards' partial sums.
 
 from collections.abc import Callable, Iterator, Sequence
 from dataclasses import astuple, dataclass
-from functools import cached_property
+from functools import cache, cached_property, reduce
 from math import ceil
 
 import numpy as np
@@ -29,6 +29,8 @@ from flowlens.sources.storage import pin
 # Maps trees, a flows-by-features matrix and any per-flow arguments to one row of sums per flow.
 TreeSum = Callable[..., np.ndarray]
 
+NOT_FINITE = "a feature is null, NaN or infinite; clean the flows first"
+
 # Models differ widely in cost. With only one split per core, their test sets are mixed to even it out.
 _MIX_SETS_BELOW = 128 << 20
 
@@ -73,6 +75,13 @@ class Forests:
         self.features = tuple(features)
         self.spark = nodes.sparkSession
 
+    @staticmethod
+    def of(forests: Sequence["Forest"]) -> "Forests":
+        """Differently named forests on the same features, to be applied in one pass."""
+        models = reduce(DataFrame.unionByName, (forest.models for forest in forests))
+        nodes = reduce(DataFrame.unionByName, (forest.nodes for forest in forests))
+        return Forests(models, nodes, forests[0].features)
+
     def where(self, condition: Column) -> "Forests":
         """The forests whose catalogue row meets a condition."""
         return Forests(self.models.where(condition), self.nodes, self.features)
@@ -84,6 +93,13 @@ class Forests:
             raise LookupError(f"no model is named {model_name!r}")
         return Forest(ModelCard(**row.asDict()), self.nodes.where(chosen))
 
+    def assigned_inputs(self, flows: DataFrame, model_name: Column) -> DataFrame:
+        """Flows with finite features as inputs of the model that an expression names for each."""
+        features = packed_features(flows, self.features)
+        if "row_id" in flows.columns:
+            flows = spread(flows)
+        return flows.withColumn("features", features).withColumn("model_name", model_name)
+
     def paired_inputs(self, test_rows: DataFrame) -> DataFrame:
         """Each model's saved test rows as its inputs; models of one run share a set."""
         mixed = spread(test_rows, bytes_per_core=_MIX_SETS_BELOW)
@@ -176,7 +192,7 @@ class Forests:
             .agg(F.sort_array(F.collect_list(F.struct("_shard", "sums"))).alias("parts"))
             .select("_key", total.alias(output))
         )
-        return keyed.join(totals.hint("merge"), "_key").drop("_key")
+        return keyed.join(totals.hint("merge"), "_key", "left").drop("_key")
 
 
 class Forest(Forests):
@@ -190,10 +206,7 @@ class Forest(Forests):
 
     def inputs(self, flows: DataFrame) -> DataFrame:
         """Flows with finite features as this forest's inputs; features are matched by name."""
-        features = packed_features(flows, self.features)
-        if "row_id" in flows.columns:
-            flows = spread(flows)
-        return flows.withColumns({"model_name": F.lit(self.card.model_name), "features": features})
+        return self.assigned_inputs(flows, F.lit(self.card.model_name))
 
     def with_catalogue(self, rows: DataFrame, *columns: str) -> DataFrame:
         values = {name: getattr(self.card, name) for name in columns}
@@ -205,34 +218,28 @@ class Forest(Forests):
     def aligned_nodes(self) -> DataFrame:
         return self.nodes
 
-    def sum_over_trees(
-        self, inputs: DataFrame, output: str, tree_sum: TreeSum, *arguments: Column
-    ) -> DataFrame:
-        if self.card.num_trees == 0:
-            return inputs.withColumn(output, F.lit(None).cast("array<double>"))
-        return super().sum_over_trees(inputs, output, tree_sum, *arguments)
-
 
 def _finite_matrix(features: pa.Array) -> np.ndarray:
     values = to_matrix(features)
     if not np.isfinite(values).all():
-        raise ValueError("a feature is null, NaN or infinite; clean the flows first")
+        raise ValueError(NOT_FINITE)
     return values
 
 
 def _summing_udf(nodes: Broadcast, tree_sum: TreeSum) -> Callable[..., Column]:
     def sum_over_trees(batches: Iterator[tuple[pa.Array, ...]]) -> Iterator[pa.Array]:
-        built = {}
+        trees_of = cache(lambda name: Trees(nodes.value[name]))
         for names, features, *arguments in batches:
             values, models = _finite_matrix(features), names.dictionary_encode()
             order, parts = [], []
             for code, name in enumerate(models.dictionary.to_pylist()):
-                if name not in built:
-                    built[name] = Trees(nodes.value[name])
                 rows = np.flatnonzero(models.indices.to_numpy() == code)
-                given = (argument.to_numpy(zero_copy_only=False)[rows] for argument in arguments)
-                parts.append(to_lists(tree_sum(built[name], values[rows], *given)))
                 order.append(rows)
+                if name in nodes.value:
+                    given = (argument.to_numpy(zero_copy_only=False)[rows] for argument in arguments)
+                    parts.append(to_lists(tree_sum(trees_of(name), values[rows], *given)))
+                else:
+                    parts.append(pa.nulls(len(rows), pa.list_(pa.float64())))
             yield pa.concat_arrays(parts).take(np.argsort(np.concatenate(order)))
 
     # The mark keeps Spark from copying the call into every filter on its result.

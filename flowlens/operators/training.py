@@ -1,33 +1,35 @@
 """Fit random forests with MLlib and deliver them as node tables."""
 
+import json
 import logging
 from collections.abc import Sequence
 from dataclasses import dataclass
 from math import ceil
 
 import numpy as np
-from pyspark.ml.classification import RandomForestClassifier
-from pyspark.ml.feature import Bucketizer, VectorAssembler
+from pyspark.ml.classification import RandomForestClassificationModel, RandomForestClassifier
+from pyspark.ml.functions import array_to_vector
 from pyspark.sql import Column, DataFrame
 from pyspark.sql import functions as F
 
 from flowlens.functions.batches import to_matrix
-from flowlens.functions.values import quoted
+from flowlens.functions.values import all_finite
 from flowlens.operators.cleaning import feature_columns
-from flowlens.operators.forests import Forest, ModelCard, packed_features
+from flowlens.operators.forests import NOT_FINITE, Forest, ModelCard, packed_features
 from flowlens.operators.splits import DEFAULT_SEED, RANDOM
 from flowlens.schema import NODE_COLUMNS
 from flowlens.session import ROWS_PER_TASK, local_table, map_concurrently, size_limit
-from flowlens.sources.storage import Location, cached, scratch_folder
+from flowlens.sources.storage import Location, pin, scratch_folder
 
 log = logging.getLogger(__name__)
 
 BINS = 32
 _BINNING_SAMPLE = 20_000
-# A fit is cut into at least this many tasks. It is a constant so that the forest depends on the
-# data and the seed, not on the cluster.
-_MIN_TASKS = 8
-_SMALLEST_TASK = 5_000
+# Small fits are still cut into this many tasks, where each is worth starting. These are constants
+# so that a forest depends on its data and settings, not on the cluster.
+_SMALL_FIT_TASKS = 8
+_FEWEST_ROWS_PER_PARTITION = 10_000
+_FEWEST_VISITS_PER_GROUP = 80_000
 _SHALLOW = 8
 
 # The node files of a saved MLlib forest, found under one folder per group of trees.
@@ -54,6 +56,17 @@ FULL_FOREST = ForestSettings()
 QUICK_FOREST = ForestSettings(num_trees=20, max_depth=5)
 
 
+class _UnwrappedModel(RandomForestClassificationModel):
+    """A model that is only saved. PySpark would spend seconds wrapping each of its trees."""
+
+    trees = None
+
+
+class _Classifier(RandomForestClassifier):
+    def _create_model(self, java_model) -> RandomForestClassificationModel:
+        return _UnwrappedModel(java_model)
+
+
 def fit_forest(
     train: DataFrame,
     labels: Sequence[str],
@@ -61,14 +74,17 @@ def fit_forest(
     features: Sequence[str] | None = None,
     model_name: str = "forest",
     split_mode: str = RANDOM,
+    fits_at_once: int = 1,
 ) -> Forest:
     """Fit a forest that predicts ``gt``, a position in ``labels``, from clean flows.
 
-    Equal rows and seed give the same trees, however the rows are ordered or partitioned.
+    Equal rows and seed give the same trees, however the rows are ordered or partitioned. A caller
+    that runs several fits side by side says so in ``fits_at_once``, and small ones use fewer tasks.
     """
     spark = train.sparkSession
     features = list(features or feature_columns(train))
-    values = packed_features(train, features)
+    packed = packed_features(train, features)
+    values = F.when(all_finite(train, features), packed).otherwise(F.raise_error(NOT_FINITE))
     class_sizes = _class_sizes(train, len(labels))
     rows = sum(class_sizes)
     num_trees = settings.num_trees if rows else 0
@@ -77,15 +93,26 @@ def fit_forest(
         log.warning("%s has no training rows, so it has no trees", model_name)
         return Forest(card, local_table(spark, [], NODE_COLUMNS))
 
-    partitions, groups = _layout(rows, settings, size_limit(spark, ROWS_PER_TASK))
-    # A single group finds its thresholds itself; several are given the same ones.
-    thresholds = _shared_thresholds(train, values, rows, settings.seed) if groups > 1 else None
-    vectors = _vectors(train, features, thresholds, len(labels), partitions)
+    tasks = max(1, _SMALL_FIT_TASKS // fits_at_once)
+    partitions, groups = _layout(rows, settings, size_limit(spark, ROWS_PER_TASK), tasks)
+    thresholds = None
+    if groups == 1:
+        examples = _in_fixed_order(train, values, partitions)
+    else:
+        # Each group would pick its own thresholds. Fitting on bin numbers makes them share one set.
+        thresholds = _shared_thresholds(train, values, rows, settings.seed)
+        examples = pin(_in_fixed_order(train, _bin_numbers(values, thresholds), partitions))
+    # Declaring the classes lets those that are absent from training keep their ids.
+    nominal = {"ml_attr": {"type": "nominal", "num_vals": max(2, len(labels))}}
+    vectors = examples.select(
+        array_to_vector(F.col("features")).alias("features"),
+        F.col("gt").cast("double").alias("gt", metadata=nominal),
+    )
     seeds = np.random.SeedSequence(settings.seed).generate_state(groups)
     folder = scratch_folder(spark, "fit")
 
     def grow(group: int) -> None:
-        classifier = RandomForestClassifier(
+        classifier = _Classifier(
             labelCol="gt",
             numTrees=len(range(group, num_trees, groups)),
             maxDepth=settings.max_depth,
@@ -96,16 +123,13 @@ def fit_forest(
         )
         classifier.fit(vectors).save((folder / str(group)).path)
 
-    with cached(vectors):
-        map_concurrently(spark, grow, range(groups), groups)
+    map_concurrently(spark, grow, range(groups), groups)
     return Forest(card, _read_nodes(folder, groups, thresholds, class_sizes))
 
 
 def candidate_thresholds(sample: np.ndarray, bins: int = BINS) -> list[float]:
     """At most ``bins - 1`` thresholds that divide a feature's sample evenly; at least one."""
     distinct, counts = np.unique(sample, return_counts=True)
-    if not np.isfinite(distinct).all():
-        raise ValueError("a feature is null, NaN or infinite; clean the flows first")
     if len(distinct) == 1:
         return distinct.tolist()
     below = np.arange(len(distinct) - 1)
@@ -124,19 +148,20 @@ def _class_sizes(train: DataFrame, classes: int) -> list[int]:
     return [sizes.get(gt, 0) for gt in range(classes)]
 
 
-def _layout(rows: int, settings: ForestSettings, rows_per_task: int) -> tuple[int, int]:
+def _layout(rows: int, settings: ForestSettings, rows_per_task: int, tasks: int) -> tuple[int, int]:
     """Into how many partitions the rows, and into how many concurrent groups the trees, are cut.
 
     Every partition sends a histogram for every node. Deep trees have so many nodes that cutting
     few rows finer costs more than it gains, so their spare tasks go to groups of trees instead.
     """
     partitions = ceil(rows / rows_per_task)
-    if partitions >= _MIN_TASKS:
+    if partitions >= tasks:
         return partitions, 1
     if settings.max_depth <= _SHALLOW:
-        return max(partitions, min(_MIN_TASKS, rows // _SMALLEST_TASK)), 1
-    groups = min(settings.num_trees, _MIN_TASKS // partitions)
-    return _MIN_TASKS // groups, groups
+        return max(partitions, min(tasks, rows // _FEWEST_ROWS_PER_PARTITION)), 1
+    tasks = max(partitions, min(tasks, rows * settings.num_trees // _FEWEST_VISITS_PER_GROUP))
+    groups = min(settings.num_trees, tasks // partitions)
+    return tasks // groups, groups
 
 
 def _shared_thresholds(train: DataFrame, values: Column, rows: int, seed: int) -> Thresholds:
@@ -145,59 +170,50 @@ def _shared_thresholds(train: DataFrame, values: Column, rows: int, seed: int) -
     return [candidate_thresholds(column) for column in to_matrix(sample[0]).T]
 
 
-def _vectors(
-    train: DataFrame, features: Sequence[str], thresholds: Thresholds | None, classes: int, partitions: int
-) -> DataFrame:
-    """MLlib's input, in a fixed order. With thresholds, bin numbers stand in for the values."""
-    columns = [f"value{position}" for position in range(len(features))]
-    renamed = (f"double({quoted(name)}) AS {column}" for name, column in zip(features, columns))
-    rows = (
-        train.selectExpr("row_id", "gt", *renamed)
-        .repartition(partitions, "row_id")
-        .sortWithinPartitions("gt", "row_id")
-    )
-    if thresholds:
-        # A bucket excludes its upper end, while a value equal to a threshold goes left.
-        splits = [[-np.inf, *np.nextafter(cuts, np.inf).tolist(), np.inf] for cuts in thresholds]
-        values, columns = columns, [f"bin{position}" for position in range(len(features))]
-        rows = Bucketizer(splitsArray=splits, inputCols=values, outputCols=columns).transform(rows)
-    # Bins are ordered numbers, not categories; classes absent from training keep their ids.
-    numeric = {"ml_attr": {"num_attrs": len(features)}}
-    nominal = {"ml_attr": {"type": "nominal", "num_vals": max(2, classes)}}
-    return (
-        VectorAssembler(inputCols=columns, outputCol="vector")
-        .transform(rows)
-        .select(
-            F.col("vector").alias("features", metadata=numeric),
-            F.col("gt").cast("double").alias("gt", metadata=nominal),
-        )
-    )
+def _in_fixed_order(train: DataFrame, values: Column, partitions: int) -> DataFrame:
+    """MLlib draws its samples by position, so a rerun or a retried task must see the same order."""
+    examples = train.select("row_id", "gt", values.alias("features"))
+    return examples.repartition(partitions, "row_id").sortWithinPartitions("gt", "row_id")
+
+
+def _constant(numbers: list, kind: str) -> Column:
+    return F.from_json(F.lit(json.dumps(numbers)), kind)
+
+
+def _bin_numbers(values: Column, thresholds: Thresholds) -> Column:
+    """For each value, how many of its feature's thresholds lie below it, by binary search."""
+    steps = F.lit([1 << bit for bit in reversed(range((BINS - 1).bit_length()))])
+
+    def bin_number(value: Column, cuts: Column) -> Column:
+        def advance(below: Column, step: Column) -> Column:
+            return F.when(F.get(cuts, below + step - 1) < value, below + step).otherwise(below)
+
+        return F.aggregate(steps, F.lit(0), advance).cast("double")
+
+    return F.zip_with(values, _constant(thresholds, "array<array<double>>"), bin_number)
 
 
 def _read_nodes(
     folder: Location, groups: int, thresholds: Thresholds | None, class_sizes: list[int]
 ) -> DataFrame:
     """The groups' trees as one node table, with any bin numbers turned back into thresholds."""
-
-    def doubles(numbers: Sequence[float]) -> str:
-        return f"array({', '.join(f'{number!r}D' for number in numbers)})"
-
-    threshold = "split.leftCategoriesOrThreshold[0]"
+    threshold = F.expr("split.leftCategoriesOrThreshold[0]")
     if thresholds:
-        threshold = f"array({', '.join(map(doubles, thresholds))})[split.featureIndex][int({threshold})]"
-    group = "int(element_at(split(_metadata.file_path, '/'), -3))"
+        by_feature = _constant(thresholds, "array<array<double>>")
+        threshold = by_feature[F.col("split.featureIndex")][threshold.cast("int")]
+    # The bootstrap sample of a few rows can be empty; such a tree votes with all the rows.
+    counts = F.when(F.array_max("impurityStats") > 0, F.slice("impurityStats", 1, len(class_sizes)))
+    group = "int(substring_index(substring_index(_metadata.file_path, '/', -3), '/', 1))"
     saved = folder.spark.read.schema(_SAVED_NODES).parquet(
         *((folder / f"{number}/data").literal for number in range(groups))
     )
-    return saved.selectExpr(f"treeID * {groups} + {group} AS tree_no", "nodeData.*").selectExpr(
+    return saved.selectExpr(f"treeID * {groups} + {group} AS tree_no", "nodeData.*").select(
         "tree_no",
-        "id AS node_no",
-        "leftChild AS left_no",
-        "rightChild AS right_no",
-        "split.featureIndex AS feature_no",
-        f"if(leftChild < 0, 0D, {threshold}) AS threshold",
+        F.col("id").alias("node_no"),
+        F.col("leftChild").alias("left_no"),
+        F.col("rightChild").alias("right_no"),
+        F.col("split.featureIndex").alias("feature_no"),
+        F.when(F.col("leftChild") < 0, 0.0).otherwise(threshold).alias("threshold"),
         "gain",
-        # The bootstrap sample of a few rows can be empty; such a tree votes with all the rows.
-        f"if(array_max(impurityStats) > 0, slice(impurityStats, 1, {len(class_sizes)}),"
-        f" {doubles(class_sizes)}) AS class_counts",
+        counts.otherwise(_constant(class_sizes, "array<double>")).alias("class_counts"),
     )

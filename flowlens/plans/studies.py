@@ -3,18 +3,18 @@
 They take processed flows that are stored or staged, since each fit reads them again.
 """
 
-from collections.abc import Callable, Iterable, Sequence
-from functools import reduce
+from collections.abc import Sequence
 
-from pyspark.sql import DataFrame, SparkSession
+from pyspark.sql import DataFrame
 from pyspark.sql import functions as F
 
-from flowlens.functions.values import sum_where
+from flowlens.functions.values import sum_where, text_array
 from flowlens.operators import metrics
 from flowlens.operators.cleaning import feature_columns, with_row_id
+from flowlens.operators.forests import Forest, Forests
 from flowlens.operators.importance import mean_abs_shap
 from flowlens.operators.labels import class_labels, encode_labels, label_dictionary
-from flowlens.operators.scoring import score_flows
+from flowlens.operators.scoring import score, score_flows
 from flowlens.operators.splits import assign_folds, held_back_rows, random_split, train_rows
 from flowlens.operators.training import FULL_FOREST, QUICK_FOREST, ForestSettings, fit_forest
 from flowlens.plans.experiment import with_unscored_train_rows
@@ -25,42 +25,51 @@ from flowlens.sources.storage import pin
 PORTS = ("src_port", "dst_port")
 
 
-def _gather(
-    spark: SparkSession, job: Callable, items: Iterable, schema: str, parallelism: int
-) -> DataFrame:
-    """The union of ``job(item)``, each pinned so that its forest can be let go."""
-    tables = map_concurrently(spark, lambda item: pin(job(item)), items, parallelism)
-    return reduce(DataFrame.unionByName, tables, local_table(spark, [], schema))
+def _fit_without_each(
+    flows: DataFrame,
+    column: str,
+    values: Sequence[int],
+    labels: Sequence[str],
+    settings: ForestSettings,
+    parallelism: int,
+) -> Forests:
+    """One forest per value of a column, named after the value and fitted to all other flows."""
+
+    def fit(value: int) -> Forest:
+        others, at_once = flows.where(F.col(column) != value), min(parallelism, len(values))
+        return fit_forest(others, labels, settings, model_name=str(value), fits_at_once=at_once)
+
+    return Forests.of(map_concurrently(flows.sparkSession, fit, values, parallelism))
 
 
 def leave_one_attack_out(
-    flows: DataFrame,
-    labels: Sequence[str],
-    settings: ForestSettings = QUICK_FOREST,
-    parallelism: int = 5,
+    flows: DataFrame, labels: Sequence[str], settings: ForestSettings = QUICK_FOREST, parallelism: int = 8
 ) -> DataFrame:
     """Hold out each attack class in turn, and see whether its flows are still flagged."""
-
-    def hold_out(gt: int) -> DataFrame:
-        held = F.col("gt") == gt
-        forest = fit_forest(flows.where(~held), labels, settings)
-        votes = F.when(held, F.struct("n_rows", -F.col("prediction")))
-        correct = sum_where(~held & (F.col("gt") == F.col("prediction")), "n_rows")
-        figures = metrics.confusion_counts(score_flows(flows, forest)).agg(
+    attacks = range(BENIGN_CLASS + 1, len(labels))
+    if not attacks:
+        counts = "n_train bigint, n_test bigint, flagged bigint"
+        schema = f"gt int, label string, {counts}, taken_for int, train_accuracy double"
+        return local_table(flows.sparkSession, [], schema)
+
+    forests = _fit_without_each(flows, "gt", attacks, labels, settings, parallelism)
+    scored = score(forests.assigned_inputs(flows, F.explode(text_array(map(str, attacks)))), forests)
+    held = F.col("gt") == F.col("held_out")
+    correct = sum_where(~held & (F.col("gt") == F.col("prediction")), "n_rows")
+    return (
+        scored.groupBy(F.col("model_name").cast("int").alias("held_out"), "gt", "prediction")
+        .agg(F.count("*").alias("n_rows"))
+        .groupBy("held_out")
+        .agg(
+            text_array(labels)[F.col("held_out")].alias("label"),
             sum_where(~held, "n_rows").alias("n_train"),
             sum_where(held, "n_rows").alias("n_test"),
             sum_where(held & (F.col("prediction") > BENIGN_CLASS), "n_rows").alias("flagged"),
-            F.max_by("prediction", votes).alias("taken_for"),
+            F.max_by("prediction", F.when(held, F.struct("n_rows", -F.col("prediction")))).alias("taken_for"),
             F.try_divide(correct, sum_where(~held, "n_rows")).alias("train_accuracy"),
         )
-        return figures.withColumns({"gt": F.lit(gt), "label": F.lit(labels[gt])})
-
-    schema = (
-        "gt int, label string, n_train bigint, n_test bigint, flagged bigint, taken_for int, "
-        "train_accuracy double"
+        .withColumnRenamed("held_out", "gt")
     )
-    attacks = range(BENIGN_CLASS + 1, len(labels))
-    return _gather(flows.sparkSession, hold_out, attacks, schema, parallelism)
 
 
 def detect_unseen_attacks(
@@ -104,7 +113,7 @@ def port_ablation(
     features = feature_columns(flows)
     with_ports, without_ports = map_concurrently(
         flows.sparkSession,
-        lambda chosen: fit_forest(train_rows(flows), labels, settings, chosen),
+        lambda chosen: fit_forest(train_rows(flows), labels, settings, chosen, fits_at_once=2),
         [features, [name for name in features if name not in PORTS]],
     )
     blind = score_flows(held_back_rows(flows), without_ports)
@@ -131,19 +140,13 @@ def cross_validate(
     labels: Sequence[str],
     folds: int = 4,
     settings: ForestSettings = FULL_FOREST,
-    parallelism: int = 2,
+    parallelism: int = 4,
 ) -> DataFrame:
     """Predict every flow once, with a forest that was fitted to the other folds."""
     flows = assign_folds(flows, folds, settings.seed)
-
-    def predict_fold(fold: int) -> DataFrame:
-        forest = fit_forest(flows.where(F.col("fold") != fold), labels, settings)
-        return score_flows(flows.where(F.col("fold") == fold), forest).selectExpr(
-            "row_id", "gt", "fold", "prediction", "probability[gt] AS gt_probability"
-        )
-
-    schema = "row_id bigint, gt int, fold int, prediction int, gt_probability double"
-    return _gather(flows.sparkSession, predict_fold, range(folds), schema, parallelism)
+    forests = _fit_without_each(flows, "fold", range(folds), labels, settings, parallelism)
+    scored = score(forests.assigned_inputs(flows, F.col("fold").cast("string")), forests)
+    return scored.selectExpr("row_id", "gt", "fold", "prediction", "probability[gt] AS gt_probability")
 
 
 def fold_scores(predictions: DataFrame) -> DataFrame:
@@ -171,31 +174,34 @@ def cross_dataset_transfer(
     """
     flows = with_row_id(flows)
     sizes = pin(flows.groupBy("dataset", "label").agg(F.count("*").alias("n_train")))
+    datasets = sorted(row.dataset for row in sizes.select("dataset").distinct().collect())
+    keys = ["train_dataset", "test_dataset", "label"]
+    counts = ["n_train", "n_test", "n_correct", "flagged"]
+    if len(datasets) < 2:
+        schema = [f"{name} string" for name in keys] + [f"{name} bigint" for name in counts]
+        return local_table(flows.sparkSession, [], ", ".join(schema))
 
-    def transfer(dataset: str) -> DataFrame:
+    def fit(dataset: str) -> Forest:
         own = F.col("dataset") == dataset
         dictionary = label_dictionary(sizes.where(own))
         train = encode_labels(flows.where(own), dictionary)
-        forest = fit_forest(train, class_labels(dictionary), settings)
-        return (
-            score_flows(flows.where(~own), forest)
-            .groupBy(F.col("dataset").alias("test_dataset"), "label")
-            .agg(
-                F.count("*").alias("n_test"),
-                F.count_if(F.col("predicted_label") == F.col("label")).alias("n_correct"),
-                F.count_if(F.col("predicted_label") != BENIGN_LABEL).alias("flagged"),
-            )
-            .join(sizes.where(own).drop("dataset"), "label", "left")
-            .withColumns({"train_dataset": F.lit(dataset), "n_train": F.zeroifnull("n_train")})
-        )
+        return fit_forest(train, class_labels(dictionary), settings, model_name=dataset, fits_at_once=parallelism)
 
-    datasets = sorted(row.dataset for row in sizes.select("dataset").distinct().collect())
-    schema = (
-        "train_dataset string, test_dataset string, label string, n_train bigint, n_test bigint, "
-        "n_correct bigint, flagged bigint"
+    forests = Forests.of(map_concurrently(flows.sparkSession, fit, datasets, parallelism))
+    other_datasets = F.explode(F.array_except(text_array(datasets), F.array("dataset")))
+    return (
+        score(forests.assigned_inputs(flows, other_datasets), forests)
+        .withColumnsRenamed({"model_name": "train_dataset", "dataset": "test_dataset"})
+        .groupBy(*keys)
+        .agg(
+            F.count("*").alias("n_test"),
+            F.count_if(F.col("predicted_label") == F.col("label")).alias("n_correct"),
+            F.count_if(F.col("predicted_label") != BENIGN_LABEL).alias("flagged"),
+        )
+        .join(sizes.withColumnRenamed("dataset", "train_dataset"), ["train_dataset", "label"], "left")
+        .fillna(0, ["n_train"])
+        .select(*keys, *counts)
     )
-    sources = datasets if len(datasets) > 1 else []
-    return _gather(flows.sparkSession, transfer, sources, schema, parallelism)
 
 
 def retrain_on_top_features(
