@@ -6,7 +6,7 @@ from pyspark.sql import functions as F
 from flowlens.functions.shapley import shapley_sums
 from flowlens.functions.values import feature_name, quoted, text_array, to_nine_decimals
 from flowlens.operators.forests import Forests
-from flowlens.operators.joins import join_lookup
+from flowlens.operators.joins import join_lookup, spread
 from flowlens.operators.ordered import exact_quantiles, first_per_group
 from flowlens.operators.scoring import score
 from flowlens.operators.structure import cover
@@ -146,13 +146,24 @@ def additivity_check(inputs: DataFrame, forests: Forests) -> DataFrame:
 def top_reasons(scored: DataFrame, forests: Forests, count: int = 3) -> DataFrame:
     """The features that most support each scored row's prediction, ranked within the row."""
     explained = with_shapley_values(scored, forests, F.col("prediction"))
+    # Ascending order of the negated values puts the strongest first, and ties in order of name.
+    opposed = explained.withColumns(
+        {
+            "against": F.transform("phi", lambda phi: to_nine_decimals(-phi)),
+            "feature": text_array(forests.features),
+        }
+    )
+    # Numbers sort much faster than structs, so they first narrow down the candidates.
+    bar = F.array_max(F.slice(F.sort_array("against"), 1, count))
     reasons = F.arrays_zip(
-        F.transform("phi", lambda phi: to_nine_decimals(-phi)).alias("against"),
-        text_array(forests.features).alias("feature"),
+        "against",
+        "feature",
         F.col("features").alias("feature_value"),
+        F.array_repeat(bar, len(forests.features)).alias("bar"),
     )
-    best = F.posexplode(F.slice(F.sort_array(reasons), 1, count)).alias("place", "reason")
-    return explained.select("row_id", "predicted_label", best).select(
+    candidates = F.filter(reasons, lambda reason: reason["against"] <= reason["bar"])
+    best = F.posexplode(F.slice(F.sort_array(candidates), 1, count)).alias("place", "reason")
+    return opposed.select("row_id", "predicted_label", best).select(
         "row_id",
         (F.col("place") + 1).alias("reason_rank"),
         "predicted_label",
@@ -187,7 +198,7 @@ def shap_dependence(test_rows: DataFrame, forests: Forests, class_id: int = BENI
 
     A value's decile is the number of exact decile cuts below it, so no test set is ever sorted.
     """
-    cuts = exact_quantiles(test_rows, ["test_dir"], forests.features, parts=10)
+    cuts = exact_quantiles(spread(test_rows), ["test_dir"], forests.features, parts=10)
     by_position = F.sort_array(F.collect_list(F.struct("position", "cuts")))
     set_cuts = pin(cuts.groupBy("test_dir").agg(by_position["cuts"].alias("cuts")))
     explained = with_shapley_values(forests.paired_inputs(test_rows), forests, class_id)

@@ -33,6 +33,8 @@ NOT_FINITE = "a feature is null, NaN or infinite; clean the flows first"
 
 # Models differ widely in cost. With only one split per core, their test sets are mixed to even it out.
 _MIX_SETS_BELOW = 128 << 20
+_FLOWS_PER_BATCH = 10_000
+_SUMS = pa.list_(pa.float64())
 
 
 @dataclass(frozen=True)
@@ -128,9 +130,8 @@ class Forests:
         self, inputs: DataFrame, output: str, tree_sum: TreeSum, *arguments: Column
     ) -> DataFrame:
         """Add the array column ``output``: ``tree_sum`` over all trees of each row's model."""
-        shards = ceil(self._node_bytes / size_limit(self.spark, FOREST_BYTES))
-        if shards > 1:
-            return self._sum_over_shards(inputs, output, tree_sum, arguments, shards)
+        if self._node_bytes > size_limit(self.spark, FOREST_BYTES):
+            return self._sum_over_shards(inputs, output, tree_sum, arguments)
         sums = _summing_udf(self._broadcast_nodes, tree_sum)
         return inputs.withColumn(output, sums("model_name", "features", *arguments))
 
@@ -154,9 +155,18 @@ class Forests:
         by_model = {name.as_py(): nodes.filter(pc.equal(names, name)) for name in names.unique()}
         return self.spark.sparkContext.broadcast(by_model)
 
-    def _sum_over_shards(self, inputs, output, tree_sum, arguments, shards) -> DataFrame:
+    @cached_property
+    def _shards(self) -> int:
+        """How many shards bring the largest of the forests under the size limit."""
+        largest, total = _rows_per_model(self.aligned_nodes)
+        return ceil(self._node_bytes * largest / total / size_limit(self.spark, FOREST_BYTES))
+
+    def _sum_over_shards(
+        self, inputs: DataFrame, output: str, tree_sum: TreeSum, arguments: Sequence[Column]
+    ) -> DataFrame:
         keyed = pin(inputs.withColumn("_key", F.monotonically_increasing_id()))
-        blocks = max(1, ceil(keyed.count() / size_limit(self.spark, ROWS_PER_TASK)))
+        most_rows, _ = _rows_per_model(keyed)
+        shards, blocks = self._shards, max(1, ceil(most_rows / size_limit(self.spark, ROWS_PER_TASK)))
         names = [f"_argument{number}" for number in range(len(arguments))]
         cell = ["model_name", "_shard", "_block"]
         flows = keyed.select(
@@ -172,12 +182,13 @@ class Forests:
         )
 
         def sum_shard(block: pa.Table, shard: pa.Table) -> pa.Table:
-            keys = block.select(["_key", "_shard"])
-            if not len(block) or not len(shard):
-                return keys.slice(0, 0).append_column("sums", to_lists(np.zeros((0, 1))))
-            given = (block[name].to_numpy() for name in names)
-            sums = tree_sum(Trees(shard), _finite_matrix(block["features"]), *given)
-            return keys.append_column("sums", to_lists(sums))
+            block, sums = block.slice(0, len(block) if len(shard) else 0), []
+            if len(block):
+                trees = Trees(shard)
+                for batch in block.combine_chunks().to_batches(_FLOWS_PER_BATCH):
+                    given = (batch[name].to_numpy(zero_copy_only=False) for name in names)
+                    sums.append(to_lists(tree_sum(trees, _finite_matrix(batch["features"]), *given)))
+            return block.select(["_key", "_shard"]).append_column("sums", pa.chunked_array(sums, _SUMS))
 
         # Adding in shard order keeps the last bits the same from one run to the next.
         total = F.expr(
@@ -219,6 +230,12 @@ class Forest(Forests):
         return self.nodes
 
 
+def _rows_per_model(rows: DataFrame) -> tuple[int, int]:
+    """The most rows that any one model has, and the rows of all models."""
+    counts = rows.groupBy("model_name").agg(F.count("*").alias("n"))
+    return tuple(counts.agg(F.zeroifnull(F.max("n")), F.zeroifnull(F.sum("n"))).first())
+
+
 def _finite_matrix(features: pa.Array) -> np.ndarray:
     values = to_matrix(features)
     if not np.isfinite(values).all():
@@ -239,7 +256,7 @@ def _summing_udf(nodes: Broadcast, tree_sum: TreeSum) -> Callable[..., Column]:
                     given = (argument.to_numpy(zero_copy_only=False)[rows] for argument in arguments)
                     parts.append(to_lists(tree_sum(trees_of(name), values[rows], *given)))
                 else:
-                    parts.append(pa.nulls(len(rows), pa.list_(pa.float64())))
+                    parts.append(pa.nulls(len(rows), _SUMS))
             yield pa.concat_arrays(parts).take(np.argsort(np.concatenate(order)))
 
     # The mark keeps Spark from copying the call into every filter on its result.

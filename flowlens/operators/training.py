@@ -5,6 +5,7 @@ import logging
 from collections.abc import Sequence
 from dataclasses import dataclass
 from math import ceil
+from typing import NamedTuple
 
 import numpy as np
 from pyspark.ml.classification import RandomForestClassificationModel, RandomForestClassifier
@@ -19,6 +20,7 @@ from flowlens.operators.forests import NOT_FINITE, Forest, ModelCard, packed_fea
 from flowlens.operators.splits import DEFAULT_SEED, RANDOM
 from flowlens.schema import NODE_COLUMNS
 from flowlens.session import ROWS_PER_TASK, local_table, map_concurrently, size_limit
+from flowlens.sources.mllib import saved_nodes
 from flowlens.sources.storage import Location, pin, scratch_folder
 
 log = logging.getLogger(__name__)
@@ -30,15 +32,9 @@ _BINNING_SAMPLE = 20_000
 _SMALL_FIT_TASKS = 8
 _FEWEST_ROWS_PER_PARTITION = 10_000
 _FEWEST_VISITS_PER_GROUP = 80_000
+_MOST_TREES_PER_GROUP = 25
 _SHALLOW = 8
 
-# The node files of a saved MLlib forest, found under one folder per group of trees.
-_SAVED_NODES = (
-    "treeID int, nodeData struct<id: int, impurityStats: array<double>, gain: double, "
-    "leftChild: int, rightChild: int, "
-    "split: struct<featureIndex: int, leftCategoriesOrThreshold: array<double>>>"
-)
-
 # Per feature, the values at which trees may split on it.
 Thresholds = list[list[float]]
 
@@ -56,6 +52,14 @@ FULL_FOREST = ForestSettings()
 QUICK_FOREST = ForestSettings(num_trees=20, max_depth=5)
 
 
+class Layout(NamedTuple):
+    """Rows are cut into partitions, and trees into groups of which some are fitted at once."""
+
+    partitions: int
+    groups: int
+    at_once: int
+
+
 class _UnwrappedModel(RandomForestClassificationModel):
     """A model that is only saved. PySpark would spend seconds wrapping each of its trees."""
 
@@ -94,7 +98,7 @@ def fit_forest(
         return Forest(card, local_table(spark, [], NODE_COLUMNS))
 
     tasks = max(1, _SMALL_FIT_TASKS // fits_at_once)
-    partitions, groups = _layout(rows, settings, size_limit(spark, ROWS_PER_TASK), tasks)
+    partitions, groups, at_once = fit_layout(rows, settings, size_limit(spark, ROWS_PER_TASK), tasks)
     thresholds = None
     if groups == 1:
         examples = _in_fixed_order(train, values, partitions)
@@ -105,7 +109,7 @@ def fit_forest(
     # Declaring the classes lets those that are absent from training keep their ids.
     nominal = {"ml_attr": {"type": "nominal", "num_vals": max(2, len(labels))}}
     vectors = examples.select(
-        array_to_vector(F.col("features")).alias("features"),
+        array_to_vector(F.col("features").cast("array<double>")).alias("features"),
         F.col("gt").cast("double").alias("gt", metadata=nominal),
     )
     seeds = np.random.SeedSequence(settings.seed).generate_state(groups)
@@ -123,7 +127,7 @@ def fit_forest(
         )
         classifier.fit(vectors).save((folder / str(group)).path)
 
-    map_concurrently(spark, grow, range(groups), groups)
+    map_concurrently(spark, grow, range(groups), at_once)
     return Forest(card, _read_nodes(folder, groups, thresholds, class_sizes))
 
 
@@ -148,20 +152,20 @@ def _class_sizes(train: DataFrame, classes: int) -> list[int]:
     return [sizes.get(gt, 0) for gt in range(classes)]
 
 
-def _layout(rows: int, settings: ForestSettings, rows_per_task: int, tasks: int) -> tuple[int, int]:
-    """Into how many partitions the rows, and into how many concurrent groups the trees, are cut.
+def fit_layout(rows: int, settings: ForestSettings, rows_per_task: int, tasks: int) -> Layout:
+    """Cut a fit so that it keeps at least ``tasks`` tasks busy, where it has the work for them.
 
     Every partition sends a histogram for every node. Deep trees have so many nodes that cutting
-    few rows finer costs more than it gains, so their spare tasks go to groups of trees instead.
+    few rows finer costs more than it gains, so spare tasks go to groups of trees instead. On many
+    rows the groups take turns, and MLlib never holds more than one group's trees.
     """
     partitions = ceil(rows / rows_per_task)
-    if partitions >= tasks:
-        return partitions, 1
     if settings.max_depth <= _SHALLOW:
-        return max(partitions, min(tasks, rows // _FEWEST_ROWS_PER_PARTITION)), 1
+        return Layout(max(partitions, min(tasks, rows // _FEWEST_ROWS_PER_PARTITION)), 1, 1)
     tasks = max(partitions, min(tasks, rows * settings.num_trees // _FEWEST_VISITS_PER_GROUP))
-    groups = min(settings.num_trees, tasks // partitions)
-    return tasks // groups, groups
+    at_once = min(settings.num_trees, tasks // partitions)
+    turns = ceil(settings.num_trees / (at_once * _MOST_TREES_PER_GROUP)) if partitions > 1 else 1
+    return Layout(tasks // at_once, at_once * turns, at_once)
 
 
 def _shared_thresholds(train: DataFrame, values: Column, rows: int, seed: int) -> Thresholds:
@@ -188,7 +192,7 @@ def _bin_numbers(values: Column, thresholds: Thresholds) -> Column:
         def advance(below: Column, step: Column) -> Column:
             return F.when(F.get(cuts, below + step - 1) < value, below + step).otherwise(below)
 
-        return F.aggregate(steps, F.lit(0), advance).cast("double")
+        return F.aggregate(steps, F.lit(0), advance).cast("tinyint")
 
     return F.zip_with(values, _constant(thresholds, "array<array<double>>"), bin_number)
 
@@ -197,23 +201,13 @@ def _read_nodes(
     folder: Location, groups: int, thresholds: Thresholds | None, class_sizes: list[int]
 ) -> DataFrame:
     """The groups' trees as one node table, with any bin numbers turned back into thresholds."""
-    threshold = F.expr("split.leftCategoriesOrThreshold[0]")
-    if thresholds:
-        by_feature = _constant(thresholds, "array<array<double>>")
-        threshold = by_feature[F.col("split.featureIndex")][threshold.cast("int")]
     # The bootstrap sample of a few rows can be empty; such a tree votes with all the rows.
-    counts = F.when(F.array_max("impurityStats") > 0, F.slice("impurityStats", 1, len(class_sizes)))
-    group = "int(substring_index(substring_index(_metadata.file_path, '/', -3), '/', 1))"
-    saved = folder.spark.read.schema(_SAVED_NODES).parquet(
-        *((folder / f"{number}/data").literal for number in range(groups))
-    )
-    return saved.selectExpr(f"treeID * {groups} + {group} AS tree_no", "nodeData.*").select(
-        "tree_no",
-        F.col("id").alias("node_no"),
-        F.col("leftChild").alias("left_no"),
-        F.col("rightChild").alias("right_no"),
-        F.col("split.featureIndex").alias("feature_no"),
-        F.when(F.col("leftChild") < 0, 0.0).otherwise(threshold).alias("threshold"),
-        "gain",
-        counts.otherwise(_constant(class_sizes, "array<double>")).alias("class_counts"),
-    )
+    counts = F.when(F.array_max("class_counts") > 0, F.slice("class_counts", 1, len(class_sizes)))
+    changes = {
+        "tree_no": F.expr(f"tree_no * {groups} + int(folder)"),
+        "class_counts": counts.otherwise(_constant(class_sizes, "array<double>")),
+    }
+    if thresholds:
+        cuts = _constant(thresholds, "array<array<double>>")[F.col("feature_no")]
+        changes["threshold"] = F.when(F.col("left_no") < 0, 0.0).otherwise(cuts[F.expr("int(threshold)")])
+    return saved_nodes([folder / str(group) for group in range(groups)]).withColumns(changes).drop("folder")

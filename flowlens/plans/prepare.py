@@ -1,5 +1,6 @@
 """Preprocessing: from captured flows to the stored table that experiments read."""
 
+import logging
 from collections.abc import Sequence
 
 from pyspark.sql import DataFrame
@@ -11,6 +12,8 @@ from flowlens.sources.captures import read_flow_files, read_flows
 from flowlens.sources.storage import pin
 from flowlens.sources.workspace import Workspace
 
+log = logging.getLogger(__name__)
+
 
 def prepare_table(
     workspace: Workspace, dataset: str, flows: DataFrame, file_format: str = "parquet"
@@ -39,6 +42,8 @@ def _encode_and_store(
     workspace: Workspace, dataset: str, cleaned: DataFrame, file_format: str
 ) -> DataFrame:
     dictionary = label_dictionary(cleaned)
+    if dictionary.isLocal():
+        log.info("class ids of %s: %s", dataset, dict(dictionary.collect()))
     workspace.write_flows(dataset, encode_labels(cleaned, dictionary), dictionary, file_format)
     flows, _ = workspace.processed_flows(dataset)
     return flows

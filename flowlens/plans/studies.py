@@ -184,8 +184,8 @@ def cross_dataset_transfer(
     def fit(dataset: str) -> Forest:
         own = F.col("dataset") == dataset
         dictionary = label_dictionary(sizes.where(own))
-        train = encode_labels(flows.where(own), dictionary)
-        return fit_forest(train, class_labels(dictionary), settings, model_name=dataset, fits_at_once=parallelism)
+        train, labels = encode_labels(flows.where(own), dictionary), class_labels(dictionary)
+        return fit_forest(train, labels, settings, model_name=dataset, fits_at_once=parallelism)
 
     forests = Forests.of(map_concurrently(flows.sparkSession, fit, datasets, parallelism))
     other_datasets = F.explode(F.array_except(text_array(datasets), F.array("dataset")))

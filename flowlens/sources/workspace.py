@@ -6,6 +6,7 @@ import threading
 from collections.abc import Sequence
 from dataclasses import asdict
 from datetime import UTC, datetime, timedelta
+from urllib.parse import unquote
 
 from pyspark.sql import DataFrame, SparkSession
 
@@ -108,6 +109,11 @@ class Workspace:
         card = ModelCard(**json.loads((folder / "card.json").read_text()))
         return Forest(card, read_table(folder / "nodes"))
 
+    def model_names(self) -> list[str]:
+        """The names of all completely saved models."""
+        names = map(unquote, (self.root / "models").children(only_folders=True))
+        return [name for name in names if self._model(name).commits()]
+
     def export_test_set(self, run_id: str, flows: DataFrame, keep: Sequence[str] = ()) -> DataFrame:
         """Write ``keep``, the features and ``gt`` as headered CSV; return them as read back.
 

@@ -10,8 +10,7 @@ from flowlens.streaming.job import StreamingJob, drain, first_sightings, table_s
 
 
 class FlowCleaner(StreamingJob):
-    """Appends each clean flow the first time it is seen. Later labels could shift class ids, so
-    none are given."""
+    """Appends each clean flow when it is first seen, without a class id: later labels could shift it."""
 
     output_mode = "update"
 

@@ -12,7 +12,7 @@ from flowlens.session import run_concurrently
 from flowlens.sources.captures import numbered_data_lines, scan_lines
 from flowlens.sources.storage import Location, cached
 from flowlens.sources.stores import AppendTable
-from flowlens.streaming.job import StreamingJob
+from flowlens.streaming.job import StreamingJob, inbox_reader
 
 FATES = ("quarantined", "incomplete", "attempted", "stored")
 _FILE_COLUMNS = "dataset string, file_name string"
@@ -34,7 +34,7 @@ class FileIngest(StreamingJob):
         self._log = AppendTable(folder / "log", f"{_FILE_COLUMNS}, {counts}")
 
     def stream(self, inbox: Location) -> DataFrame:
-        return scan_lines(self.spark.readStream, inbox)
+        return scan_lines(inbox_reader(self.spark), inbox)
 
     def process(self, batch: DataFrame, batch_no: int) -> None:
         files, lines = numbered_data_lines(batch, self.features)

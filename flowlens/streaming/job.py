@@ -6,12 +6,14 @@ from contextlib import contextmanager
 
 from pyspark.sql import DataFrame, SparkSession
 from pyspark.sql import functions as F
-from pyspark.sql.streaming import StreamingQuery
+from pyspark.sql.streaming import DataStreamReader, StreamingQuery
 
 from flowlens.functions.values import quoted
 from flowlens.schema import TABLE_SCHEMAS
 from flowlens.sources.storage import Location
 
+_FILES_PER_BATCH = 10_000
+
 # State that may never expire belongs on disk, not on the heap.
 _STATE_DEFAULTS = {
     "spark.sql.streaming.stateStore.providerClass": (
@@ -70,9 +72,14 @@ def _state_defaults(spark: SparkSession) -> Iterator[None]:
             spark.conf.unset(key)
 
 
+def inbox_reader(spark: SparkSession) -> DataStreamReader:
+    """A reader that works off a long backlog in several batches rather than in one."""
+    return spark.readStream.option("maxFilesPerTrigger", _FILES_PER_BATCH)
+
+
 def table_stream(inbox: Location, table: str) -> DataFrame:
     """The Parquet files that land under a folder, read against a table's declared schema."""
-    reader = inbox.spark.readStream.schema(TABLE_SCHEMAS[table])
+    reader = inbox_reader(inbox.spark).schema(TABLE_SCHEMAS[table])
     return reader.option("recursiveFileLookup", True).parquet(inbox.literal)
 
 

@@ -20,7 +20,9 @@ def spark(tmp_path_factory):
             # Flow times have no zone, so results must not change with daylight saving.
             "spark.sql.session.timeZone": "Europe/Berlin",
             # Tests run many short jobs, for which the optimising compiler only costs time.
-            "spark.driver.extraJavaOptions": "-XX:TieredStopAtLevel=1 -XX:ReservedCodeCacheSize=512m",
+            "spark.driver.extraJavaOptions": (
+                "-XX:TieredStopAtLevel=1 -XX:ReservedCodeCacheSize=512m -XX:+UseParallelGC -Xms2g"
+            ),
         }
     )
     session.sparkContext.setLogLevel("OFF")

@@ -62,7 +62,7 @@ def test_baseline_explains_the_first_correct_row_of_each_watched_class(baseline)
 
 def test_a_saved_run_scores_the_same_from_its_name_alone(spark, prepared, baseline):
     reopened = Workspace(spark.newSession(), prepared.root.path)
-    assert baseline.model_name == f"{DATASET}-{RUN_ID}"
+    assert reopened.model_names() == [baseline.model_name] == [f"{DATASET}-{RUN_ID}"]
     assert reopened.load_test_set(baseline.model_name).columns == [*FEATURES, "gt"]
     scores = ["gt", "prediction", "confidence"]
     before = baseline.predictions.where("side = 'test'").select(*scores)

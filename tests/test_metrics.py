@@ -36,7 +36,8 @@ def test_metrics_equal_those_of_the_mllib_evaluators(spark):
     rows = [(gt, rng.choice([gt, gt, rng.randrange(6)]), rng.randrange(9) + min(gt, 2)) for gt in classes]
     scored = local_table(spark, rows, "gt int, prediction double, score double")
     names = ["accuracy", "f1", "precisionByLabel", "recallByLabel"]
-    expected = [MulticlassClassificationEvaluator(labelCol="gt", metricName=n).evaluate(scored) for n in names]
+    evaluators = [MulticlassClassificationEvaluator(labelCol="gt", metricName=name) for name in names]
+    expected = [evaluator.evaluate(scored) for evaluator in evaluators]
 
     def area_by(column: str) -> float:
         options = {"labelCol": "gt", "rawPredictionCol": column, "metricName": "areaUnderPR"}

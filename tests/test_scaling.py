@@ -95,5 +95,6 @@ def test_a_forest_too_large_to_broadcast_is_shuffled_in_shards(cramped_spark, od
 
 
 def test_top_rows_are_limited_before_the_shuffle(spark, small_dir):
-    assert re.search(r"WindowGroupLimit.*Partial", plan_of(evaluation.most_confident_errors(spark, small_dir)))
+    errors = evaluation.most_confident_errors(spark, small_dir)
+    assert re.search(r"WindowGroupLimit.*Partial", plan_of(errors))
     assert "Window" not in plan_of(traffic.alert_top_reasons(spark, small_dir))

@@ -2,6 +2,9 @@ import math
 
 import pytest
 from pyspark.errors import PySparkException
+from pyspark.ml.classification import RandomForestClassifier
+from pyspark.ml.feature import VectorAssembler
+from pyspark.ml.functions import vector_to_array
 from pyspark.sql import functions as F
 
 from flowlens.operators.forests import Forest, ModelCard
@@ -9,8 +12,9 @@ from flowlens.operators.scoring import assemble_features, score_flows
 from flowlens.queries import models
 from flowlens.queries.inputs import saved_forests
 from flowlens.queries.models_sql import RESCORE_SAVED_RUNS
-from flowlens.schema import NODE_COLUMNS
+from flowlens.schema import FEATURES, NODE_COLUMNS
 from flowlens.session import local_table
+from flowlens.sources.mllib import import_forest
 from flowlens.sources.tables import load
 from tests.support import assert_same_rows, run_sql
 
@@ -23,6 +27,25 @@ def test_a_near_tie_goes_to_the_smaller_class(spark, lead, winner):
     assert score_flows(spark.range(1), forest).first().predicted_label == winner
 
 
+def test_an_imported_mllib_forest_scores_as_it_does_in_mllib(spark, odd_dir, folder):
+    features = list(reversed(FEATURES))
+    assembler = VectorAssembler(inputCols=features, outputCol="vector")
+    flows = assembler.transform(load(spark, odd_dir, "test_rows"))
+    model = RandomForestClassifier(featuresCol="vector", labelCol="gt", numTrees=3, seed=1).fit(flows)
+    model.save((folder / "elsewhere").path)
+    expected = model.transform(flows).select(
+        "row_id",
+        vector_to_array("rawPrediction").alias("raw_prediction"),
+        vector_to_array("probability").alias("probability"),
+    )
+    labels = [str(number) for number in range(model.numClasses)]
+    forest = import_forest(folder / "elsewhere", features, labels)
+    assert (forest.card.model_name, forest.card.num_trees, forest.card.max_depth) == ("elsewhere", 3, 5)
+    assert_same_rows(score_flows(flows, forest).select(*expected.columns), expected, tolerance=1e-14)
+    with pytest.raises(ValueError, match="32 features"):
+        import_forest(folder / "elsewhere", features[1:], labels)
+
+
 def test_one_model_is_rescored_by_name(spark, odd_dir):
     name = "branch-office-31-03-2024-0230"
     expected = run_sql(f"FROM ({RESCORE_SAVED_RUNS}) WHERE model_name = '{name}'", odd_dir)

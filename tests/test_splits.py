@@ -45,7 +45,12 @@ def test_holding_out_an_absent_class_leaves_all_for_training_and_counts_zero(flo
 
 @pytest.mark.parametrize(
     "options",
-    [{"mode": "stratified"}, {"weights": (0, 0)}, {"weights": (1, 2, 3)}, {"mode": "holdout", "classes": ["?"]}],
+    [
+        {"mode": "stratified"},
+        {"weights": (0, 0)},
+        {"weights": (1, 2, 3)},
+        {"mode": "holdout", "classes": ["no such label"]},
+    ],
 )
 def test_mistaken_options_are_refused(flows, options):
     with pytest.raises(ValueError):

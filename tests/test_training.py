@@ -8,7 +8,7 @@ from pyspark.sql import functions as F
 
 from flowlens.operators.scoring import score_flows
 from flowlens.operators.splits import held_back_rows, random_split, train_rows
-from flowlens.operators.training import ForestSettings, candidate_thresholds, fit_forest
+from flowlens.operators.training import ForestSettings, candidate_thresholds, fit_forest, fit_layout
 from flowlens.operators.tuning import Grid, best_params, tune_forest
 from flowlens.queries import experiments
 from flowlens.queries.flows_sql import PREPARE_FLOWS
@@ -103,6 +103,13 @@ def test_unfit_input_is_refused(spark, column, value, complaint):
         fit_forest(stripes(spark).withColumn(column, F.lit(value)), LABELS, SMALL)
 
 
+@pytest.mark.parametrize("rows", [1, 5_000, 250_001, 700_000, 10**7, 10**11])
+def test_no_task_or_group_grows_with_the_data(rows):
+    partitions, groups, at_once = fit_layout(rows, ForestSettings(150), rows_per_task=250_000, tasks=8)
+    assert rows / partitions <= 250_000 and at_once <= groups <= 150
+    assert rows <= 250_000 or (150 / groups <= 25 and partitions * at_once >= 8)
+
+
 def test_thresholds_are_not_wasted_on_one_common_value():
     assert candidate_thresholds(np.array([3.0, 1.0, 1.0, 7.0])) == [2.0, 5.0]
     thresholds = candidate_thresholds(np.concatenate([np.zeros(9000), np.arange(1.0, 1001)]))
@@ -120,7 +127,8 @@ def test_nested_search_scores_each_point_as_the_forest_cut_to_it(spark):
         for tree in plain.trees.values():
             level = [tree[0]]
             for _ in range(depth):
-                level = [tree[n[side]] for n in level if n["left_no"] != -1 for side in ("left_no", "right_no")]
+                inner = [node for node in level if node["left_no"] != -1]
+                level = [tree[node[side]] for node in inner for side in ("left_no", "right_no")]
             for node in level:
                 node["left_no"] = -1
         return weighted_f1([(flow["gt"], plain.prediction(flow)) for flow in validation])
