@@ -1,5 +1,6 @@
 """What all streaming jobs share."""
 
+import threading
 from abc import ABC, abstractmethod
 from collections.abc import Iterator
 from contextlib import contextmanager
@@ -13,6 +14,7 @@ from flowlens.schema import TABLE_SCHEMAS
 from flowlens.sources.storage import Location
 
 _FILES_PER_BATCH = 10_000
+_starting = threading.Lock()
 
 # State that may never expire belongs on disk, not on the heap.
 _STATE_DEFAULTS = {
@@ -48,7 +50,7 @@ class StreamingJob(ABC):
     def start(self, inbox: Location, every: str | None = None) -> StreamingQuery:
         """Work off what has arrived and stop; with ``every``, keep looking at that interval."""
         trigger = {"processingTime": every} if every else {"availableNow": True}
-        with _state_defaults(self.spark):
+        with _starting, _state_defaults(self.spark):
             return (
                 self.stream(inbox)
                 .writeStream.outputMode(self.output_mode)

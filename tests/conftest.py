@@ -1,4 +1,6 @@
 import os
+from concurrent.futures import ThreadPoolExecutor
+from inspect import signature
 from pathlib import Path
 
 import pytest
@@ -67,6 +69,34 @@ def empty_dir(tmp_path_factory) -> str:
     return odd_tables.write_tables(folder, saved_models=models, forest_nodes=nodes)
 
 
+@pytest.fixture(scope="session")
+def sessions(spark, cramped_spark) -> dict:
+    return {"roomy": spark, "cramped": cramped_spark}
+
+
+@pytest.fixture(scope="session")
+def data_dirs(small_dir, medium_dir, odd_dir, empty_dir) -> dict:
+    return {"small": small_dir, "medium": medium_dir, "odd": odd_dir, "empty": empty_dir}
+
+
+@pytest.fixture(scope="module")
+def side_by_side(request):
+    """Run a module's tests in several threads, since small Spark jobs mostly wait.
+
+    Each test still reports its own outcome. None of them may use a function-scoped fixture.
+    """
+    pool = ThreadPoolExecutor(6)
+    for test in request.session.items:
+        if test.module is request.module:
+            given = test.callspec.params if hasattr(test, "callspec") else {}
+            needed = signature(test.obj).parameters.keys() - given.keys()
+            fixtures = {name: request.getfixturevalue(name) for name in needed}
+            running = pool.submit(test.obj, **given, **fixtures)
+            test.obj = lambda running=running, **_: running.result()
+    yield
+    pool.shutdown(cancel_futures=True)
+
+
 @pytest.fixture
 def folder(spark, tmp_path) -> Location:
     return Location(spark, str(tmp_path))

@@ -12,10 +12,9 @@ from flowlens.schema import FEATURES
 from tests.brute_force import pr_area
 from tests.support import run_sql
 
+pytestmark = pytest.mark.usefixtures("side_by_side")
 
-@pytest.fixture(params=["odd_dir", "medium_dir", "empty_dir"])
-def data_dir(request):
-    return request.getfixturevalue(request.param)
+on_several_tables = pytest.mark.parametrize("data", ["odd", "medium", "empty"])
 
 
 def check_quantiles(result, exact, features):
@@ -51,17 +50,23 @@ def check_pr_areas(result, logged):
         assert row.pr_area == pytest.approx(pr_area(scores, positive), abs=0.01)
 
 
-def test_quantiles(spark, data_dir):
+@on_several_tables
+def test_quantiles(spark, data_dirs, data):
+    data_dir = data_dirs[data]
     exact = run_sql(PREPARE_FLOWS, data_dir).to_pandas()
     check_quantiles(flows.approx_feature_quantiles(spark, data_dir), exact, FEATURES)
 
 
-def test_distinct_values(spark, data_dir):
+@on_several_tables
+def test_distinct_values(spark, data_dirs, data):
+    data_dir = data_dirs[data]
     exact = run_sql(PREPARE_FLOWS, data_dir).to_pandas()
     check_distinct_values(flows.approx_distinct_values(spark, data_dir), exact, FEATURES)
 
 
-def test_class_pr_areas(spark, data_dir):
+@on_several_tables
+def test_class_pr_areas(spark, data_dirs, data):
+    data_dir = data_dirs[data]
     logged = run_sql("SELECT DISTINCT * FROM scored_rows WHERE gt IS NOT NULL", data_dir).to_pandas()
     check_pr_areas(evaluation.approx_class_pr_areas(spark, data_dir), logged)
 

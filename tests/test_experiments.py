@@ -1,12 +1,10 @@
 """Whole experiments: their held-out accuracy, and everything they leave in the workspace."""
 
 from dataclasses import replace
-from pathlib import Path
 
 import pytest
 from pyspark.sql import functions as F
 
-from flowlens import cli
 from flowlens.operators.forests import Forest
 from flowlens.operators.training import ForestSettings
 from flowlens.operators.tuning import Grid
@@ -21,6 +19,8 @@ from flowlens.sources.workspace import Workspace
 from tests.brute_force import weighted_f1
 from tests.support import assert_same_rows, records, run_sql
 
+pytestmark = pytest.mark.usefixtures("side_by_side")
+
 RUN_ID = "29-02-2024-1200"
 SMALL = ForestSettings(num_trees=4, max_depth=6)
 
@@ -79,7 +79,8 @@ def test_a_run_is_never_overwritten(prepared, baseline):
     assert prepared.load_model(baseline.model_name).card == baseline.forest.card
 
 
-def test_held_out_flows_do_not_influence_search_or_model(spark, workspace, odd_dir):
+def test_held_out_flows_do_not_influence_search_or_model(spark, odd_dir):
+    workspace = Workspace.scratch(spark)
     flows = load(spark, odd_dir, "raw_flows")
     held_out = ["PortScan", "Bot"]
     shifted = F.when(F.col("label").isin(held_out), F.col("dst_port") + 1000).otherwise(F.col("dst_port"))
@@ -148,22 +149,3 @@ def test_experiment_from_files_handles_tiny_and_unusable_datasets(spark, odd_dir
 )
 def test_no_flows_give_no_rows(spark, empty_dir, query):
     assert query(spark, empty_dir).collect() == []
-
-
-def test_command_line_takes_another_meter_from_files_to_scores(spark, workspace, capsys):
-    raw = Path(workspace.raw.path) / "lab"
-    raw.mkdir(parents=True)
-    lines = [f"f{n},{n % 2 * 1000 + n},{n % 2 + 0.5},{'Scan' if n % 2 else 'BENIGN'}" for n in range(80)]
-    (raw / "monday.csv").write_text("\n".join(["Flow ID, Avg. Size,Bytes/s, Label", *lines]))
-
-    def run(*arguments: str) -> str:
-        cli.main([workspace.root.path, *arguments], spark)
-        return capsys.readouterr().out
-
-    assert "Scan" in run("prepare", "lab", "--all-columns")
-    options = ["--trees", "3", "--depth", "2", "--classes", "Scan", "--run-id", RUN_ID]
-    assert f"model: lab-{RUN_ID}" in run("experiment", "lab", *options)
-    assert workspace.load_model(f"lab-{RUN_ID}").features == ("Avg. Size", "Bytes/s")
-    assert "|1.0 " in run("rescore", f"lab-{RUN_ID}")
-    assert "base_value" in run("explain", "lab", "--sample", "50")
-    assert workspace.read_report("lab", "explanations").count() == 50

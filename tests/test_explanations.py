@@ -16,6 +16,10 @@ from tests import odd_tables
 from tests.brute_force import PlainForest
 from tests.support import assert_same_rows, records
 
+pytestmark = pytest.mark.usefixtures("side_by_side")
+
+in_both_sessions = pytest.mark.parametrize("session", ["roomy", "cramped"])
+
 MODELS, NODES = odd_tables.saved_forests()
 FORESTS = {model["model_name"]: PlainForest(model, NODES) for model in MODELS}
 
@@ -67,18 +71,14 @@ def ranked(rows: list[dict], size, rank: str) -> list[dict]:
     return [row | {rank: number} for number, row in enumerate(ordered, start=1)]
 
 
-@pytest.fixture(params=["spark", "cramped_spark"])
-def session(request):
-    return request.getfixturevalue(request.param)
-
-
-def test_shap_values(session, odd_dir):
+@in_both_sessions
+def test_shap_values(sessions, session, odd_dir):
     expected = [
         case.key | {"gt": case.row["gt"]} | case.about(name, case.row["gt"])
         for case in saved_cases()
         for name in FEATURES
     ]
-    assert_same_rows(explanations.shap_values(session, odd_dir), expected)
+    assert_same_rows(explanations.shap_values(sessions[session], odd_dir), expected)
 
 
 @pytest.mark.parametrize("class_id", [0, 7])
@@ -90,7 +90,8 @@ def test_shap_values_wide(spark, odd_dir, class_id):
     assert_same_rows(explanations.shap_values_wide(spark, odd_dir, class_id), expected)
 
 
-def test_contribution_table(session, odd_dir):
+@in_both_sessions
+def test_contribution_table(sessions, session, odd_dir):
     candidates = [
         case
         for case in saved_cases()
@@ -108,7 +109,7 @@ def test_contribution_table(session, odd_dir):
                 direction = int(push["phi"] > 0) - int(push["phi"] < 0)
                 plot = {"class_id": class_id, "gt": case.row["gt"], "running_total": total}
                 expected.append(case.key | plot | push | {"direction": direction})
-    assert_same_rows(explanations.contribution_table(session, odd_dir), expected)
+    assert_same_rows(explanations.contribution_table(sessions[session], odd_dir), expected)
 
 
 def test_additivity_check(spark, odd_dir):
@@ -132,7 +133,8 @@ def test_explanations_of_deep_saved_forests_add_up(spark, medium_dir):
     assert checked and all(row["additive"] for row in checked)
 
 
-def test_feature_ranking(session, odd_dir):
+@in_both_sessions
+def test_feature_ranking(sessions, session, odd_dir):
     expected = []
     for forest, cases in grouped(saved_cases(), lambda case: case.forest).items():
         for class_id in range(len(forest.labels)):
@@ -147,7 +149,7 @@ def test_feature_ranking(session, odd_dir):
                 for name in FEATURES
             ]
             expected += ranked(means, lambda row: row["mean_abs_phi"], "feature_rank")
-    assert_same_rows(explanations.shap_feature_ranking(session, odd_dir), expected)
+    assert_same_rows(explanations.shap_feature_ranking(sessions[session], odd_dir), expected)
 
 
 def test_missed_attacks(spark, odd_dir):
@@ -170,7 +172,8 @@ def test_missed_attacks(spark, odd_dir):
     assert_same_rows(explanations.missed_attack_drivers(spark, odd_dir), expected)
 
 
-def test_dependence(session, odd_dir):
+@in_both_sessions
+def test_dependence(sessions, session, odd_dir):
     expected = []
     for forest, cases in grouped(saved_cases(), lambda case: case.forest).items():
         for name in FEATURES:
@@ -185,10 +188,11 @@ def test_dependence(session, odd_dir):
                     | {"min_value": min(values), "max_value": max(values)}
                     | {"mean_phi": fmean(phi), "min_phi": min(phi), "max_phi": max(phi)}
                 )
-    assert_same_rows(explanations.shap_dependence(session, odd_dir), expected)
+    assert_same_rows(explanations.shap_dependence(sessions[session], odd_dir), expected)
 
 
-def test_alert_reasons(session, odd_dir):
+@in_both_sessions
+def test_alert_reasons(sessions, session, odd_dir):
     expected = [
         {"row_id": case.row["row_id"], "predicted_label": case.forest.labels[case.prediction]} | reason
         for case in live_cases()
@@ -198,7 +202,7 @@ def test_alert_reasons(session, odd_dir):
         )[:3]
     ]
     assert expected
-    assert_same_rows(traffic.alert_top_reasons(session, odd_dir), expected)
+    assert_same_rows(traffic.alert_top_reasons(sessions[session], odd_dir), expected)
 
 
 def test_importance_estimate_is_exact_on_few_flows(spark, odd_dir):
@@ -223,13 +227,14 @@ def test_sampled_importance_is_repeatable_and_within_its_error(spark, medium_dir
     assert_same_rows(sampled, estimate_shap_importance(flows.repartition(5), forest, **error))
 
 
-def test_permutation_importance_is_near_its_expectation(spark, tmp_path):
+def test_permutation_importance_is_near_its_expectation(spark, tmp_path_factory):
     forest, copies = FORESTS[SERVING_MODEL], 200
     rows = [row | {"gt": forest.prediction(row)} for row in forest.own_rows(odd_tables.saved_test_rows())]
     rows[:10] = [row | {"gt": 1} for row in rows[:10]]
     # Copies of a row lie side by side, so borrowing from a neighbour would change nothing.
     many = [rows[row_id // copies] | {"row_id": row_id} for row_id in range(len(rows) * copies)]
-    data_dir = odd_tables.write_tables(tmp_path, saved_models=MODELS, forest_nodes=NODES, test_rows=many)
+    folder = tmp_path_factory.mktemp("copies")
+    data_dir = odd_tables.write_tables(folder, saved_models=MODELS, forest_nodes=NODES, test_rows=many)
     result = records(explanations.permutation_importance(spark, data_dir))
 
     right = [forest.prediction(row) == row["gt"] for row in rows]

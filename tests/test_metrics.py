@@ -8,6 +8,8 @@ from flowlens.operators.curves import area_under_pr
 from flowlens.operators.metrics import REPORT_METRICS, confusion_counts, metric_report
 from flowlens.session import local_table
 
+pytestmark = pytest.mark.usefixtures("side_by_side")
+
 MIXED = [(0, 0)] * 3 + [(0, 1), (1, 1), (1, 1), (1, 2), (2, 0), (2, 0), (2, 2)]
 
 

@@ -16,8 +16,10 @@ from flowlens.queries.inputs import SERVING_MODEL, live_traffic
 from flowlens.sources.storage import pin
 from tests.support import assert_same_rows, plan_of
 
+pytestmark = pytest.mark.usefixtures("side_by_side")
 
-@pytest.fixture
+
+@pytest.fixture(scope="module")
 def skewed(cramped_spark):
     """Rows of which four in five are exact copies with key 0."""
     key = "CASE WHEN id % 5 > 0 THEN 0 WHEN id > 20 THEN id END AS key"

@@ -6,6 +6,8 @@ from pyspark.sql import functions as F
 from flowlens.operators.training import ForestSettings
 from flowlens.plans import studies
 
+pytestmark = pytest.mark.usefixtures("side_by_side")
+
 LABELS = ["BENIGN", "Flood", "Flood too", "Quiet", "Single"]
 SMALL = ForestSettings(num_trees=15, max_depth=6)
 
@@ -30,8 +32,10 @@ def flows(spark):
 
 def test_an_attack_left_out_is_flagged_only_if_it_resembles_another(flows):
     found = {row.label: row for row in studies.leave_one_attack_out(flows, LABELS, SMALL).collect()}
-    assert {label: row[2:6] for label, row in found.items()} == {
-        "Flood": (601, 200, found["Flood"].flagged, found["Flood"].taken_for),
+    outcomes = {label: (row.n_train, row.n_test, row.flagged, row.taken_for) for label, row in found.items()}
+    # The weaker flood lies exactly on the threshold between benign and the stronger one, and goes left.
+    assert outcomes == {
+        "Flood": (601, 200, 0, 0),
         "Flood too": (601, 200, 200, 1),
         "Quiet": (601, 200, 0, 0),
         "Single": (800, 1, 0, 0),

@@ -17,6 +17,8 @@ from flowlens.session import local_table
 from tests.brute_force import PlainForest, weighted_f1
 from tests.support import assert_same_rows, records, run_sql
 
+pytestmark = pytest.mark.usefixtures("side_by_side")
+
 LABELS = ["a", "b", "c", "never seen"]
 SMALL = ForestSettings(num_trees=3, max_depth=12)
 
