@@ -10,6 +10,11 @@ def to_matrix(lists: pa.Array | pa.ChunkedArray) -> np.ndarray:
     return pc.list_flatten(lists).to_numpy(zero_copy_only=False).reshape(len(lists), -1)
 
 
+def to_numpy(column: pa.Array) -> np.ndarray:
+    """A column of numbers as a vector, or one of lists as a matrix."""
+    return to_matrix(column) if pa.types.is_nested(column.type) else column.to_numpy(zero_copy_only=False)
+
+
 def to_lists(matrix: np.ndarray) -> pa.Array:
     """The rows of a matrix as a column of lists."""
     offsets = np.arange(len(matrix) + 1) * matrix.shape[1]

@@ -78,6 +78,17 @@ class Trees:
             numbers[rows, self.tree_no[self.roots]] = self.node_no[reached].T
         return numbers
 
+    def disturbed_trees(self, values: np.ndarray, others: np.ndarray) -> np.ndarray:
+        """Per flow and feature, in how many trees the other value would lead to another leaf."""
+        ranges, counts = self.leaf_ranges, np.zeros(values.shape)
+        reached = np.hstack([self._descend(values[rows], start) for rows, start in self._blocks(len(values))])
+        for feature in np.unique(ranges.feature):
+            lower, upper = np.full(len(self.cover), -np.inf), np.full(len(self.cover), np.inf)
+            own, other = ranges.feature == feature, others[:, feature].copy()
+            lower[ranges.leaf[own]], upper[ranges.leaf[own]] = ranges.lower[own], ranges.upper[own]
+            counts[:, feature] = sum((other <= lower[leaves]) | (other > upper[leaves]) for leaves in reached)
+        return counts
+
     @cached_property
     def leaf_ranges(self) -> LeafRanges:
         """Every leaf's path, with repeated splits on a feature merged into one range."""

@@ -6,10 +6,11 @@ from pyspark.sql import Column, DataFrame, Window
 from pyspark.sql import functions as F
 
 from flowlens.functions.values import is_attempt, text_array
+from flowlens.operators.cleaning import usable_flows
 from flowlens.operators.forests import Forest
 from flowlens.operators.joins import join_lookup
 from flowlens.operators.scoring import score_flows
-from flowlens.schema import ATTEMPT_SUFFIX, ATTEMPTED_ATTACKS, BENIGN_CLASS
+from flowlens.schema import ATTEMPT_SUFFIX, ATTEMPTED_ATTACKS, BENIGN_CLASS, BENIGN_LABEL
 from flowlens.session import local_table
 from flowlens.sources.storage import pin
 
@@ -99,6 +100,26 @@ def alert_episodes(flows: DataFrame, forest: Forest, gap: timedelta = EPISODE_GA
     return episodes.withColumn("main_label", main_label).drop("main_class")
 
 
+def detection_delays(flows: DataFrame, forest: Forest) -> DataFrame:
+    """Per source, attack and day of labelled flows, the time from its first flow to its first alert.
+
+    One alert is enough to notice an attack, so this can look very different from recall per flow.
+    """
+    attacks = _traceable(usable_flows(flows)).where(F.col("label") != BENIGN_LABEL)
+    delay = F.expr("(first_alert_at - started_at)::decimal(24, 6)::double")
+    return (
+        score_flows(attacks, forest)
+        .groupBy("src_ip", "label", F.col("flow_time").cast("date").alias("flow_day"))
+        .agg(
+            F.count("*").alias("flows"),
+            F.count_if(is_alert()).alias("alerts"),
+            F.min("flow_time").alias("started_at"),
+            F.min(F.when(is_alert(), F.col("flow_time"))).alias("first_alert_at"),
+        )
+        .withColumn("delay_seconds", delay)
+    )
+
+
 def attempted_attack_alerts(flows: DataFrame, forest: Forest) -> DataFrame:
     """Per kind of failed attempt, how often the forest raises an alert and names the attack."""
     counts = (

@@ -4,7 +4,7 @@ from pyspark.sql import Column, DataFrame, Window
 from pyspark.sql import functions as F
 
 from flowlens.functions.shapley import shapley_sums
-from flowlens.functions.values import feature_name, quoted, text_array, to_nine_decimals
+from flowlens.functions.values import feature_name, quoted, to_nine_decimals
 from flowlens.operators.forests import Forests
 from flowlens.operators.joins import join_lookup, spread
 from flowlens.operators.ordered import exact_quantiles, first_per_group
@@ -146,30 +146,25 @@ def additivity_check(inputs: DataFrame, forests: Forests) -> DataFrame:
 def top_reasons(scored: DataFrame, forests: Forests, count: int = 3) -> DataFrame:
     """The features that most support each scored row's prediction, ranked within the row."""
     explained = with_shapley_values(scored, forests, F.col("prediction"))
-    # Ascending order of the negated values puts the strongest first, and ties in order of name.
-    opposed = explained.withColumns(
-        {
-            "against": F.transform("phi", lambda phi: to_nine_decimals(-phi)),
-            "feature": text_array(forests.features),
-        }
+    # One whole number per feature orders by value to nine decimals, then by name; structs sort slowly.
+    names = sorted(forests.features)
+    keys = ", ".join(
+        f"rint(get(phi, {position}) * 1e9) * {len(names)} - {names.index(name)}"
+        for position, name in enumerate(forests.features)
     )
-    # Numbers sort much faster than structs, so they first narrow down the candidates.
-    bar = F.array_max(F.slice(F.sort_array("against"), 1, count))
-    reasons = F.arrays_zip(
-        "against",
-        "feature",
-        F.col("features").alias("feature_value"),
-        F.array_repeat(bar, len(forests.features)).alias("bar"),
-    )
-    candidates = F.filter(reasons, lambda reason: reason["against"] <= reason["bar"])
-    best = F.posexplode(F.slice(F.sort_array(candidates), 1, count)).alias("place", "reason")
-    return opposed.select("row_id", "predicted_label", best).select(
-        "row_id",
-        (F.col("place") + 1).alias("reason_rank"),
-        "predicted_label",
-        "reason.feature",
-        "reason.feature_value",
-        (0.0 - F.col("reason.against")).alias("phi"),
+    best = F.posexplode_outer(F.slice(F.sort_array("keys", asc=False), 1, count)).alias("place", "key")
+    return (
+        explained.withColumn("keys", F.expr(f"array({keys})"))
+        .select("*", best)
+        .withColumn("position", F.expr("int(array_position(keys, key)) - 1"))
+        .select(
+            "row_id",
+            (F.col("place") + 1).alias("reason_rank"),
+            "predicted_label",
+            feature_name(forests.features),
+            F.expr("features[position] AS feature_value"),
+            to_nine_decimals(F.expr("phi[position]")).alias("phi"),
+        )
     )
 
 

@@ -18,7 +18,7 @@ from pyspark.sql import Column, DataFrame
 from pyspark.sql import functions as F
 from pyspark.sql.types import NumericType
 
-from flowlens.functions.batches import to_lists, to_matrix
+from flowlens.functions.batches import to_lists, to_matrix, to_numpy
 from flowlens.functions.trees import Trees
 from flowlens.functions.values import feature_array, text_array
 from flowlens.operators.joins import join_lookup, measured_bytes, spread
@@ -186,7 +186,7 @@ class Forests:
             if len(block):
                 trees = Trees(shard)
                 for batch in block.combine_chunks().to_batches(_FLOWS_PER_BATCH):
-                    given = (batch[name].to_numpy(zero_copy_only=False) for name in names)
+                    given = (to_numpy(batch[name]) for name in names)
                     sums.append(to_lists(tree_sum(trees, _finite_matrix(batch["features"]), *given)))
             return block.select(["_key", "_shard"]).append_column("sums", pa.chunked_array(sums, _SUMS))
 
@@ -253,7 +253,7 @@ def _summing_udf(nodes: Broadcast, tree_sum: TreeSum) -> Callable[..., Column]:
                 rows = np.flatnonzero(models.indices.to_numpy() == code)
                 order.append(rows)
                 if name in nodes.value:
-                    given = (argument.to_numpy(zero_copy_only=False)[rows] for argument in arguments)
+                    given = (to_numpy(argument)[rows] for argument in arguments)
                     parts.append(to_lists(tree_sum(trees_of(name), values[rows], *given)))
                 else:
                     parts.append(pa.nulls(len(rows), _SUMS))

@@ -5,6 +5,7 @@ from math import ceil, log
 from pyspark.sql import Column, DataFrame, Window
 from pyspark.sql import functions as F
 
+from flowlens.functions.trees import Trees
 from flowlens.functions.values import all_finite, feature_name, text_array, to_nine_decimals, uniform_draw
 from flowlens.operators.explain import for_every_class, per_feature, with_shapley_values
 from flowlens.operators.forests import Forest, Forests
@@ -78,27 +79,21 @@ def estimate_shap_importance(
 def permutation_importance(inputs: DataFrame, forests: Forests, seed: int = DEFAULT_SEED) -> DataFrame:
     """The accuracy that each forest loses when a feature takes its value from a random row.
 
-    A model's rows are dealt at random into rings, and each borrows from the next in its ring.
-    Only the variants in which the borrowed value differs are scored again.
+    A tree that is sent to another leaf narrows the winning class's lead by two votes at most, so a
+    row is scored again only for the features that disturb enough trees to overturn it.
     """
     right = (F.col("prediction") == F.col("gt")).cast("int")
-    scored = pin(
-        score(inputs, forests).select("model_name", "row_id", "gt", "features", right.alias("right"))
-    )
+    lead = F.expr("array_max(raw_prediction) - zeroifnull(get(sort_array(raw_prediction, false), 1))")
+    kept = ["model_name", "row_id", "gt", "features", right.alias("right"), lead.alias("lead")]
+    scored = pin(score(inputs, forests).select(*kept))
     sets = pin(scored.groupBy("model_name").agg(F.count("*").alias("n"), F.avg("right").alias("accuracy")))
 
-    ring_no = F.pmod(F.xxhash64("row_id", F.lit(seed)), F.ceil(F.col("n") / _ROWS_PER_RING))
-    ring = Window.partitionBy("model_name", "ring_no").orderBy(F.xxhash64(F.lit(seed), "row_id"))
-    donor = F.coalesce(F.lead("features").over(ring), F.first("features").over(ring))
-    tasks = max(scored.rdd.getNumPartitions(), forests.spark.sparkContext.defaultParallelism)
+    paired = _with_donors(scored, sets, seed)
     swapped = ", ".join(f"if(position = {i}, lent, features[{i}])" for i in range(len(forests.features)))
     variants = (
-        join_lookup(scored, sets, ["model_name"])
-        .withColumn("ring_no", ring_no)
-        .repartition(tasks, "model_name", "ring_no")
-        .withColumn("donor", donor)
+        forests.sum_over_trees(paired, "disturbed", Trees.disturbed_trees, F.col("donor"))
         .select("*", F.posexplode("donor").alias("position", "lent"))
-        .where("lent != features[position]")
+        .where("disturbed[position] > 0 AND 2 * disturbed[position] + 1 > lead")
         .selectExpr("model_name", "gt", "right", "position", f"array({swapped}) AS features")
     )
     losses = (
@@ -114,3 +109,16 @@ def permutation_importance(inputs: DataFrame, forests: Forests, seed: int = DEFA
         .join(losses, ["model_name", "position"], "left")
         .select("model_name", "feature", "accuracy", drop)
     )
+
+
+def _with_donors(rows: DataFrame, sets: DataFrame, seed: int) -> DataFrame:
+    """Deal each model's rows at random into small rings; a row's ``donor`` is the next in its ring."""
+    ring_no = F.pmod(F.xxhash64("row_id", F.lit(seed)), F.ceil(F.col("n") / _ROWS_PER_RING))
+    ring = Window.partitionBy("model_name", "ring_no").orderBy(F.xxhash64(F.lit(seed), "row_id"))
+    tasks = max(rows.rdd.getNumPartitions(), rows.sparkSession.sparkContext.defaultParallelism)
+    return (
+        join_lookup(rows, sets, ["model_name"])
+        .withColumn("ring_no", ring_no)
+        .repartition(tasks, "model_name", "ring_no")
+        .withColumn("donor", F.coalesce(F.lead("features").over(ring), F.first("features").over(ring)))
+    )

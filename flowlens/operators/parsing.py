@@ -9,7 +9,7 @@ from collections.abc import Sequence
 from pyspark.sql import DataFrame
 from pyspark.sql import functions as F
 
-from flowlens.functions.values import plain_name_of, quoted, text_array
+from flowlens.functions.values import plain_name_of, quoted, sum_where, text_array
 from flowlens.operators.joins import join_lookup, spread
 from flowlens.schema import CAPTURE_IDENTIFIERS, FEATURES
 from flowlens.sources.storage import pin
@@ -63,11 +63,14 @@ def parse_lines(lines: DataFrame, features: Sequence[str] = FEATURES) -> DataFra
         .when(F.col("line_text") == F.col("header"), "header_again")
         .when(F.size("fields") != F.col("field_count"), "field_count")
     )
+    cells = ", ".join(f"get(fields, get(positions, {place}))" for place in range(count))
     # The cast refuses signed NaNs and accepts a few spellings that are no numbers, such as "1d".
     # It settles lines of plain digits; only the others go through the much slower pattern.
-    number = "if(trim(cell) = '', NULL, coalesce(try_cast(cell AS double), double('nan')))"
-    doubtful = F.isnan(F.array_max("numbers")) | ~F.array_join("cells", ",").rlike(_PLAIN_CELLS)
-    unread = F.regexp_replace(F.expr("array_join(cells, ',') || ','"), _READABLE_CELLS, "")
+    respelled = "split(regexp_replace(joined, '(?i)[+-]nan', 'nan'), ',')"
+    numbers = F.expr(f"try_cast(if(plain, cells, {respelled}) AS array<double>)")
+    # Searching an array in vain gives null if it holds a null.
+    doubtful = F.expr("NOT plain OR array_contains(numbers, double('nan')) IS NULL")
+    unread = F.regexp_replace(F.expr("joined || ','"), _READABLE_CELLS, "")
     first_unread = F.get(text_array(features), count - F.regexp_count(unread, F.lit(",")))
     label = f"get(fields, positions[{count}])"
     values = "".join(f"get(numbers, {place}) AS {quoted(name)}, " for place, name in enumerate(features))
@@ -75,12 +78,13 @@ def parse_lines(lines: DataFrame, features: Sequence[str] = FEATURES) -> DataFra
         "struct(coalesce(misshapen, nvl2(bad_column, 'not_a_number', NULL)) AS reason, bad_column,"
         f" {values} if(trim({label}) = '', NULL, {label}) AS label)"
     )
-    cells = f"transform(slice(positions, 1, {count}), position -> fields[position])"
     return (
         lines.withColumn("fields", F.split("line_text", ","))
         .withColumn("misshapen", misshapen)
-        .withColumn("cells", F.expr(f"if(misshapen IS NULL, {cells}, NULL)"))
-        .withColumn("numbers", F.expr(f"transform(cells, cell -> {number})"))
+        .withColumn("cells", F.expr(f"if(misshapen IS NULL, array({cells}), NULL)"))
+        .withColumn("joined", F.array_join("cells", ","))
+        .withColumn("plain", F.col("joined").rlike(_PLAIN_CELLS))
+        .withColumn("numbers", numbers)
         .withColumn("bad_column", F.when(doubtful, first_unread))
         # Filters cannot be pushed through a generator; each would split the line again.
         .select(*kept, F.inline(F.array(parsed)))
@@ -137,19 +141,22 @@ def infer_column_types(lines: DataFrame) -> DataFrame:
         .when(value.rlike(rf"^{_NUMBER}\z"), _TYPES.index("double"))
         .otherwise(_TYPES.index("string"))
     )
+    # Up to nine digits fit any type, so shortening them keeps the types and makes most lines alike.
+    shape = F.regexp_replace("line_text", r"(?<!\d)\d{1,9}+(?!\d)", "1")
+    fields = F.expr("if(size(split(shape, ',')) = field_count, split(shape, ','), NULL)")
     counts = (
         data_lines(lines)
         .where(F.col("line_text") != F.col("header"))
-        .select(*FILE, "field_count", F.explode(F.array(F.split("line_text", ","))).alias("fields"))
-        .where(F.size("fields") == F.col("field_count"))
-        .select(*FILE, F.posexplode("fields").alias("position", "value"))
+        .groupBy(*FILE, "field_count", shape.alias("shape"))
+        .agg(F.count("*").alias("lines"))
+        .select(*FILE, "lines", F.posexplode(fields).alias("position", "value"))
         .withColumn("value", F.trim("value"))
         .where(value != "")
         .withColumn("type_no", type_no)
         .groupBy(*FILE, "position")
         .agg(
-            F.count("*").alias("n_values"),
-            F.count_if(F.col("type_no") == _TYPES.index("string")).alias("n_text"),
+            F.sum("lines").alias("n_values"),
+            sum_where(F.col("type_no") == _TYPES.index("string"), "lines").alias("n_text"),
             text_array(_TYPES)[F.max("type_no")].alias("inferred_type"),
         )
     )

@@ -1,5 +1,7 @@
 """What cleaning removes from captured flows, and what trouble it leaves in."""
 
+from collections.abc import Sequence
+
 from pyspark.sql import Column, DataFrame, Window
 from pyspark.sql import functions as F
 
@@ -15,6 +17,7 @@ from flowlens.operators.cleaning import clean_flows, feature_columns, is_complet
 from flowlens.operators.joins import join_lookup
 from flowlens.operators.labels import encode_labels, label_dictionary
 from flowlens.operators.statistics import for_every_feature
+from flowlens.schema import TEST, TRAIN
 from flowlens.sources.storage import pin
 
 
@@ -174,3 +177,23 @@ def label_leakage(flows: DataFrame) -> DataFrame:
         F.first("lookup_accuracy").over(baseline_first).alias("baseline_accuracy"),
         to_nine_decimals(information).alias("information_bits"),
     ).where(F.col("column_name").isNotNull())
+
+
+def split_overlap(flows: DataFrame, ignored: Sequence[str] = ("src_port",)) -> DataFrame:
+    """Per label, the test flows that have a twin in training: equal but for the ignored features.
+
+    Deduplication keeps flows that differ only in their random source port. A forest can get such a
+    test flow right by memory, which flatters the scores of a random split.
+    """
+    compared = [quoted(name) for name in feature_columns(flows) if name not in ignored]
+    return (
+        flows.groupBy(*compared, "label")
+        .agg(*(F.count_if(F.col("side") == side).alias(side) for side in (TRAIN, TEST)))
+        .groupBy("label")
+        .agg(
+            F.sum(TRAIN).alias("n_train"),
+            F.sum(TEST).alias("n_test"),
+            sum_where(F.col(TRAIN) > 0, TEST).alias("twins"),
+        )
+        .withColumn("twin_share", F.try_divide("twins", "n_test"))
+    )

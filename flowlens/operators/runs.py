@@ -10,6 +10,7 @@ from pyspark.sql import functions as F
 
 from flowlens.operators.forests import claimed_test_dir
 from flowlens.operators.joins import join_lookup
+from flowlens.operators.metrics import logged_once
 from flowlens.schema import RUN_ID_LENGTH, RUN_ID_SPARK_FORMAT
 
 _TALLIES = ["shared_rows", "both_right", "only_a_right", "only_b_right", "both_wrong", "same_prediction"]
@@ -47,6 +48,26 @@ def match_models_to_test_sets(models: DataFrame, test_rows: DataFrame) -> DataFr
     )
 
 
+def suspect_labels(scored: DataFrame, runs: DataFrame) -> DataFrame:
+    """The flows that all of an experiment's runs, and at least two, take for the same other class.
+
+    Different models seldom make one and the same mistake, so the label itself may be wrong.
+    """
+    logged = logged_once(scored, "prediction", F.expr("probability[prediction] AS confidence"))
+    return (
+        join_lookup(logged, runs.select("run_id", "experiment"), ["run_id"])
+        .groupBy("experiment", "row_id", "gt")
+        .agg(
+            F.min("prediction").alias("taken_for"),
+            F.max("prediction").alias("highest"),
+            F.count("*").alias("runs"),
+            F.avg("confidence").alias("mean_confidence"),
+        )
+        .where("runs > 1 AND taken_for = highest AND taken_for != gt")
+        .drop("highest")
+    )
+
+
 def compare_runs(scored: DataFrame, runs: DataFrame) -> DataFrame:
     """How every two runs of an experiment fare on the flows they share, with McNemar's statistic.
 

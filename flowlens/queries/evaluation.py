@@ -84,6 +84,11 @@ def most_confident_errors(spark: SparkSession, data_dir: str) -> DataFrame:
     return curves.most_confident_errors(load(spark, data_dir, "scored_rows"))
 
 
+def suspect_labels(spark: SparkSession, data_dir: str) -> DataFrame:
+    """The flows whose label every run of an experiment contradicts in the same way."""
+    return runs.suspect_labels(load(spark, data_dir, "scored_rows"), load(spark, data_dir, "scoring_runs"))
+
+
 def first_correct_position(spark: SparkSession, data_dir: str) -> DataFrame:
     """Per run and class, the first row, the first correct row, and the latter's position."""
     scored = load(spark, data_dir, "scored_rows").drop("probability").distinct()

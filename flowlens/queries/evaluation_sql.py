@@ -101,6 +101,13 @@ SELECT run_id, gt,
     row_id, prediction::INT AS prediction, confidence, probability[gt + 1] AS gt_probability
 FROM stated WHERE prediction <> gt QUALIFY error_rank <= 10"""
 
+SUSPECT_LABELS = f"""
+WITH {LOGGED}
+SELECT experiment, row_id, gt, any_value(prediction)::INT AS taken_for, count(*) AS runs,
+    avg(probability[prediction::INT + 1]) AS mean_confidence
+FROM logged JOIN scoring_runs USING (run_id) GROUP BY 1, 2, 3
+HAVING count(*) > 1 AND count(DISTINCT prediction) = 1 AND bool_and(prediction <> gt)"""
+
 FIRST_CORRECT_POSITION = """
 WITH placed AS (
     SELECT *, row_number() OVER (PARTITION BY run_id ORDER BY row_id) - 1 AS place

@@ -70,6 +70,11 @@ def random_split(
     return splits.random_split(encode_labels(_labelled_ids(spark, data_dir)), weights, seed).drop("label")
 
 
+def split_overlap(spark: SparkSession, data_dir: str) -> DataFrame:
+    """How many test flows of the random split equal a training flow but for the source port."""
+    return quality.split_overlap(splits.random_split(clean_flows(load(spark, data_dir, "raw_flows"))))
+
+
 def holdout_split(
     spark: SparkSession, data_dir: str, classes: Sequence[int | str] = WATCHED_CLASSES
 ) -> DataFrame:

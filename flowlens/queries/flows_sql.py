@@ -89,6 +89,14 @@ FROM per_value GROUP BY column_name"""
 
 RANDOM_SPLIT = f"WITH {PREPARED} SELECT row_id, gt, {RANDOM_SIDE} AS side FROM prepared"
 
+SPLIT_OVERLAP = f"""
+WITH {PREPARED},
+sided AS (SELECT * REPLACE (0 AS src_port), {RANDOM_SIDE} AS side FROM prepared),
+marked AS (SELECT *, bool_or(side = 'train') OVER (PARTITION BY {COLUMNS}, label) AS seen FROM sided)
+SELECT label, count(*) FILTER (side = 'train') AS n_train, count(*) FILTER (side = 'test') AS n_test,
+    count(*) FILTER (side = 'test' AND seen) AS twins, twins / nullif(n_test, 0) AS twin_share
+FROM marked GROUP BY label"""
+
 HOLDOUT_SPLIT = f"""
 WITH {PREPARED}
 SELECT row_id, label, gt, if(gt IN (7, 10, 11), 'test', 'train') AS side FROM prepared"""

@@ -39,6 +39,11 @@ def alert_top_reasons(spark: SparkSession, data_dir: str, model: str = SERVING_M
     return explain.top_reasons(alerts.raise_alerts(flows, forest), forest)
 
 
+def detection_delays(spark: SparkSession, data_dir: str, model: str = SERVING_MODEL) -> DataFrame:
+    """How long each source's attack goes on before the first alert, if one comes at all."""
+    return alerts.detection_delays(*live_traffic(spark, data_dir, model))
+
+
 def attempted_attack_alerts(
     spark: SparkSession, data_dir: str, model: str = SERVING_MODEL
 ) -> DataFrame:

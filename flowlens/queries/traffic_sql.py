@@ -1,7 +1,7 @@
 """DuckDB statements of the analyses of newly captured flows."""
 
 from flowlens.queries.inputs import SERVING_MODEL
-from flowlens.queries.inputs_sql import LIVE_INPUTS, SCORED, USABLE, VALUES, WALK
+from flowlens.queries.inputs_sql import ATTEMPT, LIVE_INPUTS, SCORED, USABLE, VALUES, WALK
 from flowlens.schema import ATTEMPTED_ATTACKS
 
 SCORE_NEW_FLOWS = f"""
@@ -56,6 +56,15 @@ SELECT src_ip, min(flow_time) AS started_at, max(flow_time) AS ended_at, count(*
     first(predicted_label ORDER BY alike DESC, prediction) AS main_label
 FROM polled GROUP BY src_ip, episode"""
 
+DETECTION_DELAYS = f"""
+WITH RECURSIVE {LIVE_INPUTS}, {SCORED}
+SELECT src_ip, label, flow_time::DATE AS flow_day, count(*) AS flows,
+    count(*) FILTER (prediction > 0) AS alerts, min(flow_time) AS started_at,
+    min(flow_time) FILTER (prediction > 0) AS first_alert_at,
+    (epoch_us(first_alert_at) - epoch_us(started_at)) / 1e6 AS delay_seconds
+FROM scored WHERE src_ip IS NOT NULL AND flow_time IS NOT NULL AND label <> 'BENIGN' AND NOT {ATTEMPT}
+GROUP BY 1, 2, 3"""
+
 ATTEMPTED_ATTACK_ALERTS = f"""
 WITH RECURSIVE {LIVE_INPUTS}, {SCORED},
 attacks AS (SELECT unnest({list(ATTEMPTED_ATTACKS)}) AS attack)

@@ -60,7 +60,7 @@ def restore_captures(lines: DataFrame, folder: Location) -> None:
 def dataset_folders(root: Location) -> dict[str, Location]:
     """The folder of each dataset under a root, by dataset name."""
     folders = {}
-    for name in root.children(only_folders=True):
+    for name in root.subfolders():
         if name.startswith("dataset="):
             folders[unquote(name.removeprefix("dataset="))] = root / name
         elif not name.startswith(("_", ".")):

@@ -50,13 +50,21 @@ class Location:
         system, path = self._on_hadoop
         return system.getFileStatus(path).getLen()
 
-    def children(self, only_folders: bool = False) -> list[str]:
+    def children(self) -> list[str]:
         """The sorted names in this folder; none if it doesn't exist."""
         system, path = self._on_hadoop
+        if not system.exists(path):
+            return []
+        # Printing the paths in the JVM, as {a,b}, takes one call instead of several for each.
+        paths = self._java("org.apache.hadoop.fs.FileUtil").stat2Paths(system.listStatus(path))
+        printed = self._java("org.apache.commons.lang3.ArrayUtils").toString(paths)[1:-1]
+        return sorted(f",{printed}".split(f",{paths[0].getParent().toString()}/")[1:]) if printed else []
+
+    def subfolders(self) -> list[str]:
+        """The sorted names of the folders in this folder."""
+        system, path = self._on_hadoop
         entries = system.listStatus(path) if system.exists(path) else []
-        return sorted(
-            entry.getPath().getName() for entry in entries if not only_folders or entry.isDirectory()
-        )
+        return sorted(entry.getPath().getName() for entry in entries if entry.isDirectory())
 
     def make_folder(self) -> None:
         system, path = self._on_hadoop
@@ -86,9 +94,12 @@ class Location:
         finally:
             stream.close()
 
+    def _java(self, class_name: str):
+        return getattr(self.spark._jvm, class_name)
+
     @cached_property
     def _on_hadoop(self) -> tuple:
-        path = getattr(self.spark._jvm, "org.apache.hadoop.fs.Path")(self.path)
+        path = self._java("org.apache.hadoop.fs.Path")(self.path)
         return path.getFileSystem(self.spark._jsc.hadoopConfiguration()), path
 
 

@@ -111,7 +111,7 @@ class Workspace:
 
     def model_names(self) -> list[str]:
         """The names of all completely saved models."""
-        names = map(unquote, (self.root / "models").children(only_folders=True))
+        names = map(unquote, (self.root / "models").subfolders())
         return [name for name in names if self._model(name).commits()]
 
     def export_test_set(self, run_id: str, flows: DataFrame, keep: Sequence[str] = ()) -> DataFrame:

@@ -1,6 +1,6 @@
 """Keep metrics current while predictions are still being logged."""
 
-from pyspark.sql import DataFrame
+from pyspark.sql import DataFrame, Window
 from pyspark.sql import functions as F
 
 from flowlens.operators.metrics import alert_report, confusion_counts
@@ -37,7 +37,6 @@ class RunMetrics(StreamingJob):
         cells = confusion_counts(batch, ["run_id"]).withColumn("last_batch", F.lit(batch_no))
         if not self.confusion.upsert(batch_no, cells):
             drain(batch)
-        confusion = self.confusion.read()
-        changed = confusion.where(F.col("last_batch") == batch_no).select("run_id")
-        report = alert_report(confusion.join(changed, "run_id", "left_semi"), ["run_id"])
-        self.metrics.upsert(batch_no, report)
+        changed = F.max("last_batch").over(Window.partitionBy("run_id")) == batch_no
+        confusion = self.confusion.read().withColumn("changed", changed).where("changed")
+        self.metrics.upsert(batch_no, alert_report(confusion, ["run_id"]))

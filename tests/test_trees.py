@@ -61,6 +61,17 @@ def test_votes_and_shapley_values_match_their_definitions(seed, depths):
         assert trees.votes(values)[class_id] / len(depths) == pytest.approx(plain.probability(flow))
 
 
+def test_disturbed_trees_are_those_whose_leaf_changes():
+    trees = Trees(arrow_table("forest_nodes", random_forest(3, [6, 0, 4, 7])))
+    values, others = np.random.default_rng(0).choice([0.0, 1.0, 1.5, 1.7, 3.0], (2, 200, len(FEATURES)))
+    counts = trees.disturbed_trees(values, others)
+    assert counts.any()
+    for feature in range(len(FEATURES)):
+        swapped = np.where(np.arange(len(FEATURES)) == feature, others, values)
+        changed = trees.leaf_numbers(swapped, 4) != trees.leaf_numbers(values, 4)
+        assert (counts[:, feature] == changed.sum(axis=1)).all()
+
+
 def test_a_path_through_every_feature_with_tiny_covers_still_adds_up():
     depth = 2 * len(FEATURES)
     counts, nodes = np.array([0.0, 1.0]), []
