@@ -1,0 +1,63 @@
+"""Thresholds that divide each feature into bins, so that separately fitted trees can share them."""
+
+import json
+from dataclasses import dataclass
+
+from pyspark.sql import Column, DataFrame, Window
+from pyspark.sql import functions as F
+
+BINS = 32
+
+
+@dataclass(frozen=True)
+class Binning:
+    """Per feature, from 1 to ``BINS - 1`` ascending thresholds. A bin includes its upper end."""
+
+    thresholds: list[list[float]]
+
+    @classmethod
+    def fit(cls, sample: DataFrame, values: Column) -> "Binning":
+        """Fill the bins about evenly with a task-sized sample, whose features are the array ``values``."""
+        feature = Window.partitionBy("position")
+        ascending = feature.orderBy("value")
+        # A value that would fill many bins counts as one, which leaves the thresholds to the others.
+        weight = F.least(F.col("n") * BINS, F.sum("n").over(feature))
+        ends_a_bin = f"filled * {BINS} DIV total > (filled - weight) * {BINS} DIV total"
+        chosen = (
+            sample.select(F.posexplode_outer(values).alias("position", "value"))
+            .repartition("position")
+            .groupBy("position", "value")
+            .agg(F.count("*").alias("n"))
+            .withColumn("weight", weight)
+            .withColumns(
+                {
+                    "filled": F.sum("weight").over(ascending),
+                    "next": F.lead("value").over(ascending),
+                    "total": F.sum("weight").over(feature),
+                    "distinct_values": F.count("*").over(feature),
+                }
+            )
+            .where(f"distinct_values = 1 OR next IS NOT NULL AND (distinct_values <= {BINS} OR {ends_a_bin})")
+            .groupBy("position")
+            .agg(F.expr("sort_array(collect_set(value / 2 + coalesce(next, value) / 2))"))
+        )
+        return cls([thresholds for _, thresholds in sorted(chosen.collect())])
+
+    def bin_numbers(self, values: Column) -> Column:
+        """For each value, how many of its feature's thresholds lie below it, by binary search."""
+        steps = F.lit([1 << bit for bit in reversed(range((BINS - 1).bit_length()))])
+
+        def bin_number(value: Column, cuts: Column) -> Column:
+            def advance(below: Column, step: Column) -> Column:
+                return F.when(F.get(cuts, below + step - 1) < value, below + step).otherwise(below)
+
+            return F.aggregate(steps, F.lit(0), advance).cast("tinyint")
+
+        return F.zip_with(values, self._constant(), bin_number)
+
+    def upper_end(self, feature_no: Column, bin_no: Column) -> Column:
+        """The threshold that ends a feature's bin."""
+        return self._constant()[feature_no][bin_no]
+
+    def _constant(self) -> Column:
+        return F.from_json(F.lit(json.dumps(self.thresholds)), "array<array<double>>")

@@ -39,7 +39,7 @@ def mean_abs_shap(inputs: DataFrame, forest: Forest, class_id: Column | int) ->
     return (
         per_feature(with_shapley_values(inputs, forest, class_id))
         .groupBy("position")
-        .agg(F.avg(F.abs("phi")).alias("mean_abs_phi"))
+        .agg(to_nine_decimals(F.avg(F.abs("phi"))).alias("mean_abs_phi"))
         .select(feature_name(forest.features), "mean_abs_phi")
     )
 

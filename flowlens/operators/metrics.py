@@ -76,6 +76,19 @@ def per_class_metrics(confusion: DataFrame, by: Sequence[str] = ()) -> DataFrame
     return totals.withColumnRenamed("class_id", "gt").drop("attacks")
 
 
+def _overall() -> list[Column]:
+    return [
+        F.expr("coalesce(sum(n_true), 0) AS n_rows"),
+        F.expr("sum(n_correct) / sum(n_true) AS accuracy"),
+        F.expr("sum(n_true * class_f1) / sum(n_true) AS f1"),
+    ]
+
+
+def accuracy_and_f1(confusion: DataFrame, by: Sequence[str] = ()) -> DataFrame:
+    """``n_rows``, ``accuracy``, and ``f1`` weighted by class size."""
+    return _class_totals(confusion, by).groupBy(*by).agg(*_overall())
+
+
 def trapezoid(rows: str, hits: str) -> Column:
     """The area under precision over recall that one distinct score adds.
 
@@ -109,9 +122,7 @@ def metric_report(confusion: DataFrame, by: Sequence[str] = ()) -> DataFrame:
         )
         .groupBy(*by)
         .agg(
-            F.zeroifnull(F.sum("n_true")).alias("n_rows"),
-            F.expr("sum(n_correct) / sum(n_true)").alias("accuracy"),
-            F.expr("sum(n_true * class_f1) / sum(n_true)").alias("f1"),
+            *_overall(),
             F.max(F.when(benign, F.col("class_precision"))).alias("precision_0"),
             F.max(F.when(benign, F.col("class_recall"))).alias("recall_0"),
             F.when(area > 1, 1.0).otherwise(area).alias("pr_area"),
@@ -126,9 +137,7 @@ def alert_report(confusion: DataFrame, by: Sequence[str] = ()) -> DataFrame:
         _class_totals(confusion, by)
         .groupBy(*by)
         .agg(
-            F.zeroifnull(F.sum("n_true")).alias("n_rows"),
-            F.expr("sum(n_correct) / sum(n_true)").alias("accuracy"),
-            F.expr("sum(n_true * class_f1) / sum(n_true)").alias("f1"),
+            *_overall(),
             (sum_where(alerting, "n_predicted") / F.sum("n_true")).alias("detected_share"),
             (sum_where(alerting, "n_predicted") - sum_where(alerting, "attacks")).alias("false_alarms"),
             sum_where(~alerting, "attacks").alias("missed"),

@@ -89,8 +89,8 @@ def bad_value_profile(flows: DataFrame) -> DataFrame:
 def _suspects(flows: DataFrame, columns: list[str], several: Column) -> DataFrame:
     """The flows whose hash over ``columns`` passes an aggregate test.
 
-    Most flows are unique. Ruling them out on eight bytes each spares shuffling them in full; the
-    rest are then compared by value, so a chance collision does no harm.
+    Most flows are unique. Ruling them out on eight bytes each keeps them out of the groupings that
+    follow. The rest are compared by value there, so a chance collision does no harm.
     """
     hashed = flows.withColumn("_hash", content_hash(columns))
     shared = hashed.groupBy("_hash").agg(several.alias("several")).where("several").select("_hash")
@@ -167,16 +167,18 @@ def label_leakage(flows: DataFrame) -> DataFrame:
             F.expr("sum(bits) / sum(rows)").alias("entropy_left"),
         )
     )
-    baseline_first = Window.partitionBy(F.lit(0)).orderBy(F.desc("position"))
-    information = F.first("entropy_left").over(baseline_first) - F.col("entropy_left")
-    return columns.select(
-        F.get(text_array(suspects), "position").alias("column_name"),
-        "n_values",
-        "pure_values",
-        "lookup_accuracy",
-        F.first("lookup_accuracy").over(baseline_first).alias("baseline_accuracy"),
-        to_nine_decimals(information).alias("information_bits"),
-    ).where(F.col("column_name").isNotNull())
+    return (
+        columns.agg(F.sort_array(F.collect_list(F.struct(*columns.columns))).alias("figures"))
+        .selectExpr(f"figures[{len(suspects)}] AS baseline", f"inline(slice(figures, 1, {len(suspects)}))")
+        .select(
+            text_array(suspects)[F.col("position")].alias("column_name"),
+            "n_values",
+            "pure_values",
+            "lookup_accuracy",
+            F.col("baseline.lookup_accuracy").alias("baseline_accuracy"),
+            to_nine_decimals(F.expr("baseline.entropy_left - entropy_left")).alias("information_bits"),
+        )
+    )
 
 
 def split_overlap(flows: DataFrame, ignored: Sequence[str] = ("src_port",)) -> DataFrame:

@@ -1,6 +1,5 @@
 """Fit random forests with MLlib and deliver them as node tables."""
 
-import json
 import logging
 from collections.abc import Sequence
 from dataclasses import dataclass
@@ -13,8 +12,8 @@ from pyspark.ml.functions import array_to_vector
 from pyspark.sql import Column, DataFrame
 from pyspark.sql import functions as F
 
-from flowlens.functions.batches import to_matrix
 from flowlens.functions.values import all_finite
+from flowlens.operators.binning import BINS, Binning
 from flowlens.operators.cleaning import feature_columns
 from flowlens.operators.forests import NOT_FINITE, Forest, ModelCard, packed_features
 from flowlens.operators.splits import DEFAULT_SEED, RANDOM
@@ -25,8 +24,8 @@ from flowlens.sources.storage import Location, pin, scratch_folder
 
 log = logging.getLogger(__name__)
 
-BINS = 32
-_BINNING_SAMPLE = 20_000
+# Thresholds are placed from a sample of the size that MLlib takes; the trees see every row.
+_BINNING_SAMPLE = 10_000
 # Small fits are still cut into this many tasks, where each is worth starting. These are constants
 # so that a forest depends on its data and settings, not on the cluster.
 _SMALL_FIT_TASKS = 8
@@ -35,9 +34,6 @@ _FEWEST_VISITS_PER_GROUP = 80_000
 _MOST_TREES_PER_GROUP = 25
 _SHALLOW = 8
 
-# Per feature, the values at which trees may split on it.
-Thresholds = list[list[float]]
-
 
 @dataclass(frozen=True)
 class ForestSettings:
@@ -99,13 +95,14 @@ def fit_forest(
 
     tasks = max(1, _SMALL_FIT_TASKS // fits_at_once)
     partitions, groups, at_once = fit_layout(rows, settings, size_limit(spark, ROWS_PER_TASK), tasks)
-    thresholds = None
+    binning = None
     if groups == 1:
         examples = _in_fixed_order(train, values, partitions)
     else:
         # Each group would pick its own thresholds. Fitting on bin numbers makes them share one set.
-        thresholds = _shared_thresholds(train, values, rows, settings.seed)
-        examples = pin(_in_fixed_order(train, _bin_numbers(values, thresholds), partitions))
+        drawn = F.pmod(F.xxhash64("row_id", F.lit(settings.seed)), F.lit(rows)) < _BINNING_SAMPLE
+        binning = Binning.fit(train.where(drawn), values)
+        examples = pin(_in_fixed_order(train, binning.bin_numbers(values), partitions))
     # Declaring the classes lets those that are absent from training keep their ids.
     nominal = {"ml_attr": {"type": "nominal", "num_vals": max(2, len(labels))}}
     vectors = examples.select(
@@ -128,20 +125,7 @@ def fit_forest(
         classifier.fit(vectors).save((folder / str(group)).path)
 
     map_concurrently(spark, grow, range(groups), at_once)
-    return Forest(card, _read_nodes(folder, groups, thresholds, class_sizes))
-
-
-def candidate_thresholds(sample: np.ndarray, bins: int = BINS) -> list[float]:
-    """At most ``bins - 1`` thresholds that divide a feature's sample evenly; at least one."""
-    distinct, counts = np.unique(sample, return_counts=True)
-    if len(distinct) == 1:
-        return distinct.tolist()
-    below = np.arange(len(distinct) - 1)
-    if len(distinct) > bins:
-        # A value that fills many bins counts as one, which leaves the thresholds to the others.
-        filled = np.minimum(counts, len(sample) / bins).cumsum()
-        below = np.intersect1d(below, np.searchsorted(filled, filled[-1] * np.arange(1, bins) / bins))
-    return np.unique(distinct[below] / 2 + distinct[below + 1] / 2).tolist()
+    return Forest(card, _read_nodes(folder, groups, binning, class_sizes))
 
 
 def _class_sizes(train: DataFrame, classes: int) -> list[int]:
@@ -168,46 +152,22 @@ def fit_layout(rows: int, settings: ForestSettings, rows_per_task: int, tasks: i
     return Layout(tasks // at_once, at_once * turns, at_once)
 
 
-def _shared_thresholds(train: DataFrame, values: Column, rows: int, seed: int) -> Thresholds:
-    drawn = F.pmod(F.xxhash64("row_id", F.lit(seed)), F.lit(rows)) < _BINNING_SAMPLE
-    sample = train.where(drawn).select(values).limit(2 * _BINNING_SAMPLE).toArrow()
-    return [candidate_thresholds(column) for column in to_matrix(sample[0]).T]
-
-
 def _in_fixed_order(train: DataFrame, values: Column, partitions: int) -> DataFrame:
     """MLlib draws its samples by position, so a rerun or a retried task must see the same order."""
     examples = train.select("row_id", "gt", values.alias("features"))
     return examples.repartition(partitions, "row_id").sortWithinPartitions("gt", "row_id")
 
 
-def _constant(numbers: list, kind: str) -> Column:
-    return F.from_json(F.lit(json.dumps(numbers)), kind)
-
-
-def _bin_numbers(values: Column, thresholds: Thresholds) -> Column:
-    """For each value, how many of its feature's thresholds lie below it, by binary search."""
-    steps = F.lit([1 << bit for bit in reversed(range((BINS - 1).bit_length()))])
-
-    def bin_number(value: Column, cuts: Column) -> Column:
-        def advance(below: Column, step: Column) -> Column:
-            return F.when(F.get(cuts, below + step - 1) < value, below + step).otherwise(below)
-
-        return F.aggregate(steps, F.lit(0), advance).cast("tinyint")
-
-    return F.zip_with(values, _constant(thresholds, "array<array<double>>"), bin_number)
-
-
-def _read_nodes(
-    folder: Location, groups: int, thresholds: Thresholds | None, class_sizes: list[int]
-) -> DataFrame:
+def _read_nodes(folder: Location, groups: int, binning: Binning | None, class_sizes: list[int]) -> DataFrame:
     """The groups' trees as one node table, with any bin numbers turned back into thresholds."""
     # The bootstrap sample of a few rows can be empty; such a tree votes with all the rows.
-    counts = F.when(F.array_max("class_counts") > 0, F.slice("class_counts", 1, len(class_sizes)))
+    all_rows = f"array({', '.join(f'{size}D' for size in class_sizes)})"
+    own_rows = f"slice(class_counts, 1, {len(class_sizes)})"
     changes = {
         "tree_no": F.expr(f"tree_no * {groups} + int(folder)"),
-        "class_counts": counts.otherwise(_constant(class_sizes, "array<double>")),
+        "class_counts": F.expr(f"if(array_max(class_counts) > 0, {own_rows}, {all_rows})"),
     }
-    if thresholds:
-        cuts = _constant(thresholds, "array<array<double>>")[F.col("feature_no")]
-        changes["threshold"] = F.when(F.col("left_no") < 0, 0.0).otherwise(cuts[F.expr("int(threshold)")])
+    if binning:
+        threshold = binning.upper_end(F.col("feature_no"), F.col("threshold").cast("int"))
+        changes["threshold"] = F.when(F.col("left_no") < 0, 0.0).otherwise(threshold)
     return saved_nodes([folder / str(group) for group in range(groups)]).withColumns(changes).drop("folder")

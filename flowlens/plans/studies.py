@@ -151,8 +151,7 @@ def cross_validate(
 
 def fold_scores(predictions: DataFrame) -> DataFrame:
     """Accuracy and weighted F1 of each fold of :func:`cross_validate`."""
-    report = metrics.metric_report(metrics.confusion_counts(predictions, ["fold"]), ["fold"])
-    return report.select("fold", "n_rows", "accuracy", "f1")
+    return metrics.accuracy_and_f1(metrics.confusion_counts(predictions, ["fold"]), ["fold"])
 
 
 def score_spread(scores: DataFrame) -> DataFrame:
@@ -218,7 +217,7 @@ def retrain_on_top_features(
     for number in range(1, fits + 1):
         forest = fit_forest(train, labels, settings, features)
         importance = mean_abs_shap(forest.inputs(train), forest, F.col("gt"))
-        report = metrics.metric_report(metrics.confusion_counts(score_flows(test, forest)))
+        report = metrics.accuracy_and_f1(metrics.confusion_counts(score_flows(test, forest)))
         by_feature, scores = run_concurrently(spark, importance.collect, report.first)
         ranked = sorted(by_feature, key=lambda row: (-row.mean_abs_phi, row.feature))
         results += [(number, rank, *row, scores.f1) for rank, row in enumerate(ranked, start=1)]

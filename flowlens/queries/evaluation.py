@@ -48,7 +48,7 @@ def best_grid_point(spark: SparkSession, data_dir: str) -> DataFrame:
     """The settings of each logged grid search, ranked by validation F1."""
     points = load(spark, data_dir, "scoring_runs").where("run_stage = 'validation'")
     scored = join_lookup(load(spark, data_dir, "scored_rows"), points.select(*_RUN), _RUN, "left_semi")
-    scores = points.join(metrics.metric_report(_confusion(scored), _RUN), "run_id").select(
+    scores = points.join(metrics.accuracy_and_f1(_confusion(scored), _RUN), "run_id").select(
         "run_id", "experiment", "max_depth", "num_trees", "n_rows", "f1"
     )
     return tuning.rank_grid_points(scores, ["experiment"], last_resort=_RUN)

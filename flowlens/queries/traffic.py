@@ -4,6 +4,7 @@ from pyspark.sql import DataFrame, SparkSession
 
 from flowlens.operators import alerts, explain, importance, scoring, structure
 from flowlens.operators.cleaning import usable_flows
+from flowlens.operators.splits import DEFAULT_SEED
 from flowlens.queries.inputs import SERVING_MODEL, live_traffic, saved_forests
 from flowlens.sources.tables import load
 from flowlens.sources.workspace import Workspace
@@ -52,7 +53,7 @@ def attempted_attack_alerts(
 
 
 def approx_shap_importance(
-    spark: SparkSession, data_dir: str, model: str = SERVING_MODEL
+    spark: SparkSession, data_dir: str, model: str = SERVING_MODEL, seed: int = DEFAULT_SEED
 ) -> DataFrame:
     """Which features a forest relies on in live traffic, without explaining every flow."""
-    return importance.estimate_shap_importance(*live_traffic(spark, data_dir, model))
+    return importance.estimate_shap_importance(*live_traffic(spark, data_dir, model), seed=seed)

@@ -1,5 +1,6 @@
 """Session settings, and helpers that need nothing but a session."""
 
+import os
 from collections.abc import Callable, Iterable, Mapping, Sequence
 from concurrent.futures import ThreadPoolExecutor
 
@@ -28,7 +29,9 @@ _RECOMMENDED = {
 
 def build_session(settings: Mapping[str, str] | None = None) -> SparkSession:
     """Start a session with recommended settings. Every job also works on the caller's own."""
-    options = {**_RECOMMENDED, **(settings or {})}
+    # Under spark-submit the JVM is running already, with the memory that it was given there.
+    memory = {} if "PYSPARK_GATEWAY_PORT" in os.environ else {"spark.driver.memory": "4g"}
+    options = {**_RECOMMENDED, **memory, **(settings or {})}
     return SparkSession.builder.appName("flowlens").config(map=options).getOrCreate()
 
 

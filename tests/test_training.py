@@ -6,9 +6,10 @@ import numpy as np
 import pytest
 from pyspark.sql import functions as F
 
+from flowlens.operators.binning import Binning
 from flowlens.operators.scoring import score_flows
 from flowlens.operators.splits import held_back_rows, random_split, train_rows
-from flowlens.operators.training import ForestSettings, candidate_thresholds, fit_forest, fit_layout
+from flowlens.operators.training import ForestSettings, fit_forest, fit_layout
 from flowlens.operators.tuning import Grid, best_params, tune_forest
 from flowlens.queries import experiments
 from flowlens.queries.flows_sql import PREPARE_FLOWS
@@ -53,10 +54,11 @@ def check_node_table(nodes: list[dict], num_trees: int, max_depth: int, classes:
         assert abs(sum(by_number[tree_no, 0]["class_counts"]) - rows) <= 6 * math.sqrt(rows)
 
 
-def test_standard_forest_is_a_sound_node_table_that_fits_its_flows(spark, small_dir):
-    flows = records(run_sql(PREPARE_FLOWS, small_dir))
+def test_standard_forest_is_a_sound_node_table_that_fits_its_flows(spark, medium_dir):
+    flows = records(run_sql(PREPARE_FLOWS, medium_dir))
+    assert fit_layout(len(flows), ForestSettings(), rows_per_task=250_000, tasks=8).groups > 1
     classes = len({flow["gt"] for flow in flows})
-    nodes = records(experiments.fit_forest(spark, small_dir).withColumn("model_name", F.lit("m")))
+    nodes = records(experiments.fit_forest(spark, medium_dir).withColumn("model_name", F.lit("m")))
     check_node_table(nodes, 100, 30, classes, len(flows))
     assert len({tuple(node["class_counts"]) for node in nodes if node["node_no"] == 0}) == 100
     constant = {i for i, name in enumerate(FEATURES) if len({flow[name] for flow in flows}) == 1}
@@ -75,10 +77,11 @@ def test_trees_depend_on_rows_and_seed_only(spark):
     assert any(node not in nodes for node in other)
 
 
-def test_fit_over_many_partitions_generalises(cramped_spark):
+@pytest.mark.parametrize("num_trees", [3, 27], ids=["one group", "groups in turn"])
+def test_fit_over_many_partitions_generalises(cramped_spark, num_trees):
     flows = random_split(stripes(cramped_spark, 900))
-    forest = fit_forest(train_rows(flows), LABELS, SMALL)
-    check_node_table(records(forest.nodes), 3, 12, len(LABELS), train_rows(flows).count())
+    forest = fit_forest(train_rows(flows), LABELS, replace(SMALL, num_trees=num_trees))
+    check_node_table(records(forest.nodes), num_trees, 12, len(LABELS), train_rows(flows).count())
     scored = score_flows(held_back_rows(flows), forest)
     assert scored.selectExpr("avg(int(prediction = gt))").first()[0] >= 0.97
 
@@ -112,10 +115,18 @@ def test_no_task_or_group_grows_with_the_data(rows):
     assert rows <= 250_000 or (150 / groups <= 25 and partitions * at_once >= 8)
 
 
-def test_thresholds_are_not_wasted_on_one_common_value():
-    assert candidate_thresholds(np.array([3.0, 1.0, 1.0, 7.0])) == [2.0, 5.0]
-    thresholds = candidate_thresholds(np.concatenate([np.zeros(9000), np.arange(1.0, 1001)]))
-    assert thresholds[0] == 0.5 and 20 <= len(thresholds) <= 31
+def test_thresholds_suit_constant_few_valued_lumpy_and_smooth_features(spark):
+    values = F.expr("array(5D, double(id % 3 * 2), double(greatest(id - 8999, 0)), double(id))")
+    constant, few, lumpy, smooth = Binning.fit(spark.range(10_000), values).thresholds
+    assert (constant, few) == ([5.0], [1.0, 3.0])
+    assert lumpy[0] == 0.5 and 20 <= len(lumpy) <= 31
+    assert smooth == pytest.approx([10_000 * cut / 32 for cut in range(1, 32)], abs=1)
+
+
+def test_a_value_on_a_threshold_falls_in_the_bin_below(spark):
+    binning = Binning([[float(cut) for cut in range(31)]])
+    binned = spark.range(-1, 64).select("id", binning.bin_numbers(F.array(F.col("id") / 2))[0])
+    assert dict(binned.collect()) == {n: min(31, math.ceil(n / 2)) for n in range(-1, 64)}
 
 
 def test_nested_search_scores_each_point_as_the_forest_cut_to_it(spark):
