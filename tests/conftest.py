@@ -17,6 +17,7 @@ def spark(tmp_path_factory):
         {
             "spark.master": "local[*]",
             "spark.sql.shuffle.partitions": "8",
+            "spark.stage.maxConsecutiveAttempts": "50",
             "spark.checkpoint.dir": str(tmp_path_factory.mktemp("shared")),
             # Flow times have no zone, so results must not change with daylight saving.
             "spark.sql.session.timeZone": "Europe/Berlin",
