@@ -30,7 +30,7 @@ def _experiment(workspace: Workspace, options: argparse.Namespace) -> None:
         workspace,
         options.dataset,
         options.split,
-        settings=ForestSettings(options.trees, options.depth, options.seed),
+        settings=ForestSettings(options.trees, options.depth, options.seed, options.min_leaf_share),
         grid=Grid() if options.tune else None,
         classes=options.classes,
         run_id=options.run_id,
@@ -77,6 +77,9 @@ def _parser() -> argparse.ArgumentParser:
     experiment.add_argument("--trees", type=int, default=FULL_FOREST.num_trees)
     experiment.add_argument("--depth", type=int, default=FULL_FOREST.max_depth)
     experiment.add_argument("--seed", type=int, default=FULL_FOREST.seed)
+    experiment.add_argument(
+        "--min-leaf-share", type=float, default=FULL_FOREST.min_leaf_share, help="bounds the size of trees"
+    )
     experiment.add_argument(
         "--classes", nargs="+", type=_class, default=WATCHED_CLASSES, help="ids or labels to watch"
     )

@@ -11,9 +11,14 @@ from flowlens.schema import ATTEMPT_LABELS, BOOKKEEPING, IDENTIFIERS, MODEL_COLU
 _NOT_FEATURES = frozenset((*IDENTIFIERS, *BOOKKEEPING, *TARGETS, *MODEL_COLUMNS))
 
 
+def is_feature(column: str) -> bool:
+    """True for any named column but identifiers, bookkeeping, targets and model outputs."""
+    return bool(column) and plain_name(column) not in _NOT_FEATURES
+
+
 def feature_columns(flows: DataFrame) -> list[str]:
-    """Every column but identifiers, bookkeeping, targets and model outputs, in table order."""
-    return [name for name in flows.columns if plain_name(name) not in _NOT_FEATURES]
+    """The names of the features, in table order."""
+    return list(filter(is_feature, flows.columns))
 
 
 def select_features(flows: DataFrame, keep: Sequence[str] = ()) -> DataFrame:

@@ -37,11 +37,16 @@ _SHALLOW = 8
 
 @dataclass(frozen=True)
 class ForestSettings:
-    """Size and seed of a forest of Gini trees, each grown on its own bootstrap sample."""
+    """Size and seed of a forest of Gini trees, each grown on its own bootstrap sample.
+
+    Every leaf holds at least ``min_leaf_share`` of the rows, so a tree has at most the inverse of
+    it in leaves, however many rows there are.
+    """
 
     num_trees: int = 100
     max_depth: int = 30
     seed: int = DEFAULT_SEED
+    min_leaf_share: float = 0.0
 
 
 FULL_FOREST = ForestSettings()
@@ -117,6 +122,7 @@ def fit_forest(
             labelCol="gt",
             numTrees=len(range(group, num_trees, groups)),
             maxDepth=settings.max_depth,
+            minWeightFractionPerNode=settings.min_leaf_share,
             maxBins=BINS,
             featureSubsetStrategy="sqrt",
             cacheNodeIds=settings.max_depth > _SHALLOW,

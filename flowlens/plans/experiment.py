@@ -93,8 +93,8 @@ def run_experiment(
 
     grid_scores = None
     if grid is not None:
-        grid_scores = report("grid_scores", tune_forest(train, labels, grid, settings.seed))
-        settings = best_params(grid_scores, settings.seed)
+        grid_scores = report("grid_scores", tune_forest(train, labels, grid, settings))
+        settings = best_params(grid_scores, settings)
     forest = workspace.save_model(
         fit_forest(train, labels, settings, model_name=model_name, split_mode=split)
     )

@@ -8,7 +8,7 @@ from pyspark.sql import DataFrame
 from flowlens.operators.cleaning import clean_flows
 from flowlens.operators.labels import encode_labels, label_dictionary
 from flowlens.schema import FEATURES
-from flowlens.sources.captures import read_flow_files, read_flows
+from flowlens.sources.captures import read_flow_files
 from flowlens.sources.storage import pin
 from flowlens.sources.workspace import Workspace
 
@@ -30,10 +30,9 @@ def prepare_folder(
 ) -> DataFrame:
     """Turn a dataset's raw CSV files into its processed flows, and return them as read back.
 
-    With ``features`` set to None, every column but the label and identifiers is a feature.
+    With ``features`` set to None, they are taken from the files' headers.
     """
-    folder = workspace.raw_folder(dataset)
-    flows = read_flows(folder) if features is None else read_flow_files(folder, features)
+    flows = read_flow_files(workspace.raw_folder(dataset), features)
     # The labels are needed before the flows can be written; pinning parses the text only once.
     return _encode_and_store(workspace, dataset, pin(clean_flows(flows.drop("dataset"))), file_format)
 

@@ -5,6 +5,7 @@ lie under ``dataset=<name>/file_name=<name>/from_line=<n>/``, so that any name i
 tasks can write one large file. The readers accept both.
 """
 
+import logging
 from collections import defaultdict
 from collections.abc import Sequence
 from functools import reduce
@@ -13,16 +14,20 @@ from urllib.parse import unquote
 from pyspark.sql import Column, DataFrame, DataFrameReader, Window
 from pyspark.sql import functions as F
 from pyspark.sql.streaming import DataStreamReader
+from pyspark.sql.types import StringType, StructField, StructType
 
 from flowlens.functions.values import plain_name, quoted
-from flowlens.operators.cleaning import drop_repeated_columns, feature_columns, trim_column_names
+from flowlens.operators.cleaning import drop_repeated_columns, is_feature, trim_column_names
 from flowlens.operators.joins import join_lookup
 from flowlens.operators.parsing import FILE, header_layouts, parse_lines, readable_flows
 from flowlens.schema import FEATURES
 from flowlens.session import ROWS_PER_TASK, map_concurrently, size_limit
 from flowlens.sources.storage import Location, pin
 
+log = logging.getLogger(__name__)
+
 _FIRST_DATA_LINE = 2
+_FILES_NAMED_IN_WARNING = 5
 _RESTORED_PATH = r"/dataset=([^/]*)/file_name=([^/]*)/from_line=(\d+)/[^/]*$"
 _PLAIN_PATH = r"/([^/]*)/([^/]*)$"
 _MAX_LAYOUTS = 200
@@ -137,22 +142,38 @@ def numbered_data_lines(
     return blocks.select(*FILE).distinct(), numbered
 
 
-def read_flow_files(folder: Location, features: Sequence[str] = FEATURES) -> DataFrame:
-    """The readable flows of all files under a folder, with the declared features as doubles.
+def read_flow_files(folder: Location, features: Sequence[str] | None = FEATURES) -> DataFrame:
+    """The readable flows of all files under a folder, with the features as doubles.
 
     Columns are matched by name. Files whose header lacks a feature or the label are rejected.
+    With ``features`` set to None, they are those of the header that most files have.
     """
     lines = scan_lines(folder.spark.read, folder)
-    accepted = pin(header_layouts(file_headers(lines), features)).where("usable")
-    laid_out = join_lookup(lines.drop("file_block_start"), accepted, ["file_path"])
+    headers = file_headers(lines)
+    if features is None:
+        headers = pin(headers)
+        features = _usual_features(headers)
+    layouts = pin(header_layouts(headers, features))
+    if rejected := layouts.where("NOT usable").select("file_name").take(_FILES_NAMED_IN_WARNING):
+        names = ", ".join(row.file_name for row in rejected)
+        log.warning("rejected files under %s that lack the label or a feature, such as %s", folder, names)
+    laid_out = join_lookup(lines.drop("file_block_start"), layouts.where("usable"), ["file_path"])
     return readable_flows(parse_lines(laid_out, features), features)
 
 
+def _usual_features(headers: DataFrame) -> list[str]:
+    usual = headers.agg(F.mode("header", deterministic=True)).first()[0] or ""
+    features = list(filter(is_feature, dict.fromkeys(map(plain_name, usual.split(",")))))
+    if not features:
+        raise ValueError(f"found no features in the header {usual!r}")
+    return features
+
+
 def read_flows(folder: Location) -> DataFrame:
-    """All columns of all files under a folder, for meters whose features are not declared.
+    """All columns and lines of all files under a folder, with the types that Spark infers.
 
-    Spark infers the types. Columns are matched by name and keep their first spelling. A value
-    that is missing, or is text in a feature, becomes null, so cleaning drops its flow.
+    This is the lenient reader, for a first look at unknown files. Columns are matched by name and
+    keep one spelling. A value that is missing, or is text in a feature, becomes null.
     """
     spark = folder.spark
     headers = pin(file_headers(scan_lines(spark.read, folder)).where("trim(header) != ''"))
@@ -170,23 +191,24 @@ def read_flows(folder: Location) -> DataFrame:
         spelling.setdefault(plain_name(name), name.strip())
 
     def read_layout(header: str) -> DataFrame:
-        table = spark.read.csv(paths[header], header=True, inferSchema=True, quote="")
-        table = drop_repeated_columns(trim_column_names(table.toDF(*header.split(","))))
-        table = table.toDF(*(spelling[plain_name(name)] for name in table.columns))
-        return _with_numeric_features(table)
+        names = header.split(",")
+        inferred = spark.read.csv(paths[header], header=True, quote="", inferSchema=True).schema
+        # A label or identifier stays text even where it looks like a number.
+        kinds = [f.dataType if is_feature(name) else StringType() for name, f in zip(names, inferred)]
+        schema = StructType([StructField(field.name, kind) for field, kind in zip(inferred, kinds)])
+        table = spark.read.csv(paths[header], schema, header=True, quote="").toDF(*names)
+        table = drop_repeated_columns(trim_column_names(table))
+        return _with_numeric_features(table.toDF(*(spelling[plain_name(name)] for name in table.columns)))
 
     tables = map_concurrently(spark, read_layout, layouts)
     return reduce(lambda a, b: a.unionByName(b, allowMissingColumns=True), tables)
 
 
 def _with_numeric_features(table: DataFrame) -> DataFrame:
-    features = set(feature_columns(table))
-    columns = []
-    for name, kind in table.dtypes:
-        value = quoted(name)
-        if name not in features:
-            value = f"string({value})"
-        elif kind not in ("int", "bigint", "double"):
-            value = f"try_cast(string({value}) AS double)"
-        columns.append(f"{value} AS {quoted(name)}")
-    return table.selectExpr(*columns)
+    return table.withColumns(
+        {
+            name: F.expr(f"try_cast(string({quoted(name)}) AS double)")
+            for name, kind in table.dtypes
+            if is_feature(name) and kind not in ("int", "bigint", "double")
+        }
+    )

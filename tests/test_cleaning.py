@@ -12,6 +12,8 @@ from pyspark.sql import functions as F
 from flowlens.operators import cleaning, labels
 from flowlens.operators.exemplars import working_sample
 from flowlens.plans.prepare import prepare_folder, prepare_table
+from flowlens.queries.captures import read_flows
+from flowlens.queries.captures_sql import READ_FLOW_FILES
 from flowlens.queries.steps_sql import CLEAN_FLOWS
 from flowlens.sources import captures
 from flowlens.sources.storage import Location, cached
@@ -37,17 +39,19 @@ label,Dst. Port,Flow Bytes/s,Flow Duration, Dst Port\r
 BENIGN,80,1.50,100,999\r
 Bot,81,inf,1,999\r
 Worm,82,6,7,999\r
+Glued,83,6,7,999Worm,82,6,7,999\r
 """
 
 
 @pytest.mark.parametrize("features", [("dst_port", "flow_duration", "flow_bytes_s"), None])
-def test_a_plain_folder_of_dirty_files_is_prepared(workspace, features):
+def test_a_plain_folder_of_dirty_files_is_prepared(workspace, features, caplog):
     raw = Path(workspace.raw.path) / "lab [1]"
     raw.mkdir(parents=True)
     (raw / "monday 100%.csv").write_text(DIRTY_FILE)
     (raw / "tuesday.csv.gz").write_bytes(gzip.compress(REORDERED_FILE.encode()))
     (raw / "header only.csv").write_text(DIRTY_FILE.splitlines()[0])
     (raw / "empty.csv").touch()
+    (raw / "stray.csv").write_text("Dst Port,Comment,Label\n1,2,BENIGN\n")
     assert sorted(map(tuple, prepare_folder(workspace, "lab [1]", features).collect())) == [
         (21, 40, 4.0, "FTP-Patator", 2),
         (80, 50, 5.0, "DDoS - Attempted", 1),
@@ -55,12 +59,33 @@ def test_a_plain_folder_of_dirty_files_is_prepared(workspace, features):
         (80, 100, 1.5, "PortScan", 3),
         (82, 7, 6.0, "Worm", 4),
     ]
+    assert "stray.csv" in caplog.text
 
     (raw / "monday 100%.csv").write_text(DIRTY_FILE.splitlines()[0])
     assert prepare_folder(workspace, "lab [1]", features).count() == 2
     assert labels.class_labels(workspace.processed_flows("lab [1]")[1]) == ("BENIGN", "Worm")
 
 
+def test_the_lenient_reader_unites_files_by_column_name(folder):
+    (Path(folder.path) / "a.csv").write_text(" Avg. Size, Port, Port , Label\n1.5,80,81,007\n2.5\n")
+    (Path(folder.path) / "b.csv").write_text("label,Flow ID,avg size,port\nBot,f1,n/a,22\nBot,f2,inf,23\n")
+    flows = captures.read_flows(folder)
+    types = {"Avg. Size": "double", "Port": "int", "Label": "string", "Flow ID": "string"}
+    assert flows.dtypes == list(types.items())
+    assert set(flows.collect()) == {
+        (1.5, 80, "007", None),
+        (2.5, None, None, None),
+        (None, 22, "Bot", "f1"),
+        (float("inf"), 23, "Bot", "f2"),
+    }
+
+
+def test_the_lenient_reader_holds_every_flow_that_the_strict_one_reads(spark, small_dir):
+    strict = run_sql(f"SELECT * EXCLUDE (dataset, file_name) FROM ({READ_FLOW_FILES})", small_dir)
+    expected = spark.createDataFrame(strict)
+    assert len(strict) and expected.exceptAll(read_flows(spark, small_dir).to(expected.schema)).isEmpty()
+
+
 def test_an_unknown_dataset_is_an_error(workspace):
     with pytest.raises(FileNotFoundError, match="nowhere"):
         prepare_folder(workspace, "nowhere")

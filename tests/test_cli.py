@@ -18,7 +18,7 @@ def test_command_line_takes_another_meter_from_files_to_scores(spark, workspace,
     assert "Scan" in run("prepare", "lab", "--all-columns")
     options = ["--trees", "3", "--depth", "2", "--classes", "Scan", "--run-id", RUN_ID]
     assert f"model: lab-{RUN_ID}" in run("experiment", "lab", *options)
-    assert workspace.load_model(f"lab-{RUN_ID}").features == ("Avg. Size", "Bytes/s")
+    assert workspace.load_model(f"lab-{RUN_ID}").features == ("avg_size", "bytes_s")
     assert "|1.0 " in run("rescore", f"lab-{RUN_ID}")
     assert "base_value" in run("explain", "lab", "--sample", "50")
     assert workspace.read_report("lab", "explanations").count() == 50

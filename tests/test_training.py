@@ -93,6 +93,13 @@ def test_a_handful_of_rows_gives_usable_trees(spark, rows):
     assert sum(score_flows(stripes(spark, 1), forest).first().probability) == pytest.approx(1)
 
 
+def test_a_least_share_per_leaf_bounds_trees_grown_on_noise(spark):
+    noise = stripes(spark, 2000).withColumn("gt", F.pmod(F.hash("row_id"), F.lit(3)))
+    leaves = fit_forest(noise, LABELS, ForestSettings(1, 30, min_leaf_share=0.05)).nodes.where("left_no = -1")
+    covers = [sum(leaf.class_counts) for leaf in leaves.collect()]
+    assert 1 < len(covers) <= 20 and min(covers) >= 100
+
+
 def test_no_rows_give_no_trees_and_null_predictions(spark):
     forest = fit_forest(stripes(spark, 0), LABELS)
     assert forest.card.num_trees == forest.nodes.count() == 0
@@ -146,11 +153,11 @@ def test_nested_search_scores_each_point_as_the_forest_cut_to_it(spark):
                 node["left_no"] = -1
         return weighted_f1([(flow["gt"], plain.prediction(flow)) for flow in validation])
 
-    scores = tune_forest(flows, LABELS, grid, seed=7)
+    scores = tune_forest(flows, LABELS, grid, ForestSettings(seed=7))
     expected = {(depth, trees): score_of(depth, trees) for depth in (2, 12) for trees in (1, 3)}
     assert {(row.max_depth, row.num_trees): row.f1 for row in scores.collect()} == pytest.approx(expected)
     depth, trees = max(expected, key=lambda point: round(expected[point], 9))
-    assert best_params(scores, seed=7) == ForestSettings(trees, depth, 7)
+    assert best_params(scores, ForestSettings(seed=7)) == ForestSettings(trees, depth, 7)
 
 
 def test_separate_fits_prefer_the_depth_that_the_data_needs(spark):
