@@ -97,6 +97,11 @@ def uniform_draw(key: Column, seed: int) -> Column:
     return F.conv(F.substring(digest, 1, 8), 16, 10).cast("bigint") / float(1 << 32)
 
 
+def in_sample(key: Column, share: float, seed: int) -> Column:
+    """True for a repeatable random share of the keys, independent of any split with the same seed."""
+    return uniform_draw(F.xxhash64(key), seed) < share if share < 1 else F.lit(True)
+
+
 def content_hash(columns: Sequence[str]) -> Column:
     """A 64-bit hash that is equal for rows with equal values in the columns."""
     return F.expr(f"xxhash64({', '.join(map(quoted, columns))})")

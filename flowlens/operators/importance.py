@@ -6,7 +6,7 @@ from pyspark.sql import Column, DataFrame, Window
 from pyspark.sql import functions as F
 
 from flowlens.functions.trees import Trees
-from flowlens.functions.values import all_finite, feature_name, text_array, to_nine_decimals, uniform_draw
+from flowlens.functions.values import all_finite, feature_name, in_sample, text_array, to_nine_decimals
 from flowlens.operators.explain import for_every_class, per_feature, with_shapley_values
 from flowlens.operators.forests import Forest, Forests
 from flowlens.operators.joins import join_lookup
@@ -67,10 +67,9 @@ def estimate_shap_importance(
     finite = flows.where(all_finite(flows, forest.features))
     total = finite.count()
     needed = sample_size(relative_error, absolute_error, len(forest.features), risk)
-    if total > needed:
-        finite = finite.where(uniform_draw(F.col("row_id"), seed) < needed / total)
+    drawn = finite.where(in_sample(F.col("row_id"), needed / max(1, total), seed))
     # Gather the thin sample into full batches, one task per core.
-    sample = forest.inputs(finite).repartition(forest.spark.sparkContext.defaultParallelism, "row_id")
+    sample = forest.inputs(drawn).repartition(forest.spark.sparkContext.defaultParallelism, "row_id")
     return mean_abs_shap(sample, forest, class_id).select(
         "feature", F.lit(total).cast("bigint").alias("flows"), "mean_abs_phi"
     )

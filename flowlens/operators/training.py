@@ -12,7 +12,7 @@ from pyspark.ml.functions import array_to_vector
 from pyspark.sql import Column, DataFrame
 from pyspark.sql import functions as F
 
-from flowlens.functions.values import all_finite
+from flowlens.functions.values import all_finite, in_sample
 from flowlens.operators.binning import BINS, Binning
 from flowlens.operators.cleaning import feature_columns
 from flowlens.operators.forests import NOT_FINITE, Forest, ModelCard, packed_features
@@ -105,7 +105,7 @@ def fit_forest(
         examples = _in_fixed_order(train, values, partitions)
     else:
         # Each group would pick its own thresholds. Fitting on bin numbers makes them share one set.
-        drawn = F.pmod(F.xxhash64("row_id", F.lit(settings.seed)), F.lit(rows)) < _BINNING_SAMPLE
+        drawn = in_sample(F.col("row_id"), _BINNING_SAMPLE / rows, settings.seed)
         binning = Binning.fit(train.where(drawn), values)
         examples = pin(_in_fixed_order(train, binning.bin_numbers(values), partitions))
     # Declaring the classes lets those that are absent from training keep their ids.

@@ -109,7 +109,10 @@ class AppendTable(_BatchStore):
     """A table that takes each named batch of rows exactly once."""
 
     def append(self, batch: str | int, rows: DataFrame) -> bool:
-        """Add a batch, unless it was added before. Returns whether it was new."""
+        """Add a batch, unless it was added before. Returns whether it was new.
+
+        Columns are matched by name: those that the table lacks are dropped, missing ones are null.
+        """
         if self.has(batch):
             return False
         version, writer = len(self.commits()), rows.to(self.schema).write
@@ -160,6 +163,10 @@ class UpsertTable(_BatchStore):
         stored = self._scan(current, self._stored_schema)
         return (self._by_key(stored) if len(current) > 1 else stored).drop("_version")
 
+    def most_keys(self) -> int:
+        """An upper bound on the number of keys, from the files' row counts alone."""
+        return self._scan(self.current(), self._stored_schema).count()
+
     def _by_key(self, rows: DataFrame) -> DataFrame:
         merge = {**self.merge, "_version": F.max}
         values = [

@@ -3,6 +3,7 @@ import math
 import pytest
 from pyspark.sql import functions as F
 
+from flowlens.functions.values import in_sample
 from flowlens.operators import splits
 from flowlens.session import local_table
 from tests.support import assert_same_rows, plan_of
@@ -25,6 +26,11 @@ def test_random_split_depends_on_the_seed_but_not_on_the_partitioning(flows):
     assert not splits.random_split(flows, seed=1).exceptAll(sides).isEmpty()
 
 
+def test_a_sample_is_independent_of_a_split_with_the_same_seed(flows):
+    test = splits.held_back_rows(splits.random_split(flows, seed=1))
+    assert test.where(in_sample(F.col("row_id"), 0.1, seed=1)).count() == pytest.approx(500, abs=110)
+
+
 @pytest.mark.parametrize("mode", [splits.RANDOM, splits.HOLDOUT])
 def test_splitting_needs_no_shuffle(flows, mode):
     assert "Exchange" not in plan_of(splits.split_flows(flows, mode))
