@@ -40,6 +40,21 @@ def _width(value: str, kind: DataType) -> str:
     return f"{_WORD} + coalesce({content}, 0)"
 
 
+def fits_broadcast(table: DataFrame) -> bool:
+    """Whether the table's measured size is within the session's limit for lookups."""
+    return measured_bytes(table) <= size_limit(table.sparkSession, LOOKUP_BYTES)
+
+
+def join_wide(rows: DataFrame, lookup: DataFrame, keys: Sequence[str], how: str = "inner") -> DataFrame:
+    """Join wide rows to a slim table on keys that rarely repeat, without ever sorting the rows.
+
+    The slim table is broadcast if its measured size allows, and hashed per partition otherwise.
+    Should a key be hot after all, adaptive execution splits its partition.
+    """
+    slim = F.broadcast(lookup) if fits_broadcast(lookup) else lookup.hint("shuffle_hash")
+    return rows.join(slim, list(keys), how)
+
+
 def join_lookup(
     rows: DataFrame, lookup: DataFrame, keys: Sequence[str], how: str = "inner"
 ) -> DataFrame:
@@ -48,7 +63,7 @@ def join_lookup(
     The lookup is broadcast if its measured size allows; otherwise the join is salted. It is read
     more than once, so pin one that is costly to compute.
     """
-    if measured_bytes(lookup) <= size_limit(rows.sparkSession, LOOKUP_BYTES):
+    if fits_broadcast(lookup):
         return rows.join(F.broadcast(lookup), list(keys), how)
     return salted_join(rows, lookup, keys, how)
 

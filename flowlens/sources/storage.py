@@ -42,6 +42,12 @@ class Location:
         """The path for Spark's readers, which would otherwise expand wildcards in it."""
         return re.sub(r"([\\{}\[\]*?])", r"\\\1", self.path)
 
+    @property
+    def uri(self) -> str:
+        """The full, percent-encoded address, which means the same on every machine."""
+        system, path = self._on_hadoop
+        return system.makeQualified(path).toUri().toASCIIString()
+
     def exists(self) -> bool:
         system, path = self._on_hadoop
         return system.exists(path)
