@@ -32,7 +32,6 @@ def unboxed(boxes: DataFrame, /, **results: Column) -> DataFrame:
     """Undo :func:`boxed` and append the results, which replace columns of the same name."""
     replaced = {name.lower() for name in results}
     kept = [name for name in boxes.schema["row"].dataType.names if name.lower() not in replaced]
-    return boxes.select(
-        *(F.col("row")[name].alias(name) for name in kept),
-        *(value.alias(name) for name, value in results.items()),
-    )
+    # In a single step, a result could mistake an unpacked column for the working one of that name.
+    computed = boxes.select("row", *(value.alias(name) for name, value in results.items()))
+    return computed.select(*(computed["row"][name].alias(name) for name in kept), *map(column, results))
