@@ -28,6 +28,11 @@ def text_array(texts: Iterable[str]) -> Column:
     return F.expr(f"cast(array({', '.join(map(_sql_text, texts))}) AS array<string>)")
 
 
+def number_array(numbers: Iterable[float]) -> Column:
+    """A constant array of finite doubles, built in one call rather than one per element."""
+    return F.expr(f"array({', '.join(f'{float(number)!r}D' for number in numbers)})")
+
+
 def plain_name(name: str) -> str:
     """The spelling-free form of a header field: `` Flow Bytes/s`` gives ``flow_bytes_s``."""
     return re.sub(_NAME_SEPARATORS, "_", name.lower()).strip("_")
@@ -107,6 +112,12 @@ def content_hash(columns: Sequence[str]) -> Column:
     return F.expr(f"xxhash64({', '.join(map(quoted, columns))})")
 
 
+def content_id(columns: Sequence[str]) -> dict[str, Column]:
+    """Two unrelated hashes of non-null columns, by name. Their 128 bits can stand in for the values."""
+    values = ", ".join(map(quoted, columns))
+    return {f"_content{half}": F.expr(f"xxhash64({half}, {values})") for half in range(2)}
+
+
 def sum_where(condition: Column, amount: str) -> Column:
     """The sum of a column over the rows that meet a condition; 0 if there are none."""
     return F.coalesce(F.sum(F.when(condition, F.col(amount))), F.lit(0))

@@ -1,64 +1,60 @@
-"""Fit random forests with MLlib and deliver them as node tables."""
+"""Fit random forests with MLlib and deliver them as node tables.
+
+Every forest is made in the same way. A quantile pass places each feature's thresholds, MLlib grows
+the trees in groups on the binned features, and the groups are put together. A forest depends on its
+rows and settings only: not on their order, the cluster, or how many fits run at once.
+"""
 
 import logging
+import math
+import threading
 from collections.abc import Sequence
 from dataclasses import dataclass
-from math import ceil
-from typing import NamedTuple
+from functools import cache
 
 import numpy as np
 from pyspark.ml.classification import RandomForestClassificationModel, RandomForestClassifier
+from pyspark.ml.feature import Bucketizer
 from pyspark.ml.functions import array_to_vector
 from pyspark.sql import Column, DataFrame
 from pyspark.sql import functions as F
 
-from flowlens.functions.values import all_finite, in_sample
-from flowlens.operators.binning import BINS, Binning
+from flowlens.functions.values import all_finite, feature_array, in_sample, number_array
 from flowlens.operators.cleaning import feature_columns
 from flowlens.operators.forests import NOT_FINITE, Forest, ModelCard, packed_features
 from flowlens.operators.splits import DEFAULT_SEED, RANDOM
 from flowlens.schema import NODE_COLUMNS
-from flowlens.session import ROWS_PER_TASK, local_table, map_concurrently, size_limit
+from flowlens.session import local_table, map_concurrently
 from flowlens.sources.mllib import saved_nodes
 from flowlens.sources.storage import Location, pin, scratch_folder
 
 log = logging.getLogger(__name__)
 
-# Thresholds are placed from a sample of the size that MLlib takes; the trees see every row.
-_BINNING_SAMPLE = 10_000
-# Small fits are still cut into this many tasks, where each is worth starting. These are constants
-# so that a forest depends on its data and settings, not on the cluster.
-_SMALL_FIT_TASKS = 8
-_FEWEST_ROWS_PER_PARTITION = 10_000
-_FEWEST_VISITS_PER_GROUP = 80_000
-_MOST_TREES_PER_GROUP = 25
+BINS = 32
+# MLlib draws its samples per partition, so this is a constant and not a setting of the session.
+PARTITION_BYTES = 128 << 20
 _SHALLOW = 8
 
 
 @dataclass(frozen=True)
 class ForestSettings:
-    """Size and seed of a forest of Gini trees, each grown on its own bootstrap sample.
+    """Size and seed of a forest of Gini trees, each grown on its own bootstrap sample of all rows.
 
-    Every leaf holds at least ``min_leaf_share`` of the rows, so a tree has at most the inverse of
-    it in leaves, however many rows there are.
+    Every leaf holds at least ``min_leaf_share`` of the rows, so a tree has at most the inverse of it
+    in leaves, however many rows there are. Thresholds are quantiles of about ``threshold_rows`` random
+    rows, as many as MLlib would take. MLlib grows, and holds in memory, ``trees_per_fit`` trees at a time.
     """
 
     num_trees: int = 100
     max_depth: int = 30
     seed: int = DEFAULT_SEED
     min_leaf_share: float = 0.0
+    threshold_rows: int = 10_000
+    trees_per_fit: int = 13
 
 
 FULL_FOREST = ForestSettings()
-QUICK_FOREST = ForestSettings(num_trees=20, max_depth=5)
-
-
-class Layout(NamedTuple):
-    """Rows are cut into partitions, and trees into groups of which some are fitted at once."""
-
-    partitions: int
-    groups: int
-    at_once: int
+QUICK_FOREST = ForestSettings(num_trees=20, max_depth=5, trees_per_fit=20)
 
 
 class _UnwrappedModel(RandomForestClassificationModel):
@@ -72,6 +68,90 @@ class _Classifier(RandomForestClassifier):
         return _UnwrappedModel(java_model)
 
 
+class Examples:
+    """Clean flows, ordered and stored once for any number of fits. ``gt`` is a position in ``labels``."""
+
+    def __init__(self, ordered: DataFrame, labels: Sequence[str], features: Sequence[str]):
+        self.rows = ordered
+        self.labels = list(labels)
+        self.features = list(features)
+        self._preparing = threading.Lock()
+        self._prepared = cache(self._prepare)
+
+    @classmethod
+    def of(
+        cls,
+        flows: DataFrame,
+        labels: Sequence[str],
+        features: Sequence[str] | None = None,
+        keep: Sequence[str] = (),
+        partition_bytes: int = PARTITION_BYTES,
+    ) -> "Examples":
+        """``keep`` names further columns that :meth:`where` may use."""
+        features = list(features or feature_columns(flows))
+        packed = packed_features(flows, features)
+        values = F.when(all_finite(flows, features), packed).otherwise(F.raise_error(NOT_FINITE))
+        partitions = max(1, math.ceil(flows.count() * 8 * len(features) / partition_bytes))
+        # MLlib draws its samples by position, so a rerun or a retried task must see the same order.
+        examples = flows.select("row_id", "gt", *keep, values.alias("features"))
+        ordered = examples.repartition(partitions, "row_id").sortWithinPartitions("gt", "row_id", "features")
+        return cls(pin(ordered), labels, features)
+
+    def where(self, condition: Column) -> "Examples":
+        """Some of the examples, without moving them. The others have no influence on thresholds or trees."""
+        return Examples(self.rows.where(condition), self.labels, self.features)
+
+    def fit(
+        self,
+        settings: ForestSettings = FULL_FOREST,
+        model_name: str = "forest",
+        split_mode: str = RANDOM,
+        fits_at_once: int = 1,
+    ) -> Forest:
+        """Fit a forest. With ``fits_at_once``, it takes only its share of the cores."""
+        spark = self.rows.sparkSession
+        with self._preparing:
+            class_sizes, thresholds, vectors = self._prepared(settings.threshold_rows, settings.seed)
+        num_trees = settings.num_trees if any(class_sizes) else 0
+        card = ModelCard(model_name, split_mode, num_trees, settings.max_depth, self.features, self.labels)
+        if not num_trees:
+            log.warning("%s has no training rows, so it has no trees", model_name)
+            return Forest(card, local_table(spark, [], NODE_COLUMNS))
+
+        groups = math.ceil(num_trees / settings.trees_per_fit)
+        seeds = np.random.SeedSequence(settings.seed).generate_state(groups)
+        folder = scratch_folder(spark, "fit")
+
+        def grow(group: int) -> None:
+            classifier = _Classifier(
+                labelCol="gt",
+                numTrees=len(range(group, num_trees, groups)),
+                maxDepth=settings.max_depth,
+                minWeightFractionPerNode=settings.min_leaf_share,
+                maxBins=BINS,
+                featureSubsetStrategy="sqrt",
+                cacheNodeIds=settings.max_depth > _SHALLOW,
+                seed=int(seeds[group]),
+            )
+            classifier.fit(vectors).save((folder / str(group)).path)
+
+        # Groups run side by side only as far as one of them would leave cores idle.
+        busy = fits_at_once * max(1, self.rows.rdd.getNumPartitions())
+        map_concurrently(spark, grow, range(groups), math.ceil(spark.sparkContext.defaultParallelism / busy))
+        return Forest(card, _read_nodes(folder, groups, thresholds, class_sizes))
+
+    def _prepare(self, threshold_rows: int, seed: int) -> tuple[list[int], list[list[float]], DataFrame | None]:
+        """The size of each class, each feature's thresholds, and the examples as vectors of bin numbers."""
+        class_sizes = _class_sizes(self.rows, len(self.labels))
+        if not any(class_sizes):
+            return class_sizes, [], None
+        drawn = in_sample(F.col("row_id"), threshold_rows / sum(class_sizes), seed)
+        thresholds = quantile_thresholds(self.rows.where(drawn))
+        if not thresholds:
+            raise ValueError(f"a sample of {threshold_rows} rows is too small to place thresholds")
+        return class_sizes, thresholds, _binned(self.rows, thresholds, len(self.labels))
+
+
 def fit_forest(
     train: DataFrame,
     labels: Sequence[str],
@@ -81,57 +161,15 @@ def fit_forest(
     split_mode: str = RANDOM,
     fits_at_once: int = 1,
 ) -> Forest:
-    """Fit a forest that predicts ``gt``, a position in ``labels``, from clean flows.
+    """Fit one forest that predicts ``gt``, a position in ``labels``, from clean flows."""
+    return Examples.of(train, labels, features).fit(settings, model_name, split_mode, fits_at_once)
 
-    Equal rows and seed give the same trees, however the rows are ordered or partitioned. A caller
-    that runs several fits side by side says so in ``fits_at_once``, and small ones use fewer tasks.
-    """
-    spark = train.sparkSession
-    features = list(features or feature_columns(train))
-    packed = packed_features(train, features)
-    values = F.when(all_finite(train, features), packed).otherwise(F.raise_error(NOT_FINITE))
-    class_sizes = _class_sizes(train, len(labels))
-    rows = sum(class_sizes)
-    num_trees = settings.num_trees if rows else 0
-    card = ModelCard(model_name, split_mode, num_trees, settings.max_depth, features, list(labels))
-    if not rows:
-        log.warning("%s has no training rows, so it has no trees", model_name)
-        return Forest(card, local_table(spark, [], NODE_COLUMNS))
-
-    tasks = max(1, _SMALL_FIT_TASKS // fits_at_once)
-    partitions, groups, at_once = fit_layout(rows, settings, size_limit(spark, ROWS_PER_TASK), tasks)
-    binning = None
-    if groups == 1:
-        examples = _in_fixed_order(train, values, partitions)
-    else:
-        # Each group would pick its own thresholds. Fitting on bin numbers makes them share one set.
-        drawn = in_sample(F.col("row_id"), _BINNING_SAMPLE / rows, settings.seed)
-        binning = Binning.fit(train.where(drawn), values)
-        examples = pin(_in_fixed_order(train, binning.bin_numbers(values), partitions))
-    # Declaring the classes lets those that are absent from training keep their ids.
-    nominal = {"ml_attr": {"type": "nominal", "num_vals": max(2, len(labels))}}
-    vectors = examples.select(
-        array_to_vector(F.col("features").cast("array<double>")).alias("features"),
-        F.col("gt").cast("double").alias("gt", metadata=nominal),
-    )
-    seeds = np.random.SeedSequence(settings.seed).generate_state(groups)
-    folder = scratch_folder(spark, "fit")
-
-    def grow(group: int) -> None:
-        classifier = _Classifier(
-            labelCol="gt",
-            numTrees=len(range(group, num_trees, groups)),
-            maxDepth=settings.max_depth,
-            minWeightFractionPerNode=settings.min_leaf_share,
-            maxBins=BINS,
-            featureSubsetStrategy="sqrt",
-            cacheNodeIds=settings.max_depth > _SHALLOW,
-            seed=int(seeds[group]),
-        )
-        classifier.fit(vectors).save((folder / str(group)).path)
 
-    map_concurrently(spark, grow, range(groups), at_once)
-    return Forest(card, _read_nodes(folder, groups, binning, class_sizes))
+def quantile_thresholds(sample: DataFrame) -> list[list[float]]:
+    """Per position of the array ``features``, the different quantiles that cut it into ``BINS`` parts."""
+    quantiles = F.percentile("value", number_array(cut / BINS for cut in range(1, BINS)))
+    values = sample.select(F.posexplode("features").alias("position", "value"))
+    return [sorted(set(cuts)) for _, cuts in sorted(values.groupBy("position").agg(quantiles).collect())]
 
 
 def _class_sizes(train: DataFrame, classes: int) -> list[int]:
@@ -142,38 +180,35 @@ def _class_sizes(train: DataFrame, classes: int) -> list[int]:
     return [sizes.get(gt, 0) for gt in range(classes)]
 
 
-def fit_layout(rows: int, settings: ForestSettings, rows_per_task: int, tasks: int) -> Layout:
-    """Cut a fit so that it keeps at least ``tasks`` tasks busy, where it has the work for them.
-
-    Every partition sends a histogram for every node. Deep trees have so many nodes that cutting
-    few rows finer costs more than it gains, so spare tasks go to groups of trees instead. On many
-    rows the groups take turns, and MLlib never holds more than one group's trees.
-    """
-    partitions = ceil(rows / rows_per_task)
-    if settings.max_depth <= _SHALLOW:
-        return Layout(max(partitions, min(tasks, rows // _FEWEST_ROWS_PER_PARTITION)), 1, 1)
-    tasks = max(partitions, min(tasks, rows * settings.num_trees // _FEWEST_VISITS_PER_GROUP))
-    at_once = min(settings.num_trees, tasks // partitions)
-    turns = ceil(settings.num_trees / (at_once * _MOST_TREES_PER_GROUP)) if partitions > 1 else 1
-    return Layout(tasks // at_once, at_once * turns, at_once)
-
-
-def _in_fixed_order(train: DataFrame, values: Column, partitions: int) -> DataFrame:
-    """MLlib draws its samples by position, so a rerun or a retried task must see the same order."""
-    examples = train.select("row_id", "gt", values.alias("features"))
-    return examples.repartition(partitions, "row_id").sortWithinPartitions("gt", "row_id")
+def _binned(examples: DataFrame, thresholds: list[list[float]], classes: int) -> DataFrame:
+    values, bins = ([f"{role}{number}" for number in range(len(thresholds))] for role in ("value", "bin"))
+    # A bucket excludes its upper end, but a value on a threshold goes left.
+    splits = [
+        sorted({-math.inf, *(math.nextafter(cut, math.inf) for cut in cuts), math.inf}) for cuts in thresholds
+    ]
+    unpacked = examples.selectExpr("gt", *(f"features[{at}] AS {name}" for at, name in enumerate(values)))
+    # Declaring the classes lets those that are absent from training keep their ids.
+    nominal = {"ml_attr": {"type": "nominal", "num_vals": max(2, classes)}}
+    return (
+        Bucketizer(splitsArray=splits, inputCols=values, outputCols=bins)
+        .transform(unpacked)
+        .select(
+            array_to_vector(feature_array(bins)).alias("features"),
+            F.col("gt").cast("double").alias("gt", metadata=nominal),
+        )
+    )
 
 
-def _read_nodes(folder: Location, groups: int, binning: Binning | None, class_sizes: list[int]) -> DataFrame:
-    """The groups' trees as one node table, with any bin numbers turned back into thresholds."""
+def _read_nodes(
+    folder: Location, groups: int, thresholds: list[list[float]], class_sizes: list[int]
+) -> DataFrame:
+    """The groups' trees as one node table, with bin numbers turned back into thresholds."""
+    threshold = F.array(*map(number_array, thresholds))[F.col("feature_no")][F.col("threshold").cast("int")]
     # The bootstrap sample of a few rows can be empty; such a tree votes with all the rows.
-    all_rows = f"array({', '.join(f'{size}D' for size in class_sizes)})"
-    own_rows = f"slice(class_counts, 1, {len(class_sizes)})"
+    own_rows = F.when(F.array_max("class_counts") > 0, F.slice("class_counts", 1, len(class_sizes)))
     changes = {
         "tree_no": F.expr(f"tree_no * {groups} + int(folder)"),
-        "class_counts": F.expr(f"if(array_max(class_counts) > 0, {own_rows}, {all_rows})"),
+        "threshold": F.when(F.col("left_no") < 0, 0.0).otherwise(threshold),
+        "class_counts": own_rows.otherwise(number_array(class_sizes)),
     }
-    if binning:
-        threshold = binning.upper_end(F.col("feature_no"), F.col("threshold").cast("int"))
-        changes["threshold"] = F.when(F.col("left_no") < 0, 0.0).otherwise(threshold)
     return saved_nodes([folder / str(group) for group in range(groups)]).withColumns(changes).drop("folder")

@@ -80,6 +80,9 @@ def run_experiment(
     With a ``grid``, a search on the training rows chooses depth and number of trees. ``classes``
     are counted in the test set and explained; the hold-out split keeps them out of training. It
     also scores the training rows, as the only ones that such a forest can get right.
+
+    The baseline on a random split explains each class's first correctly predicted test flow. A tuned
+    or hold-out run explains its first test flow, right or wrong.
     """
     flows, labels = load_processed(workspace, dataset)
     watched = class_ids(classes, labels)

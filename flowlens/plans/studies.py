@@ -16,7 +16,7 @@ from flowlens.operators.importance import mean_abs_shap
 from flowlens.operators.labels import class_labels, encode_labels, label_dictionary
 from flowlens.operators.scoring import score, score_flows
 from flowlens.operators.splits import assign_folds, held_back_rows, random_split, train_rows
-from flowlens.operators.training import FULL_FOREST, QUICK_FOREST, ForestSettings, fit_forest
+from flowlens.operators.training import FULL_FOREST, QUICK_FOREST, Examples, ForestSettings, fit_forest
 from flowlens.plans.experiment import with_unscored_train_rows
 from flowlens.schema import BENIGN_CLASS, BENIGN_LABEL, TEST, TRAIN, WATCHED_CLASSES
 from flowlens.session import local_table, map_concurrently, run_concurrently
@@ -34,10 +34,11 @@ def _fit_without_each(
     parallelism: int,
 ) -> Forests:
     """One forest per value of a column, named after the value and fitted to all other flows."""
+    examples = Examples.of(flows.withColumn("_part", F.col(column)), labels, feature_columns(flows), ["_part"])
 
     def fit(value: int) -> Forest:
-        others, at_once = flows.where(F.col(column) != value), min(parallelism, len(values))
-        return fit_forest(others, labels, settings, model_name=str(value), fits_at_once=at_once)
+        others = examples.where(F.col("_part") != value)
+        return others.fit(settings, str(value), fits_at_once=min(parallelism, len(values)))
 
     return Forests.of(map_concurrently(flows.sparkSession, fit, values, parallelism))
 

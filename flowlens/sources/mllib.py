@@ -1,5 +1,6 @@
-"""Read random forests that MLlib has saved."""
+"""Exchange random forests with MLlib, through the folders in which it saves them."""
 
+import json
 from collections.abc import Sequence
 
 from pyspark.sql import DataFrame
@@ -7,6 +8,8 @@ from pyspark.sql import functions as F
 
 from flowlens.operators.forests import Forest, ModelCard
 from flowlens.operators.splits import RANDOM
+from flowlens.operators.structure import cover
+from flowlens.session import local_table
 from flowlens.sources.storage import Location
 
 # What is needed of the two folders that `RandomForestClassificationModel.save` writes.
@@ -56,3 +59,42 @@ def import_forest(
     name = model.path.rpartition("/")[2]
     card = ModelCard(name, split_mode, num_trees, max_depth, list(features), list(labels))
     return Forest(card, saved_nodes([model]).drop("folder"))
+
+
+def export_forest(forest: Forest, model: Location) -> None:
+    """Write a forest to a new folder that ``RandomForestClassificationModel.load`` can read.
+
+    The model expects vectors in the order of the forest's features. MLlib needs each tree numbered
+    from 0 without gaps and with children after their parent, as fitted and imported trees are.
+    """
+    spark, card = model.spark, forest.card
+
+    def described(kind: str, **entries) -> str:
+        return json.dumps(
+            {
+                "class": f"org.apache.spark.ml.classification.{kind}ClassificationModel",
+                "timestamp": 0,
+                "sparkVersion": spark.version,
+                "uid": card.model_name,
+                "paramMap": {"impurity": "gini", "maxDepth": card.max_depth, **entries.pop("params", {})},
+                "defaultParamMap": {},
+                **entries,
+            }
+        )
+
+    node = """named_struct(
+        'id', node_no,
+        'prediction', double(array_position(class_counts, array_max(class_counts)) - 1),
+        'impurity', aggregate(class_counts, 1D, (gini, n) -> gini - pow(n / cover, 2)),
+        'impurityStats', class_counts, 'rawCount', bigint(cover), 'gain', gain,
+        'leftChild', left_no, 'rightChild', right_no,
+        'split', named_struct('featureIndex', feature_no,
+            'leftCategoriesOrThreshold', if(left_no < 0, array(), array(threshold)), 'numCategories', -1))"""
+    covered = forest.nodes.withColumn("cover", cover())
+    covered.selectExpr("tree_no AS treeID", f"{node} AS nodeData").write.parquet((model / "data").path)
+    trees = ((number, described("DecisionTree"), 1.0) for number in range(card.num_trees))
+    listing = local_table(spark, trees, "treeID int, metadata string, weights double").coalesce(1)
+    listing.write.parquet((model / "treesMetadata").path)
+    sizes = {"numFeatures": len(forest.features), "numClasses": len(card.class_labels), "numTrees": card.num_trees}
+    metadata = described("RandomForest", params={"numTrees": card.num_trees}, **sizes)
+    (model / "metadata" / "part-00000").create(metadata)

@@ -33,9 +33,8 @@ def flows(spark):
 def test_an_attack_left_out_is_flagged_only_if_it_resembles_another(flows):
     found = {row.label: row for row in studies.leave_one_attack_out(flows, LABELS, SMALL).collect()}
     outcomes = {label: (row.n_train, row.n_test, row.flagged, row.taken_for) for label, row in found.items()}
-    # The weaker flood lies exactly on the threshold between benign and the stronger one, and goes left.
     assert outcomes == {
-        "Flood": (601, 200, 0, 0),
+        "Flood": (601, 200, 200, 2),
         "Flood too": (601, 200, 200, 1),
         "Quiet": (601, 200, 0, 0),
         "Single": (800, 1, 0, 0),

@@ -4,17 +4,20 @@ from dataclasses import asdict, replace
 
 import numpy as np
 import pytest
+from pyspark.ml.classification import RandomForestClassificationModel
+from pyspark.ml.functions import array_to_vector
 from pyspark.sql import functions as F
 
-from flowlens.operators.binning import Binning
 from flowlens.operators.scoring import score_flows
 from flowlens.operators.splits import held_back_rows, random_split, train_rows
-from flowlens.operators.training import ForestSettings, fit_forest, fit_layout
+from flowlens.operators.training import Examples, ForestSettings, fit_forest, quantile_thresholds
 from flowlens.operators.tuning import Grid, best_params, tune_forest
 from flowlens.queries import experiments
 from flowlens.queries.flows_sql import PREPARE_FLOWS
 from flowlens.schema import FEATURES
 from flowlens.session import local_table
+from flowlens.sources.mllib import export_forest
+from flowlens.sources.storage import scratch_folder
 from tests.brute_force import PlainForest, weighted_f1
 from tests.support import assert_same_rows, records, run_sql
 
@@ -56,7 +59,6 @@ def check_node_table(nodes: list[dict], num_trees: int, max_depth: int, classes:
 
 def test_standard_forest_is_a_sound_node_table_that_fits_its_flows(spark, medium_dir):
     flows = records(run_sql(PREPARE_FLOWS, medium_dir))
-    assert fit_layout(len(flows), ForestSettings(), rows_per_task=250_000, tasks=8).groups > 1
     classes = len({flow["gt"] for flow in flows})
     nodes = records(experiments.fit_forest(spark, medium_dir).withColumn("model_name", F.lit("m")))
     check_node_table(nodes, 100, 30, classes, len(flows))
@@ -80,7 +82,9 @@ def test_trees_depend_on_rows_and_seed_only(spark):
 @pytest.mark.parametrize("num_trees", [3, 27], ids=["one group", "groups in turn"])
 def test_fit_over_many_partitions_generalises(cramped_spark, num_trees):
     flows = random_split(stripes(cramped_spark, 900))
-    forest = fit_forest(train_rows(flows), LABELS, replace(SMALL, num_trees=num_trees))
+    examples = Examples.of(train_rows(flows), LABELS, partition_bytes=1200)
+    assert examples.rows.rdd.getNumPartitions() > 8
+    forest = examples.fit(replace(SMALL, num_trees=num_trees))
     check_node_table(records(forest.nodes), num_trees, 12, len(LABELS), train_rows(flows).count())
     scored = score_flows(held_back_rows(flows), forest)
     assert scored.selectExpr("avg(int(prediction = gt))").first()[0] >= 0.97
@@ -115,42 +119,35 @@ def test_unfit_input_is_refused(spark, column, value, complaint):
         fit_forest(stripes(spark).withColumn(column, F.lit(value)), LABELS, SMALL)
 
 
-@pytest.mark.parametrize("rows", [1, 5_000, 250_001, 700_000, 10**7, 10**11])
-def test_no_task_or_group_grows_with_the_data(rows):
-    partitions, groups, at_once = fit_layout(rows, ForestSettings(150), rows_per_task=250_000, tasks=8)
-    assert rows / partitions <= 250_000 and at_once <= groups <= 150
-    assert rows <= 250_000 or (150 / groups <= 25 and partitions * at_once >= 8)
+def test_resources_do_not_change_the_trees(spark, cramped_spark):
+    settings = replace(SMALL, num_trees=6, trees_per_fit=2, threshold_rows=300)
+    alone = fit_forest(stripes(spark, 2000), LABELS, settings)
+    crowded = fit_forest(stripes(cramped_spark, 2000), LABELS, settings, fits_at_once=8)
+    assert_same_rows(crowded.nodes, alone.nodes, tolerance=0)
 
 
-def test_thresholds_suit_constant_few_valued_lumpy_and_smooth_features(spark):
-    values = F.expr("array(5D, double(id % 3 * 2), double(greatest(id - 8999, 0)), double(id))")
-    constant, few, lumpy, smooth = Binning.fit(spark.range(10_000), values).thresholds
-    assert (constant, few) == ([5.0], [1.0, 3.0])
-    assert lumpy[0] == 0.5 and 20 <= len(lumpy) <= 31
-    assert smooth == pytest.approx([10_000 * cut / 32 for cut in range(1, 32)], abs=1)
+def test_a_part_of_stored_examples_gives_the_trees_of_that_part_alone(spark):
+    part = F.col("row_id") % 5 > 0
+    from_stored = Examples.of(stripes(spark), LABELS).where(part).fit(SMALL)
+    assert_same_rows(from_stored.nodes, fit_forest(stripes(spark).where(part), LABELS, SMALL).nodes, tolerance=0)
 
 
-def test_a_value_on_a_threshold_falls_in_the_bin_below(spark):
-    binning = Binning([[float(cut) for cut in range(31)]])
-    binned = spark.range(-1, 64).select("id", binning.bin_numbers(F.array(F.col("id") / 2))[0])
-    assert dict(binned.collect()) == {n: min(31, math.ceil(n / 2)) for n in range(-1, 64)}
+def test_thresholds_are_the_distinct_quantiles_of_each_feature(spark):
+    sample = spark.range(10_000).selectExpr("array(5D, double(id % 3 * 2), double(id)) AS features")
+    constant, few, smooth = quantile_thresholds(sample)
+    assert (constant, few) == ([5.0], [0.0, 2.0, 4.0])
+    assert smooth == pytest.approx([10_000 * cut / 32 for cut in range(1, 32)], abs=1)
 
 
-def test_nested_search_scores_each_point_as_the_forest_cut_to_it(spark):
-    flows, grid = stripes(spark), Grid(depths=(12, 2), tree_counts=(1, 3))
+@pytest.mark.parametrize("parallelism", [1, 4])
+def test_the_search_scores_each_point_by_a_fit_of_its_own(spark, parallelism):
+    flows, grid = stripes(spark), Grid(depths=(12, 2), tree_counts=(1, 3), parallelism=parallelism)
     inner = random_split(flows, seed=8)
-    largest = fit_forest(train_rows(inner), LABELS, replace(SMALL, seed=7))
-    nodes, validation = records(largest.nodes), records(held_back_rows(inner))
+    validation = records(held_back_rows(inner))
 
     def score_of(depth: int, trees: int) -> float:
-        plain = PlainForest(asdict(largest.card), [dict(n) for n in nodes if n["tree_no"] < trees])
-        for tree in plain.trees.values():
-            level = [tree[0]]
-            for _ in range(depth):
-                inner = [node for node in level if node["left_no"] != -1]
-                level = [tree[node[side]] for node in inner for side in ("left_no", "right_no")]
-            for node in level:
-                node["left_no"] = -1
+        forest = fit_forest(train_rows(inner), LABELS, ForestSettings(trees, depth, seed=7))
+        plain = PlainForest(asdict(forest.card), records(forest.nodes))
         return weighted_f1([(flow["gt"], plain.prediction(flow)) for flow in validation])
 
     scores = tune_forest(flows, LABELS, grid, ForestSettings(seed=7))
@@ -161,10 +158,19 @@ def test_nested_search_scores_each_point_as_the_forest_cut_to_it(spark):
 
 
 def test_separate_fits_prefer_the_depth_that_the_data_needs(spark):
-    scores = tune_forest(stripes(spark), LABELS, Grid((2, 12), (2,), nested=False))
+    scores = tune_forest(stripes(spark), LABELS, Grid((2, 12), (2,)))
     assert best_params(scores).max_depth == 12
 
 
 def test_a_search_without_validation_rows_takes_the_smallest_forest(spark):
     no_flows = local_table(spark, [], "row_id bigint, dst_port int, gt int")
     assert best_params(tune_forest(no_flows, LABELS)) == ForestSettings(50, 10)
+
+
+def test_mllib_loads_an_exported_forest_and_scores_alike(spark):
+    forest, folder = fit_forest(stripes(spark), LABELS, ForestSettings(5, 3)), scratch_folder(spark, "export")
+    export_forest(forest, folder)
+    scored = score_flows(stripes(spark), forest)
+    vectors = scored.select(array_to_vector("features").alias("features"), F.col("probability").alias("ours"))
+    for row in RandomForestClassificationModel.load(folder.path).transform(vectors).collect():
+        assert list(row.probability) == pytest.approx(row.ours)
