@@ -26,7 +26,7 @@ def merge_daily_flows(spark: SparkSession, data_dir: str) -> DataFrame:
     flows = load(spark, data_dir, "raw_flows")
     ledger = FlowLedger(scratch_folder(spark, "ledger"), flows.schema)
     for day in ledger.merge_days(flows)[:1]:
-        ledger.merge(day, flows.where(capture_day() == day))
+        ledger.merge_days(flows.where(capture_day() == day))
     return ledger.read().select("row_id", "label", "gt", "copies", "first_day", "last_day")
 
 

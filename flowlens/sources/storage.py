@@ -78,9 +78,15 @@ class Location:
 
     def move_to(self, target: "Location") -> None:
         system, path = self._on_hadoop
+        system.mkdirs(target._on_hadoop[1].getParent())
         if target.exists() or not system.rename(path, target._on_hadoop[1]):
             raise OSError(f"cannot move {self} to {target}")
 
+    def delete(self) -> None:
+        """Remove a file or folder. Only for what the running job has made itself."""
+        system, path = self._on_hadoop
+        system.delete(path, True)
+
     def create(self, text: str = "") -> None:
         """Write a small new file. An existing file is never replaced."""
         system, path = self._on_hadoop

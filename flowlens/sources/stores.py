@@ -1,11 +1,12 @@
-"""Output tables that can be replaced, appended to or merged into without a half-done state.
+"""Tables that batches are appended to or merged into exactly once, without a half-done state.
 
 Every write goes to a new subfolder and counts only once an empty marker file names it. A job that
-stops midway leaves the earlier content readable, and nothing is ever deleted. A table has one
-writer at a time.
+stops midway leaves the earlier content readable. A table has one writer at a time.
 """
 
+import threading
 import uuid
+from collections import deque
 from collections.abc import Callable, Mapping, Sequence
 from typing import NamedTuple
 from urllib.parse import quote, unquote
@@ -17,7 +18,11 @@ from pyspark.sql.types import LongType, StructField, StructType
 from flowlens.functions.values import quoted
 from flowlens.session import local_table
 from flowlens.sources.storage import Location
-from flowlens.sources.tables import read_table, write_table
+
+# An append table folds this many parts of one size into a larger one.
+_PARTS_PER_FOLD = 32
+# A reader has this many further batches' time to finish with a part that was folded into another.
+_GRACE_BATCHES = 100
 
 
 class Commit(NamedTuple):
@@ -29,84 +34,87 @@ class Commit(NamedTuple):
     folder: Location
 
 
-class _Store:
-    def __init__(self, folder: Location):
+class _BatchStore:
+    def __init__(self, folder: Location, schema: str | StructType):
         self.folder = folder
-        self._markers = folder / "_commits"
-
-    def commits(self) -> list[Commit]:
-        """All finished writes, oldest first."""
-        found = []
-        for name in self._markers.children():
-            version, since, _, batch = name.split("-", 3)
-            found.append(Commit(int(version), int(since), unquote(batch), self.folder / name))
-        return found
-
-    def current(self) -> list[Commit]:
-        """The writes that make up the table now."""
-        current = []
-        for commit in self.commits():
-            while current and current[-1].version >= commit.since:
-                current.pop()
-            current.append(commit)
-        return current
-
-    def superseded(self) -> list[str]:
-        """Paths of finished writes that no new reader needs, for the storage's own clean-up."""
-        finished = self.commits()
-        needed = {commit.version for commit in self.current()}
-        return [commit.folder.path for commit in finished if commit.version not in needed]
-
-    def _commit(self, version: int, since: int, batch: str, write: Callable[[Location], None]) -> Location:
-        name = f"{version:010d}-{since}-{uuid.uuid4().hex[:12]}-{quote(batch, safe='')}"
-        write(self.folder / name)
-        (self._markers / name).create()
-        return self.folder / name
-
-
-class SnapshotTable(_Store):
-    """A table whose content is replaced as a whole."""
-
-    def publish(self, write: Callable[[Location], None]) -> Location:
-        """Replace the content by what ``write`` puts in the folder that it is given."""
-        return self._commit(len(self.commits()), 0, "snapshot", write)
+        self.schema = StructType.fromDDL(schema) if isinstance(schema, str) else schema
+        self._markers, self._attempts = folder / "_commits", folder / "_attempts"
+        self._batches: dict[str, int] = {}
+        self._current: list[Commit] = []
+        self._listed = False
+        self._own: set[int] = set()
+        self._retired: deque[tuple[int, Commit]] = deque()
+        self._lock = threading.RLock()
 
-    def latest(self) -> Location:
-        """The folder that holds the current content."""
-        commits = self.commits()
-        if not commits:
-            raise FileNotFoundError(f"nothing has been written to {self.folder}")
-        return commits[-1].folder
+    def applied(self) -> list[str]:
+        """The names of the batches that the table holds, in the order applied."""
+        self.current()
+        return list(self._batches)
 
-    def replace(self, rows: DataFrame, file_format: str = "parquet") -> DataFrame:
-        """Replace the content by these rows, and return them as read back."""
-        return read_table(self.publish(lambda folder: write_table(rows, folder, file_format)))
+    def has(self, batch: str | int) -> bool:
+        self.current()
+        return str(batch) in self._batches
 
-    def read(self) -> DataFrame:
-        return read_table(self.latest())
+    def current(self) -> list[Commit]:
+        """The writes that make up the table now.
 
+        The history is listed once, and again only if another writer has attempted the next version.
+        """
+        with self._lock:
+            if not self._listed or (self._attempts / str(len(self._batches))).exists():
+                for commit in self._history()[len(self._batches) :]:
+                    self._note(commit)
+                self._listed = True
+            return list(self._current)
 
-class _BatchStore(_Store):
-    def __init__(self, folder: Location, schema: str | StructType):
-        super().__init__(folder)
-        self.schema = StructType.fromDDL(schema) if isinstance(schema, str) else schema
+    def superseded(self) -> list[str]:
+        """Paths of parts that no new reader needs, those of stopped writes included.
 
-    def applied(self) -> list[str]:
-        """The names of the batches that the table holds, in the order applied."""
-        return [commit.batch for commit in self.commits()]
+        A writer removes its own. What earlier writers left is for the storage's clean-up.
+        """
+        needed = {commit.folder.path for commit in self.current()}
+        parts = (name for name in self.folder.subfolders() if not name.startswith("_"))
+        past = ((self.folder / name).path for name in parts if int(name.split("-")[0]) < len(self._batches))
+        return [path for path in past if path not in needed]
 
-    def has(self, batch: str | int) -> bool:
-        return str(batch) in self.applied()
+    def _history(self) -> list[Commit]:
+        found = []
+        for name in self._markers.children():
+            version, since, _, batch = name.split("-", 3)
+            found.append(Commit(int(version), int(since), unquote(batch), self.folder / name))
+        return found
 
-    def _scan(self, commits: Sequence[Commit], schema: StructType) -> DataFrame:
+    def _note(self, commit: Commit) -> None:
+        while self._current and self._current[-1].version >= commit.since:
+            absorbed = self._current.pop()
+            if absorbed.version in self._own:
+                self._retired.append((commit.version, absorbed))
+        self._current.append(commit)
+        self._batches[commit.batch] = commit.version
+
+    def _commit(self, since: int, batch: str | int, rows: DataFrame) -> None:
+        version = len(self._batches)
+        name = f"{version:010d}-{since}-{uuid.uuid4().hex[:12]}-{quote(str(batch), safe='')}"
+        rows.write.parquet((self.folder / name).path)
+        with self._lock:
+            (self._attempts / str(version)).make_folder()
+            (self._markers / name).create()
+            self._own.add(version)
+            self._note(Commit(version, since, str(batch), self.folder / name))
+        while self._retired and self._retired[0][0] + _GRACE_BATCHES <= version:
+            self._retired.popleft()[1].folder.delete()
+
+    def _scan(self, schema: StructType, since: int = 0) -> DataFrame:
+        parts = [commit.folder.literal for commit in self.current() if commit.version >= since]
         spark = self.folder.spark
-        if not commits:
-            return local_table(spark, [], schema)
-        return spark.read.schema(schema).parquet(*(commit.folder.literal for commit in commits))
+        return spark.read.schema(schema).parquet(*parts) if parts else local_table(spark, [], schema)
 
 
 class AppendTable(_BatchStore):
-    """A table that takes each named batch of rows exactly once."""
+    """A table that takes each named batch of rows exactly once.
+
+    Now and then a batch takes in the parts before it, so readers open only logarithmically many.
+    """
 
     def append(self, batch: str | int, rows: DataFrame) -> bool:
         """Add a batch, unless it was added before. Returns whether it was new.
@@ -115,12 +123,16 @@ class AppendTable(_BatchStore):
         """
         if self.has(batch):
             return False
-        version, writer = len(self.commits()), rows.to(self.schema).write
-        self._commit(version, version, str(batch), lambda folder: writer.parquet(folder.path))
+        batches, span, rows = len(self._batches) + 1, 1, rows.to(self.schema)
+        while batches % (span * _PARTS_PER_FOLD) == 0:
+            span *= _PARTS_PER_FOLD
+        if span > 1:
+            rows = rows.union(self._scan(self.schema, batches - span))
+        self._commit(batches - span, batch, rows)
         return True
 
     def read(self) -> DataFrame:
-        return self._scan(self.current(), self.schema)
+        return self._scan(self.schema)
 
 
 class UpsertTable(_BatchStore):
@@ -150,22 +162,20 @@ class UpsertTable(_BatchStore):
         """Merge a batch, unless it was merged before. Returns whether it was new."""
         if self.has(batch):
             return False
-        version = len(self.commits())
+        version = len(self._batches)
         since = version & (version + 1)
-        absorbed = [commit for commit in self.current() if commit.version >= since]
         new = rows.withColumn("_version", F.lit(version)).to(self._stored_schema)
-        writer = self._by_key(new.unionByName(self._scan(absorbed, self._stored_schema))).write
-        self._commit(version, since, str(batch), lambda folder: writer.parquet(folder.path))
+        self._commit(since, batch, self._by_key(new.unionByName(self._scan(self._stored_schema, since))))
         return True
 
     def read(self) -> DataFrame:
-        current = self.current()
-        stored = self._scan(current, self._stored_schema)
-        return (self._by_key(stored) if len(current) > 1 else stored).drop("_version")
+        with self._lock:
+            stored, parts = self._scan(self._stored_schema), len(self._current)
+        return (self._by_key(stored) if parts > 1 else stored).drop("_version")
 
     def most_keys(self) -> int:
         """An upper bound on the number of keys, from the files' row counts alone."""
-        return self._scan(self.current(), self._stored_schema).count()
+        return self._scan(self._stored_schema).count()
 
     def _by_key(self, rows: DataFrame) -> DataFrame:
         merge = {**self.merge, "_version": F.max}

@@ -43,6 +43,8 @@ def write_table(rows: DataFrame, folder: Location, file_format: str = "parquet")
 
 def read_table(folder: Location) -> DataFrame:
     """Read what :func:`write_table` wrote, with the same types and no inference pass."""
+    if not (folder / _DESCRIPTION).exists():
+        raise FileNotFoundError(f"no table has been written to {folder}")
     description = json.loads((folder / _DESCRIPTION).read_text())
     file_format = description["format"]
     reader = folder.spark.read.format(file_format).options(**_OPTIONS[file_format])

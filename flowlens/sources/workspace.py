@@ -3,6 +3,7 @@
 import json
 import logging
 import threading
+import uuid
 from collections.abc import Sequence
 from dataclasses import asdict
 from datetime import UTC, datetime, timedelta
@@ -17,11 +18,12 @@ from flowlens.schema import RUN_ID_FORMAT, RUN_ID_LENGTH, TEST_SET_PREFIX
 from flowlens.session import run_concurrently
 from flowlens.sources.captures import dataset_folders
 from flowlens.sources.storage import Location, scratch_folder
-from flowlens.sources.stores import SnapshotTable
 from flowlens.sources.tables import read_table, write_table
 
 log = logging.getLogger(__name__)
 _claiming_run_id = threading.Lock()
+# Readers of the flows pass over a folder whose name starts with an underscore.
+_DICTIONARY = "_dictionary/labels"
 
 
 class Workspace:
@@ -33,6 +35,11 @@ class Workspace:
         test_sets/test_data-<run id>/   the run's test flows as CSV
         reports/<subject>/<report>/     metrics, explanations and other results
         run_ids/<run id>                the run ids that are taken
+        drafts/, history/               output that is not finished, and output that was replaced
+
+    Processed flows, test sets and reports are plain folders of CSV or Parquet files that any tool can
+    read. Each is written as a draft and then moved into place, so a job that stops midway leaves the
+    earlier output as it was. That is kept in the history once it has been replaced.
     """
 
     def __init__(self, spark: SparkSession, root: str):
@@ -59,22 +66,21 @@ class Workspace:
         self, dataset: str, flows: DataFrame, dictionary: DataFrame, file_format: str = "parquet"
     ) -> Location:
         """Replace a dataset's processed flows and label dictionary, both or neither."""
-
-        def write(folder: Location) -> None:
-            run_concurrently(
-                self.spark,
-                lambda: write_table(flows, folder / "flows", file_format),
-                lambda: write_table(dictionary.hint("rebalance"), folder / "labels"),
-            )
-
-        folder = self._processed(dataset).publish(write)
+        draft, labels, folder = self._draft(), self._draft(), self._processed(dataset)
+        run_concurrently(
+            self.spark,
+            lambda: write_table(flows, draft, file_format),
+            lambda: write_table(dictionary.hint("rebalance"), labels),
+        )
+        labels.move_to(draft / _DICTIONARY)
+        self._publish(draft, folder)
         log.info("processed flows and labels of %s are in %s", dataset, folder)
         return folder
 
     def processed_flows(self, dataset: str) -> tuple[DataFrame, DataFrame]:
         """A dataset's processed flows and the label dictionary that was written with them."""
-        folder = self._processed(dataset).latest()
-        return read_table(folder / "flows"), read_table(folder / "labels")
+        folder = self._processed(dataset)
+        return read_table(folder), read_table(folder / _DICTIONARY)
 
     def claim_run_id(self, run_id: str | None = None) -> str:
         """Reserve the given run id, or else the first free minute from now, in UTC.
@@ -94,25 +100,25 @@ class Workspace:
     def save_model(self, forest: Forest) -> Forest:
         """Save a forest under its name and return it as loaded. A model is never overwritten."""
         name = forest.card.model_name
-        if self._model(name).commits():
+        if self._model(name).exists():
             raise FileExistsError(f"model {name!r} exists already")
-
-        def write(folder: Location) -> None:
-            write_table(forest.nodes.drop("model_name"), folder / "nodes")
-            (folder / "card.json").create(json.dumps(asdict(forest.card), indent=2))
-
-        log.info("saved model %s in %s", name, self._model(name).publish(write))
+        draft = self._draft()
+        write_table(forest.nodes.drop("model_name"), draft / "nodes")
+        (draft / "card.json").create(json.dumps(asdict(forest.card), indent=2))
+        draft.move_to(self._model(name))
+        log.info("saved model %s in %s", name, self._model(name))
         return self.load_model(name)
 
     def load_model(self, model_name: str) -> Forest:
-        folder = self._model(model_name).latest()
+        folder = self._model(model_name)
+        if not folder.exists():
+            raise FileNotFoundError(f"no model {model_name!r} under {self.root}")
         card = ModelCard(**json.loads((folder / "card.json").read_text()))
         return Forest(card, read_table(folder / "nodes"))
 
     def model_names(self) -> list[str]:
         """The names of all completely saved models."""
-        names = map(unquote, (self.root / "models").subfolders())
-        return [name for name in names if self._model(name).commits()]
+        return list(map(unquote, (self.root / "models").subfolders()))
 
     def export_test_set(self, run_id: str, flows: DataFrame, keep: Sequence[str] = ()) -> DataFrame:
         """Write ``keep``, the features and ``gt`` as headered CSV; return them as read back.
@@ -120,32 +126,47 @@ class Workspace:
         The rows replace any that were exported under the run id before.
         """
         columns = map(quoted, [*keep, *feature_columns(flows), "gt"])
-        return self._test_set(run_id).replace(flows.selectExpr(*columns), "csv")
+        return self._replace(self._test_set(run_id), flows.selectExpr(*columns), "csv")
 
     def load_test_set(self, model_name: str) -> DataFrame:
         """The test set that was saved in the same run as a model."""
-        return self._test_set(model_name[-RUN_ID_LENGTH:]).read()
+        return read_table(self._test_set(model_name[-RUN_ID_LENGTH:]))
 
     def write_report(self, subject: str, name: str, rows: DataFrame) -> DataFrame:
         """Store a result about a model, dataset or study, and return it as read back."""
-        stored = self._report(subject, name).replace(rows)
+        stored = self._replace(self._report(subject, name), rows)
         log.info("wrote %s of %s under %s", name, subject, self.root / "reports")
         return stored
 
     def read_report(self, subject: str, name: str) -> DataFrame:
-        return self._report(subject, name).read()
+        return read_table(self._report(subject, name))
+
+    def _draft(self) -> Location:
+        return self.root / "drafts" / uuid.uuid4().hex
+
+    def _publish(self, draft: Location, folder: Location) -> None:
+        if folder.exists():
+            place = folder.path.removeprefix(f"{self.root}/")
+            folder.move_to(self.root / "history" / place / datetime.now(UTC).strftime("%Y%m%dT%H%M%S.%f"))
+        draft.move_to(folder)
+
+    def _replace(self, folder: Location, rows: DataFrame, file_format: str = "parquet") -> DataFrame:
+        draft = self._draft()
+        write_table(rows, draft, file_format)
+        self._publish(draft, folder)
+        return read_table(folder)
 
-    def _processed(self, dataset: str) -> SnapshotTable:
-        return SnapshotTable((self.root / "processed").named(dataset))
+    def _processed(self, dataset: str) -> Location:
+        return (self.root / "processed").named(dataset)
 
-    def _model(self, model_name: str) -> SnapshotTable:
-        return SnapshotTable((self.root / "models").named(model_name))
+    def _model(self, model_name: str) -> Location:
+        return (self.root / "models").named(model_name)
 
-    def _test_set(self, run_id: str) -> SnapshotTable:
-        return SnapshotTable(self.root / "test_sets" / (TEST_SET_PREFIX + _checked(run_id)))
+    def _test_set(self, run_id: str) -> Location:
+        return self.root / "test_sets" / (TEST_SET_PREFIX + _checked(run_id))
 
-    def _report(self, subject: str, name: str) -> SnapshotTable:
-        return SnapshotTable((self.root / "reports").named(subject).named(name))
+    def _report(self, subject: str, name: str) -> Location:
+        return (self.root / "reports").named(subject).named(name)
 
 
 def _checked(run_id: str) -> str:
