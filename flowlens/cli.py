@@ -11,7 +11,7 @@ from flowlens.operators.splits import HOLDOUT, RANDOM, held_back_rows
 from flowlens.operators.training import FULL_FOREST, ForestSettings
 from flowlens.operators.tuning import Grid
 from flowlens.plans.experiment import explain_test_set, rescore_run, run_experiment
-from flowlens.plans.prepare import prepare_folder
+from flowlens.plans.prepare import NoUsableFiles, prepare_folder
 from flowlens.schema import FEATURES, WATCHED_CLASSES
 from flowlens.session import build_session
 from flowlens.sources.workspace import Workspace
@@ -20,7 +20,10 @@ _SHOWN_ROWS = 100
 
 
 def _prepare(workspace: Workspace, options: argparse.Namespace) -> None:
-    prepare_folder(workspace, options.dataset, None if options.all_columns else FEATURES, options.format)
+    try:
+        prepare_folder(workspace, options.dataset, None if options.all_columns else FEATURES, options.format)
+    except NoUsableFiles as problem:
+        raise SystemExit(f"{problem}; for the files of another flow meter, use --all-columns") from problem
     _, dictionary = workspace.processed_flows(options.dataset)
     dictionary.orderBy("gt").show(_SHOWN_ROWS, truncate=False)
 

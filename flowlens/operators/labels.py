@@ -10,11 +10,11 @@ from flowlens.functions.values import quoted, text_array
 from flowlens.operators.joins import join_lookup
 from flowlens.operators.ordered import number_rows
 from flowlens.schema import BENIGN_CLASS, BENIGN_LABEL, WATCHED_ATTACKS
-from flowlens.session import local_table
+from flowlens.session import MAX_CLASSES, local_table, size_limit
 from flowlens.sources.storage import pin
 
-# A forest keeps a count per class in every node, so it cannot take many more classes than this.
-MAX_CLASSES = 1000
+# A dictionary of up to this many labels is written into the plan.
+_FEW_LABELS = 1000
 
 
 def label_dictionary(flows: DataFrame, by: Sequence[str] = ()) -> DataFrame:
@@ -23,8 +23,8 @@ def label_dictionary(flows: DataFrame, by: Sequence[str] = ()) -> DataFrame:
     The usual handful of labels becomes a literal table; any larger number is ranked on the cluster.
     """
     labels = flows.select(*by, "label").where(F.col("label").isNotNull()).distinct()
-    found = labels.take(MAX_CLASSES + 1)
-    if len(found) > MAX_CLASSES:
+    found = labels.take(_FEW_LABELS + 1)
+    if len(found) > _FEW_LABELS:
         numbered = number_rows(labels, by, "label", "gt")
         return pin(numbered.withColumn("gt", F.col("gt").cast("int")))
     entries = [
@@ -45,8 +45,8 @@ def encode_labels(flows: DataFrame, dictionary: DataFrame | None = None) -> Data
         dictionary = label_dictionary(flows)
     keys = [name for name in dictionary.columns if name != "gt"]
     if keys == ["label"] and dictionary.isLocal():
-        entries = dictionary.take(MAX_CLASSES + 1)
-        if len(entries) <= MAX_CLASSES:
+        entries = dictionary.take(_FEW_LABELS + 1)
+        if len(entries) <= _FEW_LABELS:
             ids = F.expr(f"cast(array({', '.join(str(entry.gt) for entry in entries)}) AS array<int>)")
             by_label = F.map_from_arrays(text_array(entry.label for entry in entries), ids)
             return flows.withColumn("gt", by_label[F.col("label")])
@@ -54,10 +54,14 @@ def encode_labels(flows: DataFrame, dictionary: DataFrame | None = None) -> Data
 
 
 def class_labels(dictionary: DataFrame) -> tuple[str, ...]:
-    """The labels in class order, as a model stores them."""
-    entries = dictionary.select("gt", "label").take(MAX_CLASSES + 1)
-    if len(entries) > MAX_CLASSES:
-        raise ValueError(f"more than {MAX_CLASSES} labels: is the label column free text?")
+    """The labels in class order, as a model stores them.
+
+    A forest keeps a count per class in every node, so the session limits the number of classes.
+    """
+    limit = size_limit(dictionary.sparkSession, MAX_CLASSES)
+    entries = dictionary.select("gt", "label").take(limit + 1)
+    if len(entries) > limit:
+        raise ValueError(f"more than {limit} labels; unless the label is free text, raise {MAX_CLASSES}")
     return tuple(label for _, label in sorted(entries))
 
 

@@ -9,7 +9,7 @@ from collections.abc import Sequence
 from pyspark.sql import DataFrame
 from pyspark.sql import functions as F
 
-from flowlens.functions.values import plain_name_of, quoted, sum_where, text_array
+from flowlens.functions.values import content_hash, plain_name_of, quoted, sum_where, text_array
 from flowlens.operators.joins import join_lookup, spread
 from flowlens.schema import CAPTURE_IDENTIFIERS, FEATURES
 from flowlens.sources.storage import pin
@@ -43,10 +43,25 @@ def _headers(lines: DataFrame) -> DataFrame:
     return lines.where(F.col("line_no") == 1).select(*FILE, F.col("line_text").alias("header"))
 
 
+def with_layouts(lines: DataFrame, headers: DataFrame, file: Sequence[str], columns: Sequence[str]) -> DataFrame:
+    """Add to each line the layout of its file, whose header is in the pinned table ``headers``.
+
+    The few different layouts are kept apart from the map of files to them. That map holds two numbers
+    for each file that doesn't have the usual header, so it can be broadcast for a million of those.
+    """
+    keyed = headers.select(content_hash(file).alias("_file"), F.xxhash64("header").alias("_layout"), "header")
+    layouts = pin(header_layouts(keyed.groupBy("_layout", "header").agg(F.count("*").alias("_files")), columns))
+    usual = F.lit(layouts.agg(F.max_by("_layout", "_files")).first()[0]).cast("bigint")
+    unusual = keyed.where(F.col("_layout") != usual).drop("header")
+    placed = join_lookup(lines.withColumn("_file", content_hash(file)), unusual, ["_file"], "left")
+    placed = placed.withColumn("_layout", F.coalesce("_layout", usual))
+    return join_lookup(placed, layouts, ["_layout"]).drop("_file", "_layout", "_files")
+
+
 def data_lines(lines: DataFrame, features: Sequence[str] = FEATURES) -> DataFrame:
     """The data lines of a table of numbered lines, each with the layout of its file."""
-    layouts = pin(header_layouts(_headers(lines), features))
-    return join_lookup(spread(lines.where(F.col("line_no") > 1), "line_no"), layouts, FILE)
+    data = spread(lines.where(F.col("line_no") > 1), "line_no")
+    return with_layouts(data, pin(_headers(lines)), FILE, features)
 
 
 def parse_lines(lines: DataFrame, features: Sequence[str] = FEATURES) -> DataFrame:

@@ -8,12 +8,19 @@ from pyspark.sql import DataFrame
 from flowlens.operators.cleaning import clean_flows
 from flowlens.operators.labels import encode_labels, label_dictionary
 from flowlens.schema import FEATURES
-from flowlens.sources.captures import read_flow_files
+from flowlens.session import run_concurrently
+from flowlens.sources.captures import CaptureFolder
 from flowlens.sources.storage import pin
 from flowlens.sources.workspace import Workspace
 
 log = logging.getLogger(__name__)
 
+REJECTED_FILES = "rejected_files"
+
+
+class NoUsableFiles(ValueError):
+    """None of a dataset's files has the columns that were asked for."""
+
 
 def prepare_table(
     workspace: Workspace, dataset: str, flows: DataFrame, file_format: str = "parquet"
@@ -27,12 +34,25 @@ def prepare_folder(
     dataset: str,
     features: Sequence[str] | None = FEATURES,
     file_format: str = "csv",
+    require_usable_file: bool = True,
 ) -> DataFrame:
     """Turn a dataset's raw CSV files into its processed flows, and return them as read back.
 
-    With ``features`` set to None, they are taken from the files' headers.
+    With ``features`` set to None, they are taken from the files' headers. Files that lack the label or
+    a feature are listed in the dataset's report ``rejected_files``. If that is all of them, the job
+    fails and earlier output stays, unless ``require_usable_file`` is off.
     """
-    flows = read_flow_files(workspace.raw_folder(dataset), features)
+    captures = CaptureFolder(workspace.raw_folder(dataset), features)
+    flows, files, _ = run_concurrently(
+        workspace.spark,
+        captures.flows,
+        lambda: dict(captures.files().groupBy("usable").count().collect()),
+        lambda: workspace.write_report(dataset, REJECTED_FILES, captures.files().where("NOT usable")),
+    )
+    if False in files:
+        log.warning("%d files of %s lack the label or a feature; see %s", files[False], dataset, REJECTED_FILES)
+    if require_usable_file and True not in files:
+        raise NoUsableFiles(f"no file of {dataset!r} has the label and all {len(captures.features)} features")
     # The labels are needed before the flows can be written; pinning parses the text only once.
     return _encode_and_store(workspace, dataset, pin(clean_flows(flows.drop("dataset"))), file_format)
 

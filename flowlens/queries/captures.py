@@ -50,7 +50,8 @@ def prepare_flow_folders(spark: SparkSession, data_dir: str) -> DataFrame:
     workspace = capture_workspace(spark, data_dir)
 
     def prepare(dataset: str) -> DataFrame:
-        return prepare_folder(workspace, dataset).withColumn("dataset", F.lit(dataset))
+        flows = prepare_folder(workspace, dataset, require_usable_file=False)
+        return flows.withColumn("dataset", F.lit(dataset))
 
     numbers = ", ".join(f"{name} double" for name in FEATURES)
     empty = local_table(spark, [], f"dataset string, {numbers}, label string, gt int")

@@ -1,4 +1,8 @@
-"""Experiments and studies that fit forests. Each runs in a new workspace in the shared folder."""
+"""Experiments and studies that fit forests.
+
+Each runs in a new workspace in the shared folder. Those that save models or reports can be given the
+``root`` of another.
+"""
 
 from pyspark.sql import DataFrame, SparkSession
 from pyspark.sql import functions as F
@@ -17,8 +21,8 @@ from flowlens.sources.storage import stage
 _PREDICTION = ["row_id", "gt", "side", "prediction"]
 
 
-def _run(spark: SparkSession, data_dir: str, split: str, **options) -> experiment.Run:
-    return experiment.run_experiment(processed_workspace(spark, data_dir), DATASET, split, **options)
+def _run(spark: SparkSession, data_dir: str, root: str | None, split: str, **options) -> experiment.Run:
+    return experiment.run_experiment(processed_workspace(spark, data_dir, root), DATASET, split, **options)
 
 
 def _with_winner(run: experiment.Run) -> DataFrame:
@@ -27,29 +31,31 @@ def _with_winner(run: experiment.Run) -> DataFrame:
     return run.predictions.select(*_PREDICTION).withColumns(winner)
 
 
-def fixed_experiment(spark: SparkSession, data_dir: str, split: str = RANDOM) -> DataFrame:
+def fixed_experiment(
+    spark: SparkSession, data_dir: str, split: str = RANDOM, root: str | None = None
+) -> DataFrame:
     """How well the standard forest separates the classes: the baseline experiment's scores."""
-    return _run(spark, data_dir, split).metrics
+    return _run(spark, data_dir, root, split).metrics
 
 
-def fixed_experiment_random(spark: SparkSession, data_dir: str) -> DataFrame:
+def fixed_experiment_random(spark: SparkSession, data_dir: str, root: str | None = None) -> DataFrame:
     """The baseline experiment on a 75/25 split, flow by flow."""
-    return _run(spark, data_dir, RANDOM).predictions.select(*_PREDICTION, "confidence")
+    return _run(spark, data_dir, root, RANDOM).predictions.select(*_PREDICTION, "confidence")
 
 
-def fixed_experiment_holdout(spark: SparkSession, data_dir: str) -> DataFrame:
+def fixed_experiment_holdout(spark: SparkSession, data_dir: str, root: str | None = None) -> DataFrame:
     """The baseline experiment on attacks that were kept out of training, flow by flow."""
-    return _run(spark, data_dir, HOLDOUT).predictions.select(*_PREDICTION, "confidence")
+    return _run(spark, data_dir, root, HOLDOUT).predictions.select(*_PREDICTION, "confidence")
 
 
-def tuned_experiment_random(spark: SparkSession, data_dir: str) -> DataFrame:
+def tuned_experiment_random(spark: SparkSession, data_dir: str, root: str | None = None) -> DataFrame:
     """The 75/25 experiment with the best of nine forest settings, flow by flow."""
-    return _with_winner(_run(spark, data_dir, RANDOM, grid=tuning.Grid()))
+    return _with_winner(_run(spark, data_dir, root, RANDOM, grid=tuning.Grid()))
 
 
-def tuned_experiment_holdout(spark: SparkSession, data_dir: str) -> DataFrame:
+def tuned_experiment_holdout(spark: SparkSession, data_dir: str, root: str | None = None) -> DataFrame:
     """The unseen-attack experiment with the best of nine forest settings, flow by flow."""
-    return _with_winner(_run(spark, data_dir, HOLDOUT, grid=tuning.Grid()))
+    return _with_winner(_run(spark, data_dir, root, HOLDOUT, grid=tuning.Grid()))
 
 
 def fixed_experiment_from_files(spark: SparkSession, data_dir: str) -> DataFrame:
@@ -57,7 +63,7 @@ def fixed_experiment_from_files(spark: SparkSession, data_dir: str) -> DataFrame
     workspace = capture_workspace(spark, data_dir)
 
     def summarise(dataset: str) -> tuple | None:
-        if prepare_folder(workspace, dataset).isEmpty():
+        if prepare_folder(workspace, dataset, require_usable_file=False).isEmpty():
             return None
         run = experiment.run_experiment(workspace, dataset)
         sides = dict(run.predictions.groupBy("side").count().collect())
@@ -70,9 +76,9 @@ def fixed_experiment_from_files(spark: SparkSession, data_dir: str) -> DataFrame
     return local_table(spark, summaries, columns + "".join(f", {m} double" for m in REPORT_METRICS))
 
 
-def fit_forest(spark: SparkSession, data_dir: str) -> DataFrame:
+def fit_forest(spark: SparkSession, data_dir: str, root: str | None = None) -> DataFrame:
     """Fit the standard forest to all prepared flows, save it, and give its node table."""
-    workspace = processed_workspace(spark, data_dir)
+    workspace = processed_workspace(spark, data_dir, root)
     name = f"{DATASET}-{workspace.claim_run_id()}"
     forest = training.fit_forest(*experiment.load_processed(workspace, DATASET), model_name=name)
     return workspace.save_model(forest).nodes.drop("model_name")
@@ -110,27 +116,27 @@ def leave_one_attack_out(spark: SparkSession, data_dir: str) -> DataFrame:
     return studies.leave_one_attack_out(*experiment.load_processed(workspace, DATASET))
 
 
-def attack_detector_holdout(spark: SparkSession, data_dir: str) -> DataFrame:
+def attack_detector_holdout(spark: SparkSession, data_dir: str, root: str | None = None) -> DataFrame:
     """An attack-or-benign forest on unseen attacks and fresh benign flows; rates are reported."""
-    workspace = processed_workspace(spark, data_dir)
+    workspace = processed_workspace(spark, data_dir, root)
     flows, _ = workspace.processed_flows(DATASET)
     detections = workspace.write_report("detector", "scores", studies.detect_unseen_attacks(flows))
     workspace.write_report("detector", "rates", studies.detection_rates(detections))
     return detections
 
 
-def port_ablation(spark: SparkSession, data_dir: str) -> DataFrame:
+def port_ablation(spark: SparkSession, data_dir: str, root: str | None = None) -> DataFrame:
     """Whether the forest leans on port numbers; each class's recall both ways is reported."""
-    workspace = processed_workspace(spark, data_dir)
+    workspace = processed_workspace(spark, data_dir, root)
     ablation = studies.port_ablation(*experiment.load_processed(workspace, DATASET))
     ablation = workspace.write_report("port_ablation", "predictions", ablation)
     workspace.write_report("port_ablation", "recall", studies.recall_with_and_without_ports(ablation))
     return ablation
 
 
-def cross_validated_predictions(spark: SparkSession, data_dir: str) -> DataFrame:
+def cross_validated_predictions(spark: SparkSession, data_dir: str, root: str | None = None) -> DataFrame:
     """Every flow tested once over four folds; the folds' scores and their spread are reported."""
-    workspace = processed_workspace(spark, data_dir)
+    workspace = processed_workspace(spark, data_dir, root)
     predictions = studies.cross_validate(*experiment.load_processed(workspace, DATASET))
     scores = workspace.write_report("cross_validation", "folds", studies.fold_scores(predictions))
     workspace.write_report("cross_validation", "spread", studies.score_spread(scores))

@@ -22,9 +22,9 @@ def prepared_flows(spark: SparkSession, data_dir: str) -> DataFrame:
     return encode_labels(clean_flows(load(spark, data_dir, "raw_flows")))
 
 
-def processed_workspace(spark: SparkSession, data_dir: str) -> Workspace:
-    """A new workspace that holds the prepared flows as the dataset :data:`DATASET`."""
-    workspace = Workspace.scratch(spark)
+def processed_workspace(spark: SparkSession, data_dir: str, root: str | None = None) -> Workspace:
+    """A workspace, new unless its ``root`` is given, with the prepared flows as dataset :data:`DATASET`."""
+    workspace = Workspace(spark, root) if root else Workspace.scratch(spark)
     prepare_table(workspace, DATASET, load(spark, data_dir, "raw_flows"))
     return workspace
 

@@ -42,7 +42,7 @@ CAPTURE_IDENTIFIERS = ("flow_id", "src_ip", "dst_ip", "timestamp")
 IDENTIFIERS = (*CAPTURE_IDENTIFIERS, "flow_time")
 
 # Columns that say where a row came from, what it is, or what a model made of it.
-BOOKKEEPING = ("row_id", "dataset", "file_name", "test_dir", "side", "fold", "sample_no")
+BOOKKEEPING = ("row_id", "dataset", "file_name", "test_dir", "side", "fold", "sample_no", "malformed_line")
 TARGETS = ("label", "gt")
 MODEL_COLUMNS = (
     "model_name",

@@ -14,7 +14,8 @@ from pyspark.sql.types import StructType
 LOOKUP_BYTES = "spark.flowlens.lookupBytes"
 FOREST_BYTES = "spark.flowlens.forestBytes"
 ROWS_PER_TASK = "spark.flowlens.rowsPerTask"
-_LIMITS = {LOOKUP_BYTES: 32 << 20, FOREST_BYTES: 128 << 20, ROWS_PER_TASK: 250_000}
+MAX_CLASSES = "spark.flowlens.maxClasses"
+_LIMITS = {LOOKUP_BYTES: 32 << 20, FOREST_BYTES: 128 << 20, ROWS_PER_TASK: 250_000, MAX_CLASSES: 1000}
 
 _RECOMMENDED = {
     "spark.ui.enabled": "false",

@@ -5,32 +5,28 @@ lie under ``dataset=<name>/file_name=<name>/from_line=<n>/``, so that any name i
 tasks can write one large file. The readers accept both.
 """
 
-import logging
-from collections import defaultdict
-from collections.abc import Sequence
-from functools import reduce
+from collections.abc import Iterator, Sequence
 from urllib.parse import unquote
 
+import pyarrow as pa
+import pyarrow.compute as pc
 from pyspark.sql import Column, DataFrame, DataFrameReader, Window
 from pyspark.sql import functions as F
 from pyspark.sql.streaming import DataStreamReader
-from pyspark.sql.types import StringType, StructField, StructType
 
-from flowlens.functions.values import plain_name, quoted
+from flowlens.functions.values import plain_name, plain_name_of, text_array
 from flowlens.operators.cleaning import drop_repeated_columns, is_feature, trim_column_names
 from flowlens.operators.joins import join_lookup
-from flowlens.operators.parsing import FILE, header_layouts, parse_lines, readable_flows
+from flowlens.operators.parsing import FILE, header_layouts, parse_lines, readable_flows, with_layouts
 from flowlens.schema import FEATURES
-from flowlens.session import ROWS_PER_TASK, map_concurrently, size_limit
+from flowlens.session import ROWS_PER_TASK, size_limit
 from flowlens.sources.storage import Location, pin
-
-log = logging.getLogger(__name__)
+from flowlens.sources.task_files import first_line
 
 _FIRST_DATA_LINE = 2
-_FILES_NAMED_IN_WARNING = 5
 _RESTORED_PATH = r"/dataset=([^/]*)/file_name=([^/]*)/from_line=(\d+)/[^/]*$"
-_PLAIN_PATH = r"/([^/]*)/([^/]*)$"
-_MAX_LAYOUTS = 200
+# From narrow to wide, with the text that each can hold. Anything else is read as a double.
+_WHOLE_TYPES = {"int": r"^ *([+-]?\d{1,9})? *$", "bigint": r"^ *[+-]?\d{1,18} *$"}
 
 
 def capture_pieces(lines: DataFrame) -> DataFrame:
@@ -87,24 +83,42 @@ def _decoded(text: Column) -> Column:
 
 
 def _with_file_names(files: DataFrame) -> DataFrame:
-    restored = F.col("file_path").rlike(_RESTORED_PATH)
+    def step(from_end: int) -> Column:
+        return F.substring_index(F.substring_index("file_path", "/", -from_end), "/", 1)
 
-    def name(group: int) -> Column:
-        escaped = _decoded(F.regexp_extract("file_path", _RESTORED_PATH, group))
-        plain = F.regexp_extract("file_path", _PLAIN_PATH, group)
-        return _decoded(F.when(restored, escaped).otherwise(plain))
+    restored = step(4).startswith("dataset=") & step(2).startswith("from_line=")
 
-    return files.withColumns({"dataset": name(1), "file_name": name(2)})
+    def name(if_restored: int, if_plain: int) -> Column:
+        escaped = _decoded(F.substring_index(step(if_restored), "=", -1))
+        return _decoded(F.when(restored, escaped).otherwise(step(if_plain)))
 
+    return files.withColumns({"dataset": name(4, 2), "file_name": name(3, 1)})
 
-def file_headers(lines: DataFrame) -> DataFrame:
-    """The first line of each scanned file."""
-    # One task reads a block from start to end, so its ids follow the order of the lines.
-    first_blocks = lines.where("file_block_start = 0").withColumn(
-        "line_id", F.monotonically_increasing_id()
-    )
-    headers = first_blocks.groupBy("file_path").agg(F.min_by("line_text", "line_id").alias("header"))
-    return _with_file_names(headers)
+
+def file_headers(folder: Location) -> DataFrame:
+    """The ``file_path`` and first line of every file under a folder, pinned.
+
+    Tasks open the files and read just that line. Only where they cannot, Spark scans the first blocks.
+    """
+
+    def peek(listings: Iterator[pa.RecordBatch]) -> Iterator[pa.RecordBatch]:
+        for listing in listings:
+            yield listing.append_column("header", pa.array(map(first_line, listing[0].to_pylist()), pa.string()))
+
+    def skim(batches: Iterator[pa.RecordBatch]) -> Iterator[pa.RecordBatch]:
+        last_path = pa.array([""])
+        for batch in batches:
+            paths = batch["file_path"]
+            yield batch.filter(pc.not_equal(paths, pa.concat_arrays([last_path, paths[:-1]])))
+            last_path = paths[-1:]
+
+    schema = "file_path string, header string"
+    files = folder.spark.read.load(folder.literal, "binaryFile", recursiveFileLookup=True)
+    headers = pin(files.select("_metadata.file_path").mapInArrow(peek, schema))
+    if headers.where("header IS NULL").count() == 0:
+        return headers
+    first_blocks = scan_lines(folder.spark.read, folder).where("file_block_start = 0")
+    return pin(first_blocks.selectExpr("file_path", "line_text AS header").mapInArrow(skim, schema))
 
 
 def numbered_data_lines(
@@ -142,23 +156,38 @@ def numbered_data_lines(
     return blocks.select(*FILE).distinct(), numbered
 
 
-def read_flow_files(folder: Location, features: Sequence[str] | None = FEATURES) -> DataFrame:
-    """The readable flows of all files under a folder, with the features as doubles.
+class CaptureFolder:
+    """The CSV files under a folder. Their text is scanned once, and stays where it is read.
 
-    Columns are matched by name. Files whose header lacks a feature or the label are rejected.
-    With ``features`` set to None, they are those of the header that most files have.
+    Columns are matched by name. With ``features`` set to None, they are those of the header that most
+    files have.
     """
-    lines = scan_lines(folder.spark.read, folder)
-    headers = file_headers(lines)
-    if features is None:
-        headers = pin(headers)
-        features = _usual_features(headers)
-    layouts = pin(header_layouts(headers, features))
-    if rejected := layouts.where("NOT usable").select("file_name").take(_FILES_NAMED_IN_WARNING):
-        names = ", ".join(row.file_name for row in rejected)
-        log.warning("rejected files under %s that lack the label or a feature, such as %s", folder, names)
-    laid_out = join_lookup(lines.drop("file_block_start"), layouts.where("usable"), ["file_path"])
-    return readable_flows(parse_lines(laid_out, features), features)
+
+    def __init__(self, folder: Location, features: Sequence[str] | None = FEATURES):
+        self._folder = folder
+        self._headers = file_headers(folder)
+        self.features = _usual_features(self._headers) if features is None else features
+
+    def files(self) -> DataFrame:
+        """Each file with its header, the columns that it is ``missing``, and whether it is ``usable``."""
+        names = F.transform(F.split("header", ","), plain_name_of)
+        missing = F.array_except(text_array([*self.features, "label"]), names)
+        return _with_file_names(self._headers).withColumns({"missing": missing, "usable": F.size(missing) == 0})
+
+    def flows(self) -> DataFrame:
+        """The readable flows of the usable files, with the features as doubles."""
+        lines = _laid_out(self._folder, self._headers, self.features).where("usable")
+        return readable_flows(_with_file_names(parse_lines(lines, self.features)), self.features)
+
+
+def read_flow_files(folder: Location, features: Sequence[str] | None = FEATURES) -> DataFrame:
+    """The readable flows of all files under a folder, but for those that lack a feature or the label."""
+    return CaptureFolder(folder, features).flows()
+
+
+def _laid_out(folder: Location, headers: DataFrame, columns: Sequence[str]) -> DataFrame:
+    lines = scan_lines(folder.spark.read, folder).drop("file_block_start")
+    return with_layouts(lines, headers, ["file_path"], columns)
 
 
 def _usual_features(headers: DataFrame) -> list[str]:
@@ -170,45 +199,46 @@ def _usual_features(headers: DataFrame) -> list[str]:
 
 
 def read_flows(folder: Location) -> DataFrame:
-    """All columns and lines of all files under a folder, with the types that Spark infers.
+    """All columns and lines of all files under a folder, with types inferred in a first pass.
 
     This is the lenient reader, for a first look at unknown files. Columns are matched by name and
-    keep one spelling. A value that is missing, or is text in a feature, becomes null.
+    keep one spelling. A value that is missing, or is text in a feature, becomes null. Blank lines and
+    repeated headers are skipped. A line with too few or too many fields has only nulls, and its text
+    in ``malformed_line``.
     """
-    spark = folder.spark
-    headers = pin(file_headers(scan_lines(spark.read, folder)).where("trim(header) != ''"))
-    layouts = sorted(row.header for row in headers.select("header").distinct().take(_MAX_LAYOUTS + 1))
-    if not 0 < len(layouts) <= _MAX_LAYOUTS:
-        raise ValueError(f"expected 1 to {_MAX_LAYOUTS} different headers under {folder}")
-    paths = defaultdict(list)
-    # One short row per file, like the listing that Spark keeps for any scan.
-    numbered = headers.select("file_path", F.array_position(F.lit(layouts), F.col("header")))
-    for uri, number in numbered.toLocalIterator():
-        paths[layouts[number - 1]].append(Location.of_uri(spark, uri).literal)
-
-    spelling = {}
-    for name in ",".join(layouts).split(","):
-        spelling.setdefault(plain_name(name), name.strip())
-
-    def read_layout(header: str) -> DataFrame:
-        names = header.split(",")
-        inferred = spark.read.csv(paths[header], header=True, quote="", inferSchema=True).schema
-        # A label or identifier stays text even where it looks like a number.
-        kinds = [f.dataType if is_feature(name) else StringType() for name, f in zip(names, inferred)]
-        schema = StructType([StructField(field.name, kind) for field, kind in zip(inferred, kinds)])
-        table = spark.read.csv(paths[header], schema, header=True, quote="").toDF(*names)
-        table = drop_repeated_columns(trim_column_names(table))
-        return _with_numeric_features(table.toDF(*(spelling[plain_name(name)] for name in table.columns)))
-
-    tables = map_concurrently(spark, read_layout, layouts)
-    return reduce(lambda a, b: a.unionByName(b, allowMissingColumns=True), tables)
-
-
-def _with_numeric_features(table: DataFrame) -> DataFrame:
-    return table.withColumns(
-        {
-            name: F.expr(f"try_cast(string({quoted(name)}) AS double)")
-            for name, kind in table.dtypes
-            if is_feature(name) and kind not in ("int", "bigint", "double")
-        }
+    headers = file_headers(folder)
+    spellings = (
+        headers.select("header", F.posexplode(F.split("header", ",")).alias("position", "name"))
+        .groupBy("name")
+        .agg(F.min(F.struct("header", "position")).alias("first_seen"))
     )
+    names = [row.name for row in spellings.orderBy("first_seen").select("name").collect() if plain_name(row.name)]
+    if not names:
+        raise ValueError(f"found no headers under {folder}")
+    columns = list(dict.fromkeys(map(plain_name, names)))
+
+    well_formed = F.size("fields") == F.col("field_count")
+    cells = F.transform("positions", lambda position: F.nullif(F.get("fields", position), F.lit("")))
+    lines = (
+        _laid_out(folder, headers, columns)
+        .where((F.trim("line_text") != "") & (F.col("line_text") != F.col("header")))
+        .withColumn("fields", F.split("line_text", ","))
+        .select(F.when(well_formed, cells).alias("cells"), F.when(~well_formed, F.col("line_text")).alias("bad"))
+    )
+    texts = {name: F.col("cells")[number] for number, name in enumerate(columns)}
+    types = _numeric_types(lines, {name: text for name, text in texts.items() if is_feature(name)})
+    values = {name: text.try_cast(types.get(name, "string")) for name, text in texts.items()}
+    table = lines.select(*(values[plain_name(name)] for name in names), "bad").toDF(*names, "malformed_line")
+    return drop_repeated_columns(trim_column_names(table))
+
+
+def _numeric_types(lines: DataFrame, texts: dict[str, Column]) -> dict[str, str]:
+    """For each named column of text, the narrowest type that holds all its numbers."""
+    types = [*_WHOLE_TYPES, "double"]
+
+    def widest(text: Column) -> Column:
+        fitting = (F.when(text.rlike(pattern), number) for number, pattern in enumerate(_WHOLE_TYPES.values()))
+        return F.max(F.when(text.isNotNull(), F.coalesce(*fitting, F.lit(len(_WHOLE_TYPES)))))
+
+    found = lines.agg(F.array(*map(widest, texts.values()))).first()[0]
+    return {name: types[-1 if number is None else number] for name, number in zip(texts, found)}

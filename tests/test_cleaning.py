@@ -1,6 +1,8 @@
 """From CSV files to processed flows. The dirty lines are made up for the tests."""
 
+import bz2
 import gzip
+import zlib
 from collections import defaultdict
 from pathlib import Path
 from urllib.parse import unquote
@@ -11,15 +13,16 @@ from pyspark.sql import functions as F
 
 from flowlens.operators import cleaning, labels
 from flowlens.operators.exemplars import working_sample
-from flowlens.plans.prepare import prepare_folder, prepare_table
+from flowlens.plans.prepare import REJECTED_FILES, prepare_folder, prepare_table
 from flowlens.queries.captures import read_flows
 from flowlens.queries.captures_sql import READ_FLOW_FILES
 from flowlens.queries.steps_sql import CLEAN_FLOWS
+from flowlens.session import MAX_CLASSES
 from flowlens.sources import captures
 from flowlens.sources.storage import Location, cached
 from flowlens.sources.tables import load
 from tests import odd_tables
-from tests.support import assert_same_rows, run_sql
+from tests.support import assert_same_rows, plan_of, records, run_sql
 
 DIRTY_FILE = """\
 Flow ID, Src IP, Dst IP, Timestamp, Dst Port, Flow Duration,Flow Bytes/s, Label
@@ -59,7 +62,8 @@ def test_a_plain_folder_of_dirty_files_is_prepared(workspace, features, caplog):
         (80, 100, 1.5, "PortScan", 3),
         (82, 7, 6.0, "Worm", 4),
     ]
-    assert "stray.csv" in caplog.text
+    rejected = workspace.read_report("lab [1]", REJECTED_FILES).select("file_name", "missing").collect()
+    assert rejected == [("stray.csv", ["flow_duration", "flow_bytes_s"])] and REJECTED_FILES in caplog.text
 
     (raw / "monday 100%.csv").write_text(DIRTY_FILE.splitlines()[0])
     assert prepare_folder(workspace, "lab [1]", features).count() == 2
@@ -68,18 +72,36 @@ def test_a_plain_folder_of_dirty_files_is_prepared(workspace, features, caplog):
 
 def test_the_lenient_reader_unites_files_by_column_name(folder):
     (Path(folder.path) / "a.csv").write_text(" Avg. Size, Port, Port , Label\n1.5,80,81,007\n2.5\n")
+    (Path(folder.path) / "c.csv").write_text("port,label\n\nport,label\n81,Bot82,Worm\n")
     (Path(folder.path) / "b.csv").write_text("label,Flow ID,avg size,port\nBot,f1,n/a,22\nBot,f2,inf,23\n")
     flows = captures.read_flows(folder)
     types = {"Avg. Size": "double", "Port": "int", "Label": "string", "Flow ID": "string"}
-    assert flows.dtypes == list(types.items())
+    assert flows.dtypes == [*types.items(), ("malformed_line", "string")]
     assert set(flows.collect()) == {
-        (1.5, 80, "007", None),
-        (2.5, None, None, None),
-        (None, 22, "Bot", "f1"),
-        (float("inf"), 23, "Bot", "f2"),
+        (1.5, 80, "007", None, None),
+        (None, 22, "Bot", "f1", None),
+        (float("inf"), 23, "Bot", "f2", None),
+        (None, None, None, None, "2.5"),
+        (None, None, None, None, "81,Bot82,Worm"),
     }
 
 
+def test_hundreds_of_header_spellings_are_read_in_one_scan_that_moves_no_text(folder):
+    for number in range(201):
+        (Path(folder.path) / f"{number}.csv").write_text(f"{' ' * number}Port,Label\n{number},x\n")
+    for flows in (captures.read_flows(folder), captures.read_flow_files(folder, ["port"])):
+        plan = plan_of(flows)
+        assert plan.count("FileScan") == 1 and "Sort" not in plan and "Exchange hash" not in plan
+        assert sorted(port for (port,) in flows.select("port").collect()) == list(range(201))
+
+
+@pytest.mark.parametrize("suffix, compress", [("", bytes), (".bz2", bz2.compress), (".deflate", zlib.compress)])
+def test_headers_are_found_whether_or_not_tasks_can_open_the_files(folder, suffix, compress):
+    for name, text in {"a": "\ufeffPort,Label\r1,x\r", "b": "Label,Port\r\ny,2"}.items():
+        (Path(folder.path) / f"{name}.csv{suffix}").write_bytes(compress(text.encode()))
+    assert sorted(row.header for row in captures.file_headers(folder).collect()) == ["Label,Port", "Port,Label"]
+
+
 def test_the_lenient_reader_holds_every_flow_that_the_strict_one_reads(spark, small_dir):
     strict = run_sql(f"SELECT * EXCLUDE (dataset, file_name) FROM ({READ_FLOW_FILES})", small_dir)
     expected = spark.createDataFrame(strict)
@@ -122,7 +144,8 @@ def test_a_file_split_over_many_tasks_keeps_its_header_and_line_numbers(spark, t
 def test_preparing_the_output_again_changes_nothing(spark, workspace, odd_dir, file_format):
     once = prepare_table(workspace, "flows", load(spark, odd_dir, "raw_flows"), file_format)
     assert_same_rows(once.drop("gt"), run_sql(CLEAN_FLOWS, odd_dir), tolerance=0)
-    assert_same_rows(prepare_table(workspace, "flows", once, file_format), once, tolerance=0)
+    before = records(once)
+    assert_same_rows(prepare_table(workspace, "flows", once, file_format), before, tolerance=0)
 
 
 def test_excluded_labels_are_plain_text_and_optional(spark):
@@ -137,12 +160,15 @@ def test_class_ids_equal_those_of_the_alphabetical_indexer(spark, small_dir):
     assert indexer.fit(flows).transform(flows).where("gt != indexed").isEmpty()
 
 
-def test_any_number_of_labels_can_be_encoded_but_not_trained_on(cramped_spark):
-    flows = cramped_spark.range(3 * labels.MAX_CLASSES).withColumn("label", F.format_string("%05d", "id"))
+def test_any_number_of_labels_can_be_encoded_but_not_trained_on(spark, cramped_spark):
+    flows = cramped_spark.range(3000).withColumn("label", F.format_string("%05d", "id"))
     dictionary = labels.label_dictionary(flows)
-    assert labels.encode_labels(flows, dictionary).where("gt = id").count() == 3 * labels.MAX_CLASSES
+    assert labels.encode_labels(flows, dictionary).where("gt = id").count() == 3000
     with pytest.raises(ValueError, match="labels"):
         labels.class_labels(dictionary)
+    generous = spark.newSession()
+    generous.conf.set(MAX_CLASSES, 3000)
+    assert len(labels.class_labels(generous.createDataFrame(dictionary.toArrow()))) == 3000
 
 
 @pytest.mark.parametrize("size", [1, 50, 110])

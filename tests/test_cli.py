@@ -1,5 +1,7 @@
 from pathlib import Path
 
+import pytest
+
 from flowlens import cli
 
 RUN_ID = "29-02-2024-1200"
@@ -15,6 +17,9 @@ def test_command_line_takes_another_meter_from_files_to_scores(spark, workspace,
         cli.main([workspace.root.path, *arguments], spark)
         return capsys.readouterr().out
 
+    with pytest.raises(SystemExit, match="--all-columns"):
+        run("prepare", "lab")
+    assert not (workspace.root / "processed").exists()
     assert "Scan" in run("prepare", "lab", "--all-columns")
     options = ["--trees", "3", "--depth", "2", "--classes", "Scan", "--run-id", RUN_ID]
     assert f"model: lab-{RUN_ID}" in run("experiment", "lab", *options)
