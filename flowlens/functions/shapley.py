@@ -31,12 +31,12 @@ def shapley_sums(trees: Trees, values: np.ndarray, class_ids: np.ndarray) -> np.
     path_width = np.bincount(trees.leaf_ranges.leaf, minlength=len(trees.cover))
     path_start = np.cumsum(path_width) - path_width
     quadrature = cache(np.polynomial.legendre.leggauss)
-    for class_id in np.intersect1d(class_ids, np.arange(trees.shares.shape[1])):
+    for class_id in np.intersect1d(class_ids, np.arange(trees.classes)):
         rows = np.flatnonzero(class_ids == class_id)
         by_feature = np.ascontiguousarray(values[rows].T)
         total = np.zeros(by_feature.shape)
         # Most leaves give nothing to a given class, and are skipped.
-        output = trees.shares[:, int(class_id)]
+        output = trees.outputs[trees.output_no, int(class_id)]
         voting = np.flatnonzero((path_width > 0) & (output > 0))
         for width in np.unique(path_width[voting]).tolist():
             alike = voting[path_width[voting] == width]
@@ -48,6 +48,11 @@ def shapley_sums(trees: Trees, values: np.ndarray, class_ids: np.ndarray) -> np.
     return sums
 
 
+def shapley_sums_of_all_classes(trees: Trees, values: np.ndarray) -> np.ndarray:
+    """:func:`shapley_sums` for class 0, then for class 1 and so on, side by side."""
+    return np.hstack([shapley_sums(trees, values, np.full(len(values), gt)) for gt in range(trees.classes)])
+
+
 class _Paths:
     """The flow-independent factors of leaves that have equally many features on their path."""
 

@@ -26,42 +26,63 @@ class LeafRanges(NamedTuple):
 
 
 class Trees:
-    """Whole trees of one forest, built from their rows of the node table."""
+    """Whole trees of one forest, built from their rows of the node table.
+
+    Node ``n`` votes ``outputs[output_no[n]]``. Most leaves hold a single class and share its row of
+    ``outputs``, and splits share a row of zeros, so a node takes some 50 bytes for any number of classes.
+    """
 
     def __init__(self, nodes: pa.Table):
         nodes = nodes.sort_by([("tree_no", "ascending"), ("node_no", "ascending")])
         self.tree_no, self.node_no, left_no, right_no, feature_no = (
-            nodes[name].to_numpy().astype(np.int64)
-            for name in ("tree_no", "node_no", "left_no", "right_no", "feature_no")
+            nodes[name].to_numpy() for name in ("tree_no", "node_no", "left_no", "right_no", "feature_no")
         )
         self.is_leaf = left_no == -1
         self.roots = np.flatnonzero(self.node_no == 0)
-        self.feature = np.maximum(feature_no, 0)
+        self.feature = np.maximum(feature_no, 0).astype(np.int64)
         self.threshold = nodes["threshold"].to_numpy()
         counts = to_matrix(nodes["class_counts"])
         self.cover = counts.sum(axis=1)
-        self.shares = counts / self.cover[:, None]
+
+        self.classes = counts.shape[1]
+        mixed = np.flatnonzero(self.is_leaf & (np.count_nonzero(counts, axis=1) > 1))
+        plain_outputs = np.eye(self.classes + 1, self.classes)
+        self.outputs = np.vstack([plain_outputs, counts[mixed] / self.cover[mixed, None]])
+        self.output_no = np.where(self.is_leaf, counts.argmax(axis=1), self.classes).astype(np.int32)
+        self.output_no[mixed] = len(plain_outputs) + np.arange(len(mixed))
 
         # Children are positions in these arrays. A leaf is its own child, so walks rest there.
-        tree_start = self.tree_no << 32
+        tree_start = self.tree_no.astype(np.int64) << 32
         wanted = tree_start[:, None] + np.column_stack([left_no, right_no])
         self.children = np.searchsorted(tree_start + self.node_no, wanted)
         self.children[self.is_leaf] = np.flatnonzero(self.is_leaf)[:, None]
 
+    @cached_property
+    def shares(self) -> np.ndarray:
+        """The class shares of every node. Those of splits are added up from their leaves."""
+        shares, levels, nodes = self.outputs[self.output_no], [], self.roots
+        while len(splits := nodes[~self.is_leaf[nodes]]):
+            levels.append(splits)
+            nodes = self.children[splits].ravel()
+        for splits in reversed(levels):
+            below = self.children[splits]
+            shares[splits] = (shares[below] * self.cover[below, None]).sum(axis=1) / self.cover[splits, None]
+        return shares
+
     def votes(self, values: np.ndarray) -> np.ndarray:
         """Per flow and class, the sum over trees of the class's share in the leaf reached."""
-        total = np.zeros((len(values), self.shares.shape[1]))
+        total = np.zeros((len(values), self.classes))
         for rows, start in self._blocks(len(values)):
             block = total[rows]
-            for leaves in self._descend(values[rows], start):
-                block += self.shares.take(leaves, axis=0)
+            for numbers in self.output_no[self._descend(values[rows], start)]:
+                block += self.outputs.take(numbers, axis=0)
         return total
 
     def cut_votes(
         self, values: np.ndarray, tree_limits: Sequence[int], depth_limits: Sequence[int]
     ) -> np.ndarray:
         """Votes per ascending depth limit, tree limit and class, from a single descent."""
-        total = np.zeros((len(values), len(depth_limits), len(tree_limits), self.shares.shape[1]))
+        total = np.zeros((len(values), len(depth_limits), len(tree_limits), self.classes))
         voting = (self.tree_no[self.roots] < np.array(tree_limits)[:, None]).astype(float)
         for rows, reached in self._blocks(len(values)):
             for level, steps in enumerate(np.diff(depth_limits, prepend=0)):

@@ -2,12 +2,12 @@
 
 from collections.abc import Iterable, Sequence
 
-from pyspark.sql import Column, DataFrame
+from pyspark.sql import Column, DataFrame, Window
 from pyspark.sql import functions as F
 
 from flowlens.operators.cleaning import clean_flows
 from flowlens.operators.joins import join_lookup
-from flowlens.operators.ordered import first_per_group, for_sketching, number_rows
+from flowlens.operators.ordered import first_per_group, number_rows, sketched_quantiles
 from flowlens.operators.splits import gather_classes
 from flowlens.schema import WATCHED_CLASSES
 from flowlens.sources.storage import pin
@@ -27,15 +27,11 @@ def working_sample(flows: DataFrame, size: int = WORKING_SAMPLE_SIZE) -> DataFra
     Cleaning keeps the earliest copy of a flow, so later rows cannot change the sample. Ever longer
     leading stretches are cleaned until one holds enough flows, up to the whole table.
     """
-    rows, last_ids = (
-        for_sketching(flows)
-        .agg(F.count("*"), F.percentile_approx("row_id", _LEADING_SHARES, 100_000))
-        .first()
-    )
+    sketch = sketched_quantiles(flows, [], ["row_id"], _LEADING_SHARES).first()
     stretches = [
-        flows.where(F.col("row_id") <= last_id)
-        for share, last_id in zip(_LEADING_SHARES, last_ids or [])
-        if share * rows >= 1.25 * size
+        flows.where(F.col("row_id") <= F.lit(last_id).try_cast("bigint"))
+        for share, last_id in zip(_LEADING_SHARES, sketch.quantiles[0] if sketch else [])
+        if share * sketch.n >= 1.25 * size
     ]
     for stretch in stretches:
         cleaned = pin(clean_flows(stretch))
@@ -75,7 +71,8 @@ def class_exemplars(
 def first_correct_positions(scored: DataFrame, by: Sequence[str]) -> DataFrame:
     """Per class, its first row, its first correct row, and how many rows precede the latter.
 
-    Positions are counted against the few first rows of each group; nothing is sorted.
+    Repeated rows count once. Only rows before a group's last first-correct row are counted, each
+    against one small array; nothing is sorted.
     """
     firsts = pin(
         scored.where(F.col("gt").isNotNull())
@@ -86,9 +83,20 @@ def first_correct_positions(scored: DataFrame, by: Sequence[str]) -> DataFrame:
             F.min(F.when(_is_correct(), F.col("row_id"))).alias("first_correct_row_id"),
         )
     )
-    precedes = (F.col("row_id") < F.col("first_correct_row_id")).cast("bigint")
+    marks = pin(firsts.groupBy(*by).agg(F.sort_array(F.collect_set("first_correct_row_id")).alias("marks")))
+    next_mark = F.get(F.filter("marks", lambda mark: mark > F.col("row_id")), 0)
+    stretches = (
+        join_lookup(scored, marks, by)
+        .where(F.col("row_id") < F.array_max("marks"))
+        .select(*scored.columns, next_mark.alias("first_correct_row_id"))
+        .distinct()
+        .groupBy(*by, "first_correct_row_id")
+        .agg(F.count("*").alias("n"))
+    )
+    before = F.zeroifnull(F.sum("n").over(Window.partitionBy(*by).orderBy("first_correct_row_id")))
     return (
-        join_lookup(scored.select(*by, "row_id"), firsts, by)
-        .groupBy(*firsts.columns)
-        .agg(F.sum(precedes).alias("first_correct_position"))
+        firsts.unionByName(stretches, allowMissingColumns=True)
+        .withColumn("first_correct_position", F.when(F.col("first_correct_row_id").isNotNull(), before))
+        .where(F.col("gt").isNotNull())
+        .drop("n")
     )

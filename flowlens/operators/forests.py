@@ -1,19 +1,18 @@
 """Random forests as tables, and the one way in which flows meet their trees.
 
-Votes, leaf numbers and Shapley values are all sums over trees. Forests that pass a size check are
-broadcast and the flows stay where they are. Larger ones are cut into shards of whole trees that
-are shuffled to blocks of flows, and Spark adds up the shards' partial sums.
+Votes, leaf numbers and Shapley values are all sums over trees. The trees are broadcast, in shards of a
+checked size, and each task adds up the shards' sums for its flows. So the flows never move.
 """
 
+import pickle
 from collections.abc import Callable, Iterator, Sequence
 from dataclasses import astuple, dataclass
-from functools import cache, cached_property, reduce
-from math import ceil
+from functools import cached_property, reduce
 
 import numpy as np
 import pyarrow as pa
 import pyarrow.compute as pc
-from pyspark import Broadcast
+from pyspark import Broadcast, cloudpickle
 from pyspark.sql import Column, DataFrame
 from pyspark.sql import functions as F
 from pyspark.sql.types import NumericType
@@ -23,8 +22,7 @@ from flowlens.functions.trees import Trees
 from flowlens.functions.values import feature_array, text_array
 from flowlens.operators.joins import join_lookup, measured_bytes, spread
 from flowlens.schema import FEATURES, RUN_ID_LENGTH, TABLE_SCHEMAS, TEST_SET_PREFIX
-from flowlens.session import FOREST_BYTES, LOOKUP_BYTES, ROWS_PER_TASK, local_table, size_limit
-from flowlens.sources.storage import pin
+from flowlens.session import FOREST_BYTES, LOOKUP_BYTES, local_table, size_limit
 
 # Maps trees, a flows-by-features matrix and any per-flow arguments to one row of sums per flow.
 TreeSum = Callable[..., np.ndarray]
@@ -33,7 +31,6 @@ NOT_FINITE = "a feature is null, NaN or infinite; clean the flows first"
 
 # Models differ widely in cost. With only one split per core, their test sets are mixed to even it out.
 _MIX_SETS_BELOW = 128 << 20
-_FLOWS_PER_BATCH = 10_000
 _SUMS = pa.list_(pa.float64())
 
 
@@ -130,11 +127,36 @@ class Forests:
         self, inputs: DataFrame, output: str, tree_sum: TreeSum, *arguments: Column
     ) -> DataFrame:
         """Add the array column ``output``: ``tree_sum`` over all trees of each row's model."""
-        if self._node_bytes > size_limit(self.spark, FOREST_BYTES):
-            return self._sum_over_shards(inputs, output, tree_sum, arguments)
-        sums = _summing_udf(self._broadcast_nodes, tree_sum)
+        sums = _summing_udf(self._shards, tree_sum)
         return inputs.withColumn(output, sums("model_name", "features", *arguments))
 
+    def mean_over_inputs(self, inputs: DataFrame, tree_sum: TreeSum) -> DataFrame:
+        """Per model and ``position`` in the result of ``tree_sum``, its ``mean`` and ``mean_abs``.
+
+        Each batch is reduced where it is computed, so nothing comes back for single inputs.
+        """
+        shards = self._shards
+
+        def add_up(batches: Iterator[pa.RecordBatch]) -> Iterator[pa.RecordBatch]:
+            for batch in batches:
+                for name, rows, sums in shards.sums_by_model(tree_sum, *batch.columns):
+                    yield pa.record_batch(
+                        {
+                            "model_name": pa.repeat(name, sums.shape[1]),
+                            "position": np.arange(sums.shape[1], dtype=np.int32),
+                            "n": np.full(sums.shape[1], len(rows)),
+                            "total": sums.sum(axis=0),
+                            "size": np.abs(sums).sum(axis=0),
+                        }
+                    )
+
+        return (
+            inputs.select("model_name", "features")
+            .mapInArrow(add_up, "model_name string, position int, n bigint, total double, size double")
+            .groupBy("model_name", "position")
+            .agg(F.expr("sum(total) / sum(n) AS mean"), F.expr("sum(size) / sum(n) AS mean_abs"))
+        )
+
     @cached_property
     def _catalogue_is_small(self) -> bool:
         return measured_bytes(self.models) <= size_limit(self.spark, LOOKUP_BYTES)
@@ -145,65 +167,16 @@ class Forests:
         return join_lookup(rows, excerpt, [key])
 
     @cached_property
-    def _node_bytes(self) -> int:
-        return measured_bytes(self.aligned_nodes)
-
-    @cached_property
-    def _broadcast_nodes(self) -> Broadcast:
-        nodes = self.aligned_nodes.drop("gain").toArrow()
-        names, nodes = nodes["model_name"], nodes.drop_columns("model_name")
-        by_model = {name.as_py(): nodes.filter(pc.equal(names, name)) for name in names.unique()}
-        return self.spark.sparkContext.broadcast(by_model)
-
-    @cached_property
-    def _shards(self) -> int:
-        """How many shards bring the largest of the forests under the size limit."""
-        largest, total = _rows_per_model(self.aligned_nodes)
-        return ceil(self._node_bytes * largest / total / size_limit(self.spark, FOREST_BYTES))
-
-    def _sum_over_shards(
-        self, inputs: DataFrame, output: str, tree_sum: TreeSum, arguments: Sequence[Column]
-    ) -> DataFrame:
-        keyed = pin(inputs.withColumn("_key", F.monotonically_increasing_id()))
-        most_rows, _ = _rows_per_model(keyed)
-        shards, blocks = self._shards, max(1, ceil(most_rows / size_limit(self.spark, ROWS_PER_TASK)))
-        names = [f"_argument{number}" for number in range(len(arguments))]
-        cell = ["model_name", "_shard", "_block"]
-        flows = keyed.select(
-            "model_name",
-            F.explode(F.sequence(F.lit(0), F.lit(shards - 1))).alias("_shard"),
-            F.pmod(F.hash("_key"), F.lit(blocks)).alias("_block"),
-            "_key",
-            "features",
-            *(argument.alias(name) for argument, name in zip(arguments, names)),
-        )
-        nodes = self.aligned_nodes.withColumn("_shard", F.pmod("tree_no", F.lit(shards))).withColumn(
-            "_block", F.explode(F.sequence(F.lit(0), F.lit(blocks - 1)))
-        )
-
-        def sum_shard(block: pa.Table, shard: pa.Table) -> pa.Table:
-            block, sums = block.slice(0, len(block) if len(shard) else 0), []
-            if len(block):
-                trees = Trees(shard)
-                for batch in block.combine_chunks().to_batches(_FLOWS_PER_BATCH):
-                    given = (to_numpy(batch[name]) for name in names)
-                    sums.append(to_lists(tree_sum(trees, _finite_matrix(batch["features"]), *given)))
-            return block.select(["_key", "_shard"]).append_column("sums", pa.chunked_array(sums, _SUMS))
-
-        # Adding in shard order keeps the last bits the same from one run to the next.
-        total = F.expr(
-            "aggregate(slice(parts, 2, size(parts)), parts[0].sums,"
-            " (total, part) -> zip_with(total, part.sums, (a, b) -> a + b))"
-        )
-        totals = (
-            flows.groupBy(*cell)
-            .cogroup(nodes.groupBy(*cell))
-            .applyInArrow(sum_shard, "_key bigint, _shard int, sums array<double>")
-            .groupBy("_key")
-            .agg(F.sort_array(F.collect_list(F.struct("_shard", "sums"))).alias("parts"))
-            .select("_key", total.alias(output))
-        )
-        return keyed.join(totals.hint("merge"), "_key", "left").drop("_key")
+    def _shards(self) -> "_Shards":
+        """Fetch, shrink and broadcast one shard after the other, so that only one is held at a time."""
+        nodes, limit = self.aligned_nodes.drop("gain"), size_limit(self.spark, FOREST_BYTES)
+        by_model = {}
+        for condition in _shard_conditions(nodes, limit):
+            shard = nodes.where(condition).toArrow()
+            for name in shard["model_name"].unique():
+                trees = cloudpickle.dumps(Trees(shard.filter(pc.equal(shard["model_name"], name))))
+                by_model.setdefault(name.as_py(), []).append(self.spark.sparkContext.broadcast(trees))
+        return _Shards(by_model, limit)
 
 
 class Forest(Forests):
@@ -230,34 +203,77 @@ class Forest(Forests):
         return self.nodes
 
 
-def _rows_per_model(rows: DataFrame) -> tuple[int, int]:
-    """The most rows that any one model has, and the rows of all models."""
-    counts = rows.groupBy("model_name").agg(F.count("*").alias("n"))
-    return tuple(counts.agg(F.zeroifnull(F.max("n")), F.zeroifnull(F.sum("n"))).first())
+def _shard_conditions(nodes: DataFrame, limit: int) -> list[Column]:
+    """Cut the nodes into runs of whole trees that measure ``limit`` bytes at most, or are one tree."""
+    size = measured_bytes(nodes)
+    if size <= limit:
+        return [F.lit(True)]
+    tree = F.struct("model_name", "tree_no")
+    # One row per tree, weighted by the numbers in its nodes.
+    trees = nodes.groupBy(tree.alias("tree")).agg(F.sum(F.size("class_counts") + len(nodes.columns)))
+    weights = trees.orderBy("tree").collect()
+    capacity = limit * sum(weight for _, weight in weights) / size
+    runs, room = [], 0
+    for key, weight in weights:
+        if weight > room:
+            runs.append([])
+            room = capacity
+        runs[-1].append(key)
+        room -= weight
 
+    def literal(key: tuple) -> Column:
+        return F.struct(F.lit(key[0]).alias("model_name"), F.lit(key[1]).alias("tree_no"))
 
-def _finite_matrix(features: pa.Array) -> np.ndarray:
-    values = to_matrix(features)
-    if not np.isfinite(values).all():
-        raise ValueError(NOT_FINITE)
-    return values
+    return [tree.between(literal(run[0]), literal(run[-1])) for run in runs]
 
 
-def _summing_udf(nodes: Broadcast, tree_sum: TreeSum) -> Callable[..., Column]:
-    def sum_over_trees(batches: Iterator[tuple[pa.Array, ...]]) -> Iterator[pa.Array]:
-        trees_of = cache(lambda name: Trees(nodes.value[name]))
-        for names, features, *arguments in batches:
-            values, models = _finite_matrix(features), names.dictionary_encode()
-            order, parts = [], []
-            for code, name in enumerate(models.dictionary.to_pylist()):
+class _Shards:
+    """Each model's broadcast shards, as one task uses them.
+
+    The task keeps shards unpacked up to ``memory`` bytes. It reads any others anew for each batch,
+    from the copy on its executor's disk, so a forest need not fit in memory.
+    """
+
+    def __init__(self, by_model: dict[str, list[Broadcast]], memory: int):
+        self._by_model = by_model
+        self._room = memory
+        self._kept: dict[Broadcast, Trees] = {}
+
+    def sums_by_model(
+        self, tree_sum: TreeSum, names: pa.Array, features: pa.Array, *arguments: pa.Array
+    ) -> Iterator[tuple[str, np.ndarray, np.ndarray]]:
+        """For each model in a batch that has trees: its name, its rows and their sums."""
+        values, models = to_matrix(features), names.dictionary_encode()
+        if not np.isfinite(values).all():
+            raise ValueError(NOT_FINITE)
+        for code, name in enumerate(models.dictionary.to_pylist()):
+            if name in self._by_model:
                 rows = np.flatnonzero(models.indices.to_numpy() == code)
-                order.append(rows)
-                if name in nodes.value:
-                    given = (to_numpy(argument)[rows] for argument in arguments)
-                    parts.append(to_lists(tree_sum(trees_of(name), values[rows], *given)))
-                else:
-                    parts.append(pa.nulls(len(rows), _SUMS))
-            yield pa.concat_arrays(parts).take(np.argsort(np.concatenate(order)))
+                given = [values[rows], *(to_numpy(argument)[rows] for argument in arguments)]
+                parts = (tree_sum(self._trees(shard), *given) for shard in self._by_model[name])
+                yield name, rows, reduce(np.add, parts)
+
+    def _trees(self, shard: Broadcast) -> Trees:
+        if shard in self._kept:
+            return self._kept[shard]
+        # Its `value` would stay in memory for as long as the worker lives.
+        packed = shard.load_from_path(shard._path)
+        trees = pickle.loads(packed)
+        if len(packed) <= self._room:
+            self._kept[shard] = trees
+            self._room -= len(packed)
+        return trees
+
+
+def _summing_udf(shards: _Shards, tree_sum: TreeSum) -> Callable[..., Column]:
+    def sum_over_trees(batches: Iterator[tuple[pa.Array, ...]]) -> Iterator[pa.Array]:
+        for columns in batches:
+            # The rows of a model without trees keep pointing at the null in first place.
+            places, parts = np.zeros(len(columns[0]), int), [pa.nulls(1, _SUMS)]
+            for _, rows, sums in shards.sums_by_model(tree_sum, *columns):
+                places[rows] = sum(map(len, parts)) + np.arange(len(rows))
+                parts.append(to_lists(sums))
+            yield pa.concat_arrays(parts).take(places)
 
     # The mark keeps Spark from copying the call into every filter on its result.
     return F.arrow_udf(sum_over_trees, "array<double>").asNondeterministic()

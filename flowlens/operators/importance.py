@@ -5,9 +5,10 @@ from math import ceil, log
 from pyspark.sql import Column, DataFrame, Window
 from pyspark.sql import functions as F
 
+from flowlens.functions.shapley import shapley_sums_of_all_classes
 from flowlens.functions.trees import Trees
 from flowlens.functions.values import all_finite, feature_name, in_sample, text_array, to_nine_decimals
-from flowlens.operators.explain import for_every_class, per_feature, with_shapley_values
+from flowlens.operators.explain import per_feature, with_shapley_values
 from flowlens.operators.forests import Forest, Forests
 from flowlens.operators.joins import join_lookup
 from flowlens.operators.scoring import score
@@ -22,14 +23,16 @@ def shap_feature_ranking(inputs: DataFrame, forests: Forests) -> DataFrame:
     """Rank the features of every forest and class by mean absolute Shapley value."""
     group = ["model_name", "class_id"]
     by_size = Window.partitionBy(*group).orderBy(F.desc("mean_abs_phi"), "feature")
+    width = len(forests.features)
+    means = forests.with_catalogue(forests.mean_over_inputs(inputs, shapley_sums_of_all_classes), "num_trees")
     return (
-        per_feature(for_every_class(inputs, forests), *group)
-        .groupBy(*group, "position")
-        .agg(
-            to_nine_decimals(F.avg(F.abs("phi"))).alias("mean_abs_phi"),
-            to_nine_decimals(F.avg("phi")).alias("mean_phi"),
+        means.selectExpr("*", f"int(position DIV {width}) AS class_id", f"position % {width} AS feature_no")
+        .select(
+            *group,
+            feature_name(forests.features, "feature_no"),
+            to_nine_decimals(F.expr("mean_abs / num_trees")).alias("mean_abs_phi"),
+            to_nine_decimals(F.expr("mean / num_trees")).alias("mean_phi"),
         )
-        .select(*group, feature_name(forests.features), "mean_abs_phi", "mean_phi")
         .withColumn("feature_rank", F.row_number().over(by_size))
     )
 

@@ -2,19 +2,19 @@
 
 from collections.abc import Sequence
 
-from pyspark.sql import Column, DataFrame, Window, WindowSpec
+from pyspark.sql import Column, DataFrame, GroupedData, Window, WindowSpec
 from pyspark.sql import functions as F
 
-from flowlens.functions.values import feature_array, quoted
+from flowlens.functions.values import feature_array, number_array, quoted
 from flowlens.operators.joins import join_lookup
 from flowlens.sources.storage import pin
 
 SLICE = "_slice"
 
-# A quantile sketch is off by at most 1 / accuracy of the rows.
-SKETCH_ACCURACY = 2000
-_BRACKET_MARGIN = 5 / SKETCH_ACCURACY
-_MAX_PARTIAL_SKETCHES = 10_000
+# A KLL sketch of this size misplaces a value by 0.03% of the rows or so; the margin is over ten times that.
+_SKETCH_SIZE = 4096
+_BRACKET_MARGIN = 0.004
+_TASKS_PER_MERGE = 1000
 
 
 def first_per_group(
@@ -93,18 +93,34 @@ def number_rows(rows: DataFrame, groups: Sequence[str], order: str, number: str)
     return counted.select(*map(quoted, rows.columns), (F.col("_one_so_far") - 1).alias(number))
 
 
-def for_sketching(rows: DataFrame) -> DataFrame:
-    """Bound the number of input tasks, since one task merges all partial sketches of a group."""
-    return rows.coalesce(_MAX_PARTIAL_SKETCHES)
+def by_task_batch(rows: DataFrame, groups: Sequence[str]) -> GroupedData:
+    """Group for the first of two levels of merging sketches, so that no task merges those of all others."""
+    batch = F.expr(f"spark_partition_id() DIV {_TASKS_PER_MERGE}")
+    return rows.withColumn("_task_batch", batch).groupBy(*groups, "_task_batch")
 
 
-def sketched_quantiles(columns: Sequence[str], shares: Sequence[float]) -> Column:
-    """An aggregate giving, per column, its approximate quantiles at these shares."""
-    wanted = f"array({', '.join(f'{share!r}D' for share in shares)})"
-    sketches = (
-        f"percentile_approx(double({quoted(name)}), {wanted}, {SKETCH_ACCURACY})" for name in columns
+def sketched_quantiles(
+    rows: DataFrame, groups: Sequence[str], columns: Sequence[str], shares: Sequence[float]
+) -> DataFrame:
+    """Per group its number of rows ``n`` and, per column, the approximate ``quantiles`` at these shares.
+
+    The columns must not be null. No rows give no result, even without groups.
+    """
+    partial = [
+        F.expr(f"kll_sketch_agg_double(double({quoted(name)}), {_SKETCH_SIZE}) AS sketch{number}")
+        for number, name in enumerate(columns)
+    ]
+    merged = ", ".join(f"kll_merge_agg_double(sketch{number})" for number in range(len(columns)))
+    wanted = number_array(shares)
+    quantiles = F.transform("sketches", lambda sketch: F.kll_sketch_get_quantile_double(sketch, wanted))
+    return (
+        by_task_batch(rows, groups)
+        .agg(F.count("*").alias("n"), *partial)
+        .groupBy(*groups)
+        .agg(F.sum("n").alias("n"), F.expr(f"array({merged})").alias("sketches"))
+        .where("n > 0")
+        .select(*groups, "n", quantiles.alias("quantiles"))
     )
-    return F.expr(f"array({', '.join(sketches)})")
 
 
 def exact_quantiles(
@@ -122,8 +138,8 @@ def exact_quantiles(
         for j in cut_numbers
         for margin in (-_BRACKET_MARGIN, _BRACKET_MARGIN)
     ]
-    edges = sketched_quantiles(columns, shares).alias("edges")
-    brackets = pin(for_sketching(rows).groupBy(*groups).agg(edges))
+    sketched = sketched_quantiles(rows, groups, columns, shares)
+    brackets = pin(sketched.select(*groups, F.col("quantiles").alias("edges")))
 
     in_brackets = " ".join(
         f"WHEN value <= edges[position][{low + 1}] THEN greatest(value, edges[position][{low}])"

@@ -2,11 +2,11 @@
 
 from collections.abc import Sequence
 
-from pyspark.sql import Column, DataFrame, Window
+from pyspark.sql import DataFrame, Window
 from pyspark.sql import functions as F
 
 from flowlens.functions.values import (
-    content_hash,
+    content_id,
     is_attempt,
     quoted,
     sum_where,
@@ -14,7 +14,6 @@ from flowlens.functions.values import (
     to_nine_decimals,
 )
 from flowlens.operators.cleaning import clean_flows, feature_columns, is_complete, usable_flows
-from flowlens.operators.joins import join_lookup
 from flowlens.operators.labels import encode_labels, label_dictionary
 from flowlens.operators.statistics import for_every_feature
 from flowlens.schema import TEST, TRAIN
@@ -86,23 +85,16 @@ def bad_value_profile(flows: DataFrame) -> DataFrame:
     return for_every_feature(counts, features).fillna(0)
 
 
-def _suspects(flows: DataFrame, columns: list[str], several: Column) -> DataFrame:
-    """The flows whose hash over ``columns`` passes an aggregate test.
+def duplicate_groups(flows: DataFrame) -> DataFrame:
+    """The sets of flows that deduplication collapses, with how many ids and sources each spans.
 
-    Most flows are unique. Ruling them out on eight bytes each keeps them out of the groupings that
-    follow. The rest are compared by value there, so a chance collision does no harm.
+    The flows are read once, and a 128-bit id is shuffled in place of their features.
     """
-    hashed = flows.withColumn("_hash", content_hash(columns))
-    shared = hashed.groupBy("_hash").agg(several.alias("several")).where("several").select("_hash")
-    return join_lookup(hashed, pin(shared), ["_hash"], "left_semi").drop("_hash")
-
-
-def duplicate_groups(flows: DataFrame) -> DataFrame:
-    """The sets of flows that deduplication collapses, with how many ids and sources each spans."""
-    content = [*feature_columns(flows), "label"]
+    content = content_id(feature_columns(flows))
     return (
-        _suspects(usable_flows(flows), content, F.count("*") > 1)
-        .groupBy(*map(quoted, content))
+        usable_flows(flows)
+        .withColumns(content)
+        .groupBy(*content, "label")
         .agg(
             F.min("row_id").alias("row_id"),
             F.count("*").alias("copies"),
@@ -118,11 +110,12 @@ def duplicate_groups(flows: DataFrame) -> DataFrame:
 
 def conflicting_labels(flows: DataFrame) -> DataFrame:
     """The clean flows whose features also occur under another label."""
-    features = feature_columns(flows)
-    same_features = Window.partitionBy(*map(quoted, features))
+    content = content_id(feature_columns(flows))
+    same_features = Window.partitionBy(*content)
     return (
-        _suspects(usable_flows(flows), features, F.count_distinct("label") > 1)
-        .groupBy(*map(quoted, features), "label")
+        usable_flows(flows)
+        .withColumns(content)
+        .groupBy(*content, "label")
         .agg(F.min("row_id").alias("row_id"), F.count("*").alias("copies"))
         .select(
             "row_id",

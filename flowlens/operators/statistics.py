@@ -12,8 +12,8 @@ from flowlens.functions.batches import to_matrix
 from flowlens.functions.values import feature_array, feature_name, quoted
 from flowlens.operators.cleaning import feature_columns
 from flowlens.operators.ordered import (
+    by_task_batch,
     exact_quantiles,
-    for_sketching,
     running_sums,
     sketched_quantiles,
     slice_by_range,
@@ -149,13 +149,11 @@ def feature_shift(flows: DataFrame, first: str, second: str) -> DataFrame:
 
 
 def estimate_quantiles(flows: DataFrame, bins: int = 32) -> DataFrame:
-    """Per feature, the values that cut it into equally filled bins, to 0.05% of the flows."""
+    """Per feature, the values that cut it into equally filled bins, to about 0.1% of the flows."""
     features = feature_columns(flows)
-    cuts = sketched_quantiles(features, [cut / bins for cut in range(1, bins)])
     return (
-        for_sketching(flows)
-        .agg(F.count("*").alias("flows"), cuts.alias("cuts"))
-        .select("flows", F.posexplode("cuts").alias("position", "cuts"))
+        sketched_quantiles(flows, [], features, [cut / bins for cut in range(1, bins)])
+        .select(F.col("n").alias("flows"), F.posexplode("quantiles").alias("position", "cuts"))
         .select("flows", "position", F.posexplode("cuts").alias("cut", "cut_value"))
         .select(feature_name(features), (F.col("cut") + 1).alias("cut_no"), "flows", "cut_value")
     )
@@ -166,19 +164,17 @@ def estimate_distinct_values(flows: DataFrame) -> DataFrame:
     features = feature_columns(flows)
 
     def summary(name: str) -> str:
-        sketch = f"hll_sketch_agg(xxhash64({name}), {_DISTINCT_SKETCH_BITS})"
-        return f"struct(hll_sketch_estimate({sketch}) AS estimate, min({name}) = max({name}) AS constant)"
+        value = f"xxhash64({quoted(name)})"
+        sketch = f"hll_sketch_agg({value}, {_DISTINCT_SKETCH_BITS})"
+        return f"struct({sketch} AS sketch, min({value}) AS least, max({value}) AS greatest)"
 
-    summaries = F.expr(f"array({', '.join(summary(quoted(name)) for name in features)})")
+    # The hash of a single number is one to one, so equal hashes mean equal values.
+    constant = F.min("summary.least") == F.max("summary.greatest")
+    estimate = F.greatest(F.hll_sketch_estimate(F.hll_union_agg("summary.sketch")), F.lit(2))
     return (
-        for_sketching(flows)
-        .groupBy("label")
-        .agg(summaries.alias("summaries"))
+        by_task_batch(flows, ["label"])
+        .agg(F.expr(f"array({', '.join(map(summary, features))})").alias("summaries"))
         .select("label", F.posexplode("summaries").alias("position", "summary"))
-        .select(
-            "label",
-            feature_name(features),
-            F.expr("if(summary.constant, 1, greatest(summary.estimate, 2))").alias("distinct_values"),
-            F.col("summary.constant").alias("is_constant"),
-        )
+        .groupBy("label", feature_name(features))
+        .agg(F.when(constant, 1).otherwise(estimate).alias("distinct_values"), constant.alias("is_constant"))
     )

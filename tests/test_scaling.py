@@ -9,10 +9,18 @@ from pyspark.sql import Window
 from pyspark.sql import functions as F
 
 from flowlens.operators import ordered
+from flowlens.operators.explain import with_shapley_values
 from flowlens.operators.joins import join_lookup, measured_bytes, salted_join
 from flowlens.operators.scoring import score_flows
-from flowlens.queries import evaluation, steps, traffic
+from flowlens.queries import evaluation, explanations, steps, traffic
+from flowlens.queries.flows import (
+    approx_distinct_values,
+    approx_feature_quantiles,
+    conflicting_labels,
+    duplicate_flow_groups,
+)
 from flowlens.queries.inputs import SERVING_MODEL, live_traffic
+from flowlens.session import FOREST_BYTES
 from flowlens.sources.storage import pin
 from tests.support import assert_same_rows, plan_of
 
@@ -91,9 +99,37 @@ def test_scoring_leaves_the_flows_where_they_are(spark, small_dir):
     assert "Exchange" not in plan and plan.count("sum_over_trees(") == 1
 
 
-def test_a_forest_too_large_to_broadcast_is_shuffled_in_shards(cramped_spark, odd_dir):
-    plan = plan_of(score_flows(*live_traffic(cramped_spark, odd_dir, SERVING_MODEL)))
-    assert "FlatMapCoGroupsInArrow" in plan and "Broadcast" not in plan
+def test_a_forest_of_many_shards_also_leaves_the_flows_where_they_are(spark, small_dir):
+    session = spark.newSession()
+    session.conf.set(FOREST_BYTES, measured_bytes(live_traffic(spark, small_dir, SERVING_MODEL)[1].nodes) // 8)
+    results = []
+    for flows, forest in (live_traffic(each, small_dir, SERVING_MODEL) for each in (spark, session)):
+        explained = with_shapley_values(score_flows(flows.withColumnRenamed("row_id", "id"), forest), forest, 0)
+        plan = plan_of(explained)
+        assert "Exchange" not in plan and "ExistingRDD" not in plan and plan.count("FileScan") == 1
+        results.append(explained.select("id", "raw_prediction", "phi"))
+    assert_same_rows(*results, tolerance=1e-12)
+
+
+@pytest.mark.parametrize("query", [duplicate_flow_groups, conflicting_labels])
+def test_equal_flows_are_found_in_one_scan_without_shuffling_features(spark, small_dir, query):
+    plan = plan_of(query(spark, small_dir))
+    assert plan.count("Scan") == 1 and "Join" not in plan and not re.search(r"Exchange.*src_port", plan)
+
+
+def test_positions_are_counted_without_pairing_rows_with_classes(spark, small_dir):
+    plan = plan_of(evaluation.first_correct_position(spark, small_dir))
+    assert plan.count("Join") == 1 and re.search(r"Join.*row_id#\d+L < array_max\(marks", plan)
+
+
+def test_the_feature_ranking_neither_repeats_nor_explodes_rows(spark, small_dir):
+    assert "Generate" not in plan_of(explanations.shap_feature_ranking(spark, small_dir))
+
+
+@pytest.mark.parametrize("query", [approx_feature_quantiles, approx_distinct_values])
+def test_sketches_are_merged_in_two_levels(spark, small_dir, query):
+    plan = plan_of(query(spark, small_dir))
+    assert re.search(r"Exchange hashpartitioning.*_task_batch", plan) and "Coalesce" not in plan
 
 
 def test_top_rows_are_limited_before_the_shuffle(spark, small_dir):
