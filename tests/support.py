@@ -1,6 +1,9 @@
 """Running DuckDB over a folder of tables, and comparing results."""
 
 import math
+import threading
+from concurrent.futures import ThreadPoolExecutor
+from contextlib import contextmanager
 from pathlib import Path
 
 import duckdb
@@ -30,6 +33,29 @@ def plan_of(table: DataFrame) -> str:
     return table._jdf.queryExecution().executedPlan().toString()
 
 
+@contextmanager
+def executor_losses(spark):
+    """Discard all shuffle output and cached blocks, at growing intervals so that jobs can finish."""
+    environment, finished = spark._jvm.org.apache.spark.SparkEnv.get(), threading.Event()
+
+    def keep_losing() -> int:
+        losses = 0
+        while not finished.wait(0.3 * 1.1**losses):
+            environment.mapOutputTracker().removeOutputsOnExecutor(environment.executorId())
+            for rdd_id in spark._jsc.getPersistentRDDs().keySet().toArray():
+                environment.blockManager().master().removeRdd(rdd_id, False)
+            losses += 1
+        return losses
+
+    with ThreadPoolExecutor(1) as pool:
+        losing = pool.submit(keep_losing)
+        try:
+            yield
+        finally:
+            finished.set()
+    assert losing.result() > 0
+
+
 def assert_same_rows(actual, expected, tolerance: float = 2e-9) -> None:
     """Both hold the same columns and the same bag of rows, up to floating-point noise."""
     if isinstance(actual, pa.Table) and isinstance(expected, pa.Table):

@@ -1,38 +1,11 @@
 """Results stay the same when everything that executors hold is lost again and again."""
 
-import threading
-from concurrent.futures import ThreadPoolExecutor
-from contextlib import contextmanager
-
 from flowlens.operators.training import ForestSettings, fit_forest
 from flowlens.queries import evaluation, evaluation_sql, flows, flows_sql, traffic, traffic_sql
 from flowlens.session import map_concurrently
 from flowlens.sources.tables import load
 from tests.odd_tables import LABELS
-from tests.support import assert_same_rows, records, run_sql
-
-
-@contextmanager
-def executor_losses(spark):
-    """Discard all shuffle output and cached blocks, at growing intervals so that jobs can finish."""
-    environment, finished = spark._jvm.org.apache.spark.SparkEnv.get(), threading.Event()
-
-    def keep_losing() -> int:
-        losses = 0
-        while not finished.wait(0.3 * 1.1**losses):
-            environment.mapOutputTracker().removeOutputsOnExecutor(environment.executorId())
-            for rdd_id in spark._jsc.getPersistentRDDs().keySet().toArray():
-                environment.blockManager().master().removeRdd(rdd_id, False)
-            losses += 1
-        return losses
-
-    with ThreadPoolExecutor(1) as pool:
-        losing = pool.submit(keep_losing)
-        try:
-            yield
-        finally:
-            finished.set()
-    assert losing.result() > 0
+from tests.support import assert_same_rows, executor_losses, records, run_sql
 
 
 def test_sliced_salted_and_sharded_queries_survive(cramped_spark, odd_dir):
