@@ -1,24 +1,14 @@
-"""What tasks need besides their rows: models built once per worker, and files on shared storage."""
+"""What tasks need besides their rows: models built once per worker, and places for their files."""
 
-import io
 import os
-import re
-import uuid
-from collections.abc import Callable, Iterator
-from contextlib import contextmanager
+from collections.abc import Callable
 from pathlib import Path
-from string import punctuation
-from typing import BinaryIO
-from urllib.parse import quote
 
-from pyarrow.fs import FileSystem
 from pyspark import TaskContext
 from pyspark.sql import SparkSession
 
 from flowlens.sources.storage import Location
 
-_BUFFER_BYTES = 1 << 20
-
 
 class PerWorker:
     """Broadcasts plain data, from which each Python worker builds an object once for all its tasks."""
@@ -52,23 +42,3 @@ def claim_folder(folder: Location) -> str:
 def part_name(suffix: str) -> str:
     """The name of the running task's output file. Every attempt at the task gets the same."""
     return f"part-{TaskContext.get().partitionId():08d}{suffix}"
-
-
-@contextmanager
-def new_file(folder_uri: str, name: str) -> Iterator[BinaryIO]:
-    """Write a file that gets its name only once it is complete, so a lost task leaves no half file."""
-    system, folder = _resolve(folder_uri)
-    draft = f"{folder}/.{uuid.uuid4().hex}.draft"
-    with system.open_output_stream(draft, compression=None, buffer_size=_BUFFER_BYTES) as stream:
-        yield stream
-    system.move(draft, f"{folder}/{name}")
-
-
-def open_file(uri: str) -> BinaryIO:
-    """A buffered, seekable stream."""
-    system, path = _resolve(uri)
-    return io.BufferedReader(system.open_input_file(path), _BUFFER_BYTES)
-
-
-def _resolve(uri: str) -> tuple[FileSystem, str]:
-    return FileSystem.from_uri(quote(re.sub(r"^s3[an]:", "s3:", uri), safe=punctuation))

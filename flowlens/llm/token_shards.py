@@ -24,9 +24,10 @@ from pyspark.sql import functions as F
 from flowlens.llm.byte_pairs import BatchTokenizer
 from flowlens.llm.columns import column, text_of
 from flowlens.llm.ragged import Ragged, chunks
-from flowlens.llm.resources import PerWorker, claim_folder, new_file, open_file, part_name, read_vocabulary
+from flowlens.llm.resources import PerWorker, claim_folder, part_name, read_vocabulary
 from flowlens.llm.simple8b import BLOCK, PackedIds
 from flowlens.sources.storage import Location, stage
+from flowlens.sources.task_files import new_file, open_file
 
 TOKENIZER = "byte_bpe_50k.json"
 

@@ -19,10 +19,11 @@ from pyspark.sql.types import StructType
 
 from flowlens.llm.columns import column, content_key
 from flowlens.llm.ragged import CHUNK_BYTES
-from flowlens.llm.resources import claim_folder, new_file, open_file, part_name
+from flowlens.llm.resources import claim_folder, part_name
 from flowlens.llm.warc_format import PAGE_ID_FIELD, DamagedRecord, digest_label, encode_record, read_records
 from flowlens.operators.joins import join_lookup
 from flowlens.sources.storage import Location, stage
+from flowlens.sources.task_files import new_file, open_file
 
 RECORDS = (
     "file string, offset long, length long, record_type string, record_id string, refers_to string, "
