@@ -7,6 +7,7 @@ from concurrent.futures import ThreadPoolExecutor
 import pyarrow as pa
 from pyspark import inheritable_thread_target
 from pyspark.sql import DataFrame, SparkSession
+from pyspark.sql import functions as F
 from pyspark.sql.pandas.types import to_arrow_schema
 from pyspark.sql.types import StructType
 
@@ -48,6 +49,12 @@ def local_table(spark: SparkSession, rows: Iterable[Sequence], schema: str | Str
     return spark.createDataFrame(pa.Table.from_pylist(records, to_arrow_schema(struct)), struct)
 
 
+def empty_table(spark: SparkSession, schema: StructType) -> DataFrame:
+    """A table without rows, which the optimiser removes from any plan."""
+    nulls = (F.lit(None).cast(field.dataType).alias(field.name) for field in schema)
+    return spark.range(0).select(*nulls).where(F.lit(False))
+
+
 def map_concurrently(
     spark: SparkSession, job: Callable, items: Iterable, parallelism: int = 8
 ) -> list:

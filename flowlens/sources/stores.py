@@ -16,7 +16,7 @@ from pyspark.sql import functions as F
 from pyspark.sql.types import LongType, StructField, StructType
 
 from flowlens.functions.values import quoted
-from flowlens.session import local_table
+from flowlens.session import empty_table
 from flowlens.sources.storage import Location
 
 # An append table folds this many parts of one size into a larger one.
@@ -107,7 +107,7 @@ class _BatchStore:
     def _scan(self, schema: StructType, since: int = 0) -> DataFrame:
         parts = [commit.folder.literal for commit in self.current() if commit.version >= since]
         spark = self.folder.spark
-        return spark.read.schema(schema).parquet(*parts) if parts else local_table(spark, [], schema)
+        return spark.read.schema(schema).parquet(*parts) if parts else empty_table(spark, schema)
 
 
 class AppendTable(_BatchStore):
