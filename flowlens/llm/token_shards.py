@@ -172,5 +172,5 @@ def read_token_shards(folder: Location, as_bytes: bool = False) -> DataFrame:
                 raise ValueError(f"{entry['file']} does not hold the {entry['n_tokens']} ids that the index lists")
 
     index = shard_index(folder)
-    tasks = index.repartition(max(1, index.count()))
-    return tasks.mapInArrow(read, f"doc_id long, start long, n_tokens long, ids {'binary' if as_bytes else 'array<long>'}")
+    schema = f"doc_id long, start long, n_tokens long, ids {'binary' if as_bytes else 'array<long>'}"
+    return index.repartition(max(1, index.count())).mapInArrow(read, schema)
