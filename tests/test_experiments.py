@@ -6,6 +6,7 @@ import pytest
 from pyspark.sql import functions as F
 
 from flowlens.operators.forests import Forest
+from flowlens.operators.splits import held_back_rows, random_split
 from flowlens.operators.training import ForestSettings
 from flowlens.operators.tuning import Grid
 from flowlens.plans.experiment import explain_test_set, rescore_run, run_experiment
@@ -102,6 +103,20 @@ def test_held_out_flows_do_not_influence_search_or_model(spark, odd_dir):
     assert {row.row_id for row in run.contributions.collect()} == set(tested.groupby("gt").row_id.min())
 
 
+@pytest.mark.parametrize("grid, skipped", [(None, 1), (Grid((2,), (3,)), 0)], ids=["baseline", "tuned"])
+def test_only_the_baseline_passes_over_a_misclassified_example(spark, grid, skipped):
+    flows = spark.range(300).selectExpr("id AS row_id", "id AS src_port", "id % 2 AS dst_port")
+    tested = sorted(row.row_id for row in held_back_rows(random_split(flows)).collect())
+    disguised = next(row_id for row_id in tested if row_id % 2 == 0)
+    scans = [disguised, *(row_id for row_id in tested if row_id % 2 and row_id > disguised)]
+    label = F.expr(f"if(row_id = {disguised} OR dst_port = 1, 'Scan', 'BENIGN')")
+    workspace = Workspace.scratch(spark)
+    prepare_table(workspace, "lab", flows.where(F.col("row_id") >= disguised).withColumn("label", label))
+    run = run_experiment(workspace, "lab", settings=SMALL, grid=grid, classes=["Scan"])
+    assert run.predictions.where(F.col("row_id") == disguised).first().prediction == 0
+    assert {row.row_id for row in run.contributions.collect()} == {scans[skipped]}
+
+
 def test_every_test_flow_is_explained(spark, medium_dir):
     rows = records(experiments.explain_test_set(spark, medium_dir))
     tested = [row for row in rows if row["side"] == "test"]
