@@ -17,7 +17,7 @@ ODD_TEXTS = [
     " \t\r\n\x0b\x0c",
     "one",
     "  Two WORDS ",
-    "﻿Été İ ß \U0001f600 x y \x00 \x1c\x85 ▁z",
+    "\ufeffÉté İ ß \U0001f600\u00a0x\u2003y \x00 \x1c\x85 \u2581z",
     "a\r\nb\n\n\na\r\n b\nb",
     "la la la la la la",
 ]

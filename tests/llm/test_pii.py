@@ -80,9 +80,9 @@ def test_very_long_texts_stay_linear(spark):
 
 
 def test_overlapping_spans_are_redacted_once(spark):
-    texts = ["﻿é +4111111111119﻿ or ann@example.com", None, "nothing"]
+    texts = ["\ufeffé +4111111111119\ufeff or ann@example.com", None, "nothing"]
     cleaned = find_pii(documents(spark, texts)).orderBy("doc_id").select(redact(F.col("text"), F.col("spans")))
-    assert [text for (text,) in cleaned.collect()] == ["﻿é [phone]﻿ or [email]", None, "nothing"]
+    assert [text for (text,) in cleaned.collect()] == ["\ufeffé [phone]\ufeff or [email]", None, "nothing"]
 
 
 def test_no_documents(spark):

@@ -34,7 +34,7 @@ def groups() -> list[tuple]:
 
 def test_counts_equal_those_of_plain_counting(spark):
     rng = random.Random(0)
-    pieces = ["a", "b", "A", "é|", "<#>", " ", " ", " ", "\n", "\r", " "]
+    pieces = ["a", "b", "A", "é|", "<#>", " ", " ", " ", "\n", "\r", "\u00a0"]
     texts = ODD_TEXTS + ["".join(rng.choices(pieces, k=rng.randrange(400))) for _ in range(300)]
     texts += [prose(0, 150_000), "x y " * 30_000, prose(1, 50), prose(1, 49)]
     measured = RULES.measure(documents(spark, texts).repartition(4))

@@ -32,7 +32,7 @@ def test_segmentations_are_drawn_with_their_exact_probabilities(library, alpha,
     ordinary = [n for n in range(3, library.get_piece_size()) if not library.is_byte(n)]
     ranks = {piece: rank for rank, piece in enumerate(sorted(ordinary, key=lambda n: -library.get_score(n)), 1)}
     harmonic = sum(1 / rank for rank in ranks.values())
-    paths = segmentations(f" {text}".replace(" ", "▁"), {library.id_to_piece(n): n for n in ordinary})
+    paths = segmentations(f" {text}".replace(" ", "\u2581"), {library.id_to_piece(n): n for n in ordinary})
     weights = np.array([math.prod(1 / (ranks[piece] * harmonic) for piece in path) ** alpha for path in paths])
 
     draws = 40_000
@@ -45,7 +45,7 @@ def test_segmentations_are_drawn_with_their_exact_probabilities(library, alpha,
 
 def test_any_text_decodes_to_itself_here_and_in_the_library(spark, library):
     rng = random.Random(0)
-    pieces = [*" \n\t▁é梦龘\U0001f9ee\x00", "  ", "<s>", "<0x41>", "the", "é"]
+    pieces = [*" \n\t\u2581é梦龘\U0001f9ee\x00", "  ", "<s>", "<0x41>", "the", "e\u0301"]
     texts = ODD_TEXTS + ["".join(rng.choices(pieces, k=rng.randrange(20))) for _ in range(300)]
     texts += [prose(0, 450_000), "=" * 3000]
     encoded = encode_pieces(with_clashing_columns(documents(spark, texts)))
@@ -73,7 +73,7 @@ def test_a_draw_depends_on_text_key_and_seed_only(spark, cramped_spark):
 def test_ids_from_elsewhere_are_decoded(spark, library):
     lists = [library.encode("Hello  wörld\n", add_bos=True, add_eos=True), None, [], [None, -1, 10**6, 0, 258]]
     decoded = decode_pieces(local_table(spark, [(ids,) for ids in lists], "piece_ids array<int>"))
-    assert [row.text for row in decoded.collect()] == ["Hello  wörld\n", "", "", "�" * 5]
+    assert [row.text for row in decoded.collect()] == ["Hello  wörld\n", "", "", "\ufffd" * 5]
 
 
 def test_no_documents(spark):

@@ -43,7 +43,7 @@ def test_words_are_as_full_as_the_ids_allow():
 @pytest.mark.parametrize("name, special_as_text", [(TOKENIZER, False), (TOKENIZER, True), ("word_bpe_49k.json", False)])
 def test_encoding_word_by_word_equals_encoding_whole_texts(name, special_as_text):
     rng = random.Random(0)
-    pieces = [*" \n\t\r.,!?'é  　\x85\x1c7", " ", "'s", "'re", "the", "à", "<|endoftext|>", "\U0001f600"]
+    pieces = [*" \n\t\r.,!?'é\u00a0\u2003\u3000\x85\x1c7", " ", "'s", "'re", "the", "à", "<|endoftext|>", "\U0001f600"]
     texts = ODD_TEXTS[1:] + ["".join(rng.choices(pieces, k=rng.randrange(30))) for _ in range(3000)]
     plain = Tokenizer.from_buffer(read_vocabulary(None, name))
     plain.encode_special_tokens = special_as_text
