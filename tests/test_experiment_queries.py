@@ -8,7 +8,6 @@ from flowlens.queries.captures_sql import PREPARE_FLOW_FOLDERS
 from flowlens.queries.flows_sql import PREPARE_FLOWS
 from flowlens.schema import FEATURES, WATCHED_CLASSES
 from flowlens.sources.workspace import Workspace
-from tests.brute_force import weighted_f1
 from tests.support import run_sql
 
 pytestmark = pytest.mark.usefixtures("side_by_side")
