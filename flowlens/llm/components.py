@@ -20,11 +20,12 @@ def connected_components(edges: DataFrame) -> DataFrame:
     """
     merges = []
     while True:
-        ends = F.array("a", "b")
-        neighbours = edges.select(F.explode(ends).alias("node"), ends.alias("ends")).select(
-            "node", F.explode("ends").alias("near")
+        first = F.when(precedence(F.col("a")) < precedence(F.col("b")), F.col("a")).otherwise(F.col("b"))
+        merged = stage(
+            edges.select(first.alias("first"), F.explode(F.array("a", "b")).alias("node"))
+            .groupBy("node")
+            .agg(F.min_by("first", precedence(F.col("first"))).alias("component"))
         )
-        merged = stage(neighbours.groupBy("node").agg(F.min_by("near", precedence(F.col("near"))).alias("component")))
         merges.append(merged)
         edges = stage(
             edges.join(merged.toDF("a", "x"), "a")

@@ -116,7 +116,7 @@ class JaccardJoin:
         postings = _postings(self._sets, self._settings)
         cells = stage(_cells(postings, F.lit(0)))
         meetings = _meetings(self._sets, postings, cells, cells)
-        links = _compare(meetings, self._settings, _all_links, "a long, b long, similarity double").distinct()
+        links = _compare(meetings, self._settings, _all_links, "a long, b long, similarity double")
         keys = self._texts.select("node", "standing.doc_id")
         return (
             links.join(keys.toDF("a", "x"), "a")
@@ -205,7 +205,7 @@ def _screened_texts(prints: DataFrame, settings: JoinSettings) -> DataFrame:
 
 def _sets_by_rarity(docs: DataFrame, suspects: DataFrame, settings: JoinSettings) -> DataFrame:
     """The suspects that share enough to have a partner: their ``shared`` shingles from rare to frequent,
-    how many of these are in the prefix, and their ``block``. Shingles that nobody shares come first in
+    how many of these are in the prefix, and their ``anchor``. Shingles that nobody shares come first in
     every order, so they only shorten the prefix.
     """
 
@@ -227,18 +227,18 @@ def _sets_by_rarity(docs: DataFrame, suspects: DataFrame, settings: JoinSettings
         .where("prefix_length > 0")
     )
 
-    # Near copies mostly agree on their largest shingle of ordinary frequency. Its frequency also limits
-    # how many texts can choose it, and so tells into how many blocks they must be dealt.
+    # Near copies mostly agree on their largest shingle of ordinary frequency; boilerplate doesn't count.
     ordinary = F.expr("filter(ranked, entry -> entry.texts <= 2 * ranked[int(size(ranked) / 2)].texts)")
-    anchor = F.expr("ordinary[int(array_position(ordinary.shingle, array_max(ordinary.shingle))) - 1]")
+    anchor = F.array_max(ordinary["shingle"]).alias("anchor")
+    return stage(ranked.select("node", "size", "prefix_length", anchor, F.col("ranked.shingle").alias("shared")))
+
+
+def _in_blocks(sets: DataFrame, settings: JoinSettings) -> DataFrame:
+    """Add the ``block``: texts with the same anchor share one, or as few as will hold them."""
     weight = F.greatest("size", F.lit(settings.block_shingles // _BLOCK_MEMBERS))
-    blocks = _divide_up(F.col("anchor.texts") * weight, settings.block_shingles)
-    block = F.xxhash64("anchor.shingle", F.pmod(F.xxhash64("node"), blocks))
-    return stage(
-        ranked.withColumn("ordinary", ordinary)
-        .withColumn("anchor", anchor)
-        .select("node", "size", "prefix_length", block.alias("block"), F.col("ranked.shingle").alias("shared"))
-    )
+    needed = sets.groupBy("anchor").agg(_divide_up(F.sum(weight), settings.block_shingles).alias("blocks"))
+    dealt = join_lookup(sets, stage(needed.where("blocks > 1")), ["anchor"], "left")
+    return dealt.withColumn("block", F.xxhash64("anchor", F.pmod(F.xxhash64("node"), F.col("blocks"))))
 
 
 def _postings(sets: DataFrame, settings: JoinSettings) -> DataFrame:
@@ -247,8 +247,10 @@ def _postings(sets: DataFrame, settings: JoinSettings) -> DataFrame:
     remaining = F.col("n_shared").cast("long") - F.col("place")
     reach = _divide_up(remaining * (numerator + denominator), numerator) - F.col("size")
     prefix = F.posexplode(F.slice("shared", 1, F.col("prefix_length"))).alias("place", "shingle")
-    return sets.select("node", "size", "block", F.size("shared").alias("n_shared"), prefix).select(
-        "shingle", "block", "node", "size", reach.alias("reach")
+    return (
+        _in_blocks(sets, settings)
+        .select("node", "size", "block", F.size("shared").alias("n_shared"), prefix)
+        .select("shingle", "block", "node", "size", reach.alias("reach"))
     )
 
 
@@ -279,7 +281,7 @@ def _meetings(sets: DataFrame, postings: DataFrame, cells: DataFrame, hosts: Dat
         .withColumn("block", F.explode(F.array_distinct(F.array("first_block", "second_block"))))
     )
     attending = seats.join(postings, ["shingle", "block"]).select("first_block", "second_block", "node").distinct()
-    return attending.join(sets.drop("block"), "node")
+    return attending.join(sets.drop("anchor"), "node")
 
 
 def _compare(
@@ -293,7 +295,7 @@ def _compare(
         return pa.table(report(members["node"].to_numpy(), comparison))
 
     seated = meetings.withColumn("precedence", precedence(F.col("node")))
-    return seated.groupBy("first_block", "second_block").applyInArrow(compare, schema)
+    return seated.groupBy("first_block", "second_block").applyInArrow(compare, schema).distinct()
 
 
 def _spanning_links(nodes: np.ndarray, comparison: Comparison) -> dict:
@@ -333,14 +335,16 @@ def _connect(sets: DataFrame, settings: JoinSettings) -> DataFrame:
         .join(components, "node", "left")
         .withColumn("component", F.coalesce("component", "node"))
     )
-    largest = stage(
+    largest = F.max(F.struct("members", "component"))["component"]
+    extremes = stage(
         labelled.groupBy("shingle", "component")
-        .count()
+        .agg(F.count("*").alias("members"), F.min("size").alias("size"), F.max("reach").alias("reach"))
         .groupBy("shingle")
-        .agg(F.max(F.struct("count", "component"))["component"].alias("largest"))
+        .agg(largest.alias("largest"), F.min("size").alias("least_size"), F.max("reach").alias("most_reach"))
     )
     postings = stage(
-        labelled.join(largest, "shingle")
+        labelled.join(extremes, "shingle")
+        .where("reach >= least_size AND size <= most_reach")
         .withColumn("settled", (F.col("component") == F.col("largest")).cast("int"))
         .withColumn("block", F.xxhash64("block", "settled"))
     )
