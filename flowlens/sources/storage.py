@@ -161,6 +161,19 @@ def cached(rows: DataFrame) -> Iterator[DataFrame]:
 
 def stage(rows: DataFrame) -> DataFrame:
     """Like :func:`pin`, but as Parquet: for wide tables that are read several times."""
+    return _written(rows, scratch_folder(rows.sparkSession, "stage"))
+
+
+@contextmanager
+def staged(rows: DataFrame) -> Iterator[DataFrame]:
+    """Like :func:`stage`, but for the length of a block. What outlasts it must be stored on its own."""
     folder = scratch_folder(rows.sparkSession, "stage")
+    try:
+        yield _written(rows, folder)
+    finally:
+        folder.delete()
+
+
+def _written(rows: DataFrame, folder: Location) -> DataFrame:
     rows.write.parquet(folder.path)
     return rows.sparkSession.read.schema(rows.schema).parquet(folder.literal)
