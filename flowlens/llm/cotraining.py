@@ -27,6 +27,7 @@ VIEWS = ("content", "metadata")
 
 # One labelled text in so many is held out to calibrate the views.
 _HELD_OUT = 4
+_TASKS_PER_MERGE = 1000
 
 
 @dataclass(frozen=True)
@@ -185,9 +186,12 @@ def _confident_sample(unlabelled: DataFrame, pairs: Mapping[str, ViewPair], sett
         .where(F.greatest("chance", 1 - F.col("chance")) >= settings.confidence)
         .select("example", "teacher", (F.col("chance") > 0.5).alias("truth"))
     )
-    chosen = first_per_group(sure, ["teacher", "truth"], ["example"], settings.pseudo_labels, "rank")
+    # Each task's picks are narrowed down in two steps, so that no task gets those of all others.
+    chosen = sure.withColumn("tasks", F.expr(f"spark_partition_id() DIV {_TASKS_PER_MERGE}"))
+    for group in (["teacher", "truth", "tasks"], ["teacher", "truth"]):
+        chosen = first_per_group(chosen, group, ["example"], settings.pseudo_labels, "rank")
     return (
-        unlabelled.join(F.broadcast(chosen.drop("rank").distinct()), "example")
+        unlabelled.join(F.broadcast(chosen.drop("tasks", "rank").distinct()), "example")
         .select("example", "teacher", "truth", *VIEWS)
         .distinct()
         .toArrow()
