@@ -203,23 +203,28 @@ def _fit_pairs(
     labelled: pa.Table, lessons: Mapping[tuple[str, str], list[pa.Table]], settings: CoTraining
 ) -> dict[str, ViewPair]:
     """Fit each view to the true labels and to what the other view taught it; calibrate on true labels."""
+    held_out = np.asarray(labelled["held_out"], bool)
+
+    def fit_view(label: str, view: str, known: np.ndarray, truth: np.ndarray) -> LinearModel:
+        fitting, calibrating, taught = known & ~held_out, known & held_out, lessons[label, view]
+        features = _features([labelled[view].filter(fitting), *(table[view] for table in taught)])
+        truths = np.concatenate([truth[fitting], *(np.asarray(table["truth"], bool) for table in taught)])
+        model = LinearModel.fit(features, truths)
+        return model.calibrated(_features([labelled[view].filter(calibrating)]), truth[calibrating])
+
     pairs = {}
     for label in settings.wanted:
-        known = labelled.append_column("truth", pc.struct_field(labelled["truths"], [label]))
-        known = known.filter(pc.is_valid(known["truth"]))
-        held_out, fitting = known.filter(known["held_out"]), known.filter(pc.invert(known["held_out"]))
-        models = {
-            view: LinearModel.fit(*_examples([fitting, *lessons[label, view]], view)).calibrated(
-                *_examples([held_out], view)
-            )
-            for view in VIEWS
-        }
-        taught = {view: sum(table.num_rows for table in lessons[label, view]) for view in VIEWS}
-        pairs[label] = ViewPair(models, prior_log_odds(np.asarray(known["truth"], bool)), taught)
+        given = pc.struct_field(labelled["truths"], [label])
+        known, truth = np.asarray(given.is_valid(), bool), np.asarray(given.fill_null(False), bool)
+        pairs[label] = ViewPair(
+            models={view: fit_view(label, view, known, truth) for view in VIEWS},
+            prior=prior_log_odds(truth[known]),
+            pseudo_labels={view: sum(table.num_rows for table in lessons[label, view]) for view in VIEWS},
+        )
     return pairs
 
 
-def _examples(tables: Sequence[pa.Table], view: str) -> tuple[Ragged, np.ndarray]:
-    values = pa.concat_arrays([table[view].combine_chunks() for table in tables])
-    truth = np.concatenate([np.asarray(table["truth"], bool) for table in tables])
-    return unpack_features(values) if view == "content" else Ragged.of_lists(values), truth
+def _features(columns: Sequence[pa.ChunkedArray]) -> Ragged:
+    """The feature sets in some columns of one view, one column after the other."""
+    values = pa.chunked_array([part for given in columns for part in given.chunks], columns[0].type)
+    return (Ragged.of_lists if pa.types.is_nested(values.type) else unpack_features)(values.combine_chunks())

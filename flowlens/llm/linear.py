@@ -74,23 +74,28 @@ class LinearModel:
 
 
 def _positions(rows: Ragged, features: np.ndarray) -> Ragged:
-    """Each row's features as positions in ``features``, less those that are not in it."""
-    found = pc.index_in(pa.array(rows.values), value_set=pa.array(features)).fill_null(-1).to_numpy()
-    return rows.with_values(found).where(found >= 0)
+    """Each row's features as positions in the sorted ``features``, less those that are not in it."""
+    known = rows.where(np.asarray(pc.is_in(pa.array(rows.values), value_set=pa.array(features))))
+    return known.with_values(np.searchsorted(features, known.values))
 
 
 def _telling_features(rows: Ragged, truth: np.ndarray) -> tuple[np.ndarray, np.ndarray]:
-    coded = pa.array(rows.values).dictionary_encode()
-    features, codes = coded.dictionary.to_numpy(), coded.indices.to_numpy()
-    is_positive = np.repeat(truth, rows.lengths)
-    having = np.stack([np.bincount(codes[side], minlength=len(features)) for side in (is_positive, ~is_positive)])
+    """The features that at least two rows have and that tell the classes apart, and their log ratios."""
+    everywhere, in_positives = np.sort(rows.values), rows.values[np.repeat(truth, rows.lengths)]
+    in_positives.sort()
+    repeats = everywhere[1:] == everywhere[:-1]
+    features = everywhere[1:][repeats & np.diff(repeats, prepend=False)]
+    total, positives = (
+        np.searchsorted(values, features, "right") - np.searchsorted(values, features)
+        for values in (everywhere, in_positives)
+    )
+    having = np.stack([positives, total - positives])
     classes = np.array([[truth.sum()], [(~truth).sum()]])
-    overall = (having.sum(axis=0) + 0.5) / (len(truth) + 1)
+    overall = (total + 0.5) / (len(truth) + 1)
     # The smoothing adds one row to each class that has the feature at its overall rate.
     rates = (having + overall) / (classes + 1)
     gain = having * np.log(rates / overall) + (classes - having) * np.log((1 - rates) / (1 - overall))
     floor = 1 / (classes.min() + 1)
     ratios = np.log((rates[0] + floor) / (rates[1] + floor))
     telling = np.flatnonzero((2 * gain.sum(axis=0) >= _MIN_EVIDENCE) & (np.abs(ratios) >= _MIN_LOG_RATIO))
-    telling = telling[np.argsort(features[telling])]
     return features[telling], ratios[telling]
