@@ -2,8 +2,12 @@
 
 Each stage takes the session, the documents that the stage before it kept, and the folder of tables.
 All but the last return the columns that they were given. Empty input gives empty output.
+
+To run it: ``spark-submit corpus_pipeline.py <folder of tables> <new output folder>``.
 """
 
+import argparse
+
 from pyspark.sql import DataFrame, SparkSession
 from pyspark.sql import functions as F
 
@@ -13,6 +17,7 @@ from flowlens.llm.jaccard import JaccardJoin
 from flowlens.llm.queries import documents, load
 from flowlens.llm.secret_ledger import SecretLedger
 from flowlens.llm.sentence_pieces import encode_pieces
+from flowlens.session import build_session
 from flowlens.sources.storage import scratch_folder, stage
 
 
@@ -61,3 +66,15 @@ def run(spark: SparkSession, sf_dir: str) -> DataFrame:
     for _, apply in STAGES:
         docs = stage(apply(spark, docs, sf_dir))
     return docs
+
+
+def main() -> None:
+    parser = argparse.ArgumentParser(description=__doc__.splitlines()[0])
+    parser.add_argument("tables", help="folder that holds documents, labels and benchmark as <table>.parquet")
+    parser.add_argument("output", help="new folder for the encoded documents")
+    options = parser.parse_args()
+    run(build_session(), options.tables).write.parquet(options.output)
+
+
+if __name__ == "__main__":
+    main()

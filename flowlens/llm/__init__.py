@@ -3,8 +3,10 @@
 Nothing else in the library depends on this package. Its operators share these rules:
 
 * A null text counts as an empty one, and bytes that are not UTF-8 count as U+FFFD.
+* Texts are taken whole, however long they are.
 * Offsets count code points from 0, and the end of a span is exclusive.
 * An operator that adds columns keeps every input row, repeated ones and those without an id too.
   Its columns replace input columns of the same name; all others pass through unchanged.
+  Other operators ignore the columns that they don't name.
 * An empty table gives an empty result with the usual columns.
 """

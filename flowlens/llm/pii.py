@@ -198,6 +198,7 @@ def find_pii(
     These are all seeds, and as kind ``identifier`` the tokens of 6 to 64 characters with four or more
     digits that overlap no seed and stand beside a trusted pattern. Without ``patterns``, those are
     learned from the documents themselves. A null or empty text has no spans; copies have the same.
+    Every row stays, with all its columns but any earlier ``spans``.
     """
     texts = boxed(docs, text=text_of(text))
     mentions = _mentions(texts)

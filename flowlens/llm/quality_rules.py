@@ -146,6 +146,7 @@ class QualityRules:
 
         Without ``thresholds`` they are learned from these documents, which are then read twice: store
         the result of :meth:`measure` first. A null language or source is a group like any other.
+        Repeated rows each count and are each judged, and columns with these two names are replaced.
         """
         if thresholds is None:
             thresholds = stage(self.thresholds(self.sketch(measured)))

@@ -133,6 +133,7 @@ class SecretLedger:
 
         Spans cover whole matches, by start and then in the order of the rules. Rules are searched
         one by one, so their spans may overlap. A null text is the empty blob, which has no spans.
+        Every row stays, repeated or not, and columns with these two names are replaced.
         """
         found = self._with_findings(versions, text, path)
         blob_id = F.lower(F.hex("blob"))

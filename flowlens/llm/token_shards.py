@@ -99,7 +99,8 @@ def write_token_shards(
 
     Rows without a key come first, rows that share one are ordered by a hash of their text, and repeated
     rows are written again. A null or empty text is only the end id. With ``special_as_text``, the name
-    of a special token in a text is spelled out instead of becoming that token.
+    of a special token in a text is spelled out instead of becoming that token. Other columns are
+    ignored, and no documents give no shard.
 
     The text is shuffled once, into ranges of keys, and each task writes one shard. The folder must be
     new. It is complete once it has its index, which is returned: a shard's ``file``, ``n_documents``,

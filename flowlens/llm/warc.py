@@ -48,6 +48,8 @@ def write_warc(
     Of equal payloads of at least ``min_revisit_bytes``, the page with the largest id is stored as a
     response and the others as revisits of it. Rows that tie on that id are all responses, and a null
     id counts as the smallest. Null HTML is an empty payload and a null URL is ``about:blank``.
+    Other columns are ignored, and no pages give no archive.
+
     Returns ``file`` and ``n_records``, as stored in the subfolder ``manifest`` once all is written.
     """
     captures = pages.select(
