@@ -21,7 +21,7 @@ from flowlens.llm.linear import LinearModel, prior_log_odds, probability
 from flowlens.llm.ragged import Ragged, chunks
 from flowlens.llm.views import content_features, metadata_features, pack_features, unpack_features
 from flowlens.operators.ordered import first_per_group
-from flowlens.sources.storage import stage
+from flowlens.sources.storage import staged
 
 VIEWS = ("content", "metadata")
 
@@ -119,21 +119,24 @@ def fit_quality_classifier(
         return pa.concat_arrays([pack_features(content_features(texts[rows])) for rows in chunks(texts)])
 
     text, metadata = text_of(settings.text), metadata_features(docs, settings.metadata)
-    corpus = stage(
-        docs.select(
-            column(settings.key).alias("key"),
-            F.xxhash64(text, metadata).alias("example"),
-            (F.pmod(F.xxhash64(text), F.lit(_HELD_OUT)) == 0).alias("held_out"),
-            read_content(text).alias("content"),
-            metadata.alias("metadata"),
-        )
+    features = docs.select(
+        column(settings.key).alias("key"),
+        F.xxhash64(text, metadata).alias("example"),
+        (F.pmod(F.xxhash64(text), F.lit(_HELD_OUT)) == 0).alias("held_out"),
+        read_content(text).alias("content"),
+        metadata.alias("metadata"),
     )
+    with staged(features) as corpus:
+        return QualityClassifier(settings, _cotrain(corpus, labels, settings))
+
+
+def _cotrain(corpus: DataFrame, labels: DataFrame, settings: CoTraining) -> dict[str, ViewPair]:
     labelled = _labelled_sample(corpus, labels, settings)
     lessons = {(label, view): [] for label in settings.wanted for view in VIEWS}
     pairs = _fit_pairs(labelled, lessons, settings)
     for _ in range(settings.exchanges):
         used = [labelled, *(table for tables in lessons.values() for table in tables)]
-        examples = docs.sparkSession.createDataFrame(pa.concat_tables(table.select(["example"]) for table in used))
+        examples = corpus.sparkSession.createDataFrame(pa.concat_tables(table.select(["example"]) for table in used))
         unlabelled = corpus.join(F.broadcast(examples), "example", "left_anti")
         confident = _confident_sample(unlabelled, pairs, settings)
         if not confident.num_rows:
@@ -142,7 +145,7 @@ def fit_quality_classifier(
             (pupil,) = set(VIEWS) - {view}
             lessons[label, pupil].append(confident.filter(pc.field("teacher") == teacher))
         pairs = _fit_pairs(labelled, lessons, settings)
-    return QualityClassifier(settings, pairs)
+    return pairs
 
 
 def _labelled_sample(corpus: DataFrame, labels: DataFrame, settings: CoTraining) -> pa.Table:

@@ -29,7 +29,7 @@ from flowlens.llm.ragged import Ragged, chunks
 from flowlens.llm.shingles import Comparison, shingle_sets
 from flowlens.operators.joins import join_lookup, join_wide
 from flowlens.operators.ordered import first_per_group
-from flowlens.sources.storage import stage
+from flowlens.sources.storage import stage, staged
 
 # The hash-order prefix is longer than it must be by one shingle in so many.
 _EXTENSION = 12
@@ -79,9 +79,11 @@ class JaccardJoin:
         self._settings = settings
         self._docs = boxed(docs, doc_id=column(key), text=text_of(text), content=content_key(text_of(text)))
         with _shuffles_released(docs.sparkSession):
-            self._prints = _fingerprints(self._docs, settings)
-            self._texts = _screened_texts(self._prints, settings)
-            self._sets = _sets_by_rarity(self._docs, self._texts.where("suspect"), settings)
+            with staged(_fingerprints(self._docs, settings)) as prints:
+                self._texts = stage(_screened_texts(prints, settings))
+                self._prints = stage(prints.select("doc_id", "content", "size"))
+            with staged(_whole_sets(self._docs, self._texts.where("suspect"), settings)) as sets:
+                self._sets = stage(_sets_by_rarity(sets, settings))
 
     def components(self) -> DataFrame:
         """Per document its ``doc_id``, ``n_shingles``, ``component_id`` and ``component_size``.
@@ -173,7 +175,7 @@ def _fingerprints(docs: DataFrame, settings: JoinSettings) -> DataFrame:
         return pa.concat_arrays([of_chunk(rows) for rows in chunks(texts)])
 
     printed = docs.select("doc_id", "content", fingerprint("text").alias("print"))
-    return stage(printed.select(F.monotonically_increasing_id().alias("node"), "doc_id", "content", "print.*"))
+    return printed.select(F.monotonically_increasing_id().alias("node"), "doc_id", "content", "print.*")
 
 
 def _screened_texts(prints: DataFrame, settings: JoinSettings) -> DataFrame:
@@ -200,14 +202,11 @@ def _screened_texts(prints: DataFrame, settings: JoinSettings) -> DataFrame:
     size = F.col("size")
     prefix_length = F.least(size, size - settings.least_overlap(size) + _divide_up(size, _EXTENSION))
     suspect = prefix_length - F.zeroifnull("unshared") >= _divide_up(settings.least_overlap(size), _EXTENSION)
-    return stage(texts.join(unshared, "owner", "left").withColumn("suspect", suspect).drop("owner", "unshared"))
+    return texts.join(unshared, "owner", "left").withColumn("suspect", suspect).drop("owner", "unshared")
 
 
-def _sets_by_rarity(docs: DataFrame, suspects: DataFrame, settings: JoinSettings) -> DataFrame:
-    """The suspects that share enough to have a partner: their ``shared`` shingles from rare to frequent,
-    how many of these are in the prefix, and their ``anchor``. Shingles that nobody shares come first in
-    every order, so they only shorten the prefix.
-    """
+def _whole_sets(docs: DataFrame, suspects: DataFrame, settings: JoinSettings) -> DataFrame:
+    """All ``shingles`` of the suspects, each read from one of its copies."""
 
     @F.arrow_udf("array<long>")
     def shingles_of(texts: pa.Array) -> pa.Array:
@@ -216,7 +215,14 @@ def _sets_by_rarity(docs: DataFrame, suspects: DataFrame, settings: JoinSettings
     texts = join_wide(
         docs.select(_standing().alias("standing"), "text"), suspects.select("standing", "node", "size"), ["standing"]
     )
-    sets = stage(texts.select("node", "size", shingles_of("text").alias("shingles")))
+    return texts.select("node", "size", shingles_of("text").alias("shingles"))
+
+
+def _sets_by_rarity(sets: DataFrame, settings: JoinSettings) -> DataFrame:
+    """The sets that share enough to have a partner: their ``shared`` shingles from rare to frequent,
+    how many of these are in the prefix, and their ``anchor``. Shingles that nobody shares come first in
+    every order, so they only shorten the prefix.
+    """
     shingles = sets.select("node", "size", F.explode("shingles").alias("shingle"))
     counts = stage(shingles.groupBy("shingle").agg(F.count("*").alias("texts")).where("texts > 1"))
     ranked = (
@@ -230,7 +236,7 @@ def _sets_by_rarity(docs: DataFrame, suspects: DataFrame, settings: JoinSettings
     # Near copies mostly agree on their largest shingle of ordinary frequency; boilerplate doesn't count.
     ordinary = F.expr("filter(ranked, entry -> entry.texts <= 2 * ranked[int(size(ranked) / 2)].texts)")
     anchor = F.array_max(ordinary["shingle"]).alias("anchor")
-    return stage(ranked.select("node", "size", "prefix_length", anchor, F.col("ranked.shingle").alias("shared")))
+    return ranked.select("node", "size", "prefix_length", anchor, F.col("ranked.shingle").alias("shared"))
 
 
 def _in_blocks(sets: DataFrame, settings: JoinSettings) -> DataFrame:
