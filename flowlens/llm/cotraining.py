@@ -19,6 +19,7 @@ from flowlens.functions.batches import to_lists
 from flowlens.llm.columns import boxed, column, text_of, unboxed
 from flowlens.llm.linear import LinearModel, prior_log_odds, probability
 from flowlens.llm.ragged import Ragged, chunks
+from flowlens.llm.resources import use_small_batches
 from flowlens.llm.views import content_features, metadata_features, pack_features, unpack_features
 from flowlens.operators.ordered import first_per_group
 from flowlens.sources.storage import staged
@@ -82,6 +83,7 @@ class QualityClassifier:
         return unboxed(self._scored(docs).where(self._is_kept()))
 
     def _scored(self, docs: DataFrame) -> DataFrame:
+        use_small_batches(docs.sparkSession)
         pairs = self.pairs
 
         @F.arrow_udf(StructType([StructField(label, DoubleType()) for label in pairs]))
@@ -118,6 +120,7 @@ def fit_quality_classifier(
     def read_content(texts: pa.Array) -> pa.Array:
         return pa.concat_arrays([pack_features(content_features(texts[rows])) for rows in chunks(texts)])
 
+    use_small_batches(docs.sparkSession)
     text, metadata = text_of(settings.text), metadata_features(docs, settings.metadata)
     features = docs.select(
         column(settings.key).alias("key"),

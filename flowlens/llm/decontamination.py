@@ -19,7 +19,7 @@ from pyspark.sql.pandas.types import to_arrow_type
 from pyspark.sql.types import StructType
 
 from flowlens.llm.columns import boxed, column, content_key, text_of, unboxed
-from flowlens.llm.resources import PerWorker
+from flowlens.llm.resources import PerWorker, use_small_batches
 from flowlens.operators.joins import join_lookup, measured_bytes
 from flowlens.sources.storage import stage
 
@@ -113,6 +113,7 @@ def _scanned(
     window: int = 10,
     automaton_bytes: int = 8 << 20,
 ) -> DataFrame:
+    use_small_batches(docs.sparkSession)
     windows = stage(benchmark_windows(benchmark, fields, window))
     parts = max(1, ceil(measured_bytes(windows) / automaton_bytes))
     part_of = F.pmod(F.xxhash64("phrase", "item_id"), F.lit(parts))

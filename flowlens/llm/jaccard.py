@@ -26,6 +26,7 @@ from pyspark.sql import functions as F
 from flowlens.llm.columns import boxed, column, content_key, text_of, unboxed
 from flowlens.llm.components import connected_components, precedence
 from flowlens.llm.ragged import Ragged, chunks
+from flowlens.llm.resources import use_small_batches
 from flowlens.llm.shingles import Comparison, shingle_sets
 from flowlens.operators.joins import join_lookup, join_wide
 from flowlens.operators.ordered import first_per_group
@@ -76,6 +77,7 @@ class JaccardJoin:
     def __init__(
         self, docs: DataFrame, settings: JoinSettings = JoinSettings(), key: str = "doc_id", text: str = "text"
     ):
+        use_small_batches(docs.sparkSession)
         self._settings = settings
         self._docs = boxed(docs, doc_id=column(key), text=text_of(text), content=content_key(text_of(text)))
         with _shuffles_released(docs.sparkSession):

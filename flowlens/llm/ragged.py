@@ -99,8 +99,8 @@ class Ragged:
 
 def chunks(texts: pa.Array, limit: int = CHUNK_BYTES) -> Iterator[slice]:
     """Cut non-null texts into consecutive runs of about ``limit`` bytes. No text is divided."""
-    ends = np.cumsum(pc.binary_length(texts).to_numpy(), dtype=np.int64)
-    cuts = np.flatnonzero(np.diff(ends // limit)) + 1
+    lengths = pc.binary_length(texts).to_numpy()
+    cuts = np.flatnonzero(np.diff((np.cumsum(lengths, dtype=np.int64) - lengths) // limit)) + 1
     return (slice(start, end) for start, end in pairwise([0, *cuts.tolist(), len(texts)]) if end > start)
 
 

@@ -7,8 +7,11 @@ from pathlib import Path
 from pyspark import TaskContext
 from pyspark.sql import SparkSession
 
+from flowlens.llm.ragged import CHUNK_BYTES
 from flowlens.sources.storage import Location
 
+_BATCH_BYTES = "spark.sql.execution.arrow.maxBytesPerBatch"
+
 
 class PerWorker:
     """Broadcasts plain data, from which each Python worker builds an object once for all its tasks."""
@@ -24,6 +27,16 @@ class PerWorker:
         return slot["built"]
 
 
+def use_small_batches(spark: SparkSession) -> None:
+    """Have Spark send Python about one chunk of text at a time, unless the session has a size of its own.
+
+    By default a batch holds up to 64 MiB, and it is copied several times outside the executor's heap.
+    The setting stays, because results are computed later.
+    """
+    if spark.conf.get(_BATCH_BYTES, None) is None:
+        spark.conf.set(_BATCH_BYTES, CHUNK_BYTES)
+
+
 def read_vocabulary(path: str | None, usual_name: str) -> bytes:
     """A tokenizer's file: the one at ``path``, or else ``usual_name`` in ``$TOKENIZER_DIR``."""
     if path is None and "TOKENIZER_DIR" not in os.environ:

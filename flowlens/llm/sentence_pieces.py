@@ -12,7 +12,7 @@ from pyspark.sql import functions as F
 from flowlens.llm.columns import boxed, column, text_of, unboxed
 from flowlens.llm.piece_lattice import PieceModel
 from flowlens.llm.ragged import Ragged, chunks
-from flowlens.llm.resources import PerWorker, read_vocabulary
+from flowlens.llm.resources import PerWorker, read_vocabulary, use_small_batches
 
 MODEL = "piece_bpe_32k.model"
 
@@ -34,6 +34,7 @@ def encode_pieces(
     The model's normalisation is not applied, and characters without a piece are spelled as bytes, so
     decoding returns the very text. ``lossless`` says that it did. A null or empty text has no ids.
     """
+    use_small_batches(docs.sparkSession)
     model = PerWorker(docs.sparkSession, PieceModel, read_vocabulary(model_path, MODEL), alpha)
 
     @F.arrow_udf("ids array<int>, lossless boolean")
@@ -56,6 +57,7 @@ def decode_pieces(rows: DataFrame, model_path: str | None = None, ids: str = "pi
     A null array is an empty text. Control pieces spell nothing. Null or unknown ids, and bytes that
     form no character, become U+FFFD.
     """
+    use_small_batches(rows.sparkSession)
     model = PerWorker(rows.sparkSession, PieceModel, read_vocabulary(model_path, MODEL), 0.0)
 
     @F.arrow_udf("binary")

@@ -8,6 +8,7 @@ import pytest
 from sentencepiece import SentencePieceProcessor
 
 from flowlens.llm.piece_lattice import PieceModel
+from flowlens.llm.ragged import CHUNK_BYTES
 from flowlens.llm.resources import read_vocabulary
 from flowlens.llm.sentence_pieces import MODEL, decode_pieces, encode_pieces
 from flowlens.session import local_table
@@ -78,3 +79,11 @@ def test_ids_from_elsewhere_are_decoded(spark, library):
 
 def test_no_documents(spark):
     assert decode_pieces(encode_pieces(documents(spark, []))).collect() == []
+
+
+def test_batches_are_made_small_unless_the_session_has_chosen_their_size(spark):
+    setting, plain, chosen = "spark.sql.execution.arrow.maxBytesPerBatch", spark.newSession(), spark.newSession()
+    chosen.conf.set(setting, "9m")
+    for session in (plain, chosen):
+        encode_pieces(documents(session, []))
+    assert (plain.conf.get(setting), chosen.conf.get(setting)) == (str(CHUNK_BYTES), "9m")
