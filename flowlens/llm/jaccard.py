@@ -235,8 +235,9 @@ def _sets_by_rarity(sets: DataFrame, settings: JoinSettings) -> DataFrame:
         .where("prefix_length > 0")
     )
 
-    # Near copies mostly agree on their largest shingle of ordinary frequency; boilerplate doesn't count.
-    ordinary = F.expr("filter(ranked, entry -> entry.texts <= 2 * ranked[int(size(ranked) / 2)].texts)")
+    # Near copies mostly agree on their largest shingle of ordinary frequency: no edit, and no boilerplate.
+    median = "ranked[int(size(ranked) / 2)].texts"
+    ordinary = F.expr(f"filter(ranked, entry -> 2 * entry.texts >= {median} AND entry.texts <= 2 * {median})")
     anchor = F.array_max(ordinary["shingle"]).alias("anchor")
     return ranked.select("node", "size", "prefix_length", anchor, F.col("ranked.shingle").alias("shared"))
 
