@@ -17,8 +17,8 @@ from flowlens.llm.ragged import Ragged, chunks, cut_points, scramble
 _SPACE_MARK = "\N{LOWER ONE EIGHTH BLOCK}"
 _UNKNOWN = "\N{REPLACEMENT CHARACTER}".encode()
 _DEAD, _ROOT = 0, 1
-# Sampling needs some fifty times the size of its text in memory.
-_LATTICE_BYTES = 768 << 10
+# Sampling needs some fifty times the size of its text in memory, so give it about this much at a time.
+LATTICE_BYTES = 720 << 10
 # The odd number by which SplitMix64 steps from one draw to the next.
 _STRIDE = 0x9E3779B97F4A7C15
 
@@ -71,7 +71,7 @@ class PieceModel:
         origins = np.repeat(origins, np.diff(np.searchsorted(cuts, raw.offsets)))
 
         ending_at = np.full(len(raw.values), -1, np.int32)
-        for part in chunks(stretches, _LATTICE_BYTES):
+        for part in chunks(stretches, 2 * LATTICE_BYTES):
             coded = stretches[part].dictionary_encode()
             distinct = Ragged.of_bytes(coded.dictionary)
             nodes = distinct.offsets[1:][coded.indices.to_numpy()] - 1

@@ -10,7 +10,7 @@ from pyspark.sql import DataFrame
 from pyspark.sql import functions as F
 
 from flowlens.llm.columns import boxed, column, text_of, unboxed
-from flowlens.llm.piece_lattice import PieceModel
+from flowlens.llm.piece_lattice import LATTICE_BYTES, PieceModel
 from flowlens.llm.ragged import Ragged, chunks
 from flowlens.llm.resources import PerWorker, read_vocabulary, use_small_batches
 
@@ -44,7 +44,9 @@ def encode_pieces(
             lossless = pc.equal(model.get().decode(ids), texts[rows].cast(pa.binary()))
             return pa.StructArray.from_arrays([ids.as_lists(), lossless], ["ids", "lossless"])
 
-        return pa.concat_arrays([sampled(rows) for rows in chunks(texts)])
+        # On NumPy's allocator, Arrow reuses what NumPy has freed instead of keeping a reserve of its own.
+        pa.set_memory_pool(pa.system_memory_pool())
+        return pa.concat_arrays([sampled(rows) for rows in chunks(texts, LATTICE_BYTES)])
 
     row_seed = F.xxhash64(F.lit(seed).cast("long"), column(key).cast("string"))
     drawn = boxed(docs, drawn=sample(text_of(text), row_seed))
