@@ -7,6 +7,7 @@ from pyspark.sql import functions as F
 from pyspark.sql.types import ArrayType, BinaryType, DataType, MapType, StringType, StructType
 
 from flowlens.functions.values import quoted
+from flowlens.operators.key_filter import KeyFilter, narrowed
 from flowlens.session import LOOKUP_BYTES, size_limit
 from flowlens.sources.storage import Location, pin
 
@@ -45,14 +46,31 @@ def fits_broadcast(table: DataFrame) -> bool:
     return measured_bytes(table) <= size_limit(table.sparkSession, LOOKUP_BYTES)
 
 
-def join_wide(rows: DataFrame, lookup: DataFrame, keys: Sequence[str], how: str = "inner") -> DataFrame:
-    """Join wide rows to a slim table on keys that rarely repeat, without ever sorting the rows.
+def join_wide(rows: DataFrame, lookup: DataFrame, keys: Sequence[str]) -> DataFrame:
+    """Inner-join wide rows to a slim table on keys that rarely repeat, without ever sorting the rows.
 
-    The slim table is broadcast if its measured size allows, and hashed per partition otherwise.
-    Should a key be hot after all, adaptive execution splits its partition.
+    The slim table is broadcast if its measured size allows. Otherwise it is hashed per partition, and
+    a filter of its keys keeps most rows without a partner out of the shuffle. Should a key be hot after
+    all, adaptive execution splits its partition.
     """
-    slim = F.broadcast(lookup) if fits_broadcast(lookup) else lookup.hint("shuffle_hash")
-    return rows.join(slim, list(keys), how)
+    if fits_broadcast(lookup):
+        return rows.join(F.broadcast(lookup), list(keys))
+    return narrowed(rows, lookup, keys).join(lookup.hint("shuffle_hash"), list(keys))
+
+
+def join_sparse(rows: DataFrame, lookup: DataFrame, keys: Sequence[str]) -> DataFrame:
+    """Left-join wide rows to a lookup that lists a minority of them, leaving the others where they are.
+
+    If the lookup is too large to broadcast, a filter of its keys picks the rows that go through a salted
+    join; if it is too large even for that, all do. Both sides are read more than once and must not change.
+    """
+    if fits_broadcast(lookup):
+        return rows.join(F.broadcast(lookup), list(keys), "left")
+    key_filter = KeyFilter.for_join(rows, lookup, keys)
+    if key_filter is None:
+        return salted_join(rows, lookup, keys, "left")
+    joined = salted_join(pin(key_filter.possible(rows)), lookup, keys, "left")
+    return joined.unionByName(key_filter.absent(rows), allowMissingColumns=True)
 
 
 def join_lookup(

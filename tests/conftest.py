@@ -46,6 +46,15 @@ def cramped_spark(spark):
     return session
 
 
+@pytest.fixture(scope="session")
+def snug_spark(spark):
+    """A session in which small lookups are too large to broadcast, but filters of their keys are not."""
+    session = spark.newSession()
+    session.conf.set(LOOKUP_BYTES, 4096)
+    session.conf.set("spark.sql.autoBroadcastJoinThreshold", -1)
+    return session
+
+
 def sample_tables(scale: str) -> str:
     if "TEST_DATA_DIR" not in os.environ:
         pytest.fail("set TEST_DATA_DIR to the folder that holds sf0.001, sf0.01 and sf0.1", pytrace=False)
@@ -76,8 +85,8 @@ def empty_dir(tmp_path_factory) -> str:
 
 
 @pytest.fixture(scope="session")
-def sessions(spark, cramped_spark) -> dict:
-    return {"roomy": spark, "cramped": cramped_spark}
+def sessions(spark, snug_spark, cramped_spark) -> dict:
+    return {"roomy": spark, "snug": snug_spark, "cramped": cramped_spark}
 
 
 @pytest.fixture(scope="session")

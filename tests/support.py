@@ -33,6 +33,22 @@ def plan_of(table: DataFrame) -> str:
     return table._jdf.queryExecution().executedPlan().toString()
 
 
+def shuffles_of(table: DataFrame) -> list[tuple[int, int]]:
+    """Compute the table, and return the rows and the uncompressed bytes of each shuffle in its plan."""
+
+    def beneath(node) -> list[tuple[int, int]]:
+        if node.nodeName().endswith("QueryStage"):
+            return beneath(node.plan())
+        children, metric = node.children(), node.metrics().apply
+        found = [size for at in range(children.size()) for size in beneath(children.apply(at))]
+        if node.nodeName() == "Exchange":
+            found.append((metric("shuffleRecordsWritten").value(), metric("dataSize").value()))
+        return found
+
+    table.collect()
+    return beneath(table._jdf.queryExecution().executedPlan().executedPlan())
+
+
 @contextmanager
 def executor_losses(spark):
     """Discard all shuffle output and cached blocks, at growing intervals so that jobs can finish."""
