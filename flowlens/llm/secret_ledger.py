@@ -19,7 +19,7 @@ from pyspark.sql import functions as F
 from flowlens.functions.values import text_array
 from flowlens.llm.columns import boxed, column, text_of, unboxed
 from flowlens.llm.spans import SPANS, find_spans, in_order, no_spans, redact
-from flowlens.operators.joins import join_lookup, join_wide
+from flowlens.operators.joins import join_sparse, join_wide
 from flowlens.sources.storage import Location, stage
 from flowlens.sources.stores import AppendTable
 
@@ -101,20 +101,28 @@ class SecretLedger:
         )
         history = self._entries.read().groupBy("blob").agg(F.flatten(F.collect_list("scanned")).alias("done"))
         unseen = F.array_except(self._versions, F.col("done"))
-        due = stage(
+        done = F.coalesce("done", text_array([]))
+        blobs = stage(
             copies.groupBy("blob")
-            .agg(F.min("copy").alias("copy"))
+            .agg(F.min("copy").alias("first"), (F.min("copy") < F.max("copy")).alias("repeated"))
             .join(history, "blob", "left")
-            .withColumn("done", F.coalesce("done", text_array([])))
-            .where(F.size(unseen) > 0)
+            .withColumn("done", done)
         )
-        pairs = due.agg(F.sum(F.size(unseen))).first()[0] or 0
-        if pairs:
-            findings = F.filter(F.array(*map(_scan_if_unseen, self.rules)), lambda x: F.size(x["spans"]) > 0)
-            entries = join_wide(copies, due, ["blob", "copy"]).select(
-                "blob", unseen.alias("scanned"), findings.alias("findings")
-            )
-            self._entries.append(uuid.uuid4().hex, entries.distinct())
+        is_due, is_familiar = F.size(unseen) > 0, F.col("repeated") | (F.size("done") > 0)
+        pairs, due, familiar = blobs.agg(F.sum(F.size(unseen)), F.count_if(is_due), F.count_if(is_familiar)).first()
+        if not pairs:
+            return 0
+
+        # The texts meet the shorter list: the blobs to scan, or those that aren't simply new and unique.
+        if due <= familiar:
+            listed = blobs.where(is_due).select("blob", F.col("first").alias("copy"), "done")
+            pending = join_wide(copies, listed, ["blob", "copy"])
+        else:
+            marked = join_sparse(copies, blobs.where(is_familiar).drop("repeated"), ["blob"])
+            pending = marked.withColumn("done", done).where(is_due & (F.coalesce("first", "copy") == F.col("copy")))
+        findings = F.filter(F.array(*map(_scan_if_unseen, self.rules)), lambda x: F.size(x["spans"]) > 0)
+        entries = pending.select("blob", unseen.alias("scanned"), findings.alias("findings"))
+        self._entries.append(uuid.uuid4().hex, entries.distinct())
         return pairs
 
     def findings(self) -> DataFrame:
@@ -148,7 +156,7 @@ class SecretLedger:
 
     def _with_findings(self, versions: DataFrame, text: str, path: Sequence[str]) -> DataFrame:
         self.update(versions, text, path)
-        return join_lookup(boxed(versions, blob=_blob(text)), stage(self.findings()), ["blob"], "left")
+        return join_sparse(boxed(versions, blob=_blob(text)), stage(self.findings()), ["blob"])
 
 
 def _blob(text: str) -> Column:

@@ -18,7 +18,7 @@ FRAGMENTS = [*"\"' :=é\n-", "token", "API_Key", "toKen=", "secret = ", "AKIA"
 VERSIONS = "path string, revision int, body string"
 
 
-@pytest.mark.parametrize("session", ["roomy", "cramped"])
+@pytest.mark.parametrize("session", ["roomy", "snug", "cramped"])
 def test_findings_equal_those_of_the_plain_rules(sessions, session):
     spark, rng = sessions[session], random.Random(0)
     texts = ODD_TEXTS + ["".join(rng.choices(FRAGMENTS, k=60)) for _ in range(400)]
@@ -56,6 +56,24 @@ def test_only_unseen_pairs_of_blob_and_rule_version_are_scanned(spark):
     }
 
 
+@pytest.mark.parametrize("session", ["roomy", "snug"])
+@pytest.mark.parametrize("seen", [100, 500], ids=["mostly_new", "mostly_seen"])
+def test_a_later_delivery_is_redacted_as_by_a_new_ledger(sessions, session, seen):
+    spark = sessions[session]
+    texts = [f"note {n} pin {n:04d}" if n % 2 else f"note {n} KEY" for n in range(700)]
+    folder, digits, capitals = scratch_folder(spark, "ledger"), Rule("digits", "[0-9]{4}"), Rule("capitals", "[A-Z]{3}")
+    SecretLedger(folder, [digits]).update(documents(spark, texts[: seen + 50]))
+    ledger, delivery = SecretLedger(folder, [digits, capitals]), texts + texts[::10]
+    assert ledger.update(documents(spark, texts[:seen])) == seen
+    docs = with_clashing_columns(documents(spark, delivery))
+    assert ledger.update(docs) == 2 * (700 - seen) - 50
+    assert [row.size for row in ledger.findings().selectExpr("size(spans) AS size").collect()] == [1] * 700
+    rows = records(ledger.redact(docs).orderBy("doc_id"))
+    assert_columns_survive(rows)
+    expected = [text[:-4] + "[digits]" if "pin" in text else text[:-3] + "[capitals]" for text in delivery]
+    assert [row["text"] for row in rows] == expected
+
+
 def test_secrets_of_every_kind_are_redacted(spark):
     examples = {
         "assign": 'token = "' + "0123456789abcdef" * 2,
