@@ -28,7 +28,7 @@ from flowlens.llm.components import connected_components, precedence
 from flowlens.llm.ragged import Ragged, chunks
 from flowlens.llm.resources import use_small_batches
 from flowlens.llm.shingles import Comparison, shingle_sets
-from flowlens.operators.joins import join_lookup, join_wide
+from flowlens.operators.joins import join_lookup, join_sparse, join_wide
 from flowlens.operators.ordered import first_per_group
 from flowlens.sources.storage import stage, staged
 
@@ -107,7 +107,7 @@ class JaccardJoin:
 
         Null keys come last. A hash of the text breaks ties, and of rows equal in both any one stays.
         """
-        grouped = join_lookup(self._docs.drop("text"), self._groups, ["content"], "left")
+        grouped = join_sparse(self._docs.drop("text"), self._groups, ["content"])
         alone, leads = F.col("leader").isNull(), F.col("leader") == _standing()
         if self._prints.groupBy("content", "doc_id").count().where("count > 1").isEmpty():
             return unboxed(grouped.where(alone | leads))
@@ -117,17 +117,42 @@ class JaccardJoin:
         """Every link between different texts: the smallest keys ``a`` and ``b`` of their copies, and
         their ``similarity``. Unlike :meth:`components`, this grows with the square of a group's size.
         """
-        postings = _postings(self._sets, self._settings)
-        cells = stage(_cells(postings, F.lit(0)))
-        meetings = _meetings(self._sets, postings, cells, cells)
-        links = _compare(meetings, self._settings, _all_links, "a long, b long, similarity double")
         keys = self._texts.select("node", "standing.doc_id")
         return (
-            links.join(keys.toDF("a", "x"), "a")
+            self._links.join(keys.toDF("a", "x"), "a")
             .join(keys.toDF("b", "y"), "b")
             .select(F.least("x", "y").alias("a"), F.greatest("x", "y").alias("b"), "similarity")
         )
 
+    def link_counts(self) -> DataFrame:
+        """Per document its ``doc_id``, the key ``first_copy`` under which :meth:`pairs` lists its text, and
+        ``n_links``: how many other documents it links with, copies included. A text without words has
+        none and stands for itself. Copies are counted rather than paired; otherwise this costs what
+        :meth:`pairs` does.
+        """
+        ends = self._links.selectExpr("stack(2, a, b, b, a) AS (node, partner)")
+        partners = (
+            ends.join(self._texts.select(F.col("node").alias("partner"), "copies"), "partner")
+            .groupBy("node")
+            .agg(F.sum("copies").alias("partners"))
+        )
+        counted = self._texts.join(partners, "node", "left").select(
+            "content", "standing", (F.col("copies") - 1 + F.zeroifnull("partners")).alias("n_links")
+        )
+        return join_lookup(self._prints, stage(counted), ["content"], "left").select(
+            "doc_id",
+            F.coalesce("standing.doc_id", "doc_id").alias("first_copy"),
+            F.zeroifnull("n_links").alias("n_links"),
+        )
+
+    @cached_property
+    def _links(self) -> DataFrame:
+        """All similar pairs of nodes."""
+        postings = _postings(self._sets, self._settings)
+        cells = stage(_cells(postings, F.lit(0)))
+        meetings = _meetings(self._sets, postings, cells, cells)
+        return stage(_compare(meetings, self._settings, _all_links, "a long, b long, similarity double"))
+
     @cached_property
     def _groups(self) -> DataFrame:
         """For each text in a component of several documents, that component's ``leader`` and size."""

@@ -1,4 +1,5 @@
 import random
+from collections import Counter
 
 import numpy as np
 import pytest
@@ -62,6 +63,21 @@ def test_pairs_are_all_links_between_different_texts(spark, texts):
     assert sorted(pairs) == expected and any(pair.similarity == 0.75 for pair in pairs)
 
 
+def test_link_counts_include_copies_and_the_copies_of_partners(spark, texts):
+    counted = JaccardJoin(documents(spark, texts), JoinSettings(block_shingles=3000)).link_counts()
+    ends = Counter(key for pair in brute_force.links(texts) for key in pair)
+    assert sorted(counted.collect()) == [
+        (key, texts.index(text) if brute_force.shingles(text) else key, ends[key]) for key, text in enumerate(texts)
+    ]
+
+
+def test_the_same_documents_stay_when_the_groups_are_too_many_to_broadcast(snug_spark, texts):
+    kept = records(JaccardJoin(with_clashing_columns(documents(snug_spark, texts))).deduplicated())
+    assert_columns_survive(kept)
+    smallest = brute_force.smallest_reachable(len(texts), brute_force.links(texts))
+    assert sorted(row["doc_id"] for row in kept) == sorted(set(smallest))
+
+
 def test_one_document_of_each_group_stays_whatever_the_keys(spark):
     long, twin, unnamed = prose(0, 100_000), prose(1, 50), prose(2, 50)
     rows = [(5, long), (3, long + " more"), (None, long), (3, twin), (3, twin), (4, twin.upper())]
