@@ -20,7 +20,7 @@ from pyspark.sql.types import StructType
 
 from flowlens.llm.columns import boxed, column, content_key, text_of, unboxed
 from flowlens.llm.resources import PerWorker, use_small_batches
-from flowlens.operators.joins import join_lookup, measured_bytes
+from flowlens.operators.joins import join_sparse, measured_bytes
 from flowlens.sources.storage import stage
 
 _WORD = r"[^\x00-\x2F\x3A-\x40\x5B-\x60\x7B-\x7F]+"
@@ -122,7 +122,7 @@ def _scanned(
     for part in range(parts):
         if part:
             hits = stage(scanned.select("content", "hits")).where("size(hits.passages) > 0")
-            scanned = join_lookup(texts, stage(hits.dropDuplicates(["content"])), ["content"], "left")
+            scanned = join_sparse(texts, stage(hits.dropDuplicates(["content"])), ["content"])
         scan = _scanner(windows.where(part_of == part))
         scanned = scanned.withColumn("hits", scan(F.col("text"), F.col("hits")))
     return scanned

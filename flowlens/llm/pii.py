@@ -12,7 +12,7 @@ from pyspark.sql import functions as F
 
 from flowlens.llm.columns import boxed, content_key, text_of, unboxed
 from flowlens.llm.spans import Excerpt, bind, find_spans, in_order, isolated, no_spans, of_kinds, with_excerpts
-from flowlens.operators.joins import fits_broadcast, join_lookup
+from flowlens.operators.joins import fits_broadcast, join_lookup, join_sparse
 from flowlens.sources.storage import stage
 
 SEED_KINDS = ("email", "ip", "card", "phone")
@@ -214,6 +214,4 @@ def find_pii(
         "row", content_key(F.col("text")).alias("content"), seed_spans(F.col("text")).alias("seeds")
     )
     spans = F.concat("seeds", F.coalesce("learned", no_spans()))
-    return unboxed(
-        join_lookup(seeded, learned, ["content"], "left"), spans=in_order(spans, [*SEED_KINDS, LEARNED_KIND])
-    )
+    return unboxed(join_sparse(seeded, learned, ["content"]), spans=in_order(spans, [*SEED_KINDS, LEARNED_KIND]))

@@ -21,7 +21,7 @@ from flowlens.llm.columns import column, content_key
 from flowlens.llm.ragged import CHUNK_BYTES
 from flowlens.llm.resources import claim_folder, part_name
 from flowlens.llm.warc_format import PAGE_ID_FIELD, DamagedRecord, digest_label, encode_record, read_records
-from flowlens.operators.joins import join_lookup
+from flowlens.operators.joins import join_lookup, join_sparse
 from flowlens.sources.storage import Location, stage
 from flowlens.sources.task_files import new_file, open_file
 
@@ -64,7 +64,7 @@ def write_warc(
         .where("copies > 1")
     )
     revisited = F.when(~F.col("page_id").eqNullSafe(F.col("original")), F.col("original"))
-    planned = join_lookup(captures, originals, ["content"], "left").select(
+    planned = join_sparse(captures, originals, ["content"]).select(
         "page_id", "url", "payload", revisited.alias("original")
     )
     folder_uri = claim_folder(folder)
