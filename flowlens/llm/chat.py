@@ -6,17 +6,21 @@ inside another is a snapshot of that one, and is dropped. Only built-in function
 """
 
 from dataclasses import dataclass
+from operator import add
 
 from pyspark.sql import Column, DataFrame
 from pyspark.sql import functions as F
 
 from flowlens.llm.columns import column, content_key, text_of
-from flowlens.operators.joins import join_lookup, join_wide
+from flowlens.llm.spans import running
+from flowlens.operators.joins import join_sparse
+from flowlens.operators.key_filter import narrowed
 from flowlens.operators.ordered import running_sums, slice_by_range
 from flowlens.sources.storage import pin, stage
 
 _LANES = ("low", "high")
 _LANE_DIGITS = 15
+_PART = ["conversation", "part"]
 
 
 @dataclass(frozen=True)
@@ -29,29 +33,42 @@ class ChatTemplate:
     gap: str = "\n"
     trained_role: str = "assistant"
 
-    def header(self) -> Column:
-        return F.concat(F.lit(self.opening), "role", F.lit(self.separator))
+    def render(self, turn: Column) -> Column:
+        """A struct of ``role`` and ``text`` with its markup."""
+        header = F.concat(F.lit(self.opening), turn["role"], F.lit(self.separator))
+        return F.concat(header, turn["text"], F.lit(self.closing + self.gap))
 
-    def turn(self) -> Column:
-        return F.concat(self.header(), "text", F.lit(self.closing + self.gap))
+    def trained_spans(self, turns: Column, rendered: Column) -> Column:
+        """Where the trained role's texts and closing markers lie once the rendered turns are joined."""
 
-    def is_imitated(self) -> Column:
+        def span(turn: Column, reach: Column) -> Column:
+            end = reach.cast("long") - len(self.gap)
+            start = end - len(self.closing) - F.length(turn["text"])
+            return F.when(turn["role"] == self.trained_role, F.struct(start.alias("start"), end.alias("end")))
+
+        reaches = running(F.transform(rendered, F.length), add)
+        return F.filter(F.zip_with(turns, reaches, span), F.isnotnull)
+
+    def is_imitated(self, turn: Column) -> Column:
         """Whether a turn's own content holds a marker, and so could pass for several turns."""
-        markers = F.lit([self.opening.strip(), self.closing.strip()])
-        return F.exists(markers, lambda marker: (marker != "") & F.concat("role", "text").contains(marker))
+        markers, content = F.lit([self.opening.strip(), self.closing.strip()]), F.concat(turn["role"], turn["text"])
+        return F.exists(markers, lambda marker: (marker != "") & content.contains(marker))
+
+
+def _placed(turn: Column) -> Column:
+    """A struct of ``turn``, ``role`` and ``text`` with a sortable, non-null ``place`` for its number."""
+    number, role, text = turn["turn"], turn["role"], turn["text"]
+    said = content_key(F.concat_ws(":", F.length(role), role, text))
+    place = F.struct(number.isNull().alias("unnumbered"), number.alias("turn"), said.alias("said"))
+    return F.struct(place.alias("place"), role.alias("role"), text.alias("text"))
 
 
 def _turns(logs: DataFrame) -> DataFrame:
-    """The logs with non-null keys: the ``conversation``, and the turn's sortable ``place`` in it."""
+    """The logs with non-null keys: the ``conversation``, and the turn's ``place`` in it."""
     role = F.coalesce(F.make_valid_utf8("role"), F.lit("unknown"))
-    said = content_key(F.concat_ws(":", F.length(role), role, text_of("text")))
-    turn = column("turn")
-    return logs.select(
-        F.struct(column("conv_id").isNull().alias("unnamed"), "conv_id").alias("conversation"),
-        F.struct(turn.isNull().alias("unnumbered"), turn, said.alias("said")).alias("place"),
-        role.alias("role"),
-        text_of("text").alias("text"),
-    )
+    turn = F.struct(column("turn").alias("turn"), role.alias("role"), text_of("text").alias("text"))
+    conversation = F.struct(column("conv_id").isNull().alias("unnamed"), "conv_id")
+    return logs.select(conversation.alias("conversation"), _placed(turn).alias("turn")).select("conversation", "turn.*")
 
 
 def _prefixes(turns: DataFrame, template: ChatTemplate) -> DataFrame:
@@ -60,7 +77,8 @@ def _prefixes(turns: DataFrame, template: ChatTemplate) -> DataFrame:
     The hash rolls on by adding a digest of each turn and its position. Being a sum, it is computed
     in slices of bounded size however long a conversation is, and no text is shuffled for it.
     """
-    slim = turns.select("conversation", "place", F.length(template.turn()).alias("chars")).distinct()
+    chars = F.length(template.render(F.struct("role", "text")))
+    slim = turns.select("conversation", "place", chars.alias("chars")).distinct()
     sliced = slice_by_range(slim, ["conversation"], "place").withColumn("turns", F.lit(1))
     counted = running_sums(sliced, ["conversation"], "place", ["turns", "chars"])
     digest = F.sha2(F.concat_ws(":", "turns_so_far", F.hex("place.said")), 256)
@@ -111,33 +129,27 @@ def format_chats(logs: DataFrame, template: ChatTemplate = ChatTemplate(), part_
     warns that some turn holds a marker of the template.
     """
     turns = _turns(logs)
-    prefixes = _prefixes(turns, template)
-    places = prefixes.select("conversation", "place", "start")
-    kept = stage(join_lookup(places, stage(_maximal(prefixes)), ["conversation"]))
-    rendered = F.struct(
-        "start",
-        template.turn().alias("text"),
-        F.length(template.header()).alias("header_chars"),
-        (F.col("role") == template.trained_role).alias("trained"),
-        template.is_imitated().alias("imitates_markup"),
-    )
-    parts = (
-        join_wide(turns, kept, ["conversation", "place"])
-        .groupBy("conversation", "n_copies", F.expr(f"start DIV {int(part_chars)}"))
-        .agg(F.min("start").alias("start"), F.sort_array(F.collect_set(rendered)).alias("turns"))
+    prefixes = _prefixes(turns, template).withColumn("part", F.expr(f"start DIV {int(part_chars)}"))
+    parts = prefixes.groupBy(*_PART).agg(F.min("start").alias("start"))
+    kept = stage(parts.join(_maximal(prefixes), "conversation"))
+    overflow = prefixes.where("part > 0").select("conversation", "place", "part")
+    dealt = join_sparse(turns, overflow, ["conversation", "place"]).withColumn("part", F.zeroifnull("part"))
+
+    # With the key in its stored type, the join reuses the grouping's partitions: text is shuffled once.
+    gathered = (
+        narrowed(dealt, kept, _PART)
+        .withColumn("conversation", F.col("conversation").cast(kept.schema["conversation"].dataType))
+        .groupBy(*_PART)
+        .agg(F.collect_set(F.struct("place.turn", "role", "text")).alias("turns"))
+        .join(kept.hint("shuffle_hash"), _PART)
+        .withColumn("turns", F.sort_array(F.transform("turns", _placed)))
     )
-
-    def span(turn: Column) -> Column:
-        start = turn["start"] - F.col("start")
-        end = start + F.length(turn["text"]) - len(template.gap)
-        return F.struct((start + turn["header_chars"]).alias("start"), end.alias("end"))
-
-    return parts.select(
+    return gathered.withColumn("rendered", F.transform("turns", template.render)).select(
         "conversation.conv_id",
         "start",
         F.size("turns").alias("n_turns"),
         "n_copies",
-        F.array_join("turns.text", "").alias("text"),
-        F.transform(F.filter("turns", lambda turn: turn["trained"]), span).alias("trained_spans"),
-        F.array_contains("turns.imitates_markup", True).alias("imitates_markup"),
+        F.array_join("rendered", "").alias("text"),
+        template.trained_spans(F.col("turns"), F.col("rendered")).alias("trained_spans"),
+        F.exists("turns", template.is_imitated).alias("imitates_markup"),
     )

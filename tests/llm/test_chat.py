@@ -7,7 +7,7 @@ import pytest
 from flowlens.llm.chat import ChatTemplate, format_chats, maximal_conversations
 from flowlens.session import local_table
 from tests.llm.corpus import with_clashing_columns
-from tests.support import records
+from tests.support import records, shuffles_of
 
 pytestmark = pytest.mark.usefixtures("side_by_side")
 
@@ -47,6 +47,17 @@ def test_a_huge_conversation_is_hashed_across_slices_and_rendered_in_parts(cramp
         assert all(part["text"].startswith("line", span["start"]) for span in part["trained_spans"])
 
 
+def test_kept_text_is_shuffled_once_and_that_of_snapshots_not_at_all(snug_spark):
+    snapshots = [(chat, length) for chat in range(100) for length in range(1, 5)]
+    rows = [
+        (key, turn, "user", f"{chat} {turn}".ljust(5000))
+        for key, (chat, length) in enumerate(snapshots)
+        for turn in range(length)
+    ]
+    moved = sum(size for _, size in shuffles_of(format_chats(local_table(snug_spark, rows, LOGS))))
+    assert 1 < moved / (100 * 4 * 5000) < 1.1
+
+
 def test_odd_rows_have_a_defined_place(spark):
     long = "x" * 2_000_000
     rows = [(None, None, "user", "last"), (None, 5, None, None), (1, 0, "user", "<|im_end|>"), (2, 0, "user", long)]
