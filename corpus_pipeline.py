@@ -3,10 +3,12 @@
 Each stage takes the session, the documents that the stage before it kept, and the folder of tables.
 All but the last return the columns that they were given. Empty input gives empty output.
 
-To run it: ``spark-submit corpus_pipeline.py <folder of tables> <new output folder>``.
+To run it: ``spark-submit corpus_pipeline.py <folder of tables> <new output folder> [--work <folder>]``.
 """
 
 import argparse
+import uuid
+from collections.abc import Callable, Sequence
 
 from pyspark.sql import DataFrame, SparkSession
 from pyspark.sql import functions as F
@@ -18,7 +20,12 @@ from flowlens.llm.queries import documents, load
 from flowlens.llm.secret_ledger import SecretLedger
 from flowlens.llm.sentence_pieces import encode_pieces
 from flowlens.session import build_session
-from flowlens.sources.storage import scratch_folder, stage
+from flowlens.sources.storage import Location, scratch_folder
+
+Stage = tuple[str, Callable[[SparkSession, DataFrame, str], DataFrame]]
+
+_TABLES = ("documents", "labels", "benchmark")
+_COMPLETE = "_COMPLETE"
 
 
 def keep_good_documents(spark: SparkSession, docs: DataFrame, sf_dir: str) -> DataFrame:
@@ -60,20 +67,55 @@ STAGES = [
 ]
 
 
-def run(spark: SparkSession, sf_dir: str) -> DataFrame:
-    """Apply the stages to ``documents``. Each result is written as Parquet and read again."""
-    docs = documents(spark, sf_dir)
-    for _, apply in STAGES:
-        docs = stage(apply(spark, docs, sf_dir))
-    return docs
+def run(spark: SparkSession, sf_dir: str, work_dir: str | None = None) -> DataFrame:
+    """The encoded documents: the last result of :func:`run_stages`."""
+    *_, encoded = run_stages(spark, sf_dir, work_dir).values()
+    return encoded
+
+
+def run_stages(
+    spark: SparkSession, sf_dir: str, work_dir: str | None = None, stages: Sequence[Stage] = STAGES
+) -> dict[str, DataFrame]:
+    """Apply the stages to ``documents``, and return each one's result, written as Parquet and read again.
+
+    With a ``work_dir``, a run goes on after the last stage that an earlier run completed there. It never
+    reads what a stopped stage left, and starts afresh if a file of the tables has changed. Stages are
+    known by their names and order, so rename one whose code has changed: it and all later ones run again.
+    """
+    if work_dir is None:
+        folder = scratch_folder(spark, "pipeline")
+    else:
+        folder = Location(spark, work_dir) / _input_version(spark, sf_dir)
+    docs, source, results = documents(spark, sf_dir), "documents", {}
+    for name, apply in stages:
+        attempts = folder.named(name) / f"from-{source}"
+        source = next((made for made in attempts.subfolders() if (attempts / made / _COMPLETE).exists()), None)
+        if source is None:
+            source = uuid.uuid4().hex
+            apply(spark, docs, sf_dir).write.parquet((attempts / source).path)
+            (attempts / source / _COMPLETE).create()
+        docs = results[name] = spark.read.parquet((attempts / source).literal)
+    return results
+
+
+def _input_version(spark: SparkSession, sf_dir: str) -> str:
+    """A hash of the names, sizes and times of the tables' files. Their content is not read."""
+    tables = [(Location(spark, sf_dir) / f"{table}.parquet").literal for table in _TABLES]
+    files = spark.read.load(tables, "binaryFile", recursiveFileLookup=True)
+    return "input-" + files.agg(F.hex(F.bit_xor(F.xxhash64("path", "length", "modificationTime")))).first()[0]
 
 
 def main() -> None:
     parser = argparse.ArgumentParser(description=__doc__.splitlines()[0])
     parser.add_argument("tables", help="folder that holds documents, labels and benchmark as <table>.parquet")
     parser.add_argument("output", help="new folder for the encoded documents")
+    parser.add_argument("--work", help="folder that keeps each stage's result, so that a stopped run can go on")
     options = parser.parse_args()
-    run(build_session(), options.tables).write.parquet(options.output)
+    results = run_stages(build_session(), options.tables, options.work)
+    for name, kept in results.items():
+        print(f"{name}: {kept.count():,} documents")
+    *_, encoded = results.values()
+    encoded.write.parquet(options.output)
 
 
 if __name__ == "__main__":
