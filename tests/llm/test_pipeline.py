@@ -48,3 +48,29 @@ def test_each_stage_copes_on_its_own(spark, data_dir, number, staying, copies):
     result = apply(spark, docs, data_dir)
     assert len(result.collect()) == (staying if copies else 0)
     assert result.dtypes == docs.dtypes or number == len(corpus_pipeline.STAGES) - 1
+
+
+def test_a_run_goes_on_after_the_last_complete_stage_unless_its_input_changed(spark):
+    tables, work, applied = scratch_folder(spark, "corpus"), scratch_folder(spark, "work"), []
+    for table in ("documents", "labels", "benchmark"):
+        documents(spark, CLEAN[:4]).coalesce(1).write.parquet((tables / f"{table}.parquet").path)
+
+    def run(**conditions: str) -> list[int]:
+        def keeping(name: str) -> corpus_pipeline.Stage:
+            def apply(session, docs, folder):
+                applied.append(name)
+                return docs.where(conditions[name])
+
+            return name, apply
+
+        applied.clear()
+        *_, last = corpus_pipeline.run_stages(spark, tables.path, work.path, list(map(keeping, conditions))).values()
+        return sorted(row.doc_id for row in last.collect())
+
+    with pytest.raises(Exception, match="stopped midway"):
+        run(first="doc_id > 0", second="assert_true(doc_id < 3, 'stopped midway') IS NULL")
+    assert run(first="doc_id > 0", second="doc_id <> 2") == [1, 3] and applied == ["second"]
+    assert run(first="doc_id > 0", second="doc_id <> 2") == [1, 3] and applied == []
+    assert run(stricter="doc_id > 9", second="doc_id <> 2") == [] and applied == ["stricter", "second"]
+    documents(spark, CLEAN[:1], [7]).write.parquet((tables / "documents.parquet").path, mode="append")
+    assert run(first="doc_id > 0", second="doc_id <> 2") == [1, 3, 7] and applied == ["first", "second"]
