@@ -14,9 +14,8 @@ SELECT page_id, payload_bytes, payload_digest,
 FROM referred
 """
 
-_WORDS = r"""regexp_extract_all(
-    translate(coalesce(text, ''), 'ABCDEFGHIJKLMNOPQRSTUVWXYZ', 'abcdefghijklmnopqrstuvwxyz'),
-    '[^\x00-\x2F\x3A-\x60\x7B-\x7F]+')"""
+_LOWERED = "translate(coalesce(text, ''), 'ABCDEFGHIJKLMNOPQRSTUVWXYZ', 'abcdefghijklmnopqrstuvwxyz')"
+_WORDS = rf"regexp_extract_all({_LOWERED}, '[^\x00-\x2F\x3A-\x60\x7B-\x7F]+')"
 
 BENCHMARK_CONTAMINATION = f"""
 WITH items AS (
@@ -47,3 +46,32 @@ SELECT doc_id, len(words) AS n_words, coalesce(n_hit, 0) AS n_hit, coalesce(n_it
     sha256(coalesce(item_ids, '')) AS items_sha256, hits.row_no IS NOT NULL AS contaminated
 FROM texts LEFT JOIN hits ON texts.row_no = hits.row_no
 """
+
+JACCARD_JOIN = rf"""
+WITH RECURSIVE texts AS MATERIALIZED (
+    SELECT row_number() OVER () AS row_no, doc_id, regexp_extract_all({_LOWERED}, '[^\x20\x09-\x0D]+') AS words
+    FROM documents
+), shingles AS MATERIALIZED (
+    SELECT DISTINCT row_no,
+        string_agg(word, ' ') OVER (PARTITION BY row_no ORDER BY place ROWS BETWEEN CURRENT ROW AND 4 FOLLOWING)
+            AS shingle
+    FROM (SELECT row_no, len(words) AS n_words, unnest(words) AS word, unnest(range(len(words))) AS place FROM texts)
+    QUALIFY place <= greatest(n_words - 5, 0)
+), sets AS MATERIALIZED (
+    SELECT row_no, doc_id, count(shingle) AS n_shingles FROM texts LEFT JOIN shingles USING (row_no) GROUP BY ALL
+), intersections AS (
+    SELECT x.row_no AS a, y.row_no AS b, count(*) AS common
+    FROM shingles x JOIN shingles y USING (shingle)
+    GROUP BY ALL
+), links AS MATERIALIZED (
+    SELECT a, b FROM intersections JOIN sets x ON x.row_no = a JOIN sets y ON y.row_no = b
+    WHERE 100 * common >= 75 * (x.n_shingles + y.n_shingles - common)
+), reachable(origin, reached) AS (
+    SELECT row_no, row_no FROM sets
+    UNION
+    SELECT origin, b FROM reachable JOIN links ON reached = a
+)
+SELECT own.doc_id, own.n_shingles, min(other.doc_id) AS component_id, count(*) AS component_size
+FROM reachable JOIN sets own ON own.row_no = origin JOIN sets other ON other.row_no = reached
+GROUP BY origin, own.doc_id, own.n_shingles
+"""

@@ -37,8 +37,9 @@ def test_jaccard_join(spark, medium_dir, docs):
     [
         (queries.warc_round_trip, queries_sql.WARC_ROUND_TRIP),
         (queries.benchmark_contamination, queries_sql.BENCHMARK_CONTAMINATION),
+        (queries.jaccard_join, queries_sql.JACCARD_JOIN),
     ],
-    ids=["archives", "contamination"],
+    ids=["archives", "contamination", "near_duplicates"],
 )
 def test_the_result_is_what_its_sql_states(spark, small_dir, query, statement):
     with duckdb.connect() as connection:
