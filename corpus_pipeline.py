@@ -3,12 +3,13 @@
 Each stage takes the session, the documents that the stage before it kept, and the folder of tables.
 All but the last return the columns that they were given. Empty input gives empty output.
 
-To run it: ``spark-submit corpus_pipeline.py <folder of tables> <new output folder> [--work <folder>]``.
+To run it: ``spark-submit corpus_pipeline.py <folder of tables> <new output folder>``; see ``--help``.
 """
 
 import argparse
 import uuid
-from collections.abc import Callable, Sequence
+from collections.abc import Callable, Iterable
+from functools import partial
 
 from pyspark.sql import DataFrame, SparkSession
 from pyspark.sql import functions as F
@@ -46,10 +47,13 @@ def drop_benchmark_leaks(spark: SparkSession, docs: DataFrame, sf_dir: str) -> D
     return drop_contaminated(docs, load(spark, sf_dir, "benchmark"))
 
 
-def redact_secrets(spark: SparkSession, docs: DataFrame, sf_dir: str) -> DataFrame:
-    """Put a marker in place of each secret, and count ``n_chars`` anew. Null texts stay null."""
-    redacted = SecretLedger(scratch_folder(spark, "ledger")).redact(docs)
-    return redacted.withColumn("n_chars", F.length("text").cast("long"))
+def redact_secrets(spark: SparkSession, docs: DataFrame, sf_dir: str, ledger_dir: str | None = None) -> DataFrame:
+    """Put a marker in place of each secret, and count ``n_chars`` anew. Null texts stay null.
+
+    Runs that share a ``ledger_dir`` scan only the texts that none of them has met before.
+    """
+    ledger = SecretLedger(Location(spark, ledger_dir) if ledger_dir else scratch_folder(spark, "ledger"))
+    return ledger.redact(docs).withColumn("n_chars", F.length("text").cast("long"))
 
 
 def encode_documents(spark: SparkSession, docs: DataFrame, sf_dir: str) -> DataFrame:
@@ -74,7 +78,7 @@ def run(spark: SparkSession, sf_dir: str, work_dir: str | None = None) -> DataFr
 
 
 def run_stages(
-    spark: SparkSession, sf_dir: str, work_dir: str | None = None, stages: Sequence[Stage] = STAGES
+    spark: SparkSession, sf_dir: str, work_dir: str | None = None, stages: Iterable[Stage] = STAGES
 ) -> dict[str, DataFrame]:
     """Apply the stages to ``documents``, and return each one's result, written as Parquet and read again.
 
@@ -110,8 +114,10 @@ def main() -> None:
     parser.add_argument("tables", help="folder that holds documents, labels and benchmark as <table>.parquet")
     parser.add_argument("output", help="new folder for the encoded documents")
     parser.add_argument("--work", help="folder that keeps each stage's result, so that a stopped run can go on")
+    parser.add_argument("--ledger", help="folder that remembers which texts have been scanned for secrets")
     options = parser.parse_args()
-    results = run_stages(build_session(), options.tables, options.work)
+    stages = dict(STAGES, secret_scan=partial(redact_secrets, ledger_dir=options.ledger))
+    results = run_stages(build_session(), options.tables, options.work, stages.items())
     for name, kept in results.items():
         print(f"{name}: {kept.count():,} documents")
     *_, encoded = results.values()
