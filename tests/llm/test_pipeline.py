@@ -3,6 +3,7 @@
 import pytest
 
 import corpus_pipeline
+from flowlens.llm.secret_ledger import SecretLedger
 from flowlens.llm.sentence_pieces import decode_pieces
 from flowlens.session import local_table
 from flowlens.sources.storage import scratch_folder
@@ -74,3 +75,11 @@ def test_a_run_goes_on_after_the_last_complete_stage_unless_its_input_changed(sp
     assert run(stricter="doc_id > 9", second="doc_id <> 2") == [] and applied == ["stricter", "second"]
     documents(spark, CLEAN[:1], [7]).write.parquet((tables / "documents.parquet").path, mode="append")
     assert run(first="doc_id > 0", second="doc_id <> 2") == [1, 3, 7] and applied == ["first", "second"]
+
+
+def test_a_kept_ledger_leaves_only_new_texts_to_scan(spark):
+    folder = scratch_folder(spark, "ledger")
+    redacted = corpus_pipeline.redact_secrets(spark, documents(spark, [WITH_SECRET]), "", folder.path)
+    assert redacted.first().text.endswith("[assign] end")
+    ledger = SecretLedger(folder)
+    assert ledger.update(documents(spark, [CLEAN[0], WITH_SECRET])) == len(ledger.rules)
