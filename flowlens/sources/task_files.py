@@ -4,7 +4,7 @@ import io
 import re
 import uuid
 from collections.abc import Iterator
-from contextlib import contextmanager
+from contextlib import contextmanager, suppress
 from string import punctuation
 from typing import BinaryIO
 from urllib.parse import quote
@@ -24,12 +24,20 @@ def open_file(uri: str) -> BinaryIO:
 
 @contextmanager
 def new_file(folder_uri: str, name: str) -> Iterator[BinaryIO]:
-    """Write a file that gets its name only once it is complete, so a lost task leaves no half file."""
+    """Write a file that gets its name only once it is complete, so a lost task leaves no half file.
+
+    Until then it is a hidden draft, which is removed if the writing fails.
+    """
     system, folder = _resolve(folder_uri)
     draft = f"{folder}/.{uuid.uuid4().hex}.draft"
-    with system.open_output_stream(draft, compression=None, buffer_size=_BUFFER_BYTES) as stream:
-        yield stream
-    system.move(draft, f"{folder}/{name}")
+    try:
+        with system.open_output_stream(draft, compression=None, buffer_size=_BUFFER_BYTES) as stream:
+            yield stream
+        system.move(draft, f"{folder}/{name}")
+    except BaseException:
+        with suppress(OSError):
+            system.delete_file(draft)
+        raise
 
 
 def first_line(uri: str) -> str | None:
