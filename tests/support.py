@@ -2,6 +2,8 @@
 
 import math
 import threading
+import uuid
+from collections.abc import Callable
 from concurrent.futures import ThreadPoolExecutor
 from contextlib import contextmanager
 from pathlib import Path
@@ -49,6 +51,18 @@ def shuffles_of(table: DataFrame) -> list[tuple[int, int]]:
     return beneath(table._jdf.queryExecution().executedPlan().executedPlan())
 
 
+def jobs_of(spark, action: Callable) -> int:
+    """Run an action, and return the number of Spark jobs that it took."""
+    context, group = spark.sparkContext, uuid.uuid4().hex
+    context.setLocalProperty("spark.jobGroup.id", group)
+    try:
+        action()
+    finally:
+        context.setLocalProperty("spark.jobGroup.id", None)
+    spark._jsc.sc().listenerBus().waitUntilEmpty()
+    return len(context.statusTracker().getJobIdsForGroup(group))
+
+
 @contextmanager
 def executor_losses(spark):
     """Discard all shuffle output and cached blocks, at growing intervals so that jobs can finish."""
