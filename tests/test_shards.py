@@ -2,6 +2,7 @@ import numpy as np
 import pytest
 
 from flowlens.functions.trees import Trees
+from flowlens.operators.cleaning import drop_incomplete_rows
 from flowlens.operators.joins import measured_bytes
 from flowlens.operators.scoring import score_flows
 from flowlens.queries.inputs import SERVING_MODEL, live_traffic
@@ -30,3 +31,15 @@ def test_the_nodes_of_a_large_forest_are_never_fetched(spark, small_dir, forest,
         patch.setattr(type(forest.nodes), "toArrow", lambda _: pytest.fail("a node table was fetched"))
         sharded = scores(session)
     assert_same_rows(sharded, records(scores(spark)))
+
+
+def test_shards_that_do_not_fit_in_memory_are_read_for_many_batches_at_once(cramped_spark, small_dir):
+    flows, forest = live_traffic(cramped_spark, small_dir, SERVING_MODEL)
+    inputs = forest.inputs(drop_incomplete_rows(flows)).coalesce(1)
+
+    def share_of_trees_read(trees: Trees, values: np.ndarray) -> np.ndarray:
+        return np.full((len(values), 1), len(trees.roots) / len(values))
+
+    shares = forest.sum_over_trees(inputs, "share", share_of_trees_read)
+    rows, trees_read = shares.selectExpr("count(share)", "sum(share[0])").first()
+    assert rows == inputs.count() > 100 and trees_read == pytest.approx(2 * forest.card.num_trees)
