@@ -8,6 +8,7 @@ from pyspark.ml.classification import RandomForestClassificationModel
 from pyspark.ml.functions import array_to_vector
 from pyspark.sql import functions as F
 
+from flowlens.operators.joins import measured_bytes
 from flowlens.operators.scoring import score_flows
 from flowlens.operators.splits import held_back_rows, random_split, train_rows
 from flowlens.operators.training import Examples, ForestSettings, fit_forest, quantile_thresholds
@@ -90,6 +91,11 @@ def test_fit_over_many_partitions_generalises(cramped_spark, num_trees):
     assert scored.selectExpr("avg(int(prediction = gt))").first()[0] >= 0.97
 
 
+def test_partitions_keep_their_size_when_there_are_few_features(spark):
+    examples = Examples.of(stripes(spark, 4000), LABELS, ["dst_port"], partition_bytes=50_000)
+    assert measured_bytes(examples.rows) / examples.rows.rdd.getNumPartitions() <= 50_000
+
+
 @pytest.mark.parametrize("rows", [1, 2])
 def test_a_handful_of_rows_gives_usable_trees(spark, rows):
     forest = fit_forest(stripes(spark, rows), LABELS[:rows], ForestSettings(20, 3))
