@@ -4,6 +4,7 @@ They take processed flows that are stored or staged, since each fit reads them a
 """
 
 from collections.abc import Sequence
+from dataclasses import replace
 
 from pyspark.sql import DataFrame
 from pyspark.sql import functions as F
@@ -23,6 +24,8 @@ from flowlens.session import local_table, map_concurrently, run_concurrently
 from flowlens.sources.storage import pin
 
 PORTS = ("src_port", "dst_port")
+# For each of the many fits, MLlib would bin the flows several times and cache a copy of them.
+FOREST_PER_ATTACK = replace(QUICK_FOREST, mllib_depth=0)
 
 
 def _fit_without_each(
@@ -44,7 +47,7 @@ def _fit_without_each(
 
 
 def leave_one_attack_out(
-    flows: DataFrame, labels: Sequence[str], settings: ForestSettings = QUICK_FOREST, parallelism: int = 8
+    flows: DataFrame, labels: Sequence[str], settings: ForestSettings = FOREST_PER_ATTACK, parallelism: int = 8
 ) -> DataFrame:
     """Hold out each attack class in turn, and see whether its flows are still flagged."""
     attacks = range(BENIGN_CLASS + 1, len(labels))
