@@ -1,4 +1,5 @@
 from dataclasses import replace
+from functools import partial
 
 import numpy as np
 import pytest
@@ -6,6 +7,7 @@ from pyspark.sql import functions as F
 
 from flowlens.functions.gini import BINS, SplitRule
 from flowlens.operators.training import Examples, ForestSettings, fit_forest
+from flowlens.plans import studies
 from tests.support import assert_same_rows, jobs_of, records
 from tests.test_training import check_node_table
 
@@ -91,3 +93,7 @@ def test_a_single_class_gives_trees_that_are_one_leaf(cramped_spark, rows):
 def test_trees_whose_sample_is_empty_still_vote(spark):
     flows = noise(spark, 2).withColumn("gt", F.col("row_id"))
     check_node_table(records(fit_forest(flows, LABELS, replace(DEEP, num_trees=39)).nodes), 39, 1, len(LABELS), 2)
+
+
+def test_depth_adds_no_jobs_to_cross_validation(spark):
+    assert jobs_added_by_depth(spark, partial(studies.cross_validate, noise(spark), LABELS, 2)) <= SLACK
