@@ -97,3 +97,7 @@ def test_trees_whose_sample_is_empty_still_vote(spark):
 
 def test_depth_adds_no_jobs_to_cross_validation(spark):
     assert jobs_added_by_depth(spark, partial(studies.cross_validate, noise(spark), LABELS, 2)) <= SLACK
+
+
+def test_depth_adds_no_jobs_to_the_port_ablation(spark):
+    assert jobs_added_by_depth(spark, partial(studies.port_ablation, noise(spark), LABELS)) <= SLACK
