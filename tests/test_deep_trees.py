@@ -7,6 +7,7 @@ from pyspark.sql import functions as F
 
 from flowlens.functions.gini import BINS, SplitRule
 from flowlens.operators.training import Examples, ForestSettings, fit_forest
+from flowlens.operators.tuning import Grid, tune_forest
 from flowlens.plans import studies
 from tests.support import assert_same_rows, jobs_of, records
 from tests.test_training import check_node_table
@@ -101,3 +102,10 @@ def test_depth_adds_no_jobs_to_cross_validation(spark):
 
 def test_depth_adds_no_jobs_to_the_port_ablation(spark):
     assert jobs_added_by_depth(spark, partial(studies.port_ablation, noise(spark), LABELS)) <= SLACK
+
+
+def test_depth_adds_no_jobs_to_the_search(spark):
+    def search(settings: ForestSettings):
+        tune_forest(noise(spark), LABELS, Grid([settings.max_depth], [settings.num_trees]))
+
+    assert jobs_added_by_depth(spark, search) <= SLACK
