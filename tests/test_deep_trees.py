@@ -9,6 +9,9 @@ from flowlens.functions.gini import BINS, SplitRule
 from flowlens.operators.training import Examples, ForestSettings, fit_forest
 from flowlens.operators.tuning import Grid, tune_forest
 from flowlens.plans import studies
+from flowlens.plans.experiment import run_experiment
+from flowlens.plans.prepare import prepare_table
+from flowlens.sources.workspace import Workspace
 from tests.support import assert_same_rows, jobs_of, records
 from tests.test_training import check_node_table
 
@@ -109,3 +112,20 @@ def test_depth_adds_no_jobs_to_the_search(spark):
         tune_forest(noise(spark), LABELS, Grid([settings.max_depth], [settings.num_trees]))
 
     assert jobs_added_by_depth(spark, search) <= SLACK
+
+
+@pytest.mark.parametrize(
+    "split, tuned, file_format",
+    [
+        ("holdout", False, "parquet"),
+    ],
+)
+def test_depth_adds_no_jobs_to_an_experiment(spark, split, tuned, file_format):
+    workspace = Workspace.scratch(spark)
+    prepare_table(workspace, "noise", noise(spark).withColumn("label", F.col("gt").cast("string")), file_format)
+
+    def experiment(settings: ForestSettings):
+        grid = Grid([settings.max_depth], [settings.num_trees]) if tuned else None
+        run_experiment(workspace, "noise", split, settings=settings, grid=grid, classes=[2])
+
+    assert jobs_added_by_depth(spark, experiment) <= SLACK
