@@ -118,6 +118,7 @@ def test_depth_adds_no_jobs_to_the_search(spark):
     "split, tuned, file_format",
     [
         ("holdout", False, "parquet"),
+        ("random", True, "parquet"),
     ],
 )
 def test_depth_adds_no_jobs_to_an_experiment(spark, split, tuned, file_format):
