@@ -120,6 +120,7 @@ def test_depth_adds_no_jobs_to_the_search(spark):
         ("holdout", False, "parquet"),
         ("random", True, "parquet"),
         ("holdout", True, "parquet"),
+        ("random", False, "parquet"),
     ],
 )
 def test_depth_adds_no_jobs_to_an_experiment(spark, split, tuned, file_format):
