@@ -121,6 +121,7 @@ def test_depth_adds_no_jobs_to_the_search(spark):
         ("random", True, "parquet"),
         ("holdout", True, "parquet"),
         ("random", False, "parquet"),
+        ("random", False, "csv"),
     ],
 )
 def test_depth_adds_no_jobs_to_an_experiment(spark, split, tuned, file_format):
