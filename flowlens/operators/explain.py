@@ -19,17 +19,22 @@ ADDITIVITY_TOLERANCE = 1e-6
 def with_shapley_values(inputs: DataFrame, forests: Forests, class_id: Column | int) -> DataFrame:
     """Add ``phi``: per feature, how far it moves the probability of a class from its base value."""
     summed = forests.sum_over_trees(inputs, "phi", shapley_sums, F.lit(class_id).cast("int"))
+    return _mean_over_trees(summed, forests)
+
+
+def _mean_over_trees(summed: DataFrame, forests: Forests) -> DataFrame:
     mean = F.transform("phi", lambda total: total / F.col("num_trees"))
     return forests.with_catalogue(summed, "num_trees").withColumn("phi", mean).drop("num_trees")
 
 
 def for_every_class(inputs: DataFrame, forests: Forests) -> DataFrame:
-    """Repeat each input for every ``class_id`` of its model, with ``phi`` for that class."""
+    """Repeat each of a few inputs for every ``class_id`` of its model, with ``phi`` for that class."""
     class_ids = F.sequence(F.lit(0), F.size("class_labels") - 1)
     repeated = forests.with_catalogue(inputs, "class_labels").withColumn(
         "class_id", F.explode(class_ids)
     )
-    return with_shapley_values(repeated.drop("class_labels"), forests, F.col("class_id"))
+    summed = forests.sum_over_shards(repeated.drop("class_labels"), "phi", shapley_sums, F.col("class_id"))
+    return _mean_over_trees(summed, forests)
 
 
 def per_feature(explained: DataFrame, *keep: str) -> DataFrame:
