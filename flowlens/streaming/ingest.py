@@ -10,7 +10,7 @@ from flowlens.operators.parsing import FILE, parse_lines
 from flowlens.schema import FEATURES
 from flowlens.session import run_concurrently
 from flowlens.sources.captures import numbered_data_lines, scan_lines
-from flowlens.sources.storage import Location, cached
+from flowlens.sources.storage import Location, cached, pin
 from flowlens.sources.stores import AppendTable
 from flowlens.streaming.job import StreamingJob, inbox_reader
 
@@ -47,7 +47,8 @@ class FileIngest(StreamingJob):
         )
         bad_text = F.when(F.col("reason").isNotNull(), F.col("line_text"))
         with cached(parsed.withColumns({"fate": fate, "line_text": bad_text})) as judged:
-            log = (
+            # Counting first fills the cache. Writes that start together on an empty one would each parse the lines.
+            log = pin(
                 judged.select(*FILE, "fate")
                 .unionByName(files, allowMissingColumns=True)
                 .groupBy(*FILE)
