Rewrite stored days less often, for merge_daily_flows

Symptom: Every second day's merge read, shuffled and wrote again days that were already stored.
Evidence: On 600,000 flows, folding the days in pairs cost 505,743 extra rows read, yet shrank the stored table only from 535,195 to 527,383 rows, since days share few flows.
Fix: Let an upsert say how many parts make a fold, and fold days 32 at a time, as append tables do. Readers combine more parts in between. Other tables still fold in pairs.
Effect, together with 2 more commits on this code: at 1 GB of input CPU 824 -> 637 s, shuffle 2.09 -> 1.45 GB, spill 0.00 -> 0.00 GB, read 3.75 -> 2.82 GB, longest task 15 -> 11 s, peak JVM execution memory of a task 252 -> 218 MB; at 6 GB of input CPU 2732 -> 1968 s, shuffle 12.45 -> 8.64 GB, spill 0.00 -> 0.00 GB, read 22.23 -> 16.76 GB, longest task 22 -> 15 s, peak JVM execution memory of a task 604 -> 570 MB; with hot keys, at 1 GB of input CPU 907 -> 613 s, shuffle 2.10 -> 1.46 GB, spill 0.00 -> 0.00 GB, read 3.75 -> 2.81 GB, longest task 22 -> 11 s, peak JVM execution memory of a task 252 -> 218 MB.

@@ -92,6 +92,13 @@ class _BatchStore:
         self._current.append(commit)
         self._batches[commit.batch] = commit.version
 
+    def _fold_start(self, parts_per_fold: int) -> int:
+        """The first version that the next write stands in for, if that many parts of one size make a larger one."""
+        batches, span = len(self._batches) + 1, 1
+        while batches % (span * parts_per_fold) == 0:
+            span *= parts_per_fold
+        return batches - span
+
     def _commit(self, since: int, batch: str | int, rows: DataFrame) -> None:
         version = len(self._batches)
         name = f"{version:010d}-{since}-{uuid.uuid4().hex[:12]}-{quote(str(batch), safe='')}"
@@ -123,12 +130,10 @@ class AppendTable(_BatchStore):
         """
         if self.has(batch):
             return False
-        batches, span, rows = len(self._batches) + 1, 1, rows.to(self.schema)
-        while batches % (span * _PARTS_PER_FOLD) == 0:
-            span *= _PARTS_PER_FOLD
-        if span > 1:
-            rows = rows.union(self._scan(self.schema, batches - span))
-        self._commit(batches - span, batch, rows)
+        since, rows = self._fold_start(_PARTS_PER_FOLD), rows.to(self.schema)
+        if since < len(self._batches):
+            rows = rows.union(self._scan(self.schema, since))
+        self._commit(since, batch, rows)
         return True
 
     def read(self) -> DataFrame:
@@ -158,12 +163,18 @@ class UpsertTable(_BatchStore):
         self.merge = merge or {}
         self._stored_schema = StructType([*self.schema.fields, StructField("_version", LongType())])
 
-    def upsert(self, batch: str | int, rows: DataFrame) -> bool:
-        """Merge a batch, unless it was merged before. Returns whether it was new."""
+    def upsert(self, batch: str | int, rows: DataFrame, parts_per_fold: int = 2) -> bool:
+        """Merge a batch, unless it was merged before. Returns whether it was new.
+
+        With more ``parts_per_fold``, stored rows are rewritten less often and readers combine more parts.
+        That pays where batches share few keys, so that folding them saves readers few rows.
+        """
+        if parts_per_fold < 2:
+            raise ValueError("a fold takes at least two parts")
         if self.has(batch):
             return False
         version = len(self._batches)
-        since = version & (version + 1)
+        since = self._fold_start(parts_per_fold)
         new = rows.withColumn("_version", F.lit(version)).to(self._stored_schema)
         self._commit(since, batch, self._by_key(new.unionByName(self._scan(self._stored_schema, since))))
         return True
